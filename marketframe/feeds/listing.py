@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketframe.feeds.replies import FETCH_ORDER, distinct_replies, succeeded
 from marketframe.functions.parsing import object_fields, parse_document
-from marketframe.operators.keyed import keep_greatest
+from marketframe.operators.keyed import keep_greatest, keep_least
 from marketframe.settings import LISTED_CANDIDATES, QUOTE_ASSET, TRACKED_ASSETS
 
 _ENTRY_FIELDS = "id string, name string, symbol string, market_cap_rank int, image string"
@@ -73,7 +73,7 @@ def top_tradable(pages: DataFrame, pairs: DataFrame, k: int = TRACKED_ASSETS) ->
         "run_at", "pair_symbol", place.alias("place"), "coin_id", "name", "symbol", "rank", "image_url"
     )
     leading = placed.where(F.col("place") <= k)
-    return keep_greatest(leading, ["run_at", "pair_symbol"], [-F.col("place")])
+    return keep_least(leading, ["run_at", "pair_symbol"], ["place"])
 
 
 def _entries() -> Column:

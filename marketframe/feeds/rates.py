@@ -46,8 +46,8 @@ def archive_currencies(replies: DataFrame) -> DataFrame:
         .select("date", F.posexplode("quotes").alias("pos", "currency", "value"))
         .select("date", "currency", "pos", _json_number(F.col("value")).alias("rate"))
     )
-    first_mention = keep_greatest(quotes, ["date", "currency"], [-F.col("pos")])
-    return first_mention.where(F.col("rate") > 0).drop("pos")
+    last_mention = keep_greatest(quotes, ["date", "currency"], ["pos"])
+    return last_mention.where(F.col("rate") > 0).drop("pos")
 
 
 def _archive_quotes() -> Column:

@@ -7,6 +7,10 @@ from marketframe.functions.times import day_of
 from marketframe.operators.keyed import keep_greatest
 
 CANDLE_KEY = ("symbol", "price_timestamp")
+STAGED_CANDLE_DDL = (
+    "symbol string, price_timestamp timestamp_ntz, open_price double, high_price double, "
+    "low_price double, price_usd double, volume_crypto double, close_time timestamp_ntz"
+)
 
 # The version that covers most of its hour wins; its values settle a tie.
 CANDLE_VERSION_ORDER = (

@@ -1,6 +1,6 @@
 """Choosing, matching and replacing rows by key, in ways that stay parallel when a key is hot."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +12,12 @@ def keep_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     The other columns settle any remaining tie, so the result never depends on row order. As an
     aggregate it reduces each task's rows before the shuffle, however many share one key.
     """
-    named = [*key, *(term for term in order if isinstance(term, str))]
-    others = [column for column in rows.columns if column not in named]
-    ranking = [
-        term if isinstance(term, str) else term.alias(f"order_{position}")
-        for position, term in enumerate(order)
-    ]
-    winners = rows.groupBy(*key).agg(F.max(F.struct(*ranking, *others)).alias("winner"))
-    return winners.select(*(name if name in key else f"winner.{name}" for name in rows.columns))
+    return _keep(F.max, rows, key, order)
+
+
+def keep_least(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """As ``keep_greatest``, but the least row."""
+    return _keep(F.min, rows, key, order)
 
 
 def join_summary(
@@ -48,6 +46,22 @@ def replace_by_key(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> D
     return with_key_not_in(stored, batch, key).unionByName(batch)
 
 
+def _keep(
+    extreme: Callable[[Column], Column],
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column | str],
+) -> DataFrame:
+    named = [*key, *(term for term in order if isinstance(term, str))]
+    others = [column for column in rows.columns if column not in named]
+    ranking = [
+        term if isinstance(term, str) else term.alias(f"order_{position}")
+        for position, term in enumerate(order)
+    ]
+    winners = rows.groupBy(*key).agg(extreme(F.struct(*ranking, *others)).alias("winner"))
+    return winners.select(*(name if name in key else f"winner.{name}" for name in rows.columns))
+
+
 def _match(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     keys = others.select(*(F.col(name).alias(f"other_{name}") for name in key))
     return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in key], how)

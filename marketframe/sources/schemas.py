@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -67,3 +68,8 @@ def source_path(data_dir: str, spec: TableSpec) -> str:
 def scan_source(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read an input with its declared schema, which also saves the job that would infer one."""
     return spark.read.schema(spec.ddl).parquet(source_path(data_dir, spec))
+
+
+def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so it drops joins with it."""
+    return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{ddl}>>"))).limit(0)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from marketframe.functions.times import day_of
 from marketframe.operators.keyed import replace_by_key
 from marketframe.sources.filesystem import Folder
-from marketframe.sources.schemas import TableSpec
+from marketframe.sources.schemas import TableSpec, no_rows
 from marketframe.sources.scratch import scratch_folder
 
 # The session setting for the length of a period. It is fixed for a table when that is created.
@@ -62,15 +62,22 @@ class Table:
         if not self.exists():
             self._publish(self._current(), [])
 
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The rows as they are now, of all periods or only of those from ``periods_of``."""
-        folders = self._current().folders
-        return self._scan(folders if periods is None else _within(folders, periods))
+    def read(self) -> DataFrame:
+        """The rows as they are now."""
+        return self._scan(self._current().folders)
 
-    def periods_of(self, rows: DataFrame, time: Column | str) -> set[str]:
-        """The periods in which the given dates or times fall: at most one value per day."""
-        period = self._period(time, self._current().period_days)
-        return {row[0] for row in rows.select(period).distinct().collect()}
+    def read_near(self, rows: DataFrame, time: str) -> DataFrame:
+        """At least the stored rows on the days that ``rows`` have in their ``time`` column.
+
+        Other periods are not opened, and Parquet statistics skip what precedes the first day.
+        """
+        version = self._current()
+        first_days = self._first_days(rows, time, version)
+        nearby = self._scan(_within(version.folders, first_days))
+        if not first_days or None in first_days.values():
+            return nearby
+        first_day = F.date_from_unix_date(F.lit(min(first_days.values())))
+        return nearby.where(F.col(self.spec.time_column) >= first_day.cast("timestamp_ntz"))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content, and return them as written."""
@@ -87,7 +94,7 @@ class Table:
             self._publish(version, version.folders + written)
             counts = Counter(map(_period_name, version.folders + written))
             scattered = [period for period, n in counts.items() if n >= MAX_FOLDERS_PER_PERIOD]
-            self.rewrite(scattered, lambda unchanged: unchanged)
+            self._rewrite(scattered, lambda unchanged: unchanged)
         return self._scan(written)
 
     def upsert(self, batch: DataFrame) -> DataFrame:
@@ -112,12 +119,11 @@ class Table:
             self._publish(version, folders)
         return self._scan(written)
 
-    def rewrite(self, periods: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of some periods by ``change(rows)``, leaving all other files alone."""
-        if periods:
-            version = self._current()
-            written = self._write(change(self._scan(_within(version.folders, periods))), version)
-            self._publish(version, _outside(version.folders, periods) + written)
+    def rewrite_near(
+        self, rows: DataFrame, time: str, change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Apply ``change`` to the periods that hold the ``time`` of any of ``rows``."""
+        self._rewrite(self._first_days(rows, time, self._current()), change)
 
     def current_folders(self) -> list[str]:
         """The plain Parquet folders that hold the table now, for other tools to read."""
@@ -140,6 +146,17 @@ class Table:
         version = _Version(base.number + 1, base.period_days, folders)
         self._folder.create_text(f"versions/{version.number:010}.json", json.dumps(asdict(version)))
 
+    def _first_days(self, rows: DataFrame, time: str, version: _Version) -> dict[str, int | None]:
+        """Per period that ``rows`` touch, the first day they touch in it, counted from 1970."""
+        periods = rows.groupBy(self._period(time, version.period_days))
+        return dict(periods.agg(F.min(F.unix_date(day_of(time)))).collect())
+
+    def _rewrite(self, periods: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        if periods:
+            version = self._current()
+            written = self._write(change(self._scan(_within(version.folders, periods))), version)
+            self._publish(version, _outside(version.folders, periods) + written)
+
     def _write(self, rows: DataFrame, version: _Version) -> list[str]:
         """Rebalancing lets Spark split a crowded period over tasks and merge sparse ones."""
         rows = rows.select(*self.spec.columns)
@@ -159,6 +176,8 @@ class Table:
         return [f"{self.path}/data/{folder}" for folder in folders]
 
     def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.spec.ddl)
         return self.spark.read.schema(self.spec.ddl).parquet(*self._paths(folders))
 
     @staticmethod
