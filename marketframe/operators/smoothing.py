@@ -1,0 +1,34 @@
+"""Exponential smoothing in plain window functions."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import functions as F
+
+_GROWTH = 6
+
+
+def decayed_sums(rows: DataFrame, series: WindowSpec, decays: Mapping[str, float]) -> DataFrame:
+    """Replace each named column x by s, where s = x + decay * the previous row's s.
+
+    A window cannot refer to its own previous result. But a sum that covers the last n rows, added
+    to decayed copies of itself from n, 2n, ... rows back, covers several times as many. After a
+    handful of such steps the weight of anything older is too small for a double to hold, so the
+    result is that of the recursion over the whole history. All steps share one sort.
+    """
+    if not all(0 <= decay < 1 for decay in decays.values()):
+        raise ValueError(f"decays must lie in [0, 1): {decays}")
+    covered = 1
+    while unfinished := {name: decay for name, decay in decays.items() if decay**covered > 0}:
+        offsets = range(covered, covered * _GROWTH, covered)
+        rows = rows.withColumns(
+            {
+                name: sum(
+                    (F.lag(name, back, 0.0).over(series) * decay**back for back in offsets),
+                    F.col(name),
+                )
+                for name, decay in unfinished.items()
+            }
+        )
+        covered *= _GROWTH
+    return rows
