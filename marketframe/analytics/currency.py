@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.analytics.rollups import daily_usd_candles
-from marketframe.functions.times import day_of, month_of
+from marketframe.functions.times import day_of, period_of
 from marketframe.models.staging import attach_fx, in_ngn
 
 
@@ -54,7 +54,7 @@ def local_return_split(candles: DataFrame, fx: DataFrame) -> DataFrame:
     return (
         attach_fx(candles, fx)
         .where(F.col("usd_ngn_rate") > 0)
-        .groupBy("symbol", month_of("price_timestamp").alias("month_start"))
+        .groupBy("symbol", period_of("price_timestamp", "month").alias("month_start"))
         .agg(
             F.min("price_timestamp").alias("first_time"),
             F.max("price_timestamp").alias("last_time"),

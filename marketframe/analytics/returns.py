@@ -21,11 +21,20 @@ def hour_after(column: Column | str, series: WindowSpec) -> Column:
     return _adjacent(column, series, 1)
 
 
+def growth() -> Column:
+    """A valid candle's close over that of the hour before; null without that hour."""
+    return F.col("price_usd") / hour_before("price_usd", pair_history())
+
+
+def log_return() -> Column:
+    """The natural logarithm of ``growth``."""
+    return F.log(growth())
+
+
 def hourly_returns(candles: DataFrame) -> DataFrame:
     """The candles that directly follow another, with their ``growth`` and its ``log_return``."""
-    growth = F.col("price_usd") / hour_before("price_usd", pair_history())
     return (
-        candles.select("symbol", "price_timestamp", growth.alias("growth"))
+        candles.select("symbol", "price_timestamp", growth().alias("growth"))
         .where(F.col("growth").isNotNull())
         .withColumn("log_return", F.log("growth"))
     )

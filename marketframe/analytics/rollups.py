@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.functions.times import day_of, month_of
+from marketframe.functions.times import day_of, period_of
 from marketframe.models.staging import attach_assets, attach_fx, in_ngn
 
 TOP_MOVERS = 10
@@ -52,7 +52,7 @@ def turnover_rollup(candles: DataFrame, fx: DataFrame) -> DataFrame:
     months = (
         attach_fx(candles, fx)
         .withColumn("turnover", F.col("price_usd") * F.col("volume_crypto"))
-        .groupBy("symbol", month_of("price_timestamp").alias("month_start"))
+        .groupBy("symbol", period_of("price_timestamp", "month").alias("month_start"))
         .agg(
             F.count("*").alias("n_candles"),
             F.sum("turnover").alias("turnover_usd"),

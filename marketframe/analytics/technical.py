@@ -1,5 +1,7 @@
 """Indicators beyond those of the signals mart."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from marketframe.analytics.gaps import fill_candle_gaps
 from marketframe.analytics.returns import pair_history
 from marketframe.functions import indicators
 from marketframe.models.staging import CANDLE_KEY
-from marketframe.operators.smoothing import decayed_sums
+from marketframe.operators.histories import with_history_columns
 from marketframe.settings import MOVING_AVERAGE_ROWS, RSI_ROWS
 
 # The spans of MACD's fast and slow averages and of its signal line.
@@ -48,65 +50,58 @@ def clock_window_signals(candles: DataFrame) -> DataFrame:
 
 
 def smoothed_rsi(candles: DataFrame, period: int = RSI_ROWS) -> DataFrame:
-    """Wilder's RSI: plain means of the first ``period`` changes, smoothed recursively from there."""
-    series = pair_history()
-    changes_so_far = F.col("changes_so_far")
-    moves = indicators.gain_loss(indicators.price_change(F.col("price_usd"), series))
-    names = ("avg_gain", "avg_loss")
+    """Wilder's RSI: plain means of the first ``period`` changes, then smoothed recursively."""
+
+    def averages(price: pd.Series, pairs: np.ndarray) -> list[pd.Series]:
+        change, changes_so_far = price.groupby(pairs).diff(), price.groupby(pairs).cumcount()
 
-    def step(name: str):
-        seed = F.sum(name).over(series)
-        entering = F.when(changes_so_far == period, seed).when(changes_so_far > period, F.col(name))
-        return entering.otherwise(0.0) / period
+        def smooth(moves: pd.Series) -> pd.Series:
+            seed = (moves.groupby(pairs).cumsum() / period).where(changes_so_far == period)
+            entering = moves.where(changes_so_far > period, seed)
+            return _exponential_average(entering, pairs, alpha=1 / period)
 
-    steps = candles.withColumns(
-        {"changes_so_far": F.row_number().over(series) - 1, **dict(zip(names, moves))}
-    ).select(*CANDLE_KEY, changes_so_far, *(step(name).alias(name) for name in names))
-    smoothed = decayed_sums(steps, series, dict.fromkeys(names, 1 - 1 / period))
-    return smoothed.select(
-        *CANDLE_KEY, *(F.when(changes_so_far >= period, F.col(name)).alias(name) for name in names)
-    ).withColumn("rsi", indicators.rsi(*map(F.col, names)))
+        return [smooth(change.clip(lower=0)), smooth(change.clip(upper=0).abs())]
+
+    names = ["avg_gain", "avg_loss"]
+    smoothed = with_history_columns(candles, "price_usd", averages, names)
+    return smoothed.withColumn("rsi", indicators.rsi(*map(F.col, names))).drop("price_usd")
 
 
 def macd_signals(candles: DataFrame) -> DataFrame:
-    """The fast and slow exponential averages of the close, their difference and its signal line.
+    """The fast and slow exponential averages of the close, their difference and its signal line."""
 
-    What is smoothed is each average's distance behind the price. That is exactly 0 for a flat
-    price, and keeps the precision that subtracting two nearly equal averages would lose.
-    """
-    series = pair_history()
-    price = F.col("price_usd")
-    spans = {"fast": MACD_FAST, "slow": MACD_SLOW, "signal": MACD_SIGNAL}
-    decay = {name: 1 - 2 / (span + 1) for name, span in spans.items()}
-
-    change = F.coalesce(indicators.price_change(price, series), F.lit(0.0))
-    changes = candles.select(*CANDLE_KEY, price, change.alias("fast"), change.alias("slow"))
-    summed = decayed_sums(changes, series, {"fast": decay["fast"], "slow": decay["slow"]})
-    behind_fast, behind_slow = (F.col(name) * decay[name] for name in ("fast", "slow"))
-    averages = summed.select(
-        *CANDLE_KEY,
-        price,
-        (price - behind_fast).alias(f"ema_{MACD_FAST}"),
-        (price - behind_slow).alias(f"ema_{MACD_SLOW}"),
-        (behind_slow - behind_fast).alias("macd"),
-    ).withColumn("macd_signal", F.col("macd") * (1 - decay["signal"]))
-    lines = decayed_sums(averages, series, {"macd_signal": decay["signal"]})
+    def lines(price: pd.Series, pairs: np.ndarray) -> list[pd.Series]:
+        fast = _exponential_average(price, pairs, span=MACD_FAST)
+        slow = _exponential_average(price, pairs, span=MACD_SLOW)
+        return [fast, slow, fast - slow, _exponential_average(fast - slow, pairs, span=MACD_SIGNAL)]
+
+    names = [f"ema_{MACD_FAST}", f"ema_{MACD_SLOW}", "macd", "macd_signal"]
     denoised = {
-        name: F.when(F.abs(name) < _MACD_NOISE * price, 0.0).otherwise(F.col(name))
+        name: F.when(F.abs(name) < _MACD_NOISE * F.col("price_usd"), 0.0).otherwise(F.col(name))
         for name in ("macd", "macd_signal")
     }
-    return lines.withColumns(denoised).drop("price_usd")
+    smoothed = with_history_columns(candles, "price_usd", lines, names)
+    return smoothed.withColumns(denoised).drop("price_usd")
 
 
 def volume_spikes(candles: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
-    """The hours whose volume exceeds ``factor`` times the lower median of the preceding rows."""
+    """The hours whose volume exceeds ``factor`` times the lower median of the preceding rows.
+
+    A window would sort each row's frame anew; pandas keeps one frame in order as it slides.
+    """
+
+    def medians(volumes: pd.Series, pairs: np.ndarray) -> list[pd.Series]:
+        earlier = volumes.groupby(pairs).rolling(SPIKE_FRAME_ROWS, SPIKE_MIN_ROWS, closed="left")
+        return [earlier.quantile(0.5, interpolation="lower")]
+
     volume, median = F.col("volume_crypto"), F.col("median_volume")
-    earlier = F.collect_list(volume).over(pair_history().rowsBetween(-SPIKE_FRAME_ROWS, -1))
-    lower_median = F.sort_array("earlier")[F.shiftright(F.size("earlier") - 1, 1)]
     return (
-        candles.withColumn("earlier", earlier)
-        .where(F.size("earlier") >= SPIKE_MIN_ROWS)
-        .select(*CANDLE_KEY, volume, lower_median.alias("median_volume"))
+        with_history_columns(candles, "volume_crypto", medians, ["median_volume"])
         .where((volume > factor * median) & (median > 0))
         .withColumn("ratio", volume / median)
     )
+
+
+def _exponential_average(values: pd.Series, pairs: np.ndarray, **decay: float) -> pd.Series:
+    """Starts at each pair's first known value. A window cannot refer to its previous result."""
+    return pd.Series(values.groupby(pairs).ewm(adjust=False, **decay).mean().to_numpy())

@@ -22,9 +22,13 @@ _OPEN_TIME = 0
 _AMOUNTS = {"open": 1, "high": 2, "low": 3, "close": 4, "volume": 5}
 _CLOSE_TIME = 6
 _CANDLE_LENGTH = 12
+_PAGE_TYPE = "array<array<string>>"
 
-# Of several versions of one candle, the greatest in this order is the newest.
-VERSION_ORDER = (*FETCH_ORDER, "pos")
+# How the feed normally spells a page: bare integers for times and counts, quoted plain decimals.
+_INTEGER = r"(?:[1-9]\d{0,14}+|0)"
+_AMOUNT = r'"\d{1,30}+\.?+\d{0,30}+"'
+_CANDLE = rf"\[{_INTEGER}(?:,{_AMOUNT}){{5}}+,{_INTEGER}(?:,{_AMOUNT}|,{_INTEGER}){{5}}+\]"
+_USUAL_PAGE = rf"\A\[{_CANDLE}(?:,{_CANDLE})*+\]\z"
 
 REJECTED_PAGES = TableSpec(
     "rejected_candle_pages",
@@ -35,36 +39,30 @@ REJECTED_PAGES = TableSpec(
 )
 
 
-def inspect_pages(pages: DataFrame) -> DataFrame:
-    """Add each page's ``candles`` as text, and the ``reason`` to reject it: null for a good page."""
-    candles = F.col("candles")
-    reason = (
-        F.when(~succeeded(), "http")
-        .when(candles.isNull() | F.exists(candles, F.isnull), "json")
-        .when(F.exists(candles, lambda candle: F.size(candle) != _CANDLE_LENGTH), "shape")
-        .when(~F.forall(candles, _has_sound_numbers), "number")
+def page_defect() -> Column:
+    """Why a page is rejected: ``http``, ``json``, ``shape`` or ``number``. Null for a good page.
+
+    A page in the usual spelling is good, and one pattern match says so several times faster than
+    parsing it and checking each value. Only the other pages are taken apart.
+    """
+    parsed = F.array(parse_document(F.col("payload"), _PAGE_TYPE))
+    return F.when(~succeeded(), "http").when(
+        ~F.col("payload").rlike(_USUAL_PAGE).eqNullSafe(True), F.transform(parsed, _defect)[0]
     )
-    parsed = F.when(succeeded(), parse_document(F.col("payload"), "array<array<string>>"))
-    return pages.withColumn("candles", parsed).withColumn("reason", reason)
 
 
 def parse_candles(pages: DataFrame) -> DataFrame:
     """The typed candles of every good page; a page that landed twice gives them twice."""
-    # A filter on the reason would be pushed below the parse and repeat it for every check.
-    accepted = F.when(F.col("reason").isNull(), F.col("candles"))
+    accepted = F.from_json(F.when(page_defect().isNull(), F.col("payload")), _PAGE_TYPE)
     candle = F.col("candle")
-    return (
-        inspect_pages(pages)
-        .select("reply_id", "fetched_at", "symbol", F.posexplode(accepted).alias("pos", "candle"))
-        .select(
-            "reply_id",
-            "pos",
-            "fetched_at",
-            "symbol",
-            from_epoch_millis(candle[_OPEN_TIME].cast("bigint")).alias("open_time"),
-            *(candle[position].cast("double").alias(name) for name, position in _AMOUNTS.items()),
-            from_epoch_millis(candle[_CLOSE_TIME].cast("bigint")).alias("close_time"),
-        )
+    return pages.select("*", F.posexplode(accepted).alias("pos", "candle")).select(
+        "reply_id",
+        "pos",
+        "fetched_at",
+        "symbol",
+        from_epoch_millis(candle[_OPEN_TIME].cast("bigint")).alias("open_time"),
+        *(candle[position].cast("double").alias(name) for name, position in _AMOUNTS.items()),
+        from_epoch_millis(candle[_CLOSE_TIME].cast("bigint")).alias("close_time"),
     )
 
 
@@ -73,27 +71,33 @@ def typed_candles(pages: DataFrame) -> DataFrame:
     return parse_candles(distinct_replies(pages.where(succeeded())))
 
 
-def newest_versions(candles: DataFrame) -> DataFrame:
-    """Of parsed candles, the one per pair and open time that was sent last."""
-    return keep_greatest(candles, CANDLES.key, VERSION_ORDER)
+def newest_candles(pages: DataFrame) -> DataFrame:
+    """Per pair and open time, the version that a good page sent last."""
+    return keep_greatest(parse_candles(pages), CANDLES.key, [*FETCH_ORDER, "pos"])
 
 
 def rejected_pages(pages: DataFrame) -> DataFrame:
     """Each bad page once, with its reason and whether its pair has had a good page since."""
-    rejected = F.col("reason").isNotNull()
-    body_if_rejected = F.when(rejected, F.col("payload"))
-    verdicts = materialize(
-        inspect_pages(pages).drop("candles").withColumn("payload", body_if_rejected), "page-verdicts"
-    )
-    last_good = verdicts.where(~rejected).groupBy("symbol").agg(F.max("fetched_at").alias("good_at"))
+    is_bad = F.col("reason").isNotNull()
+    judged = pages.withColumn("reason", page_defect())
+    verdicts = materialize(judged.withColumn("payload", F.when(is_bad, judged.payload)), "verdicts")
+    last_good = verdicts.where(~is_bad).groupBy("symbol").agg(F.max("fetched_at").alias("good_at"))
     recovered = F.coalesce(F.col("good_at") > F.col("fetched_at"), F.lit(False))
     return (
-        join_summary(distinct_replies(verdicts.where(rejected)), last_good, ["symbol"], "left")
+        join_summary(distinct_replies(verdicts.where(is_bad)), last_good, ["symbol"], "left")
         .withColumn("recovered", recovered)
         .select(*REJECTED_PAGES.columns)
     )
 
 
+def _defect(candles: Column) -> Column:
+    return (
+        F.when(candles.isNull() | F.exists(candles, F.isnull), "json")
+        .when(F.exists(candles, lambda candle: F.size(candle) != _CANDLE_LENGTH), "shape")
+        .when(~F.forall(candles, _has_sound_numbers), "number")
+    )
+
+
 def _has_sound_numbers(candle: Column) -> Column:
     """Only the open time is required; the other values may be null, but not unreadable."""
     amounts = [candle[position] for position in _AMOUNTS.values()]

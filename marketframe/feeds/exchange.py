@@ -1,10 +1,11 @@
 """The exchange's list of pairs, which each loader run fetches in several replies."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.feeds.replies import distinct_replies, succeeded
 from marketframe.functions.parsing import object_fields, parse_document
+from marketframe.functions.times import instant
 from marketframe.settings import QUOTE_ASSET
 
 TRADING = "TRADING"
@@ -17,22 +18,30 @@ def parse_exchange_info(replies: DataFrame) -> DataFrame:
 
 def pair_statuses(replies: DataFrame, quote: str = QUOTE_ASSET) -> DataFrame:
     """Each pair quoted in ``quote`` that a run saw, and whether any entry called it tradable."""
-    quoted = _entries(replies.where(succeeded())).where(
-        (F.col("quote_asset") == quote) & F.col("symbol").isNotNull()
-    )
-    return quoted.groupBy("run_at", "symbol").agg(
-        F.bool_or(F.col("pair_status").eqNullSafe(TRADING)).alias("is_tradable")
-    )
+    seen = _quoted_in(replies, quote).groupBy("run_at", "symbol")
+    return seen.agg(F.bool_or("is_tradable").alias("is_tradable"))
 
 
 def tradable_pairs(replies: DataFrame, quote: str = QUOTE_ASSET) -> DataFrame:
     """The pairs that could be traded against ``quote``, per run."""
-    return pair_statuses(replies, quote).where("is_tradable").select("run_at", "symbol")
+    return _quoted_in(replies, quote).where("is_tradable").select("run_at", "symbol").distinct()
+
 
+def in_latest_run(replies: DataFrame) -> Column:
+    """Whether a row of any feed belongs to the newest run in ``replies``, even a failed one.
 
-def latest_run(replies: DataFrame) -> DataFrame:
-    """The replies of the newest run, even if all of them failed."""
-    return replies.where(F.col("run_at") == replies.agg(F.max("run_at")).scalar())
+    The run's time is a literal, so that scans skip the bodies of all earlier runs.
+    """
+    (run_at,) = replies.agg(F.max("run_at")).first()
+    return F.lit(False) if run_at is None else F.col("run_at") == instant(run_at)
+
+
+def _quoted_in(replies: DataFrame, quote: str) -> DataFrame:
+    return (
+        _entries(replies.where(succeeded()))
+        .where((F.col("quote_asset") == quote) & F.col("symbol").isNotNull())
+        .withColumn("is_tradable", F.col("pair_status").eqNullSafe(TRADING))
+    )
 
 
 def _entries(replies: DataFrame) -> DataFrame:

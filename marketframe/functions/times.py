@@ -38,9 +38,11 @@ def day_of(time: Column | str) -> Column:
     return _column(time).cast("date")
 
 
-def month_of(time: Column | str) -> Column:
-    """The first day of a timestamp's month."""
-    return F.trunc(day_of(time), "month")
+def period_of(time: Column | str, unit: str) -> Column:
+    """The first day of a timestamp's ``day``, ``week`` or ``month``."""
+    if unit not in ("day", "week", "month"):
+        raise ValueError(f"a period is a day, a week or a month, not {unit!r}")
+    return day_of(time) if unit == "day" else F.trunc(day_of(time), unit)
 
 
 def time_of_day(time: Column | str) -> Column:

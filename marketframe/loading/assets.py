@@ -1,16 +1,18 @@
 """The tracked assets: every pair that has ever been among the largest tradable ones."""
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.feeds.listing import top_tradable
 from marketframe.functions.times import instant
 from marketframe.settings import ASSET_MAX_AGE
 from marketframe.sources.schemas import ASSETS, TableSpec
 from marketframe.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 REPLAYED_ASSETS = TableSpec("replayed_coins", f"{ASSETS.ddl}, n_refreshes bigint", ASSETS.key)
 
 
@@ -26,15 +28,18 @@ def tracked_symbols(assets: DataFrame) -> DataFrame:
     return assets.select(F.col("pair_symbol").alias("symbol"))
 
 
-def upsert_assets(table: Table, records: DataFrame, updated_at: Column) -> None:
+def upsert_assets(table: Table, records: DataFrame, clock: datetime) -> None:
     """Insert or wholly replace one row per pair. Other pairs stay, with their old ranks."""
-    table.upsert(records.withColumn("updated_at", updated_at))
+    table.upsert(records.withColumn("updated_at", instant(clock)))
 
 
-def refresh_assets(table: Table, pages: DataFrame, pairs: DataFrame, clock: datetime) -> None:
-    """Upsert the largest assets among one run's tradable ``pairs``, unless the table is fresh."""
-    if not freshness(table.read(), clock).first()["is_fresh"]:
-        upsert_assets(table, top_tradable(pages, pairs), instant(clock))
+def refresh_assets(table: Table, top_assets: DataFrame, clock: datetime) -> None:
+    """Upsert one run's largest tradable assets, unless the table is fresh."""
+    last_update, is_fresh = freshness(table.read(), clock).first()
+    if is_fresh:
+        log.info("The assets were refreshed at %s and stay as they are", last_update)
+    else:
+        upsert_assets(table, top_assets, clock)
 
 
 def replay_asset_refreshes(top_assets: DataFrame, max_age: timedelta = ASSET_MAX_AGE) -> DataFrame:

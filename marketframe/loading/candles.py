@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.feeds.candles import inspect_pages, newest_versions, parse_candles
+from marketframe.feeds.candles import newest_candles, page_defect, parse_candles
 from marketframe.feeds.replies import FETCH_ORDER
 from marketframe.functions.times import day_of, from_epoch_millis, instant, to_epoch_millis
-from marketframe.operators.keyed import join_summary, keep_greatest, keep_least
+from marketframe.operators.keyed import keep_greatest, keep_least
 from marketframe.settings import CANDLES_PER_RUN, HISTORY_START
 from marketframe.sources.schemas import CANDLES, TableSpec
 from marketframe.sources.scratch import materialize
@@ -39,10 +39,13 @@ def load_cursors(symbols: DataFrame, candles: DataFrame, start: date = HISTORY_S
 
 
 def candles_after_cursor(feed: DataFrame, cursors: DataFrame) -> DataFrame:
-    """The parsed candles of tracked pairs that open at or after their pair's cursor."""
+    """The candles of tracked pairs that open at or after their pair's cursor.
+
+    ``feed`` has one row per pair and open time, so a pair's many versions never reach the join.
+    """
     starts = cursors.select("symbol", from_epoch_millis(F.col("start_ts")).alias("cursor"))
-    due = join_summary(feed, starts, ["symbol"]).where(F.col("open_time") >= F.col("cursor"))
-    return due.select(*feed.columns)
+    due = feed.join(starts, "symbol").where(F.col("open_time") >= F.col("cursor"))
+    return due.drop("cursor")
 
 
 def page_per_symbol(candles: DataFrame, limit: int | None = CANDLES_PER_RUN) -> DataFrame:
@@ -59,12 +62,12 @@ def page_per_symbol(candles: DataFrame, limit: int | None = CANDLES_PER_RUN) ->
 def sync_candles(
     table: Table, symbols: DataFrame, feed: DataFrame, limit: int | None = CANDLES_PER_RUN
 ) -> CandleLoad:
-    """Add the newest version of each pair's next ``limit`` candles from the parsed ``feed``.
+    """Add each pair's next ``limit`` candles from ``feed``, which has one version of each.
 
     No key after the cursor can be stored yet, so this upsert is an append and rewrites nothing.
     """
     cursors = materialize(load_cursors(symbols, table.read()), "cursors")
-    due = newest_versions(candles_after_cursor(feed, cursors))
+    due = candles_after_cursor(feed, cursors)
     return CandleLoad(cursors, table.append(page_per_symbol(due, limit)))
 
 
@@ -72,7 +75,7 @@ def backfill_candles(
     table: Table, symbols: DataFrame, pages: DataFrame, limit: int = CANDLES_PER_RUN
 ) -> DataFrame:
     """Repeat ``sync_candles`` until a run adds nothing; report per pair what each run added."""
-    feed = materialize(parse_candles(pages), "candle-feed")
+    feed = materialize(newest_candles(pages), "candle-feed")
     runs: list[DataFrame] = []
     while not (runs and runs[-1].isEmpty()):
         added = sync_candles(table, symbols, feed, limit).added
@@ -93,7 +96,7 @@ def upsert_candles(table: Table, pages: DataFrame) -> DataFrame:
 
     Unlike the cursor load, this corrects unfinished candles and fills holes behind the cursor.
     """
-    return table.upsert(newest_versions(parse_candles(pages)))
+    return table.upsert(newest_candles(pages))
 
 
 def load_report(load: CandleLoad, pages: DataFrame) -> DataFrame:
@@ -101,35 +104,33 @@ def load_report(load: CandleLoad, pages: DataFrame) -> DataFrame:
     added = load.added.groupBy("symbol").agg(
         F.count("*").alias("n_rows"), F.max("open_time").alias("last_added")
     )
-    newest_replies = inspect_pages(keep_greatest(pages, ["symbol"], FETCH_ORDER))
+    verdicts = pages.select("symbol", *FETCH_ORDER, page_defect().alias("defect"))
     return (
         load.cursors.join(added, "symbol", "left")
-        .join(newest_replies.select("symbol", "reason"), "symbol", "left")
+        .join(keep_greatest(verdicts, ["symbol"], FETCH_ORDER), "symbol", "left")
         .select(
             "symbol",
             "start_ts",
             F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
-            F.col("reason").isNotNull().alias("failed"),
+            F.col("defect").isNotNull().alias("failed"),
             F.coalesce("last_added", "last_open_time").alias("last_open_time"),
         )
     )
 
 
-def replay_candle_loads(feed: DataFrame, cursors: DataFrame) -> DataFrame:
+def replay_candle_loads(pages: DataFrame, cursors: DataFrame) -> DataFrame:
     """The candles that loading one page at a time, in fetch order, would add, with their reply.
 
     Every page moves the cursor past its latest candle. So a candle comes from the first page that
     holds it, unless an earlier page already held a later one. That needs no loop: it is a running
     minimum of the fetch order backwards in time, taken within each day and then across days.
     """
-    first_sent = keep_least(
-        candles_after_cursor(feed, cursors), CANDLES.key, [*FETCH_ORDER, -F.col("pos")]
-    ).withColumns({"day": day_of("open_time"), "page": F.struct(*FETCH_ORDER)})
-    first_sent = materialize(first_sent, "first-versions")
-
-    later_days = (
-        Window.partitionBy("symbol").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    versions = keep_least(parse_candles(pages), CANDLES.key, [*FETCH_ORDER, -F.col("pos")])
+    first_sent = materialize(candles_after_cursor(versions, cursors), "first-versions").withColumns(
+        {"day": day_of("open_time"), "page": F.struct(*FETCH_ORDER)}
     )
+    backwards = Window.partitionBy("symbol").orderBy(F.desc("day"))
+    later_days = backwards.rowsBetween(Window.unboundedPreceding, -1)
     days = (
         first_sent.groupBy("symbol", "day")
         .agg(F.min("page").alias("page"))

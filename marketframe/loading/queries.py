@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.feeds import queries as feeds
-from marketframe.feeds.candles import parse_candles
-from marketframe.feeds.exchange import latest_run, tradable_pairs
+from marketframe.feeds.candles import newest_candles
+from marketframe.feeds.exchange import in_latest_run, tradable_pairs
+from marketframe.feeds.listing import top_tradable
 from marketframe.loading import assets, candles, rates
 from marketframe.loading.store import writable_copy
 from marketframe.settings import DEFAULT_CLOCK
@@ -29,7 +30,9 @@ from marketframe.sources.scratch import materialize
 from marketframe.sources.table import scratch_table
 
 
-def load_freshness(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+def load_freshness(
+    spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
     """One row that says whether the assets are fresh and whether today's rate is stored."""
     today = rates.has_rate(scan_source(spark, data_dir, RATES), clock.date())
     fresh = assets.freshness(scan_source(spark, data_dir, ASSETS), clock)
@@ -37,11 +40,15 @@ def load_freshness(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT
     return both.select(*fresh.columns, "today.*")
 
 
-def refresh_assets(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+def refresh_assets(
+    spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
     """The asset table after upserting the latest run's ten largest tradable assets."""
     table = writable_copy(spark, data_dir, ASSETS)
-    pairs = tradable_pairs(latest_run(scan_source(spark, data_dir, EXCHANGE_REPLIES)))
-    assets.refresh_assets(table, scan_source(spark, data_dir, LISTING_PAGES), pairs, clock)
+    exchange, listing = (scan_source(spark, data_dir, s) for s in (EXCHANGE_REPLIES, LISTING_PAGES))
+    is_latest = in_latest_run(exchange)
+    pairs = tradable_pairs(exchange.where(is_latest))
+    assets.refresh_assets(table, top_tradable(listing.where(is_latest), pairs), clock)
     return table.read()
 
 
@@ -62,7 +69,7 @@ def sync_fx_rates(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_
     """The rate table after adding today's spot rate and the missing past days."""
     table = writable_copy(spark, data_dir, RATES)
     spot, archive = (scan_source(spark, data_dir, spec) for spec in (SPOT_REPLIES, ARCHIVE_REPLIES))
-    rates.sync_fx_rates(table, spot, archive, clock.date())
+    rates.sync_fx_rates(table, rates.offered_rates(spot, archive, clock.date()))
     return table.read()
 
 
@@ -81,7 +88,7 @@ def load_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candle table after one run has added up to 1,000 candles per tracked pair."""
     table = writable_copy(spark, data_dir, CANDLES)
-    feed = parse_candles(scan_source(spark, data_dir, CANDLE_PAGES))
+    feed = newest_candles(scan_source(spark, data_dir, CANDLE_PAGES))
     candles.sync_candles(table, _tracked(spark, data_dir), feed)
     return table.read()
 
@@ -102,8 +109,8 @@ def upsert_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_candle_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which reply each candle would come from if the pages were loaded one by one."""
-    feed = parse_candles(scan_source(spark, data_dir, CANDLE_PAGES))
-    return candles.replay_candle_loads(feed, load_cursors(spark, data_dir))
+    pages = scan_source(spark, data_dir, CANDLE_PAGES)
+    return candles.replay_candle_loads(pages, load_cursors(spark, data_dir))
 
 
 def _tracked(spark: SparkSession, data_dir: str) -> DataFrame:

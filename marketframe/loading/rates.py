@@ -44,22 +44,25 @@ def count_affected_candles(missing: DataFrame, candles: DataFrame) -> DataFrame:
     return missing.join(counts, "date", "left").fillna({"n_candles": 0})
 
 
-def sync_fx_rates(
-    table: Table,
-    spot_replies: DataFrame,
-    archive_replies: DataFrame,
-    today: date,
-    start: date = HISTORY_START,
+def offered_rates(
+    spot_replies: DataFrame, archive_replies: DataFrame, today: date, start: date = HISTORY_START
 ) -> DataFrame:
-    """Add the first usable answer for each day that has no row, and return what was added.
+    """The first usable answer for each day from ``start`` to ``today``.
 
-    Today comes only from the spot feed and earlier days only from the archive. A stored day is
-    never refreshed, and a day without a usable answer stays missing until a later run.
+    Today comes only from the spot feed, and earlier days only from the archive.
     """
-    spot = parse_fx_spot(spot_replies).where(F.col("date") == today)
-    past = parse_fx_archive(archive_replies).where((F.col("date") >= start) & (F.col("date") < today))
-    offered = spot.unionByName(past).join(table.read(), "date", "left_anti")
-    return table.upsert(keep_least(offered, ["date"], FETCH_ORDER))
+    day = F.col("date")
+    spot = parse_fx_spot(spot_replies.where(day == today))
+    past = parse_fx_archive(archive_replies.where((day >= start) & (day < today)))
+    return keep_least(spot.unionByName(past), ["date"], FETCH_ORDER)
+
+
+def sync_fx_rates(table: Table, offered: DataFrame) -> DataFrame:
+    """Add the ``offered`` rate of each day that has no row, and return what was added.
+
+    A stored day is never refreshed, and a day without an offer stays missing until a later run.
+    """
+    return table.append(offered.join(table.read(), "date", "left_anti"))
 
 
 def upsert_fx_rates(table: Table, archive_replies: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from marketframe.session import run_for_each
 from marketframe.sources.schemas import ASSETS, CANDLES, RATES, TableSpec, scan_source
 from marketframe.sources.table import Table, scratch_table
 
@@ -15,17 +16,21 @@ class Store:
         self.assets = Table(spark, root, ASSETS)
         self.rates = Table(spark, root, RATES)
         self.candles = Table(spark, root, CANDLES)
+        self.tables = (self.assets, self.rates, self.candles)
 
     def ensure_tables(self) -> None:
         """Create the tables that are missing, and leave the others as they are."""
-        for table in (self.assets, self.rates, self.candles):
+        for table in self.tables:
             table.ensure()
 
     def import_sources(self, data_dir: str) -> None:
         """Fill the tables from plain Parquet copies, repeats and nulls included."""
-        for table in (self.assets, self.rates, self.candles):
+
+        def fill(table: Table) -> None:
             table.replace(scan_source(self.spark, data_dir, table.spec))
 
+        run_for_each(self.spark, self.tables, fill)
+
 
 def writable_copy(spark: SparkSession, data_dir: str, spec: TableSpec) -> Table:
     """A scratch table that starts with the rows of a read-only source."""

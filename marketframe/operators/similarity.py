@@ -14,7 +14,6 @@ both are sized from the chance of that which the caller allows.
 import math
 from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +22,6 @@ from marketframe.operators.components import label_components
 from marketframe.operators.vector_batches import SKETCH_BITS, SKETCH_WORDS
 from marketframe.sources.scratch import materialize
 
-# The batch functions travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(vector_batches)
-
 # About how many vectors on each side one task compares at a time.
 TILE = 512
 

@@ -1,15 +1,18 @@
 """The loader run: tracked assets first, then rates, then candles for every tracked pair."""
 
+import logging
+from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.feeds.candles import parse_candles
-from marketframe.feeds.exchange import latest_run, tradable_pairs
+from marketframe.feeds.candles import newest_candles
+from marketframe.feeds.exchange import in_latest_run, tradable_pairs
+from marketframe.feeds.listing import top_tradable
 from marketframe.loading.assets import refresh_assets, tracked_symbols
-from marketframe.loading.candles import LOAD_REPORT, load_report, sync_candles
-from marketframe.loading.rates import sync_fx_rates
+from marketframe.loading.candles import LOAD_REPORT, CandleLoad, load_report, sync_candles
+from marketframe.loading.rates import offered_rates, sync_fx_rates
 from marketframe.loading.store import Store
 from marketframe.settings import CANDLES_PER_RUN
 from marketframe.sources.schemas import (
@@ -21,6 +24,19 @@ from marketframe.sources.schemas import (
     no_rows,
     scan_source,
 )
+from marketframe.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Feeds:
+    """What the landed replies offer each stored table, and the pages behind the candles."""
+
+    assets: DataFrame
+    rates: DataFrame
+    candles: DataFrame
+    candle_pages: DataFrame
 
 
 def ingest(
@@ -31,56 +47,63 @@ def ingest(
     If the latest run found no tradable pair the exchange was out of reach: nothing is loaded, not
     even rates, and the report is empty. Any other failed reply only costs its own rows.
     """
-    if not load_assets_and_rates(store, landing_dir, clock):
-        return no_rows(store.spark, LOAD_REPORT.ddl)
-    pages = scan_source(store.spark, landing_dir, CANDLE_PAGES)
-    symbols = tracked_symbols(store.assets.read())
-    return load_report(sync_candles(store.candles, symbols, parse_candles(pages), limit), pages)
-
-
-def load_assets_and_rates(store: Store, landing_dir: str, clock: datetime) -> bool:
-    """The first half of a run. Returns whether any pair is tradable, so the run may go on."""
-    exchange, listing, spot, archive = (
-        scan_source(store.spark, landing_dir, spec)
-        for spec in (EXCHANGE_REPLIES, LISTING_PAGES, SPOT_REPLIES, ARCHIVE_REPLIES)
-    )
     store.ensure_tables()
-    pairs = tradable_pairs(latest_run(exchange))
-    if pairs.isEmpty():
-        return False
-    refresh_assets(store.assets, listing, pairs, clock)
-    sync_fx_rates(store.rates, spot, archive, clock.date())
-    return True
+    feeds = read_feeds(store.spark, landing_dir, clock)
+    if feeds is None:
+        return no_rows(store.spark, LOAD_REPORT.ddl)
+    return load_report(_load(store, feeds, clock, limit), feeds.candle_pages)
 
 
 def catch_up(
     store: Store, landing_dir: str, clock: datetime, limit: int | None = CANDLES_PER_RUN
 ) -> DataFrame:
-    """Repeat ``ingest`` until a run adds no candle, and describe each tracked pair's history.
+    """Repeat the loader run until one adds no candle, and describe each tracked pair's history.
 
     This is also how to recover from a run that stopped: wherever it did, the stored tables alone
-    say what is left to do.
+    say what is left to do. The candle pages are parsed once for all runs.
     """
-    before = store.candles.read()
-    adding = True
-    while adding:
-        adding = not ingest(store, landing_dir, clock, limit).where(F.col("n_rows") > 0).isEmpty()
-
-    earlier = before.groupBy("symbol").agg(F.count("*").alias("n_before"))
-    extent = (
-        store.candles.read()
-        .groupBy("symbol")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min("open_time").alias("first_open_time"),
-            F.max("open_time").alias("last_open_time"),
-        )
+    store.ensure_tables()
+    candles = store.candles.read().withColumn("is_new", F.lit(False))
+    if feeds := read_feeds(store.spark, landing_dir, clock):
+        feeds = replace(feeds, candles=materialize(feeds.candles, "candle-feed"))
+        while not (added := _load(store, feeds, clock, limit).added).isEmpty():
+            candles = candles.unionByName(added.withColumn("is_new", F.lit(True)))
+
+    extent = candles.groupBy("symbol").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if("is_new").alias("n_added"),
+        F.min("open_time").alias("first_open_time"),
+        F.max("open_time").alias("last_open_time"),
+    )
+    tracked = tracked_symbols(store.assets.read())
+    return tracked.join(extent, "symbol", "left").fillna({"n_rows": 0, "n_added": 0})
+
+
+def read_feeds(spark: SparkSession, landing_dir: str, clock: datetime) -> Feeds | None:
+    """The feeds as a run at ``clock`` sees them, or None if no pair is tradable."""
+    exchange, listing, spot, archive, pages = (
+        scan_source(spark, landing_dir, spec)
+        for spec in (EXCHANGE_REPLIES, LISTING_PAGES, SPOT_REPLIES, ARCHIVE_REPLIES, CANDLE_PAGES)
     )
-    return (
-        tracked_symbols(store.assets.read())
-        .join(extent, "symbol", "left")
-        .join(earlier, "symbol", "left")
-        .fillna({"n_rows": 0, "n_before": 0})
-        .withColumn("n_added", F.col("n_rows") - F.col("n_before"))
-        .select("symbol", "n_rows", "n_added", "first_open_time", "last_open_time")
+    is_latest = in_latest_run(exchange)
+    pairs = tradable_pairs(exchange.where(is_latest))
+    if pairs.isEmpty():
+        log.warning("The latest run in %s found no tradable pair; nothing is loaded", landing_dir)
+        return None
+    return Feeds(
+        assets=top_tradable(listing.where(is_latest), pairs),
+        rates=offered_rates(spot, archive, clock.date()),
+        candles=newest_candles(pages),
+        candle_pages=pages,
     )
+
+
+def load_assets_and_rates(store: Store, feeds: Feeds, clock: datetime) -> None:
+    """The first half of a run, which settles the pairs to load candles for."""
+    refresh_assets(store.assets, feeds.assets, clock)
+    sync_fx_rates(store.rates, feeds.rates)
+
+
+def _load(store: Store, feeds: Feeds, clock: datetime, limit: int | None) -> CandleLoad:
+    load_assets_and_rates(store, feeds, clock)
+    return sync_candles(store.candles, tracked_symbols(store.assets.read()), feeds.candles, limit)

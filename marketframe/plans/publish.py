@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.models.project import MARTS, STAGING_VIEWS, Models
+from marketframe.session import run_for_each
 from marketframe.sources.table import Table
 
 STAGING_SCHEMA = "staging"
@@ -32,8 +33,8 @@ def published_models(spark: SparkSession, models: Models, root: str) -> dict[str
 
 def publish_marts(spark: SparkSession, models: Models, root: str) -> dict[str, DataFrame]:
     """Replace the four marts in full, make all eight models queryable, and return them."""
-    for name, table in mart_tables(spark, root).items():
-        table.replace(models[name])
+    tables = list(mart_tables(spark, root).values())
+    run_for_each(spark, tables, lambda table: table.replace(models[table.spec.name]))
     published = published_models(spark, models, root)
     publish_views(published)
     return published

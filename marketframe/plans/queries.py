@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.loading.candles import upsert_candles
-from marketframe.loading.rates import sync_fx_rates
+from marketframe.loading.rates import offered_rates, sync_fx_rates
 from marketframe.loading.store import Store, writable_copy
 from marketframe.models.marts import PRICE_MART
 from marketframe.models.project import Models
@@ -41,10 +41,13 @@ def ingest_first_run(
     return store.candles.read()
 
 
-def ingest_restart(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+def ingest_restart(
+    spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
     """Each pair's history after a run has stopped short of the candles and been restarted."""
     stopped = _copied_store(spark, data_dir)
-    loader.load_assets_and_rates(stopped, data_dir, clock)
+    if feeds := loader.read_feeds(spark, data_dir, clock):
+        loader.load_assets_and_rates(stopped, feeds, clock)
     return loader.catch_up(Store(spark, stopped.root), data_dir, clock)
 
 
@@ -81,7 +84,7 @@ def restate_converted_prices(
     mart = scratch_table(spark, PRICE_MART)
     mart.replace(Models.from_sources(spark, data_dir).fct_price_history)
     rates = writable_copy(spark, data_dir, RATES)
-    sync_fx_rates(rates, spot, archive, clock.date())
+    sync_fx_rates(rates, offered_rates(spot, archive, clock.date()))
     return maintain.restate_prices(mart, clean_fx_rates(rates.read()))
 
 

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.feeds.candles import newest_versions, parse_candles
+from marketframe.feeds.candles import newest_candles
 from marketframe.models.project import Models
 from marketframe.models.staging import clean_candles
 from marketframe.quality import coverage, reconcile, rules, validation
@@ -63,7 +63,7 @@ def valid_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unfinished, restated and lost candles behind the load cursor."""
-    sent = newest_versions(parse_candles(scan_source(spark, data_dir, CANDLE_PAGES)))
+    sent = newest_candles(scan_source(spark, data_dir, CANDLE_PAGES))
     return reconcile.stale_candles(scan_source(spark, data_dir, CANDLES), sent)
 
 

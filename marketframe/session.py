@@ -1,9 +1,14 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for, and running jobs side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,7 +21,18 @@ _DEFAULTS = {
 }
 
 
-def build_session(app_name: str = "marketframe", conf: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(name: str = "marketframe", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Results do not depend on these settings, only speed does."""
     settings = {**_DEFAULTS, **(conf or {})}
-    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+
+
+def run_for_each(spark: SparkSession, items: Sequence[Item], job: Callable[[Item], object]) -> None:
+    """Submit independent jobs at once, so that a small one does not leave the cluster idle.
+
+    All of them run to their end before the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor(len(items)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    for run in runs:
+        run.result()

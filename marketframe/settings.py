@@ -21,3 +21,6 @@ RSI_ROWS = 14
 
 # The ready-made queries run at this fixed UTC time unless given another, so they are repeatable.
 DEFAULT_CLOCK = datetime(2025, 3, 20, 7)
+
+# Unless given another time, the forecasts learn from what precedes this one and score the rest.
+DEFAULT_SPLIT = datetime(2025, 3, 9)

@@ -1,25 +1,36 @@
 """The declared schemas of the stored tables, the landed feed replies and the trades."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns as DDL, its intended key and the time it is partitioned by."""
+    """A table's name, its columns as DDL and its intended key.
+
+    A table with a ``time_column`` is stored in one folder per ``period``: a day, week or month.
+    """
 
     name: str
     ddl: str
     key: tuple[str, ...]
     time_column: str | None = None
+    period: str = "month"
 
     @property
     def columns(self) -> list[str]:
         """The column names, in order."""
         return [field.split()[0] for field in self.ddl.split(", ")]
 
+    @cached_property
+    def schema(self) -> StructType:
+        """The columns as a Spark schema."""
+        return StructType.fromDDL(self.ddl)
+
 
 CANDLES = TableSpec(
     "raw_klines",
@@ -45,6 +56,7 @@ TRADES = TableSpec(
     "received_at timestamp_ntz",
     key=("trade_id",),
     time_column="trade_time",
+    period="day",
 )
 
 

@@ -4,7 +4,7 @@ Plain Parquet has no upsert, and overwriting a folder in place loses it when the
 change is first written to new folders, one per period of time, and then published by adding one
 small file that lists the table's current folders::
 
-    raw_klines/data/<write>/period=2025-03-10/part-*.parquet
+    raw_klines/data/<write>/period=2025-03-01/part-*.parquet
     raw_klines/versions/0000000007.json
 
 Only the periods that a change touches are read and written. No file is ever altered or removed,
@@ -18,29 +18,29 @@ from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.functions.times import day_of
+from marketframe.functions.times import day_of, period_of
 from marketframe.operators.keyed import replace_by_key
 from marketframe.sources.filesystem import Folder
 from marketframe.sources.schemas import TableSpec, no_rows
 from marketframe.sources.scratch import scratch_folder
 
-# The session setting for the length of a period. It is fixed for a table when that is created.
-PERIOD_DAYS_SETTING = "spark.marketframe.periodDays"
-DEFAULT_PERIOD_DAYS = 7
+# Set this to "day", "week" or "month" to override the period of the tables that a session creates.
+PERIOD_SETTING = "spark.marketframe.period"
 
 # Appends leave small files; a period is rewritten into one folder once it has this many.
 MAX_FOLDERS_PER_PERIOD = 48
 
-_FIRST_MONDAY_OF_1970 = 4
+# Spark's folder name for a null partition value.
+_NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class _Version:
     number: int
-    period_days: int
+    period: str
     folders: list[str]
 
 
@@ -53,14 +53,15 @@ class Table:
         self.path = f"{root}/{spec.name}"
         self._folder = Folder(spark, self.path)
 
-    def exists(self) -> bool:
-        """Whether any version has been published."""
-        return self._current().number > 0
+    def version(self) -> int:
+        """How many changes have been published; 0 if the table does not exist."""
+        return self._current().number
 
     def ensure(self) -> None:
         """Create the table, empty, unless it exists."""
-        if not self.exists():
-            self._publish(self._current(), [])
+        version = self._current()
+        if version.number == 0:
+            self._publish(version, [])
 
     def read(self) -> DataFrame:
         """The rows as they are now."""
@@ -72,9 +73,9 @@ class Table:
         Other periods are not opened, and Parquet statistics skip what precedes the first day.
         """
         version = self._current()
-        first_days = self._first_days(rows, time, version)
+        first_days = _first_days(rows, time, version) if version.folders else {}
         nearby = self._scan(_within(version.folders, first_days))
-        if not first_days or None in first_days.values():
+        if not first_days or _NO_PERIOD in first_days:
             return nearby
         first_day = F.date_from_unix_date(F.lit(min(first_days.values())))
         return nearby.where(F.col(self.spec.time_column) >= first_day.cast("timestamp_ntz"))
@@ -91,10 +92,13 @@ class Table:
         version = self._current()
         written = self._write(rows, version)
         if written:
-            self._publish(version, version.folders + written)
-            counts = Counter(map(_period_name, version.folders + written))
+            folders = version.folders + written
+            counts = Counter(map(_period_name, folders))
             scattered = [period for period, n in counts.items() if n >= MAX_FOLDERS_PER_PERIOD]
-            self._rewrite(scattered, lambda unchanged: unchanged)
+            if scattered:
+                pieces = self._scan(_within(folders, scattered))
+                folders = _outside(folders, scattered) + self._write(pieces, version)
+            self._publish(version, folders)
         return self._scan(written)
 
     def upsert(self, batch: DataFrame) -> DataFrame:
@@ -123,7 +127,11 @@ class Table:
         self, rows: DataFrame, time: str, change: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Apply ``change`` to the periods that hold the ``time`` of any of ``rows``."""
-        self._rewrite(self._first_days(rows, time, self._current()), change)
+        version = self._current()
+        periods = _first_days(rows, time, version)
+        if periods:
+            written = self._write(change(self._scan(_within(version.folders, periods))), version)
+            self._publish(version, _outside(version.folders, periods) + written)
 
     def current_folders(self) -> list[str]:
         """The plain Parquet folders that hold the table now, for other tools to read."""
@@ -138,35 +146,20 @@ class Table:
         newest = self._folder.last_name("versions/*.json")
         if newest:
             return _Version(**json.loads(self._folder.read_text(f"versions/{newest}")))
-        period_days = self.spark.conf.get(PERIOD_DAYS_SETTING, str(DEFAULT_PERIOD_DAYS))
-        return _Version(number=0, period_days=int(period_days), folders=[])
+        return _Version(0, self.spark.conf.get(PERIOD_SETTING, self.spec.period), folders=[])
 
     def _publish(self, base: _Version, folders: list[str]) -> None:
         """Fails if another writer has published since ``base`` was read."""
-        version = _Version(base.number + 1, base.period_days, folders)
+        version = _Version(base.number + 1, base.period, folders)
         self._folder.create_text(f"versions/{version.number:010}.json", json.dumps(asdict(version)))
 
-    def _first_days(self, rows: DataFrame, time: str, version: _Version) -> dict[str, int | None]:
-        """Per period that ``rows`` touch, the first day they touch in it, counted from 1970."""
-        periods = rows.groupBy(self._period(time, version.period_days))
-        return dict(periods.agg(F.min(F.unix_date(day_of(time)))).collect())
-
-    def _rewrite(self, periods: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        if periods:
-            version = self._current()
-            written = self._write(change(self._scan(_within(version.folders, periods))), version)
-            self._publish(version, _outside(version.folders, periods) + written)
-
     def _write(self, rows: DataFrame, version: _Version) -> list[str]:
-        """Rebalancing lets Spark split a crowded period over tasks and merge sparse ones."""
-        rows = rows.select(*self.spec.columns)
-        if self.spec.time_column:
-            period = self._period(self.spec.time_column, version.period_days)
-            rows = rows.withColumn("period", period).hint("rebalance", "period")
-        else:
-            rows = rows.hint("rebalance").withColumn("period", F.lit("undated"))
+        """Every task writes the rows it holds, so writing costs no shuffle and has no hot spot."""
+        time = self.spec.time_column
+        period = period_of(time, version.period) if time else F.lit("all")
         write = uuid4().hex
-        rows.write.partitionBy("period").parquet(f"{self.path}/data/{write}")
+        dated = rows.to(self.spec.schema).withColumn("period", period)
+        dated.write.partitionBy("period").parquet(f"{self.path}/data/{write}")
         return self._list(write)
 
     def _list(self, write: str) -> list[str]:
@@ -180,18 +173,20 @@ class Table:
             return no_rows(self.spark, self.spec.ddl)
         return self.spark.read.schema(self.spec.ddl).parquet(*self._paths(folders))
 
-    @staticmethod
-    def _period(time: Column | str, days: int) -> Column:
-        day = day_of(time)
-        first_day = F.date_sub(day, F.pmod(F.unix_date(day) - _FIRST_MONDAY_OF_1970, F.lit(days)))
-        return F.coalesce(first_day.cast("string"), F.lit("undated"))
-
 
 def scratch_table(spark: SparkSession, spec: TableSpec) -> Table:
     """A new, empty table in shared scratch space."""
     return Table(spark, scratch_folder(spark, spec.name), spec)
 
 
+def _first_days(rows: DataFrame, time: str, version: _Version) -> dict[str, int | None]:
+    """Per period that ``rows`` touch, the first day they touch in it, counted from 1970."""
+    periods = rows.groupBy(period_of(time, version.period).alias("period"))
+    name = F.coalesce(F.col("period").cast("string"), F.lit(_NO_PERIOD))
+    firsts = periods.agg(F.min(time).alias("first")).select(name, F.unix_date(day_of("first")))
+    return dict(firsts.collect())
+
+
 def _period_name(folder: str) -> str:
     return folder.rpartition("=")[2]
 

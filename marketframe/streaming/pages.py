@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.feeds.candles import inspect_pages, newest_versions, parse_candles
+from marketframe.feeds.candles import newest_candles, page_defect
 from marketframe.feeds.listing import listed_assets
 from marketframe.feeds.replies import FETCH_ORDER
 from marketframe.functions.times import hour_start
@@ -28,7 +28,7 @@ class LiveCandles(LiveTable):
 
     def absorb(self, batch: DataFrame) -> None:
         self.table.merge(
-            newest_versions(parse_candles(batch)),
+            newest_candles(batch),
             lambda stored, new: keep_greatest(stored.unionByName(new), self.spec.key, FETCH_ORDER),
         )
 
@@ -82,15 +82,11 @@ class LiveFeedHealth(RecountedTable):
     )
 
     def absorb(self, batch: DataFrame) -> None:
-        good = F.col("reason").isNull()
-        verdicts = inspect_pages(batch).withColumns(
-            {
-                "verdict": F.coalesce("reason", F.lit("good")),
-                "n_candles": F.when(good, F.size("candles")).otherwise(0),
-            }
-        )
-        hours = self.log.append(verdicts).select(hour_start("fetched_at").alias("hour"))
         verdict = F.col("verdict")
+        n_candles = F.when(verdict == "good", F.json_array_length("payload")).otherwise(0)
+        judged = batch.withColumn("verdict", F.coalesce(page_defect(), F.lit("good")))
+        arrived = self.log.append(judged.withColumn("n_candles", n_candles))
+        hours = arrived.select(hour_start("fetched_at").alias("hour"))
         self.table.upsert(
             self.logged_in(hours)
             .distinct()
