@@ -36,7 +36,8 @@ def comovement_groups(candles: DataFrame, min_similarity: float = MIN_SIMILARITY
 
 def return_vectors(candles: DataFrame) -> DataFrame:
     """One sparse vector, indexed by hour, per pair with a week of returns that are not all 0."""
-    move = F.struct(epoch_hour("price_timestamp").alias("dims"), F.col("log_return").alias("values"))
+    hour = epoch_hour("price_timestamp")
+    move = F.struct(hour.alias("dims"), F.col("log_return").alias("values"))
     return (
         hourly_returns(candles)
         .groupBy(F.col("symbol").alias("id"))

@@ -66,9 +66,10 @@ def top_ten_index(candles: DataFrame, top_assets: DataFrame) -> DataFrame:
     )
     ever_members = F.broadcast(top_assets.select(F.col("pair_symbol").alias("symbol")))
     returns = hourly_returns(candles.join(ever_members, "symbol", "left_semi"))
+    still_member = F.isnull("until") | (F.col("price_timestamp") < F.col("until"))
     hours = (
         as_of_join(returns, memberships, ["symbol"], "price_timestamp", "run_at")
-        .where(F.isnotnull("run_at") & (F.isnull("until") | (F.col("price_timestamp") < F.col("until"))))
+        .where(F.isnotnull("run_at") & still_member)
         .groupBy("price_timestamp")
         .agg(F.count("*").alias("n_members"), F.avg(F.col("growth") - 1).alias("index_return"))
     )

@@ -17,7 +17,7 @@ from marketframe.feeds.listing import listed_assets
 from marketframe.feeds.queries import top_tradable
 from marketframe.feeds.rates import archive_currencies
 from marketframe.models.queries import clean_assets, clean_fx_rates
-from marketframe.models.staging import clean_candles
+from marketframe.models.staging import dedup_candles, rename_candles
 from marketframe.operators.series import SeriesWindows
 from marketframe.quality.validation import scan_valid_candles
 from marketframe.sources.schemas import (
@@ -182,6 +182,6 @@ def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _signals(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SeriesWindows]:
-    stored = scan_source(spark, data_dir, CANDLES)
-    windows = SeriesWindows(stored)
-    return screening.priced_signals(clean_candles(stored), windows), windows
+    versions = rename_candles(scan_source(spark, data_dir, CANDLES))
+    windows = SeriesWindows(versions)
+    return screening.priced_signals(dedup_candles(versions), windows), windows

@@ -33,7 +33,8 @@ def max_drawdown(candles: DataFrame) -> DataFrame:
             }
         )
     )
-    deepest_first = F.struct((price / peak - 1).alias("change"), time.alias("trough_time"), "peak_time")
+    change = (price / peak - 1).alias("change")
+    deepest_first = F.struct(change, time.alias("trough_time"), "peak_time")
     worst = (
         tracked.groupBy("symbol", "episode")
         .agg(
@@ -87,9 +88,7 @@ def top_asset_correlation(
     """
     returns = hourly_returns(candles.where(F.col("symbol").isin(highest_ranked(coins, n))))
     first, second = (
-        returns.select(
-            "price_timestamp", F.col("symbol").alias(f"symbol_{side}"), F.col("log_return").alias(side)
-        )
+        returns.withColumnsRenamed({"symbol": f"symbol_{side}", "log_return": side})
         for side in "ab"
     )
     return (
@@ -104,10 +103,12 @@ def top_asset_correlation(
 def volatility_quantiles(candles: DataFrame) -> DataFrame:
     """Typical and extreme range volatility per pair and, with a null symbol, of the whole market.
 
-    Sketches of bounded size merge across tasks; a quantile's rank is off by at most 0.05%.
+    Sketches of bounded size merge across tasks; a quantile's rank is off by at most 0.05%. Pairs
+    are brought together first, or every task would hold a sketch for every pair.
     """
-    estimates = F.percentile_approx(range_volatility(), list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    groups = candles.rollup("symbol").agg(F.count("*").alias("n_rows"), estimates.alias("at"))
+    estimates = F.percentile_approx("volatility", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    by_pair = candles.select("symbol", range_volatility().alias("volatility")).repartition("symbol")
+    groups = by_pair.rollup("symbol").agg(F.count("*").alias("n_rows"), estimates.alias("at"))
     return groups.select(
         "symbol", "n_rows", *(F.col("at")[i].alias(name) for i, name in enumerate(_QUANTILES))
     )

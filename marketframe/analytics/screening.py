@@ -99,8 +99,9 @@ def signal_forward_returns(signals: DataFrame) -> DataFrame:
         F.avg("outcome").alias("mean_return"),
         (F.count_if(F.col("outcome") > 0) / F.count("*")).alias("share_up"),
     )
-    return summary.join(exact_median(outcomes, key, "outcome"), key).select(
-        *key, "n_rows", "n_symbols", "mean_return", F.col("median").alias("median_return"), "share_up"
+    medians = exact_median(outcomes, key, "outcome").withColumnRenamed("median", "median_return")
+    return summary.join(medians, key).select(
+        *key, "n_rows", "n_symbols", "mean_return", "median_return", "share_up"
     )
 
 

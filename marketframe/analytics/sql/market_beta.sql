@@ -3,7 +3,8 @@ market AS (
     SELECT price_timestamp, log_return AS market_return
     FROM hourly
     WHERE symbol = (
-        SELECT pair_symbol FROM target_coins WHERE rank IS NOT NULL ORDER BY rank, pair_symbol LIMIT 1
+        SELECT pair_symbol FROM target_coins WHERE rank IS NOT NULL
+        ORDER BY rank, pair_symbol LIMIT 1
     )
 )
 SELECT symbol, count(*) AS n_hours,

@@ -9,7 +9,8 @@ SELECT symbol, worst.drawdown AS max_drawdown,
     min(t.price_timestamp) FILTER (t.price_usd = worst.peak AND worst.drawdown > 0) AS peak_time,
     min(worst.price_timestamp) FILTER (worst.drawdown > 0) AS trough_time,
     min(t.price_timestamp) FILTER (
-        t.price_timestamp > worst.price_timestamp AND t.price_usd >= worst.peak AND worst.drawdown > 0
+        t.price_timestamp > worst.price_timestamp AND t.price_usd >= worst.peak
+        AND worst.drawdown > 0
     ) AS recovery_time
 FROM worst
 JOIN tracked t USING (symbol)

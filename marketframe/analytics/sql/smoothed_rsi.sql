@@ -5,7 +5,8 @@ WITH RECURSIVE moves AS MATERIALIZED (
     FROM {{valid_candles}}
     WINDOW series AS (PARTITION BY symbol ORDER BY price_timestamp)
 ), smoothed(symbol, n, avg_gain, avg_loss) AS (
-    SELECT symbol, 15::BIGINT, sum(gain) / 14, sum(loss) / 14 FROM moves WHERE n <= 15 GROUP BY symbol
+    SELECT symbol, 15::BIGINT, sum(gain) / 14, sum(loss) / 14
+    FROM moves WHERE n <= 15 GROUP BY symbol
     UNION ALL
     SELECT m.symbol, m.n, (13 * avg_gain + gain) / 14, (13 * avg_loss + loss) / 14
     FROM smoothed s

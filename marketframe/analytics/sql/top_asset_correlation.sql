@@ -1,7 +1,8 @@
 WITH hourly AS (
     FROM {{hourly_returns}}
     WHERE symbol IN (
-        SELECT pair_symbol FROM target_coins WHERE rank IS NOT NULL ORDER BY rank, pair_symbol LIMIT 25
+        SELECT pair_symbol FROM target_coins WHERE rank IS NOT NULL
+        ORDER BY rank, pair_symbol LIMIT 25
     )
 )
 SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS n_hours,

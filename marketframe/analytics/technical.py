@@ -31,13 +31,11 @@ def clock_window_signals(candles: DataFrame) -> DataFrame:
     """
     series = pair_history()
     price = F.when(~F.col("is_filled"), F.col("price_usd"))
-    avg_gain, avg_loss = indicators.avg_gain_loss(price, series)
     framed = fill_candle_gaps(candles, longest=MOVING_AVERAGE_ROWS).withColumns(
         {
             "n_hours": indicators.trailing_count(price, series, MOVING_AVERAGE_ROWS),
             "total": indicators.trailing_sum(price, series, MOVING_AVERAGE_ROWS),
-            "avg_gain": avg_gain,
-            "avg_loss": avg_loss,
+            "rsi_14h": indicators.trailing_rsi(price, series),
         }
     )
     return framed.where(~F.col("is_filled")).select(
@@ -45,7 +43,7 @@ def clock_window_signals(candles: DataFrame) -> DataFrame:
         "price_usd",
         "n_hours",
         (F.col("total") / F.col("n_hours")).alias("moving_avg_7d_usd"),
-        indicators.rsi(F.col("avg_gain"), F.col("avg_loss")).alias("rsi_14h"),
+        "rsi_14h",
     )
 
 
@@ -62,9 +60,9 @@ def smoothed_rsi(candles: DataFrame, period: int = RSI_ROWS) -> DataFrame:
 
         return [smooth(change.clip(lower=0)), smooth(change.clip(upper=0).abs())]
 
-    names = ["avg_gain", "avg_loss"]
-    smoothed = with_history_columns(candles, "price_usd", averages, names)
-    return smoothed.withColumn("rsi", indicators.rsi(*map(F.col, names))).drop("price_usd")
+    smoothed = with_history_columns(candles, "price_usd", averages, ["avg_gain", "avg_loss"])
+    index = F.when(F.isnotnull("avg_gain"), indicators.rsi(F.col("avg_gain"), F.col("avg_loss")))
+    return smoothed.withColumn("rsi", index).drop("price_usd")
 
 
 def macd_signals(candles: DataFrame) -> DataFrame:

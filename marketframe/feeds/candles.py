@@ -90,6 +90,29 @@ def rejected_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def feed_health(pages: DataFrame) -> DataFrame:
+    """Per hour, how many replies the feed gave and what became of them.
+
+    Pages are judged where they are read, so only their verdicts are shuffled to drop repeats.
+    """
+    defect, length = F.col("defect"), F.col("length")
+    if_good = F.when(defect.isNull(), F.json_array_length("payload")).alias("length")
+    verdicts = pages.withColumn("defect", page_defect()).select(*FETCH_ORDER, defect, if_good)
+    counts = {
+        "n_replies": F.count("*"),
+        "n_http_errors": F.count_if(defect == "http"),
+        "n_bad_pages": F.count_if(defect != "http"),
+        "n_empty_pages": F.count_if(length == 0),
+        "n_candles": F.coalesce(F.sum(length), F.lit(0)),
+    }
+    return (
+        verdicts.distinct()
+        .groupBy(F.window("fetched_at", "1 hour"))
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .select(F.col("window.start").alias("hour_start"), *counts)
+    )
+
+
 def _defect(candles: Column) -> Column:
     return (
         F.when(candles.isNull() | F.exists(candles, F.isnull), "json")

@@ -30,7 +30,7 @@ def tradable_pairs(replies: DataFrame, quote: str = QUOTE_ASSET) -> DataFrame:
 def in_latest_run(replies: DataFrame) -> Column:
     """Whether a row of any feed belongs to the newest run in ``replies``, even a failed one.
 
-    The run's time is a literal, so that scans skip the bodies of all earlier runs.
+    The run's time is looked up once, and filtering on it spares parsing all earlier runs.
     """
     (run_at,) = replies.agg(F.max("run_at")).first()
     return F.lit(False) if run_at is None else F.col("run_at") == instant(run_at)

@@ -68,9 +68,9 @@ def top_tradable(pages: DataFrame, pairs: DataFrame, k: int = TRACKED_ASSETS) ->
 
     Two assets can share a ticker. Both take up a place, but only the earlier one is returned.
     """
-    place = F.row_number().over(Window.partitionBy("run_at").orderBy("pos"))
+    place = F.row_number().over(Window.partitionBy("run_at").orderBy("pos")).alias("place")
     placed = tradable_assets(top_candidates(pages), pairs).select(
-        "run_at", "pair_symbol", place.alias("place"), "coin_id", "name", "symbol", "rank", "image_url"
+        "run_at", "pair_symbol", place, "coin_id", "name", "symbol", "rank", "image_url"
     )
     leading = placed.where(F.col("place") <= k)
     return keep_least(leading, ["run_at", "pair_symbol"], ["place"])

@@ -14,7 +14,9 @@ SELECT reply_id, symbol, status, fetched_at, candles,
             c FOR c IN candles
             IF NOT regexp_full_match(coalesce(c[1], ''), '-?\d+')
                 OR NOT regexp_full_match(coalesce(c[7], '0'), '-?\d+')
-                OR len([v FOR v IN c[2:6] IF NOT regexp_full_match(v, '-?\d+(\.\d+)?([eE][+-]?\d+)?')]) > 0
+                OR len([
+                    v FOR v IN c[2:6] IF NOT regexp_full_match(v, '-?\d+(\.\d+)?([eE][+-]?\d+)?')
+                ]) > 0
         ]) > 0 THEN 'number'
     END AS reason
 FROM pages

@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.times import hour_start
-
 CANDLE_SPAN_MILLIS = 3_599_999
 VWAP_WINDOW = "1 hour"
 VWAP_STEP = "15 minutes"
@@ -18,56 +16,47 @@ def priced_trades(trades: DataFrame) -> DataFrame:
 def hourly_candles(trades: DataFrame) -> DataFrame:
     """One candle per pair and clock hour that has trades; the trade id orders equal times."""
     in_order = F.struct("trade_time", "trade_id")
-    close_time = F.timestamp_add("MILLISECOND", F.lit(CANDLE_SPAN_MILLIS), "open_time")
+    close_time = F.timestamp_add("MILLISECOND", F.lit(CANDLE_SPAN_MILLIS), "window.start")
+    measures = {
+        "open": F.min_by("price", in_order),
+        "high": F.max("price"),
+        "low": F.min("price"),
+        "close": F.max_by("price", in_order),
+        "volume": F.sum("quantity"),
+        "close_time": close_time,
+        "quote_volume": F.sum(_traded_value()),
+        "n_trades": F.count("*"),
+    }
     return (
         _counted_once(trades)
-        .withColumn("open_time", hour_start("trade_time"))
-        .groupBy("symbol", "open_time")
-        .agg(
-            F.min_by("price", in_order).alias("open"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.max_by("price", in_order).alias("close"),
-            F.sum("quantity").alias("volume"),
-            close_time.alias("close_time"),
-            F.sum(_traded_value()).alias("quote_volume"),
-            F.count("*").alias("n_trades"),
-        )
+        .withColumn("window", F.window("trade_time", "1 hour"))
+        .groupBy("symbol", "window")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .select("symbol", F.col("window.start").alias("open_time"), *measures)
     )
 
 
 def sliding_vwap(trades: DataFrame) -> DataFrame:
-    """Each pair's volume-weighted price over one hour, for every quarter hour.
-
-    Trades are summed per quarter first, so only those sums are repeated into four windows.
-    """
-    quarters = (
+    """Each pair's volume-weighted price over one hour, for every quarter hour."""
+    return (
         _counted_once(trades)
-        .groupBy("symbol", F.window("trade_time", VWAP_STEP)["start"].alias("quarter"))
+        .groupBy("symbol", F.window("trade_time", VWAP_WINDOW, VWAP_STEP))
         .agg(
             F.count("*").alias("n_trades"),
             F.sum("quantity").alias("volume"),
             F.sum(_traded_value()).alias("value"),
         )
-    )
-    return (
-        quarters.select("*", vwap_windows("quarter").alias("span"))
-        .groupBy(
-            "symbol", F.col("span.start").alias("window_start"), F.col("span.end").alias("window_end")
-        )
-        .agg(
-            F.sum("n_trades").alias("n_trades"),
-            F.sum("volume").alias("volume"),
-            (F.sum("value") / F.sum("volume")).alias("vwap"),
+        .select(
+            "symbol",
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            "n_trades",
+            "volume",
+            (F.col("value") / F.col("volume")).alias("vwap"),
         )
     )
 
 
-def vwap_windows(time: str) -> Column:
-    """The four sliding windows that hold a time, one row each."""
-    return F.window(time, VWAP_WINDOW, VWAP_STEP)
-
-
 def _counted_once(trades: DataFrame) -> DataFrame:
     """Deliveries of one trade are equal, so the cheaper whole-row distinct removes repeats."""
     columns = ["trade_id", "symbol", "trade_time", "price", "quantity"]

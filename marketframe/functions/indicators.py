@@ -48,16 +48,19 @@ def gain_loss(change: Column) -> tuple[Column, Column]:
     return F.greatest(change, F.lit(0.0)), F.greatest(0.0 - change, F.lit(0.0))
 
 
-def avg_gain_loss(price: Column, series: WindowSpec, rows: int = RSI_ROWS) -> tuple[Column, Column]:
-    """The plain means of gain and of loss over the last ``rows`` rows."""
+def trailing_rsi(price: Column, series: WindowSpec, rows: int = RSI_ROWS) -> Column:
+    """The RSI from the plain means of gain and of loss over the last ``rows`` rows.
+
+    Only the ratio of the two means matters, so their cheaper sums stand in for them.
+    """
     frame = series.rowsBetween(1 - rows, 0)
     gain, loss = gain_loss(price_change(price, series))
-    return F.avg(gain).over(frame), F.avg(loss).over(frame)
+    return rsi(F.sum(gain).over(frame), F.sum(loss).over(frame))
 
 
-def rsi(avg_gain: Column, avg_loss: Column) -> Column:
+def rsi(gain: Column, loss: Column) -> Column:
     """The relative strength index from 0 to 100. Without any loss it is 100, also when flat."""
-    return F.when(avg_loss == 0, 100.0).otherwise(100 - 100 / (1 + avg_gain / avg_loss))
+    return F.coalesce(100 - 100 / (1 + F.try_divide(gain, loss)), F.lit(100.0))
 
 
 def rsi_zone(index: Column) -> Column:

@@ -29,8 +29,22 @@ def from_epoch_millis(millis: Column) -> Column:
 
 def to_epoch_millis(time: Column | str) -> Column:
     """Whole milliseconds since the start of 1970."""
-    seconds = (_column(time) - instant(_EPOCH)).cast("decimal(20,6)")
-    return F.floor(seconds * 1000).cast("bigint")
+    return F.floor(epoch_seconds(time) * 1000).cast("bigint")
+
+
+def epoch_seconds(time: Column | str) -> Column:
+    """Seconds since the start of 1970, as an exact decimal."""
+    return (_column(time) - instant(_EPOCH)).cast("decimal(20,6)")
+
+
+def to_zoned(time: Column | str) -> Column:
+    """The same moment in Spark's zoned type, the only one that can carry a watermark."""
+    return F.timestamp_seconds(epoch_seconds(time))
+
+
+def from_zoned(time: Column | str) -> Column:
+    """The inverse of ``to_zoned``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(time), instant(_EPOCH))
 
 
 def day_of(time: Column | str) -> Column:

@@ -1,97 +1,58 @@
 """Scoring candles against their pair's normal behaviour, to catch bad prints that look valid.
 
-A pair's hourly range and traded value are roughly log-normal. Their centre and spread are learnt
-from quartiles, which the bad prints themselves cannot move.
+A pair's hourly range and volume are roughly log-normal. Their centre and spread are learnt from
+quartiles, which the bad prints themselves cannot move. Learning and scoring share one shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.analytics.returns import pair_history
 from marketframe.functions.times import epoch_hour
 from marketframe.models.staging import CANDLE_KEY
-from marketframe.sources.scratch import materialize
 
 # The score, in standard deviations, from which a candle is flagged.
 ANOMALY_SCORE = 5.0
 
-# A pair with fewer traded hours than this is judged by the market as a whole.
-MIN_PROFILE_HOURS = 24
-
 _QUARTILE_ACCURACY = 500
 _NORMAL_INTERQUARTILE_RANGE = 1.349
 
 # A pair that always moves by one tick has no spread, and a second tick is still no anomaly.
 _MIN_SPREAD = 0.4
 
+# A short history is uncertain: with only this many hours, its variance counts double.
+_UNCERTAIN_HOURS = 6
 
-def pair_profiles(candles: DataFrame) -> DataFrame:
-    """Per pair with enough traded hours, the centre and spread of its log range and log value."""
-    measures = _measures()
-    quartiles = (
-        F.percentile_approx(name, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY).alias(name)
-        for name in measures
-    )
-
-    def normal(name: str) -> Column:
-        lower, middle, upper = (F.col(name)[i] for i in range(3))
-        spread = F.greatest((upper - lower) / _NORMAL_INTERQUARTILE_RANGE, F.lit(_MIN_SPREAD))
-        return F.struct(middle.alias("centre"), spread.alias("spread")).alias(name)
-
-    return (
-        candles.withColumns(measures)
-        .dropna(subset=list(measures))
-        .repartition("symbol")
-        .groupBy("symbol")
-        .agg(F.count("*").alias("n_hours"), *quartiles)
-        .where(F.col("n_hours") >= MIN_PROFILE_HOURS)
-        .select("symbol", *map(normal, measures))
-    )
 
-
-def score_candles(candles: DataFrame, profiles: DataFrame) -> DataFrame:
+def candle_anomaly_scores(candles: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
     """How many standard deviations each candle lies above normal, in three ways and at most.
 
     ``range_score`` catches one wrong price, ``jump_score`` a candle that is shifted as a whole, and
     ``volume_score`` a wrong quantity. ``reason`` names the highest of them for a flagged candle.
+    Hours without a move or without volume have no logarithm: they teach nothing and score 0.
     """
-    measures = _measures()
-    usual = {name: F.coalesce(name, _market_profile(profiles, name)) for name in measures}
-    scores = {
-        "range": _excess(measures["range"], "range"),
-        "jump": _excess(F.log(_jump()), "range"),
-        "volume": _excess(measures["value"], "value"),
-    }
-    columns = {reason: f"{reason}_score" for reason in scores}
-    highest = F.greatest(*columns.values())
-    reason = F.coalesce(*(F.when(F.col(c) == highest, reason) for reason, c in columns.items()))
-    return (
-        candles.join(profiles, "symbol", "left")
-        .withColumns(usual)
-        .withColumns({columns[reason]: score for reason, score in scores.items()})
-        .select(
-            *CANDLE_KEY,
-            "price_usd",
-            "volume_crypto",
-            *columns.values(),
-            highest.alias("anomaly_score"),
-            (highest >= ANOMALY_SCORE).alias("is_anomaly"),
-            F.when(highest >= ANOMALY_SCORE, reason).alias("reason"),
-        )
+    measured = candles.withColumns(
+        {
+            "range": F.log(F.log(F.col("high_price") / F.col("low_price"))),
+            "volume": F.log("volume_crypto"),
+        }
+    )
+    profiled = measured.withColumns(
+        {"jump": F.log(_jump()), "usual_range": _usual("range"), "usual_volume": _usual("volume")}
+    )
+    yardsticks = {"range": "usual_range", "jump": "usual_range", "volume": "usual_volume"}
+    scores = {f"{name}_score": _excess(name, usual) for name, usual in yardsticks.items()}
+    highest = F.greatest(*scores)
+    reason = F.coalesce(*(F.when(F.col(f"{name}_score") == highest, name) for name in yardsticks))
+    return profiled.withColumns(scores).select(
+        *CANDLE_KEY,
+        "price_usd",
+        "volume_crypto",
+        *scores,
+        highest.alias("anomaly_score"),
+        (highest >= threshold).alias("is_anomaly"),
+        F.when(highest >= threshold, reason).alias("reason"),
     )
-
-
-def candle_anomaly_scores(candles: DataFrame) -> DataFrame:
-    """Learn the profiles from ``candles`` and score the same candles against them."""
-    return score_candles(candles, materialize(pair_profiles(candles), "pair-profiles"))
-
-
-def _measures() -> dict[str, Column]:
-    """Null for an hour without a price move or without volume."""
-    return {
-        "range": F.log(F.log(F.col("high_price") / F.col("low_price"))),
-        "value": F.log(F.col("low_price") * F.col("volume_crypto")),
-    }
 
 
 def _jump() -> Column:
@@ -101,18 +62,22 @@ def _jump() -> Column:
     """
     series = pair_history()
     hour = epoch_hour("price_timestamp")
-    step = F.abs(F.log(F.col("open_price") / F.lag("price_usd").over(series)))
-    step_in = step / F.sqrt(hour - F.lag(hour).over(series))
-    return F.least(step_in, F.lead(step_in).over(series))
+
+    def step(own_price: str, other_price: str, rows_ahead: int) -> Column:
+        change = F.log(F.col(own_price) / F.lead(other_price, rows_ahead).over(series))
+        return F.abs(change) / F.sqrt(F.abs(hour - F.lead(hour, rows_ahead).over(series)))
+
+    return F.least(step("open_price", "price_usd", -1), step("price_usd", "open_price", 1))
 
 
-def _market_profile(profiles: DataFrame, name: str) -> Column:
-    """All pairs as one: its spread adds the differences between pairs to those within them."""
-    centre, spread = F.col(f"{name}.centre"), F.col(f"{name}.spread")
-    pooled = F.sqrt(F.avg(spread * spread) + F.var_pop(centre))
-    return profiles.agg(F.struct(F.avg(centre).alias("centre"), pooled.alias("spread"))).scalar()
+def _usual(measure: str) -> Column:
+    history = Window.partitionBy("symbol")
+    quartiles = F.percentile_approx(measure, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY).over(history)
+    return F.struct(quartiles.alias("quartiles"), F.count(measure).over(history).alias("hours"))
 
 
-def _excess(measure: Column, profile: str) -> Column:
-    above = (measure - F.col(f"{profile}.centre")) / F.col(f"{profile}.spread")
-    return F.greatest(above, F.lit(0.0))
+def _excess(measure: str, usual: str) -> Column:
+    lower, centre, upper = (F.col(usual)["quartiles"][i] for i in range(3))
+    spread = F.greatest((upper - lower) / _NORMAL_INTERQUARTILE_RANGE, F.lit(_MIN_SPREAD))
+    doubt = F.sqrt(1 + F.try_divide(F.lit(_UNCERTAIN_HOURS), F.col(usual)["hours"]))
+    return F.greatest((F.col(measure) - centre) / (spread * doubt), F.lit(0.0))

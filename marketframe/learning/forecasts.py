@@ -45,7 +45,7 @@ def direction_classifier(candles: DataFrame, split: datetime) -> DataFrame:
         "place_in_range": F.coalesce(F.try_divide(price - low, high - low), F.lit(0.5)),
         "is_flat": (high == low).cast("double"),
         "still_share": F.avg((F.col("move") == 0).cast("double")).over(recent),
-        "rsi": indicators.rsi(*indicators.avg_gain_loss(price, series)),
+        "rsi": indicators.trailing_rsi(price, series),
     }
     measured = candles.withColumns(
         {"volatility": indicators.range_volatility(), "move": price / F.col("open_price") - 1}

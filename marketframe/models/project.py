@@ -56,6 +56,7 @@ class Models:
 
     @cached_property
     def fct_crypto_signals(self) -> DataFrame:
+        windows = SeriesWindows(staging.rename_candles(self._candles))
         return signals.market_signals(
-            self.stg_crypto_prices, self.stg_fx_rates, self.stg_coins, SeriesWindows(self._candles)
+            self.stg_crypto_prices, self.stg_fx_rates, self.stg_coins, windows
         )

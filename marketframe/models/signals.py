@@ -45,17 +45,12 @@ def market_signals(
 
 def _add_signals(candles: DataFrame, series: WindowSpec) -> DataFrame:
     price = F.col("price_usd")
-    avg_gain, avg_loss = indicators.avg_gain_loss(price, series)
-    framed = candles.withColumn("hourly_volatility_pct", indicators.range_volatility()).withColumns(
-        {
-            "moving_avg_7d_usd": indicators.moving_average(price, series),
-            "avg_gain": avg_gain,
-            "avg_loss": avg_loss,
-        }
+    framed = {
+        "moving_avg_7d_usd": indicators.moving_average(price, series),
+        "rsi_14h": indicators.trailing_rsi(price, series),
+    }
+    return (
+        candles.withColumn("hourly_volatility_pct", indicators.range_volatility())
+        .withColumns(framed)
+        .withColumn("trend_signal", indicators.trend_signal(price, F.col("moving_avg_7d_usd")))
     )
-    return framed.withColumns(
-        {
-            "rsi_14h": indicators.rsi(F.col("avg_gain"), F.col("avg_loss")),
-            "trend_signal": indicators.trend_signal(price, F.col("moving_avg_7d_usd")),
-        }
-    ).drop("avg_gain", "avg_loss")

@@ -16,12 +16,10 @@ def as_of_join(
     """
     added = [name for name in history.columns if name not in key]
     lookups = rows.withColumns({"at": F.col(time), "is_lookup": F.lit(True)})
-    facts = history.select(
-        *key, F.col(since).alias("at"), F.lit(False).alias("is_lookup"), F.struct(*added).alias("fact")
-    )
-    so_far = (
-        Window.partitionBy(*key).orderBy("at", "is_lookup").rowsBetween(Window.unboundedPreceding, 0)
-    )
+    fact = F.struct(*added).alias("fact")
+    facts = history.select(*key, F.col(since).alias("at"), F.lit(False).alias("is_lookup"), fact)
+    sequence = Window.partitionBy(*key).orderBy("at", "is_lookup")
+    so_far = sequence.rowsBetween(Window.unboundedPreceding, 0)
     return (
         lookups.unionByName(facts, allowMissingColumns=True)
         .withColumn("fact", F.last("fact", ignorenulls=True).over(so_far))

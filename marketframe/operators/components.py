@@ -15,7 +15,8 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     a star around its least id. A chain is halved by every pass, and no step lists a node's
     neighbours, so neither long chains nor hubs hold it up.
     """
-    edges = links.select(F.greatest(*links.columns).alias("id"), F.least(*links.columns).alias("to"))
+    ends = links.columns
+    edges = links.select(F.greatest(*ends).alias("id"), F.least(*ends).alias("to"))
     edges = materialize(edges.where(F.col("id") != F.col("to")).distinct(), "edges")
     while not _only_stars(edges):
         edges = materialize(_small_star(_large_star(edges)), "edges")

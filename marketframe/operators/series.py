@@ -12,6 +12,9 @@ from marketframe.sources.scratch import materialize
 
 CHUNK_ROWS = 250_000
 
+# Up to this many symbols are named in a filter, which Parquet applies while it scans.
+_MAX_FILTER_VALUES = 1_000
+
 
 class SeriesWindows:
     """Runs window logic over series that hold one row per ``symbol`` and ``price_timestamp``.
@@ -21,7 +24,7 @@ class SeriesWindows:
     ``chunk_rows`` rows are therefore cut into chunks of that size, each of which gets copies of
     the neighbouring rows that its frames reach. All other pairs take a single plain window.
 
-    ``sized_by`` must have at least as many rows per symbol as the frames given to ``apply``. The
+    ``sized_by`` must hold every key of the frames given to ``apply``, and may repeat keys. The
     stored table is the cheap choice: counting it scans one column and shuffles only the counts.
     """
 
@@ -45,6 +48,7 @@ class SeriesWindows:
             whole_series = _in_time_order("symbol")
             return compute(_numbered(rows), whole_series).drop("row_no")
 
+        rows = materialize(rows, "series")
         short = _numbered(with_key_not_in(rows, self._long_pairs, ["symbol"]))
         long = _numbered_by_minute(with_key_in(rows, self._long_pairs, ["symbol"]))
         chunks = short.withColumns({"home": F.lit(0), "chunk": F.lit(0)}).unionByName(
@@ -55,10 +59,19 @@ class SeriesWindows:
 
     @cached_property
     def _long_pairs(self) -> DataFrame | None:
-        sizes = self._sized_by.groupBy("symbol").count()
-        long_pairs = sizes.where(F.col("count") > self._chunk_rows).select("symbol")
+        """A crowded pair mostly has many versions of few hours, so its keys are counted too."""
+        keys = self._sized_by.select("symbol", "price_timestamp")
+        crowded = [symbol for (symbol,) in self._over_one_chunk(keys).take(_MAX_FILTER_VALUES + 1)]
+        if not crowded:
+            return None
+        if len(crowded) <= _MAX_FILTER_VALUES:
+            keys = keys.where(F.col("symbol").isin(crowded) | F.isnull("symbol"))
+        long_pairs = self._over_one_chunk(keys.distinct())
         return None if long_pairs.isEmpty() else materialize(long_pairs, "long-pairs")
 
+    def _over_one_chunk(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("symbol").count().where(F.col("count") > self._chunk_rows).drop("count")
+
     def _into_chunks(self, numbered: DataFrame, before: int, after: int) -> DataFrame:
         """Each row once for its home chunk, and once for every other chunk that looks at it."""
         first, home, last = (

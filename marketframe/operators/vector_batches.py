@@ -33,8 +33,8 @@ def sign(batches: Iterator[pa.RecordBatch], tables: int, key_bits: int) -> Itera
         bits = projections > 0
         sketches = np.packbits(bits[:, :SKETCH_BITS], axis=1).view(np.int64)
         keys = bits[:, SKETCH_BITS:].reshape(len(batch), tables, -1) @ (1 << np.arange(key_bits))
-        buckets = keys * tables + np.arange(tables)
-        yield pa.record_batch({"id": batch["id"], "sketch": list(sketches), "buckets": list(buckets)})
+        buckets = list(keys * tables + np.arange(tables))
+        yield pa.record_batch({"id": batch["id"], "sketch": list(sketches), "buckets": buckets})
 
 
 def matches(cell: pa.Table, threshold: float) -> pa.Table:

@@ -1,5 +1,7 @@
 """Bringing published marts up to date without rebuilding the history that has not changed."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -26,32 +28,6 @@ class ChangeReach:
 
     days: DataFrame
 
-    @classmethod
-    def of(cls, changed: DataFrame, published: DataFrame) -> "ChangeReach":
-        """Work the reach out from the key columns of both sides, reduced to counts per day.
-
-        New rows are not counted. That can only make the reach longer than it has to be.
-        """
-        day = day_of("price_timestamp").alias("day")
-        marked = published.select("symbol", day, F.lit(False).alias("changed")).unionByName(
-            changed.select("symbol", day, F.lit(True).alias("changed"))
-        )
-        counts = marked.groupBy("symbol", "day").agg(
-            F.count_if(~F.col("changed")).alias("n_rows"), F.bool_or("changed").alias("changed")
-        )
-        forwards = Window.partitionBy("symbol").orderBy(F.asc_nulls_last("day"))
-        backwards = Window.partitionBy("symbol").orderBy(F.desc_nulls_first("day"))
-        end, start = F.col("end"), F.col("end") - F.col("n_rows")
-        rows_since_change = start - F.max(F.when(F.col("changed"), end)).over(forwards)
-        rows_until_change = F.min(F.when(F.col("changed"), start)).over(backwards) - end
-        reached = counts.withColumn("end", F.sum("n_rows").over(forwards)).select(
-            "symbol",
-            "day",
-            (rows_since_change < LOOKBACK_ROWS).alias("affected"),
-            (rows_until_change < LOOKBACK_ROWS).alias("leads_up"),
-        )
-        return cls(materialize(reached.where(F.col("affected") | F.col("leads_up")), "reach"))
-
     def needed_rows(self, table: Table) -> DataFrame:
         """The rows of ``table`` to recompute from. Only the periods that hold them are read."""
         return _on_days(table.read_near(self.days, "day"), table.spec.time_column, self.days)
@@ -61,13 +37,44 @@ class ChangeReach:
         return _on_days(signals, "price_timestamp", self.days.where("affected"))
 
 
+@contextmanager
+def change_reach(changed: DataFrame, published: DataFrame) -> Iterator[ChangeReach]:
+    """Work the reach out from the key columns of both sides, reduced to counts per day.
+
+    New rows are not counted. That can only make the reach longer than it has to be.
+    """
+    day = day_of("price_timestamp").alias("day")
+    marked = published.select("symbol", day, F.lit(False).alias("changed")).unionByName(
+        changed.select("symbol", day, F.lit(True).alias("changed"))
+    )
+    counts = marked.groupBy("symbol", "day").agg(
+        F.count_if(~F.col("changed")).alias("n_rows"), F.bool_or("changed").alias("changed")
+    )
+    forwards = Window.partitionBy("symbol").orderBy(F.asc_nulls_last("day"))
+    backwards = Window.partitionBy("symbol").orderBy(F.desc_nulls_first("day"))
+    end, start = F.col("end"), F.col("end") - F.col("n_rows")
+    rows_since_change = start - F.max(F.when(F.col("changed"), end)).over(forwards)
+    rows_until_change = F.min(F.when(F.col("changed"), start)).over(backwards) - end
+    judged = counts.withColumn("end", F.sum("n_rows").over(forwards)).select(
+        "symbol",
+        "day",
+        (rows_since_change < LOOKBACK_ROWS).alias("affected"),
+        (rows_until_change < LOOKBACK_ROWS).alias("leads_up"),
+    )
+    reached = judged.where(F.col("affected") | F.col("leads_up")).persist()
+    try:
+        yield ChangeReach(reached)
+    finally:
+        reached.unpersist()
+
+
 def update_signals(
     mart: Table, candles: Table, changed: DataFrame, rates: DataFrame, assets: DataFrame
 ) -> None:
-    """Recompute the signal rows that the ``changed`` candles, already upserted, can have altered."""
-    reach = ChangeReach.of(rename_candles(changed), mart.read())
-    signals = Models(reach.needed_rows(candles), rates, assets).fct_crypto_signals
-    mart.upsert(reach.affected_rows(signals))
+    """Recompute the signal rows that the ``changed`` candles, already upserted, may alter."""
+    with change_reach(rename_candles(changed), mart.read()) as reach:
+        signals = Models(reach.needed_rows(candles), rates, assets).fct_crypto_signals
+        mart.upsert(reach.affected_rows(signals))
 
 
 def restate_prices(mart: Table, fx: DataFrame) -> DataFrame:
@@ -78,8 +85,8 @@ def restate_prices(mart: Table, fx: DataFrame) -> DataFrame:
     """
     day = day_of("price_timestamp")
     priced_at = mart.read().select(day.alias("day"), F.col("usd_ngn_rate").alias("used")).distinct()
-    outdated = attach_fx(priced_at, fx, "day").where(~F.col("used").eqNullSafe(F.col("usd_ngn_rate")))
-    days = materialize(outdated.select("day"), "restated-days")
+    is_outdated = ~F.col("used").eqNullSafe(F.col("usd_ngn_rate"))
+    days = materialize(attach_fx(priced_at, fx, "day").where(is_outdated).select("day"), "days")
     mart.rewrite_near(days, "day", lambda prices: convert_ohlc(prices, fx))
     return mart.read().join(F.broadcast(days), day == F.col("day"), "left_semi")
 

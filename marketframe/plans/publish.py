@@ -41,12 +41,12 @@ def publish_marts(spark: SparkSession, models: Models, root: str) -> dict[str, D
 
 
 def register_marts(spark: SparkSession, root: str, schema: str = MART_SCHEMA) -> None:
-    """Point ``<schema>.<mart>`` in the catalog at the current files, for other sessions to query."""
+    """Point ``<schema>.<mart>`` in the catalog at the current files, for other sessions."""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
     for name, table in mart_tables(spark, root).items():
-        typed_but_empty = f"SELECT inline(CAST(NULL AS array<struct<{table.spec.ddl}>>)) WHERE false"
         folders = [f"SELECT * FROM parquet.`{folder}`" for folder in table.current_folders()]
-        rows = " UNION ALL ".join([typed_but_empty, *folders])
+        no_rows = f"SELECT inline(CAST(NULL AS array<struct<{table.spec.ddl}>>))"
+        rows = " UNION ALL ".join(folders) or no_rows
         spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.{name} AS {rows}")
 
 

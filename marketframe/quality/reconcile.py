@@ -43,7 +43,8 @@ def trades_outside_candles(trades: DataFrame, candles: DataFrame) -> DataFrame:
     broadcast to drop all other candles at the scan.
     """
     traded_days = F.broadcast(trades.select(day_of("trade_time").alias("day")).distinct())
-    ranges = candles.join(traded_days, day_of("price_timestamp") == F.col("day"), "left_semi").select(
+    traded = candles.join(traded_days, day_of("price_timestamp") == F.col("day"), "left_semi")
+    ranges = traded.select(
         "symbol", epoch_hour("price_timestamp").alias("hour"), "low_price", "high_price"
     )
     price = F.col("price")

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ MODEL_RULES = {
 def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once for every one of ``columns`` that is null in it, named in ``column_name``."""
     broken = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in columns)))
-    any_null = reduce(lambda a, b: a | b, map(F.isnull, columns))
+    any_null = reduce(or_, map(F.isnull, columns))
     return rows.where(any_null).select(F.explode(broken).alias("column_name"), "*")
 
 
@@ -61,21 +62,29 @@ def quality_report(
 ) -> DataFrame:
     """One row per rule with its number of failures. All rules are evaluated, whatever fails.
 
-    A not-null rule counts rows, in one pass per model; a unique rule counts repeated keys.
+    A not-null rule counts rows and a unique rule counts repeated keys, in one pass per model.
     """
-    results = []
-    for model, rule in rules.items():
-        if rule.not_null:
-            nulls = models[model].agg(*(F.count_if(F.isnull(c)).alias(c) for c in rule.not_null))
-            failures = nulls.unpivot([], None, "column_name", "failures")
-            results.append(_labelled(failures, model, "not_null"))
-        if rule.unique:
-            failures = check_unique(models[model], rule.unique).agg(
-                F.lit("-".join(rule.unique)).alias("column_name"), F.count("*").alias("failures")
-            )
-            results.append(_labelled(failures, model, "unique"))
+    results = (
+        _failures(models[model], rule).select(F.lit(model).alias("model"), "*")
+        for model, rule in rules.items()
+    )
     return reduce(DataFrame.unionByName, results).withColumn("passed", F.col("failures") == 0)
 
 
-def _labelled(failures: DataFrame, model: str, rule: str) -> DataFrame:
-    return failures.select(F.lit(model).alias("model"), F.lit(rule).alias("rule"), "*")
+def _failures(rows: DataFrame, rules: Rules) -> DataFrame:
+    nulls = [F.count_if(F.isnull(name)).alias(f"null_{name}") for name in rules.not_null]
+    per_key = rows.groupBy(*rules.unique).agg(F.count("*").alias("n_rows"), *nulls)
+
+    failures = {("not_null", name): F.sum(f"null_{name}") for name in rules.not_null}
+    if rules.unique:
+        is_repeated = reduce(and_, map(F.isnotnull, rules.unique), F.col("n_rows") > 1)
+        failures["unique", "-".join(rules.unique)] = F.count_if(is_repeated)
+    outcomes = (
+        F.struct(
+            F.lit(rule).alias("rule"),
+            F.lit(column).alias("column_name"),
+            F.coalesce(count, F.lit(0)).alias("failures"),
+        )
+        for (rule, column), count in failures.items()
+    )
+    return per_key.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))

@@ -21,7 +21,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.functions.times import day_of, period_of
+from marketframe.functions.times import period_of
 from marketframe.operators.keyed import replace_by_key
 from marketframe.sources.filesystem import Folder
 from marketframe.sources.schemas import TableSpec, no_rows
@@ -68,17 +68,9 @@ class Table:
         return self._scan(self._current().folders)
 
     def read_near(self, rows: DataFrame, time: str) -> DataFrame:
-        """At least the stored rows on the days that ``rows`` have in their ``time`` column.
-
-        Other periods are not opened, and Parquet statistics skip what precedes the first day.
-        """
+        """The stored rows of the periods that hold the ``time`` of any of ``rows``."""
         version = self._current()
-        first_days = _first_days(rows, time, version) if version.folders else {}
-        nearby = self._scan(_within(version.folders, first_days))
-        if not first_days or _NO_PERIOD in first_days:
-            return nearby
-        first_day = F.date_from_unix_date(F.lit(min(first_days.values())))
-        return nearby.where(F.col(self.spec.time_column) >= first_day.cast("timestamp_ntz"))
+        return self._scan(_within(version.folders, _periods_of(rows, time, version)))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content, and return them as written."""
@@ -128,7 +120,7 @@ class Table:
     ) -> None:
         """Apply ``change`` to the periods that hold the ``time`` of any of ``rows``."""
         version = self._current()
-        periods = _first_days(rows, time, version)
+        periods = _periods_of(rows, time, version)
         if periods:
             written = self._write(change(self._scan(_within(version.folders, periods))), version)
             self._publish(version, _outside(version.folders, periods) + written)
@@ -179,12 +171,10 @@ def scratch_table(spark: SparkSession, spec: TableSpec) -> Table:
     return Table(spark, scratch_folder(spark, spec.name), spec)
 
 
-def _first_days(rows: DataFrame, time: str, version: _Version) -> dict[str, int | None]:
-    """Per period that ``rows`` touch, the first day they touch in it, counted from 1970."""
-    periods = rows.groupBy(period_of(time, version.period).alias("period"))
-    name = F.coalesce(F.col("period").cast("string"), F.lit(_NO_PERIOD))
-    firsts = periods.agg(F.min(time).alias("first")).select(name, F.unix_date(day_of("first")))
-    return dict(firsts.collect())
+def _periods_of(rows: DataFrame, time: str, version: _Version) -> set[str]:
+    """The periods that ``rows`` touch: at most one name per day of history."""
+    periods = rows.select(period_of(time, version.period).alias("period")).distinct()
+    return {name or _NO_PERIOD for (name,) in periods.selectExpr("string(period)").collect()}
 
 
 def _period_name(folder: str) -> str:

@@ -1,6 +1,7 @@
 """Tables that Structured Streaming keeps current from folders of landed files.
 
-No row may be dropped for being late, so there is no watermark, and without one Spark's state store
-would grow for ever. The streams therefore hold no state. Each batch is merged into a table that is
-partitioned by time, in a way that makes neither repeats nor arrival order matter.
+Neither repeats, arrival order, batch sizes nor restarts change a result, and by default no row is
+dropped for being late. A table of latest versions needs no state besides itself: each batch is
+merged into it. A table of counts and sums keeps those, and the events it has seen, in Spark's
+state store.
 """

@@ -1,4 +1,4 @@
-"""What all live tables share: the file stream, its saved progress, and a log of past events."""
+"""What all live tables share: the file stream, its saved progress and its state."""
 
 from abc import ABC, abstractmethod
 from typing import ClassVar
@@ -6,8 +6,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from marketframe.functions.times import hour_start
-from marketframe.operators.keyed import with_key_in
+from marketframe.functions.times import from_zoned, to_zoned
 from marketframe.sources.schemas import TableSpec
 from marketframe.sources.table import Table
 
@@ -22,6 +21,10 @@ class LiveTable(ABC):
         self.spark = spark
         self.table = Table(spark, root, self.spec)
 
+    def changes(self, landed: DataFrame) -> DataFrame:
+        """The stream whose batches go to ``absorb``; by default the landed rows themselves."""
+        return landed
+
     @abstractmethod
     def absorb(self, batch: DataFrame) -> None:
         """Bring the table up to date. Spark repeats a batch after a failure; that must be safe."""
@@ -39,30 +42,40 @@ class LiveTable(ABC):
             reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            reader.parquet(landing_dir)
-            .writeStream.foreachBatch(lambda batch, _: self.absorb(batch))
+            self.changes(reader.parquet(landing_dir))
+            .writeStream.outputMode("update")
+            .foreachBatch(lambda batch, _: self.absorb(batch))
             .option("checkpointLocation", f"{self.table.path}/progress")
             .trigger(**trigger)
             .start()
         )
 
 
-class RecountedTable(LiveTable):
+class LiveTotals(LiveTable):
     """A live table of counts and sums, to which a repeated delivery must not add anything.
 
-    Events are appended to a log, repeats and all. The hours that a batch touches are then
-    aggregated again from the distinct logged events, so the work follows the batch and not the
-    length of history.
+    Each batch upserts only the totals that it changed. To count an event once however late it comes
+    again, the state has to remember every event. A ``max_lateness`` such as ``"3 days"`` bounds the
+    state instead, at the price of ignoring what arrives even later.
     """
 
-    log_spec: ClassVar[TableSpec]
-
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, max_lateness: str | None = None):
         super().__init__(spark, root)
-        self.log = Table(spark, self.table.path, self.log_spec)
+        self._max_lateness = max_lateness
 
-    def logged_in(self, hours: DataFrame) -> DataFrame:
-        """The logged events that match a row of ``hours``: its ``hour`` and any other columns."""
-        nearby = self.log.read_near(hours, "hour")
-        hourly = nearby.withColumn("hour", hour_start(self.log_spec.time_column))
-        return with_key_in(hourly, hours.distinct(), hours.columns)
+    @staticmethod
+    @abstractmethod
+    def totals(events: DataFrame) -> DataFrame:
+        """Drop repeats and aggregate by time windows, the same for a stream as for a table."""
+
+    def changes(self, landed: DataFrame) -> DataFrame:
+        if self._max_lateness is None:
+            return self.totals(landed)
+        time = self.source.time_column
+        events = landed.withColumn(time, to_zoned(time))
+        totals = self.totals(events.withWatermark(time, self._max_lateness))
+        zoned = [name for name, kind in totals.dtypes if kind == "timestamp"]
+        return totals.withColumns({name: from_zoned(name) for name in zoned})
+
+    def absorb(self, batch: DataFrame) -> None:
+        self.table.upsert(batch)

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.feeds.candles import newest_candles, page_defect
+from marketframe.feeds.candles import feed_health, newest_candles
 from marketframe.feeds.listing import listed_assets
 from marketframe.feeds.replies import FETCH_ORDER
-from marketframe.functions.times import hour_start
 from marketframe.operators.keyed import keep_greatest
 from marketframe.sources.schemas import CANDLE_PAGES, CANDLES, LISTING_PAGES, TableSpec
-from marketframe.streaming.live_table import LiveTable, RecountedTable
+from marketframe.streaming.live_table import LiveTable, LiveTotals
 
 
 class LiveCandles(LiveTable):
@@ -46,25 +45,23 @@ class LiveAssets(LiveTable):
     )
 
     def absorb(self, batch: DataFrame) -> None:
-        entries = listed_assets(batch).where(F.col("coin_id").isNotNull())
-        seen = entries.withColumns(dict.fromkeys(["first_seen_at", "updated_at"], F.col("fetched_at")))
-        self.table.merge(self._latest(seen), lambda stored, new: self._latest(stored.unionByName(new)))
-
-    @staticmethod
-    def _latest(entries: DataFrame) -> DataFrame:
-        newest_first = ["updated_at", "reply_id", (-F.col("pos")).alias("earliness")]
+        times = dict.fromkeys(["first_seen_at", "updated_at"], F.col("fetched_at"))
+        arrived = listed_assets(batch).dropna(subset="coin_id").withColumns(times)
+        order = ["updated_at", "reply_id", (-F.col("pos")).alias("earliness")]
         details = ["pos", "name", "symbol", "pair_symbol", "rank", "image_url"]
-        return (
-            entries.groupBy("coin_id")
+        self.table.replace(
+            arrived.select(*self.spec.columns)
+            .unionByName(self.table.read())
+            .groupBy("coin_id")
             .agg(
                 F.min("first_seen_at").alias("first_seen_at"),
-                F.max(F.struct(*newest_first, *details)).alias("latest"),
+                F.max(F.struct(*order, *details)).alias("latest"),
             )
             .select("coin_id", "first_seen_at", "latest.*")
         )
 
 
-class LiveFeedHealth(RecountedTable):
+class LiveFeedHealth(LiveTotals):
     """Per hour, how many replies the candle feed gave and what became of them."""
 
     source = CANDLE_PAGES
@@ -74,28 +71,4 @@ class LiveFeedHealth(RecountedTable):
         "n_empty_pages bigint, n_candles bigint",
         key=("hour_start",),
     )
-    log_spec = TableSpec(
-        "verdict_log",
-        "reply_id bigint, fetched_at timestamp_ntz, verdict string, n_candles int",
-        key=("reply_id",),
-        time_column="fetched_at",
-    )
-
-    def absorb(self, batch: DataFrame) -> None:
-        verdict = F.col("verdict")
-        n_candles = F.when(verdict == "good", F.json_array_length("payload")).otherwise(0)
-        judged = batch.withColumn("verdict", F.coalesce(page_defect(), F.lit("good")))
-        arrived = self.log.append(judged.withColumn("n_candles", n_candles))
-        hours = arrived.select(hour_start("fetched_at").alias("hour"))
-        self.table.upsert(
-            self.logged_in(hours)
-            .distinct()
-            .groupBy(F.col("hour").alias("hour_start"))
-            .agg(
-                F.count("*").alias("n_replies"),
-                F.count_if(verdict == "http").alias("n_http_errors"),
-                F.count_if(~verdict.isin("good", "http")).alias("n_bad_pages"),
-                F.count_if((verdict == "good") & (F.col("n_candles") == 0)).alias("n_empty_pages"),
-                F.sum("n_candles").alias("n_candles"),
-            )
-        )
+    totals = staticmethod(feed_health)

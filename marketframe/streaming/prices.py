@@ -14,7 +14,7 @@ from marketframe.models.staging import (
 )
 from marketframe.operators.keyed import keep_greatest
 from marketframe.operators.series import SeriesWindows
-from marketframe.plans.maintain import ChangeReach
+from marketframe.plans.maintain import change_reach
 from marketframe.sources.schemas import CANDLES, TableSpec
 from marketframe.streaming.live_table import LiveTable
 
@@ -58,7 +58,13 @@ class LiveSignals(LiveTable):
 
     def absorb(self, batch: DataFrame) -> None:
         arrived = rename_candles(batch).dropna(subset=list(CANDLE_KEY))
-        reach = ChangeReach.of(arrived, self.table.read())
-        versions = reach.needed_rows(self.table).select(*arrived.columns).unionByName(arrived)
-        signals = with_signals(dedup_candles(versions), SeriesWindows(versions))
-        self.table.upsert(reach.affected_rows(signals))
+        if self.table.version() == 0:
+            self.table.replace(self._signals(arrived))
+            return
+        with change_reach(arrived, self.table.read()) as reach:
+            versions = reach.needed_rows(self.table).select(*arrived.columns).unionByName(arrived)
+            self.table.upsert(reach.affected_rows(self._signals(versions)))
+
+    @staticmethod
+    def _signals(versions: DataFrame) -> DataFrame:
+        return with_signals(dedup_candles(versions), SeriesWindows(versions))

@@ -23,7 +23,8 @@ def stream_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest name, ticker and rank of every listed asset."""
-    return _replayed(LiveAssets(spark, _root(spark)), data_dir, "fetched_at").drop("reply_id", "pos")
+    live = LiveAssets(spark, _root(spark))
+    return _replayed(live, data_dir, "fetched_at").drop("reply_id", "pos")
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:

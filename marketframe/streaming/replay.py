@@ -17,10 +17,10 @@ def replay(live: LiveTable, rows: DataFrame, arrival: str, deliveries: int = DEL
     batch but the first resumes from saved progress.
     """
     work = Folder(live.spark, scratch_folder(live.spark, "replay"))
-    shares = [n / deliveries for n in range(1, deliveries + 1)]
-    ends = rows.agg(F.percentile_approx(arrival, shares, 100)).scalar()
-    delivery = F.size(F.filter("ends", lambda end: end < F.col(arrival)))
-    parcels = rows.withColumn("ends", ends).select(*rows.columns, delivery.alias("delivery"))
+    ends = F.percentile_approx(arrival, [n / deliveries for n in range(1, deliveries + 1)], 100)
+    overdue = [F.when(F.col(arrival) > F.col("ends")[n], 1).otherwise(0) for n in range(deliveries)]
+    with_ends = rows.withColumn("ends", rows.agg(ends).scalar())
+    parcels = with_ends.select(*rows.columns, sum(overdue).alias("delivery"))
     parcels.write.partitionBy("delivery").parquet(f"{work.path}/waiting")
 
     for name in work.names("waiting/delivery=*"):

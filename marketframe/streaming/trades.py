@@ -1,61 +1,41 @@
 """Live tables fed by a stream of single trades, with repeated and late deliveries."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marketframe.feeds.trades import hourly_candles, priced_trades, sliding_vwap, vwap_windows
-from marketframe.functions.times import hour_start
+from marketframe.feeds.trades import hourly_candles, priced_trades, sliding_vwap
 from marketframe.models.staging import attach_assets, attach_fx, in_ngn
-from marketframe.operators.keyed import keep_greatest, with_key_in
+from marketframe.operators.keyed import keep_greatest
 from marketframe.sources.schemas import CANDLES, TRADES, TableSpec
-from marketframe.streaming.live_table import LiveTable, RecountedTable
-
-_TRADE_LOG = replace(TRADES, name="trade_log")
+from marketframe.streaming.live_table import LiveTable, LiveTotals
 
 
-class LiveHourlyCandles(RecountedTable):
-    """Hourly candles that every trade counts in once, however late it arrives."""
+class LiveHourlyCandles(LiveTotals):
+    """Hourly candles in which every trade counts once."""
 
     source = TRADES
-    log_spec = _TRADE_LOG
     spec = TableSpec(
         "live_hourly_candles",
         f"{CANDLES.ddl}, quote_volume double, n_trades bigint",
         key=CANDLES.key,
         time_column="open_time",
+        period="day",
     )
-
-    def absorb(self, batch: DataFrame) -> None:
-        arrived = self.log.append(priced_trades(batch))
-        hours = arrived.select("symbol", hour_start("trade_time").alias("hour"))
-        self.table.upsert(hourly_candles(self.logged_in(hours)))
+    totals = staticmethod(hourly_candles)
 
 
-class LiveVwap(RecountedTable):
+class LiveVwap(LiveTotals):
     """Each pair's volume-weighted price over one hour, for every quarter hour."""
 
     source = TRADES
-    log_spec = _TRADE_LOG
     spec = TableSpec(
         "live_vwap",
         "symbol string, window_start timestamp_ntz, window_end timestamp_ntz, n_trades bigint, "
         "volume double, vwap double",
         key=("symbol", "window_start"),
         time_column="window_start",
+        period="day",
     )
-
-    def absorb(self, batch: DataFrame) -> None:
-        arrived = self.log.append(priced_trades(batch))
-        touched = (
-            arrived.select("symbol", vwap_windows("trade_time").alias("span"))
-            .select("symbol", F.col("span.start").alias("window_start"), "span.end")
-            .distinct()
-        )
-        overlapped = F.explode(F.array(hour_start("window_start"), hour_start("end")))
-        recounted = sliding_vwap(self.logged_in(touched.select("symbol", overlapped.alias("hour"))))
-        self.table.upsert(with_key_in(recounted, touched, self.spec.key))
+    totals = staticmethod(sliding_vwap)
 
 
 class LivePriceBoard(LiveTable):
@@ -74,13 +54,9 @@ class LivePriceBoard(LiveTable):
         self._fx, self._coins = fx, coins
 
     def absorb(self, batch: DataFrame) -> None:
-        last = self._last(priced_trades(batch)).withColumnRenamed("price", "price_usd")
+        columns = ["symbol", "trade_id", "trade_time", "price_usd"]
+        arrived = priced_trades(batch).withColumnRenamed("price", "price_usd").select(*columns)
+        trades = self.table.read().select(*columns).unionByName(arrived)
+        last = keep_greatest(trades, ["symbol"], ["trade_time", "trade_id"])
         board = attach_fx(attach_assets(last, self._coins), self._fx, "trade_time")
-        self.table.merge(
-            board.withColumn("price_ngn", in_ngn("price_usd")),
-            lambda stored, new: self._last(stored.unionByName(new)),
-        )
-
-    @staticmethod
-    def _last(trades: DataFrame) -> DataFrame:
-        return keep_greatest(trades, ["symbol"], ["trade_time", "trade_id"])
+        self.table.replace(board.withColumn("price_ngn", in_ngn("price_usd")))
