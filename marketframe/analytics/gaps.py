@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from marketframe.analytics.returns import pair_history
 from marketframe.functions.times import add_hours, epoch_hour
 from marketframe.quality.validation import PRICE_COLUMNS
+from marketframe.settings import CANDLES_PER_RUN
+
+_MILLIS_PER_HOUR = 3_600_000
 
 
 def candle_gaps(candles: DataFrame) -> DataFrame:
@@ -45,6 +48,27 @@ def fill_candle_gaps(candles: DataFrame, longest: int | None = None) -> DataFram
     )
 
 
+def refetch_requests(gaps: DataFrame, page_size: int = CANDLES_PER_RUN) -> DataFrame:
+    """Feed requests, each a start in epoch milliseconds and a length, that cover all ``gaps``.
+
+    Time is cut into blocks of one page, and a pair's gaps within a block share one request.
+    """
+    first, last = epoch_hour("gap_start"), epoch_hour("gap_end")
+    blocks = F.sequence(F.floor(first / page_size), F.floor(last / page_size))
+    start = F.greatest(first, F.col("block") * page_size)
+    end = F.least(last + 1, (F.col("block") + 1) * page_size)
+    return (
+        gaps.withColumn("block", F.explode(blocks))
+        .groupBy("symbol", "block")
+        .agg(
+            (F.min(start) * _MILLIS_PER_HOUR).alias("start_ts"),
+            (F.max(end) - F.min(start)).alias("n_candles"),
+            F.sum(end - start).alias("missing_hours"),
+        )
+        .drop("block")
+    )
+
+
 def _with_hours_missing_after(candles: DataFrame) -> DataFrame:
     hour = epoch_hour("price_timestamp")
     missing = F.lead(hour).over(pair_history()) - hour - 1

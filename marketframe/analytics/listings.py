@@ -12,6 +12,7 @@ from marketframe.feeds.listing import newest_entries
 from marketframe.models.marts import top_rank_flag
 from marketframe.operators.as_of import as_of_join, versions
 from marketframe.sources.schemas import TableSpec
+from marketframe.sources.scratch import materialize
 
 INDEX_BASE = 100
 
@@ -51,27 +52,49 @@ def point_in_time_ranks(candles: DataFrame, listed: DataFrame) -> DataFrame:
     return ranked.withColumn("is_top_5", top_rank_flag(F.col("market_cap_rank")))
 
 
-def top_ten_index(candles: DataFrame, top_assets: DataFrame) -> DataFrame:
-    """An equal-weight hourly index of the top assets of the latest run before each hour.
+def top_ten_tenures(top_assets: DataFrame) -> DataFrame:
+    """Each unbroken stay of a pair among the top assets, up to the first run that left it out.
 
-    ``top_assets`` has at most ten rows per run, so its pairs are broadcast to drop all others at
-    the scan. The two windows without a partition see one row per run and one per hour.
+    A run without any top assets neither counts nor ends a stay. The window that numbers the runs
+    has no partition, and sees one row per run.
     """
-    next_run = F.lead("run_at").over(Window.orderBy("run_at"))
-    memberships = (
+    in_order = Window.orderBy("run_at")
+    members = (
         top_assets.groupBy("run_at")
-        .agg(F.collect_list("pair_symbol").alias("members"))
-        .withColumn("until", next_run)
-        .select(F.explode("members").alias("symbol"), "run_at", "until")
+        .agg(F.collect_list(F.struct("pair_symbol", "place")).alias("members"))
+        .withColumn("run_no", F.row_number().over(in_order))
+        .withColumn("next_run", F.lead("run_at").over(in_order))
+        .select("run_at", "run_no", "next_run", F.inline("members"))
+    )
+    appearances = F.row_number().over(Window.partitionBy("pair_symbol").orderBy("run_at"))
+    return (
+        members.withColumn("runs_missed", F.col("run_no") - appearances)
+        .groupBy("pair_symbol", "runs_missed")
+        .agg(
+            F.min("run_at").alias("entered_at"),
+            F.max_by("next_run", "run_at").alias("left_at"),
+            F.count("*").alias("n_runs"),
+            F.min("place").alias("best_place"),
+        )
+        .drop("runs_missed")
     )
-    ever_members = F.broadcast(top_assets.select(F.col("pair_symbol").alias("symbol")))
-    returns = hourly_returns(candles.join(ever_members, "symbol", "left_semi"))
-    still_member = F.isnull("until") | (F.col("price_timestamp") < F.col("until"))
+
+
+def top_ten_index(candles: DataFrame, top_assets: DataFrame) -> DataFrame:
+    """An equal-weight hourly index of the top assets of the latest run before each hour.
+
+    There are at most ten stays per run, so they are broadcast and drop all other pairs at the scan.
+    The window that compounds the returns has no partition, and sees one row per hour.
+    """
+    tenures = top_ten_tenures(top_assets).withColumnRenamed("pair_symbol", "symbol")
+    stays = F.broadcast(materialize(tenures, "tenures"))
+    time = F.col("price_timestamp")
     hours = (
-        as_of_join(returns, memberships, ["symbol"], "price_timestamp", "run_at")
-        .where(F.isnotnull("run_at") & still_member)
-        .groupBy("price_timestamp")
+        hourly_returns(candles.join(stays, "symbol", "left_semi"))
+        .join(stays, "symbol")
+        .where((time >= F.col("entered_at")) & (F.isnull("left_at") | (time < F.col("left_at"))))
+        .groupBy(time)
         .agg(F.count("*").alias("n_members"), F.avg(F.col("growth") - 1).alias("index_return"))
     )
-    compounded = F.product(1 + F.col("index_return")).over(Window.orderBy("price_timestamp"))
+    compounded = F.product(1 + F.col("index_return")).over(Window.orderBy(time))
     return hours.withColumn("index_level", INDEX_BASE * compounded)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.analytics import (
+    backtest,
     comovement,
     currency,
     gaps,
@@ -20,14 +21,8 @@ from marketframe.models.queries import clean_assets, clean_fx_rates
 from marketframe.models.staging import dedup_candles, rename_candles
 from marketframe.operators.series import SeriesWindows
 from marketframe.quality.validation import scan_valid_candles
-from marketframe.sources.schemas import (
-    ARCHIVE_REPLIES,
-    CANDLES,
-    EXCHANGE_REPLIES,
-    LISTING_PAGES,
-    scan_source,
-)
-from marketframe.sources.scratch import materialize
+from marketframe.sources.inputs import scan_source
+from marketframe.sources.schemas import ARCHIVE_REPLIES, CANDLES, EXCHANGE_REPLIES, LISTING_PAGES
 from marketframe.sources.table import scratch_table
 
 
@@ -41,6 +36,12 @@ def fill_candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.fill_candle_gaps(scan_valid_candles(spark, data_dir))
 
 
+def refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed requests that would close every hole in the history of the tracked pairs."""
+    coins = clean_assets(spark, data_dir)
+    return gaps.refetch_requests(candle_gaps(spark, data_dir)).join(coins, "symbol", "left_semi")
+
+
 def daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily candles, with the close in USD and NGN."""
     candles = scan_valid_candles(spark, data_dir)
@@ -95,9 +96,14 @@ def point_in_time_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.point_in_time_ranks(scan_valid_candles(spark, data_dir), listed)
 
 
+def top_ten_tenures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each pair entered the ten largest tradable assets, and when it left them."""
+    return listings.top_ten_tenures(top_tradable(spark, data_dir))
+
+
 def top_ten_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """An equal-weight hourly index of the ten largest tradable assets known at each hour."""
-    top_assets = materialize(top_tradable(spark, data_dir), "top-assets")
+    top_assets = top_tradable(spark, data_dir)
     return listings.top_ten_index(scan_valid_candles(spark, data_dir), top_assets)
 
 
@@ -165,6 +171,11 @@ def signal_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.signal_forward_returns(signals)
 
 
+def trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What holding each pair only while it is bullish would have returned, after fees."""
+    return backtest.trend_backtest(scan_valid_candles(spark, data_dir))
+
+
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole market per hour: bullish share, median RSI and traded value."""
     signals, _ = _signals(spark, data_dir)

@@ -49,6 +49,11 @@ def newest_entries(assets: DataFrame, key: list[str]) -> DataFrame:
     return keep_greatest(assets, key, [*FETCH_ORDER, -F.col("pos")])
 
 
+def largest_per_pair(assets: DataFrame) -> DataFrame:
+    """Of one run's records for a pair, the first on the newest copy of the earliest page."""
+    return keep_greatest(assets, ["pair_symbol"], [-F.col("page"), *FETCH_ORDER, -F.col("pos")])
+
+
 def top_candidates(pages: DataFrame, n: int = LISTED_CANDIDATES) -> DataFrame:
     """Per run, the first ``n`` entries of its newest readable first page."""
     first_pages = pages.where(succeeded() & (F.col("page") == 1)).withColumn("entries", _entries())

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.feeds import candles, exchange, listing, rates, trades
+from marketframe.sources.inputs import scan_source
 from marketframe.sources.schemas import (
     ARCHIVE_REPLIES,
     CANDLE_PAGES,
@@ -10,7 +11,6 @@ from marketframe.sources.schemas import (
     LISTING_PAGES,
     SPOT_REPLIES,
     TRADES,
-    scan_source,
 )
 from marketframe.sources.table import scratch_table
 

@@ -29,6 +29,11 @@ def parse_fx_archive(replies: DataFrame) -> DataFrame:
     return _rate_rows(replies.where(succeeded()), rate).where(F.col("rate") != 0)
 
 
+def newest_archive_rates(replies: DataFrame) -> DataFrame:
+    """Per requested day, the archive's last usable answer."""
+    return keep_greatest(parse_fx_archive(replies), ["date"], FETCH_ORDER)
+
+
 def usable_rates(spot_replies: DataFrame, archive_replies: DataFrame) -> DataFrame:
     """One row per reply of either feed that has a usable rate."""
     spot = parse_fx_spot(spot_replies).select(F.lit("spot").alias("feed"), "*")

@@ -8,13 +8,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.feeds import listing
 from marketframe.feeds import queries as feeds
 from marketframe.feeds.candles import newest_candles
 from marketframe.feeds.exchange import in_latest_run, tradable_pairs
-from marketframe.feeds.listing import top_tradable
 from marketframe.loading import assets, candles, rates
 from marketframe.loading.store import writable_copy
 from marketframe.settings import DEFAULT_CLOCK
+from marketframe.sources.inputs import scan_source
 from marketframe.sources.schemas import (
     ARCHIVE_REPLIES,
     ASSETS,
@@ -24,7 +25,6 @@ from marketframe.sources.schemas import (
     LISTING_PAGES,
     RATES,
     SPOT_REPLIES,
-    scan_source,
 )
 from marketframe.sources.scratch import materialize
 from marketframe.sources.table import scratch_table
@@ -45,10 +45,16 @@ def refresh_assets(
 ) -> DataFrame:
     """The asset table after upserting the latest run's ten largest tradable assets."""
     table = writable_copy(spark, data_dir, ASSETS)
-    exchange, listing = (scan_source(spark, data_dir, s) for s in (EXCHANGE_REPLIES, LISTING_PAGES))
-    is_latest = in_latest_run(exchange)
-    pairs = tradable_pairs(exchange.where(is_latest))
-    assets.refresh_assets(table, top_tradable(listing.where(is_latest), pairs), clock)
+    assets.refresh_assets(table, listing.top_tradable(*_latest_run(spark, data_dir)), clock)
+    return table.read()
+
+
+def upsert_assets(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+    """The asset table after upserting every tradable asset of the latest run, not just ten."""
+    table = writable_copy(spark, data_dir, ASSETS)
+    pages, pairs = _latest_run(spark, data_dir)
+    listed = listing.largest_per_pair(listing.listed_assets(pages))
+    assets.upsert_assets(table, listing.tradable_assets(listed, pairs), clock)
     return table.read()
 
 
@@ -113,5 +119,12 @@ def replay_candle_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.replay_candle_loads(pages, load_cursors(spark, data_dir))
 
 
+def _latest_run(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The listing pages and the tradable pairs of the latest run."""
+    exchange, pages = (scan_source(spark, data_dir, s) for s in (EXCHANGE_REPLIES, LISTING_PAGES))
+    is_latest = in_latest_run(exchange)
+    return pages.where(is_latest), tradable_pairs(exchange.where(is_latest))
+
+
 def _tracked(spark: SparkSession, data_dir: str) -> DataFrame:
     return assets.tracked_symbols(scan_source(spark, data_dir, ASSETS))

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.feeds.rates import parse_fx_archive, parse_fx_spot
+from marketframe.feeds.rates import newest_archive_rates, parse_fx_archive, parse_fx_spot
 from marketframe.feeds.replies import FETCH_ORDER
 from marketframe.functions.times import day_of
-from marketframe.operators.keyed import keep_greatest, keep_least
+from marketframe.operators.keyed import keep_least
 from marketframe.settings import HISTORY_START
 from marketframe.sources.table import Table
 
@@ -67,4 +67,4 @@ def sync_fx_rates(table: Table, offered: DataFrame) -> DataFrame:
 
 def upsert_fx_rates(table: Table, archive_replies: DataFrame) -> DataFrame:
     """Let the archive's newest usable answer for each day replace whatever is stored for it."""
-    return table.upsert(keep_greatest(parse_fx_archive(archive_replies), ["date"], FETCH_ORDER))
+    return table.upsert(newest_archive_rates(archive_replies))

@@ -3,7 +3,8 @@
 from pyspark.sql import SparkSession
 
 from marketframe.session import run_for_each
-from marketframe.sources.schemas import ASSETS, CANDLES, RATES, TableSpec, scan_source
+from marketframe.sources.inputs import scan_source
+from marketframe.sources.schemas import ASSETS, CANDLES, RATES, TableSpec
 from marketframe.sources.table import Table, scratch_table
 
 

@@ -59,7 +59,7 @@ def fx_history(fx: DataFrame) -> DataFrame:
 def convert_ohlc(prices: DataFrame, fx: DataFrame) -> DataFrame:
     """Set the rate and the four NGN prices from the USD prices, replacing any earlier ones."""
     in_local = {name.replace("_usd", "_ngn"): in_ngn(name) for name in USD_PRICE_NAMES.values()}
-    return attach_fx(prices.drop("usd_ngn_rate"), fx).withColumns(in_local)
+    return attach_fx(prices, fx).withColumns(in_local)
 
 
 def price_history(candles: DataFrame, fx: DataFrame, coins: DataFrame, *keep: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.models import marts, signals, staging
 from marketframe.operators.series import SeriesWindows
-from marketframe.sources.schemas import ASSETS, CANDLES, RATES, scan_source
+from marketframe.sources.inputs import scan_source
+from marketframe.sources.schemas import ASSETS, CANDLES, RATES
 
 STAGING_VIEWS = ("stg_crypto_prices", "stg_fx_rates", "stg_coins", "int_hourly_prices_converted")
 MARTS = (marts.ASSET_MART, marts.RATE_MART, marts.PRICE_MART, signals.SIGNAL_MART)

@@ -76,12 +76,13 @@ def clean_assets(stored: DataFrame) -> DataFrame:
 
 
 def attach_fx(rows: DataFrame, fx: DataFrame, time: str = "price_timestamp") -> DataFrame:
-    """Add the ``usd_ngn_rate`` of each row's own calendar day; none is carried forward.
+    """Set ``usd_ngn_rate`` to that of each row's own calendar day; none is carried forward.
 
     The staged rates hold one row per day however much is traded, so they are safe to broadcast.
     """
     rates = F.broadcast(fx.select("fx_date", "usd_ngn_rate"))
-    return rows.join(rates, day_of(time) == F.col("fx_date"), "left").drop("fx_date")
+    same_day = day_of(time) == F.col("fx_date")
+    return rows.drop("usd_ngn_rate").join(rates, same_day, "left").drop("fx_date")
 
 
 def attach_assets(rows: DataFrame, coins: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from marketframe.loading.candles import LOAD_REPORT, CandleLoad, load_report, sy
 from marketframe.loading.rates import offered_rates, sync_fx_rates
 from marketframe.loading.store import Store
 from marketframe.settings import CANDLES_PER_RUN
+from marketframe.sources.inputs import scan_source
 from marketframe.sources.schemas import (
     ARCHIVE_REPLIES,
     CANDLE_PAGES,
@@ -22,7 +23,6 @@ from marketframe.sources.schemas import (
     LISTING_PAGES,
     SPOT_REPLIES,
     no_rows,
-    scan_source,
 )
 from marketframe.sources.scratch import materialize
 

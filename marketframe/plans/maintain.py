@@ -1,6 +1,6 @@
 """Bringing published marts up to date without rebuilding the history that has not changed."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -77,8 +77,10 @@ def update_signals(
         mart.upsert(reach.affected_rows(signals))
 
 
-def restate_prices(mart: Table, fx: DataFrame) -> DataFrame:
-    """Reprice the days on which the price mart disagrees with the staged rates; return their rows.
+def restate_prices(
+    mart: Table, fx: DataFrame, convert: Callable[[DataFrame, DataFrame], DataFrame] = convert_ohlc
+) -> DataFrame:
+    """Reprice the days on which a mart disagrees with the staged rates, and return their rows.
 
     The days are found by comparing, not taken from the last rate load, so a repair that was
     interrupted is finished by the next run. They are at most one row per day, and so broadcast.
@@ -87,7 +89,7 @@ def restate_prices(mart: Table, fx: DataFrame) -> DataFrame:
     priced_at = mart.read().select(day.alias("day"), F.col("usd_ngn_rate").alias("used")).distinct()
     is_outdated = ~F.col("used").eqNullSafe(F.col("usd_ngn_rate"))
     days = materialize(attach_fx(priced_at, fx, "day").where(is_outdated).select("day"), "days")
-    mart.rewrite_near(days, "day", lambda prices: convert_ohlc(prices, fx))
+    mart.rewrite_near(days, "day", lambda prices: convert(prices, fx))
     return mart.read().join(F.broadcast(days), day == F.col("day"), "left_semi")
 
 

@@ -28,7 +28,7 @@ def publish_views(relations: Mapping[str, DataFrame]) -> None:
 def published_models(spark: SparkSession, models: Models, root: str) -> dict[str, DataFrame]:
     """The staged views of ``models``, and the marts as they are now stored under ``root``."""
     views = {name: models[name] for name in STAGING_VIEWS}
-    return views | {name: table.read() for name, table in mart_tables(spark, root).items()}
+    return views | {name: mart.read_existing() for name, mart in mart_tables(spark, root).items()}
 
 
 def publish_marts(spark: SparkSession, models: Models, root: str) -> dict[str, DataFrame]:

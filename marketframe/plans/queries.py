@@ -14,6 +14,7 @@ from marketframe.models.staging import clean_fx_rates
 from marketframe.plans import ingest as loader
 from marketframe.plans import maintain, publish, scheduled
 from marketframe.settings import DEFAULT_CLOCK
+from marketframe.sources.inputs import scan_source
 from marketframe.sources.schemas import (
     ARCHIVE_REPLIES,
     ASSETS,
@@ -21,7 +22,6 @@ from marketframe.sources.schemas import (
     CANDLES,
     RATES,
     SPOT_REPLIES,
-    scan_source,
 )
 from marketframe.sources.scratch import scratch_folder
 from marketframe.sources.table import scratch_table

@@ -1,18 +1,23 @@
-"""The end-to-end job: load the feeds, rebuild the models and test them."""
+"""The jobs over a whole store: load, rebuild and test it, or take revised candles into it."""
 
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from marketframe.loading.candles import LOAD_REPORT
+from marketframe.loading.candles import LOAD_REPORT, upsert_candles
 from marketframe.loading.store import Store
+from marketframe.models.marts import PRICE_MART
 from marketframe.models.project import Models
+from marketframe.models.signals import SIGNAL_MART
+from marketframe.models.staging import convert_close
 from marketframe.plans.ingest import ingest
-from marketframe.plans.publish import publish_marts
+from marketframe.plans.maintain import restate_prices, update_signals
+from marketframe.plans.publish import mart_tables, publish_marts, published_models
 from marketframe.quality.rules import QUALITY_REPORT, quality_report
 from marketframe.settings import CANDLES_PER_RUN
-from marketframe.sources.schemas import TableSpec
+from marketframe.sources.inputs import scan_source
+from marketframe.sources.schemas import CANDLE_PAGES, TableSpec
 from marketframe.sources.table import Table
 
 
@@ -34,13 +39,37 @@ def load_build_test(
     """
     loaded = save_report(store, LOAD_REPORT, ingest(store, landing_dir, clock, limit))
     published = publish_marts(store.spark, stored_models(store), store.root)
-    tested = save_report(store, QUALITY_REPORT, quality_report(published))
-    return RunOutcome(loaded, published, tested)
+    return RunOutcome(loaded, published, check_models(store))
+
+
+def check_models(store: Store) -> DataFrame:
+    """Evaluate every rule on the staged models and the published marts, and keep the report."""
+    published = published_models(store.spark, stored_models(store), store.root)
+    return save_report(store, QUALITY_REPORT, quality_report(published))
+
+
+def apply_revisions(store: Store, landing_dir: str) -> None:
+    """Upsert all landed candles, and update the published price and signals marts to match.
+
+    Both marts also take in the rates that have been added or changed since they were built.
+    """
+    marts = mart_tables(store.spark, store.root)
+    prices, signals = marts[PRICE_MART.name], marts[SIGNAL_MART.name]
+    if not (prices.version() and signals.version()):
+        raise FileNotFoundError(f"publish the marts under {store.root} before revising them")
+
+    changed = upsert_candles(store.candles, scan_source(store.spark, landing_dir, CANDLE_PAGES))
+    rates, assets = store.rates.read(), store.assets.read()
+    revised = Models(changed, rates, assets)
+    prices.upsert(revised.fct_price_history)
+    update_signals(signals, store.candles, changed, rates, assets)
+    restate_prices(prices, revised.stg_fx_rates)
+    restate_prices(signals, revised.stg_fx_rates, convert_close)
 
 
 def stored_models(store: Store) -> Models:
     """The models over the stored tables as they are now."""
-    return Models(store.candles.read(), store.rates.read(), store.assets.read())
+    return Models(*(table.read_existing() for table in (store.candles, store.rates, store.assets)))
 
 
 def save_report(store: Store, spec: TableSpec, report: DataFrame) -> DataFrame:

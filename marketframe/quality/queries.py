@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.feeds.candles import newest_candles
+from marketframe.feeds.rates import newest_archive_rates
 from marketframe.models.project import Models
-from marketframe.models.staging import clean_candles
-from marketframe.quality import coverage, reconcile, rules, validation
-from marketframe.sources.schemas import ASSETS, CANDLE_PAGES, CANDLES, RATES, TRADES, scan_source
+from marketframe.models.staging import clean_assets, clean_candles, clean_fx_rates
+from marketframe.quality import coverage, monitoring, reconcile, rules, validation
+from marketframe.sources.inputs import scan_source
+from marketframe.sources.schemas import (
+    ARCHIVE_REPLIES,
+    ASSETS,
+    CANDLE_PAGES,
+    CANDLES,
+    RATES,
+    TRADES,
+)
 from marketframe.sources.table import scratch_table
 
 # Source columns that are meant to identify a row, though nothing enforces it.
@@ -67,6 +76,29 @@ def stale_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.stale_candles(scan_source(spark, data_dir, CANDLES), sent)
 
 
+def stale_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rates that the archive contradicts, and the NGN turnover at stake."""
+    fx = clean_fx_rates(scan_source(spark, data_dir, RATES))
+    archived = newest_archive_rates(scan_source(spark, data_dir, ARCHIVE_REPLIES))
+    return reconcile.stale_rates(fx, archived, validation.scan_valid_candles(spark, data_dir))
+
+
+def untracked_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored symbols without a tracked asset, and which of them are misspelt pairs."""
+    coins = clean_assets(scan_source(spark, data_dir, ASSETS))
+    return monitoring.untracked_symbols(scan_source(spark, data_dir, CANDLES), coins)
+
+
+def frozen_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of six hours or more in which a pair's price did not move at all."""
+    return monitoring.frozen_prices(validation.scan_valid_candles(spark, data_dir))
+
+
+def trade_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each hour's trades arrived."""
+    return monitoring.trade_delays(scan_source(spark, data_dir, TRADES))
+
+
 def trades_outside_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades priced outside their hour's low-to-high range."""
     candles = validation.scan_valid_candles(spark, data_dir)

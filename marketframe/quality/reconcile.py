@@ -1,4 +1,4 @@
-"""Cross-checks of the stored candles against the candle feed and against single trades."""
+"""Cross-checks of the stored tables against their feeds and against single trades."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,28 @@ def stale_candles(stored: DataFrame, sent: DataFrame) -> DataFrame:
     )
 
 
+def stale_rates(fx: DataFrame, archived: DataFrame, candles: DataFrame) -> DataFrame:
+    """The stored days whose rate is not the archive's, with what fixing it does to NGN turnover.
+
+    The loader never refreshes a stored day, so a spot quote, a zero or a null stays until the
+    archive is upserted.
+    """
+    days = candles.groupBy(day_of("price_timestamp").alias("fx_date")).agg(
+        F.count("*").alias("n_candles"),
+        F.sum(F.col("price_usd") * F.col("volume_crypto")).alias("turnover_usd"),
+    )
+    stored, archive = F.col("stored_rate"), F.col("archive_rate")
+    correction = F.col("turnover_usd") * (archive - F.coalesce(stored, F.lit(0.0)))
+    return (
+        fx.select("fx_date", F.col("usd_ngn_rate").alias("stored_rate"))
+        .join(archived.select("date", "rate").toDF("fx_date", "archive_rate"), "fx_date")
+        .where(~stored.eqNullSafe(archive))
+        .join(days, "fx_date", "left")
+        .fillna({"n_candles": 0, "turnover_usd": 0.0})
+        .withColumn("correction_ngn", correction)
+    )
+
+
 def trades_outside_candles(trades: DataFrame, candles: DataFrame) -> DataFrame:
     """The trades priced below the low or above the high of their hour's valid candle.
 

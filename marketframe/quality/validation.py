@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.times import hour_start
 from marketframe.models.staging import CANDLE_KEY, STAGED_CANDLE_DDL, clean_candles
-from marketframe.sources.schemas import CANDLES, TableSpec, scan_source
+from marketframe.sources.inputs import scan_source
+from marketframe.sources.schemas import CANDLES, TableSpec
 
 PRICE_COLUMNS = ("open_price", "high_price", "low_price", "price_usd")
 VALID_COLUMNS = (*CANDLE_KEY, *PRICE_COLUMNS, "volume_crypto")

@@ -71,15 +71,17 @@ EXCHANGE_REPLIES = _replies("exchange_replies", "run_at timestamp_ntz")
 SPOT_REPLIES = _replies("fx_spot_replies", "date date")
 ARCHIVE_REPLIES = _replies("fx_archive_replies", "date date")
 
-
-def source_path(data_dir: str, spec: TableSpec) -> str:
-    """Where an input lies: ``<name>.parquet``, which is one file or a folder of files."""
-    return f"{data_dir}/{spec.name}.parquet"
-
-
-def scan_source(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Read an input with its declared schema, which also saves the job that would infer one."""
-    return spark.read.schema(spec.ddl).parquet(source_path(data_dir, spec))
+INPUTS = (
+    CANDLES,
+    RATES,
+    ASSETS,
+    TRADES,
+    CANDLE_PAGES,
+    LISTING_PAGES,
+    EXCHANGE_REPLIES,
+    SPOT_REPLIES,
+    ARCHIVE_REPLIES,
+)
 
 
 def no_rows(spark: SparkSession, ddl: str) -> DataFrame:

@@ -67,6 +67,12 @@ class Table:
         """The rows as they are now."""
         return self._scan(self._current().folders)
 
+    def read_existing(self) -> DataFrame:
+        """As ``read``, for jobs to which a missing table means a wrong path and not "no rows"."""
+        if self.version() == 0:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return self.read()
+
     def read_near(self, rows: DataFrame, time: str) -> DataFrame:
         """The stored rows of the periods that hold the ``time`` of any of ``rows``."""
         version = self._current()

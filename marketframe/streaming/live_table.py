@@ -51,6 +51,14 @@ class LiveTable(ABC):
         )
 
 
+class PricedTable(LiveTable):
+    """A live table that is named and converted with fixed staged ``coins`` and rates ``fx``."""
+
+    def __init__(self, spark: SparkSession, root: str, fx: DataFrame, coins: DataFrame):
+        super().__init__(spark, root)
+        self.fx, self.coins = fx, coins
+
+
 class LiveTotals(LiveTable):
     """A live table of counts and sums, to which a repeated delivery must not add anything.
 

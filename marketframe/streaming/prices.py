@@ -1,6 +1,6 @@
 """Live marts fed by a stream of candle versions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from marketframe.models.marts import PRICE_MART, USD_PRICE_NAMES, price_history
 from marketframe.models.signals import SIGNAL_COLUMNS_DDL, with_signals
@@ -16,10 +16,10 @@ from marketframe.operators.keyed import keep_greatest
 from marketframe.operators.series import SeriesWindows
 from marketframe.plans.maintain import change_reach
 from marketframe.sources.schemas import CANDLES, TableSpec
-from marketframe.streaming.live_table import LiveTable
+from marketframe.streaming.live_table import LiveTable, PricedTable
 
 
-class LivePriceHistory(LiveTable):
+class LivePriceHistory(PricedTable):
     """The price mart. Rows keep their ``close_time``, so an older version never wins."""
 
     source = CANDLES
@@ -30,14 +30,10 @@ class LivePriceHistory(LiveTable):
         time_column="price_timestamp",
     )
 
-    def __init__(self, spark: SparkSession, root: str, fx: DataFrame, coins: DataFrame):
-        super().__init__(spark, root)
-        self._fx, self._coins = fx, coins
-
     def absorb(self, batch: DataFrame) -> None:
         order = [USD_PRICE_NAMES.get(name, name) for name in CANDLE_VERSION_ORDER]
         self.table.merge(
-            price_history(clean_candles(batch), self._fx, self._coins, "close_time"),
+            price_history(clean_candles(batch), self.fx, self.coins, "close_time"),
             lambda stored, new: keep_greatest(stored.unionByName(new), CANDLE_KEY, order),
         )
 

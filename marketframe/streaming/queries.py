@@ -7,7 +7,8 @@ table after the last one.
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.models.staging import clean_assets, clean_fx_rates
-from marketframe.sources.schemas import ASSETS, RATES, scan_source
+from marketframe.sources.inputs import scan_source
+from marketframe.sources.schemas import ASSETS, RATES
 from marketframe.sources.scratch import scratch_folder
 from marketframe.streaming.live_table import LiveTable
 from marketframe.streaming.pages import LiveAssets, LiveCandles, LiveFeedHealth

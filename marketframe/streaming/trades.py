@@ -1,12 +1,12 @@
 """Live tables fed by a stream of single trades, with repeated and late deliveries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from marketframe.feeds.trades import hourly_candles, priced_trades, sliding_vwap
 from marketframe.models.staging import attach_assets, attach_fx, in_ngn
 from marketframe.operators.keyed import keep_greatest
 from marketframe.sources.schemas import CANDLES, TRADES, TableSpec
-from marketframe.streaming.live_table import LiveTable, LiveTotals
+from marketframe.streaming.live_table import LiveTotals, PricedTable
 
 
 class LiveHourlyCandles(LiveTotals):
@@ -38,7 +38,7 @@ class LiveVwap(LiveTotals):
     totals = staticmethod(sliding_vwap)
 
 
-class LivePriceBoard(LiveTable):
+class LivePriceBoard(PricedTable):
     """Every pair's last traded price in USD and NGN."""
 
     source = TRADES
@@ -49,14 +49,10 @@ class LivePriceBoard(LiveTable):
         key=("symbol",),
     )
 
-    def __init__(self, spark: SparkSession, root: str, fx: DataFrame, coins: DataFrame):
-        super().__init__(spark, root)
-        self._fx, self._coins = fx, coins
-
     def absorb(self, batch: DataFrame) -> None:
         columns = ["symbol", "trade_id", "trade_time", "price_usd"]
         arrived = priced_trades(batch).withColumnRenamed("price", "price_usd").select(*columns)
         trades = self.table.read().select(*columns).unionByName(arrived)
         last = keep_greatest(trades, ["symbol"], ["trade_time", "trade_id"])
-        board = attach_fx(attach_assets(last, self._coins), self._fx, "trade_time")
+        board = attach_fx(attach_assets(last, self.coins), self.fx, "trade_time")
         self.table.replace(board.withColumn("price_ngn", in_ngn("price_usd")))

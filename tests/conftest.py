@@ -6,8 +6,13 @@ import pytest
 
 from marketframe.session import build_session
 
+# Tiny queries end before the optimizing compiler pays off.
+_SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
-@pytest.fixture(scope="session")
+pytest.register_assert_rewrite("tests.support")
+
+
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
     """The zone has a daylight-saving gap inside the sample data, which no result may show."""
     session = build_session(
@@ -15,6 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": _SHORT_RUN_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -2,22 +2,34 @@
 
 import json
 import math
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from marketframe.models.staging import clean_candles
 from marketframe.plain_sql import statement
+from marketframe.quality.validation import valid_candles
+from marketframe.sources.schemas import CANDLES, TableSpec
 
 START = datetime(2025, 1, 1)
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
-    return _ordered(frame.select(*columns or "*").collect())
+    return _ordered(rows.select(*columns or "*").collect())
+
+
+def in_time_order(rows: DataFrame, column: str) -> list:
+    """One column of a single series, from its first hour to its last."""
+    return [value for _, value in rows_of(rows, "price_timestamp", column)]
 
 
 def assert_rows(actual, expected, rel=1e-9, abs_tol=1e-12):
@@ -32,21 +44,43 @@ def assert_rows(actual, expected, rel=1e-9, abs_tol=1e-12):
         assert same, f"{got} != {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str, **tolerance):
+def assert_matches_sql(result: DataFrame, name: str, data_dir: str):
     """The result has the columns, types and rows of the plain SQL statement called ``name``."""
+    dtypes, rows = run_sql(statement(name), data_dir)
+    assert result.dtypes == dtypes
+    assert_rows(result, rows)
+
+
+def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, with their Spark types, and the rows that DuckDB gives over the inputs."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.read_parquet(str(files)).create_view(path.stem)
-        expected = database.sql(statement(name))
-        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types))
-        assert_rows(result, expected.fetchall(), **tolerance)
+        result = database.sql(sql)
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+        return list(zip(result.columns, types)), result.fetchall()
+
+
+def frame(schema: TableSpec | str, rows) -> DataFrame:
+    """A DataFrame of tuples, for a table or for columns given as DDL."""
+    return SparkSession.active().createDataFrame(_arrow_table(schema, rows), _struct(schema))
+
+
+def land(folder: Path, spec: TableSpec, rows, name: str | None = None) -> None:
+    """Write tuples as one Parquet file, named after the table unless told otherwise."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(_arrow_table(spec, rows), folder / f"{name or spec.name}.parquet")
 
 
-def plan_of(frame: DataFrame) -> str:
+def valid(rows) -> DataFrame:
+    """The valid candles among stored ones."""
+    return valid_candles(clean_candles(frame(CANDLES, rows)))
+
+
+def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
-    return frame._jdf.queryExecution().executedPlan().toString()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def hour(n: float) -> datetime:
@@ -54,6 +88,11 @@ def hour(n: float) -> datetime:
     return START + timedelta(hours=n)
 
 
+def day(n: int) -> date:
+    """``n`` days after the start of history."""
+    return hour(24 * n).date()
+
+
 def candle(symbol, n, close, **changes) -> tuple:
     """A finished, flat stored candle for hour ``n``."""
     row = {
@@ -69,6 +108,21 @@ def candle(symbol, n, close, **changes) -> tuple:
     return tuple({**row, **changes}.values())
 
 
+def series(symbol, closes, first=0) -> list[tuple]:
+    """One flat candle per close, hour after hour; None leaves an hour out."""
+    return [candle(symbol, n, float(c)) for n, c in enumerate(closes, first) if c is not None]
+
+
+def asset(ticker, rank=1, updated_at=START) -> tuple:
+    """A tracked asset."""
+    return (f"{ticker}USDT", ticker.lower(), ticker.title(), ticker, rank, None, updated_at)
+
+
+def rate(n, value) -> tuple:
+    """The stored rate of day ``n``."""
+    return (None if n is None else day(n), "USD", "NGN", value)
+
+
 def sent_candle(n, close="1.0") -> list:
     """The twelve values that the feed sends for hour ``n``."""
     opened = round((hour(n) - datetime(1970, 1, 1)).total_seconds() * 1000)
@@ -80,11 +134,46 @@ def page(reply_id, symbol, body, fetched=None, status=200) -> tuple:
     return (reply_id, symbol, status, hour(reply_id if fetched is None else fetched), text(body))
 
 
+def exchange_reply(reply_id, run_at, tickers, status=200) -> tuple:
+    """A landed pair list in which the given tickers trade against USDT."""
+    pairs = [{"symbol": f"{t}USDT", "status": "TRADING", "quoteAsset": "USDT"} for t in tickers]
+    return (reply_id, run_at, status, run_at, text({"symbols": pairs}))
+
+
+def listing_page(reply_id, run_at, tickers, number=1, status=200) -> tuple:
+    """A landed page of the market list, ranked in the order given."""
+    entries = [
+        {"id": f"{t.lower()}-{rank}", "name": t, "symbol": t.lower(), "market_cap_rank": rank}
+        for rank, t in enumerate(tickers, 1)
+    ]
+    return (reply_id, run_at, number, status, run_at, text(entries))
+
+
+def spot_reply(reply_id, n, quote, status=200) -> tuple:
+    """A landed spot quote that was asked for on day ``n``."""
+    body = {"Realtime Currency Exchange Rate": {"5. Exchange Rate": quote}}
+    return (reply_id, day(n), status, hour(reply_id), text(body))
+
+
+def archive_reply(reply_id, n, quote, status=200) -> tuple:
+    """A landed archive answer for day ``n``."""
+    return (reply_id, day(n), status, hour(reply_id), text({"usd": {"ngn": quote}}))
+
+
 def text(body) -> str | None:
     """A reply body: text as it is, and anything else as JSON."""
     return body if body is None or isinstance(body, str) else json.dumps(body)
 
 
+def _struct(schema: TableSpec | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema.schema
+
+
+def _arrow_table(schema: TableSpec | str, rows) -> pa.Table:
+    fields = to_arrow_schema(_struct(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
 def _close(a, b, rel, abs_tol) -> bool:
     if isinstance(a, float) and isinstance(b, float | int):
         return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
