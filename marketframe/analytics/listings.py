@@ -11,6 +11,7 @@ from marketframe.analytics.returns import hourly_returns
 from marketframe.feeds.listing import newest_entries
 from marketframe.models.marts import top_rank_flag
 from marketframe.operators.as_of import as_of_join, versions
+from marketframe.operators.keyed import broadcast_if_small
 from marketframe.sources.schemas import TableSpec
 from marketframe.sources.scratch import materialize
 
@@ -83,11 +84,11 @@ def top_ten_tenures(top_assets: DataFrame) -> DataFrame:
 def top_ten_index(candles: DataFrame, top_assets: DataFrame) -> DataFrame:
     """An equal-weight hourly index of the top assets of the latest run before each hour.
 
-    There are at most ten stays per run, so they are broadcast and drop all other pairs at the scan.
+    Pairs that were never among the top assets are dropped at the scan, before any shuffle.
     The window that compounds the returns has no partition, and sees one row per hour.
     """
     tenures = top_ten_tenures(top_assets).withColumnRenamed("pair_symbol", "symbol")
-    stays = F.broadcast(materialize(tenures, "tenures"))
+    stays = broadcast_if_small(materialize(tenures, "tenures"))
     time = F.col("price_timestamp")
     hours = (
         hourly_returns(candles.join(stays, "symbol", "left_semi"))

@@ -21,7 +21,7 @@ from marketframe.models.queries import clean_assets, clean_fx_rates
 from marketframe.models.staging import dedup_candles, rename_candles
 from marketframe.operators.series import SeriesWindows
 from marketframe.quality.validation import scan_valid_candles
-from marketframe.sources.inputs import scan_source
+from marketframe.sources.inputs import scan_replies, scan_source
 from marketframe.sources.schemas import ARCHIVE_REPLIES, CANDLES, EXCHANGE_REPLIES, LISTING_PAGES
 from marketframe.sources.table import scratch_table
 
@@ -80,19 +80,19 @@ def local_return_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asset_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the versions of every listed asset to a history table, and return it."""
-    history = listings.asset_history(listed_assets(scan_source(spark, data_dir, LISTING_PAGES)))
+    history = listings.asset_history(listed_assets(scan_replies(spark, data_dir, LISTING_PAGES)))
     return scratch_table(spark, listings.ASSET_HISTORY).replace(history)
 
 
 def pair_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each USDT pair became tradable or stopped being so."""
-    statuses = pair_statuses(scan_source(spark, data_dir, EXCHANGE_REPLIES))
+    statuses = pair_statuses(scan_replies(spark, data_dir, EXCHANGE_REPLIES))
     return listings.pair_status_history(statuses)
 
 
 def point_in_time_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candle with the market-cap rank known at its hour."""
-    listed = listed_assets(scan_source(spark, data_dir, LISTING_PAGES))
+    listed = listed_assets(scan_replies(spark, data_dir, LISTING_PAGES))
     return listings.point_in_time_ranks(scan_valid_candles(spark, data_dir), listed)
 
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from marketframe.analytics.returns import hourly_returns, pair_history
 from marketframe.functions.indicators import range_volatility
+from marketframe.operators.keyed import broadcast_if_small
+from marketframe.sources.scratch import materialize
 
 # Two series are compared only if they have at least this many hourly returns in common.
 MIN_COMMON_HOURS = 24
@@ -60,15 +62,12 @@ def highest_ranked(coins: DataFrame, n: int) -> list[str]:
 
 
 def market_beta(candles: DataFrame, coins: DataFrame) -> DataFrame:
-    """How strongly each pair's hourly returns follow those of the best-ranked pair.
-
-    That one pair has at most one return per hour of history, so its returns are broadcast.
-    """
+    """How strongly each pair's hourly returns follow those of the best-ranked pair."""
     benchmark = hourly_returns(candles.where(F.col("symbol").isin(highest_ranked(coins, 1))))
-    market = F.broadcast(benchmark.select("price_timestamp", F.col("log_return").alias("market")))
+    market = benchmark.select("price_timestamp", F.col("log_return").alias("market"))
     return (
         hourly_returns(candles)
-        .join(market, "price_timestamp")
+        .join(broadcast_if_small(materialize(market, "market-returns")), "price_timestamp")
         .groupBy("symbol")
         .agg(
             F.count("*").alias("n_hours"),

@@ -48,6 +48,7 @@ def turnover_rollup(candles: DataFrame, fx: DataFrame) -> DataFrame:
     """Traded value per pair and month, per pair, per month and in all; null marks a total.
 
     The totals are taken from the monthly sums, so the candles are not repeated for each level.
+    A row of zeros joins them, so that there is a grand total even without candles.
     """
     months = (
         attach_fx(candles, fx)
@@ -61,4 +62,11 @@ def turnover_rollup(candles: DataFrame, fx: DataFrame) -> DataFrame:
         )
     )
     levels, measures = months.columns[:2], months.columns[2:]
-    return months.cube(*levels).agg(*(F.sum(name).alias(name) for name in measures))
+    zeros = candles.sparkSession.sql("SELECT 0 AS n_candles, 0 AS n_unconverted")
+    is_grand_total = F.grouping_id() == 0b11
+    return (
+        months.unionByName(zeros, allowMissingColumns=True)
+        .cube(*levels)
+        .agg(*(F.sum(name).alias(name) for name in measures))
+        .where((F.col("n_candles") > 0) | is_grand_total)
+    )

@@ -103,7 +103,7 @@ def _stream(args: argparse.Namespace) -> None:
         models = scheduled.stored_models(store)
         options = {"fx": models.stg_fx_rates, "coins": models.stg_coins}
     elif issubclass(kind, LiveTotals):
-        options = {"max_lateness": args.max_lateness}
+        options = {"max_lateness": args.max_lateness, "state_partitions": args.state_partitions}
     live = kind(store.spark, store.root, **options)
     live.start(args.files, args.every, args.max_files).awaitTermination()
 
@@ -189,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--max-files", type=int, help="the most files to take in one batch")
     stream.add_argument("--max-lateness", help="let totals forget older events, such as '3 days'")
+    stream.add_argument("--state-partitions", type=int, help="for new totals (default: the cores)")
 
     command("unused", _unused, data)
     query = command("query", _query, data)

@@ -65,10 +65,10 @@ def rsi(gain: Column, loss: Column) -> Column:
 
 def rsi_zone(index: Column) -> Column:
     """``overbought``, ``oversold`` or ``neutral``, judged at six decimals to ignore float noise."""
-    level = F.round(index, 6)
+    half_step = 0.5e-6
     return (
-        F.when(level > OVERBOUGHT_RSI, "overbought")
-        .when(level < OVERSOLD_RSI, "oversold")
+        F.when(index >= OVERBOUGHT_RSI + half_step, "overbought")
+        .when(index < OVERSOLD_RSI - half_step, "oversold")
         .otherwise("neutral")
     )
 

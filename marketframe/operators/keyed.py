@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def keep_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One whole row per key: the greatest by ``order``, with null lowest.
@@ -20,6 +22,11 @@ def keep_least(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str
     return _keep(F.min, rows, key, order)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark narrow, already written ``rows`` for broadcast if they are few; else joins shuffle."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

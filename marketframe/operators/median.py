@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketframe.operators.keyed import broadcast_if_small
 from marketframe.sources.scratch import materialize
 
 HISTOGRAM_BINS = 20_000
@@ -34,7 +35,7 @@ def exact_median(
     while not last_pass:
         ranges = materialize(ranges, "median-ranges")
         last_pass = ranges.where(is_open & (F.col("inside") > bins)).isEmpty()
-        narrowed = _narrow(values, ranges.where(is_open), key, bins)
+        narrowed = _narrow(values, broadcast_if_small(ranges.where(is_open)), key, bins)
         ranges = ranges.where(~is_open).unionByName(narrowed)
     return ranges.select(*key, ((F.col("low") + F.col("high")) / 2).alias("median"))
 

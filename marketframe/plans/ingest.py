@@ -15,7 +15,7 @@ from marketframe.loading.candles import LOAD_REPORT, CandleLoad, load_report, sy
 from marketframe.loading.rates import offered_rates, sync_fx_rates
 from marketframe.loading.store import Store
 from marketframe.settings import CANDLES_PER_RUN
-from marketframe.sources.inputs import scan_source
+from marketframe.sources.inputs import scan_replies, scan_source
 from marketframe.sources.schemas import (
     ARCHIVE_REPLIES,
     CANDLE_PAGES,
@@ -81,15 +81,16 @@ def catch_up(
 
 def read_feeds(spark: SparkSession, landing_dir: str, clock: datetime) -> Feeds | None:
     """The feeds as a run at ``clock`` sees them, or None if no pair is tradable."""
-    exchange, listing, spot, archive, pages = (
+    exchange, listing, spot, archive = (
         scan_source(spark, landing_dir, spec)
-        for spec in (EXCHANGE_REPLIES, LISTING_PAGES, SPOT_REPLIES, ARCHIVE_REPLIES, CANDLE_PAGES)
+        for spec in (EXCHANGE_REPLIES, LISTING_PAGES, SPOT_REPLIES, ARCHIVE_REPLIES)
     )
     is_latest = in_latest_run(exchange)
     pairs = tradable_pairs(exchange.where(is_latest))
     if pairs.isEmpty():
         log.warning("The latest run in %s found no tradable pair; nothing is loaded", landing_dir)
         return None
+    pages = scan_replies(spark, landing_dir, CANDLE_PAGES)
     return Feeds(
         assets=top_tradable(listing.where(is_latest), pairs),
         rates=offered_rates(spot, archive, clock.date()),

@@ -14,7 +14,7 @@ from marketframe.models.staging import clean_fx_rates
 from marketframe.plans import ingest as loader
 from marketframe.plans import maintain, publish, scheduled
 from marketframe.settings import DEFAULT_CLOCK
-from marketframe.sources.inputs import scan_source
+from marketframe.sources.inputs import scan_replies, scan_source
 from marketframe.sources.schemas import (
     ARCHIVE_REPLIES,
     ASSETS,
@@ -68,7 +68,8 @@ def load_build_test(
 
 def incremental_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signals mart, built once and then updated for all landed candles."""
-    rates, assets, pages = (scan_source(spark, data_dir, s) for s in (RATES, ASSETS, CANDLE_PAGES))
+    rates, assets = (scan_source(spark, data_dir, spec) for spec in (RATES, ASSETS))
+    pages = scan_replies(spark, data_dir, CANDLE_PAGES)
     candles = writable_copy(spark, data_dir, CANDLES)
     mart = scratch_table(spark, SIGNAL_MART)
     mart.replace(Models(candles.read(), rates, assets).fct_crypto_signals)

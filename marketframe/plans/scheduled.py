@@ -16,7 +16,7 @@ from marketframe.plans.maintain import restate_prices, update_signals
 from marketframe.plans.publish import mart_tables, publish_marts, published_models
 from marketframe.quality.rules import QUALITY_REPORT, quality_report
 from marketframe.settings import CANDLES_PER_RUN
-from marketframe.sources.inputs import scan_source
+from marketframe.sources.inputs import scan_replies
 from marketframe.sources.schemas import CANDLE_PAGES, TableSpec
 from marketframe.sources.table import Table
 
@@ -58,7 +58,7 @@ def apply_revisions(store: Store, landing_dir: str) -> None:
     if not (prices.version() and signals.version()):
         raise FileNotFoundError(f"publish the marts under {store.root} before revising them")
 
-    changed = upsert_candles(store.candles, scan_source(store.spark, landing_dir, CANDLE_PAGES))
+    changed = upsert_candles(store.candles, scan_replies(store.spark, landing_dir, CANDLE_PAGES))
     rates, assets = store.rates.read(), store.assets.read()
     revised = Models(changed, rates, assets)
     prices.upsert(revised.fct_price_history)

@@ -10,7 +10,7 @@ from marketframe.feeds.rates import newest_archive_rates
 from marketframe.models.project import Models
 from marketframe.models.staging import clean_assets, clean_candles, clean_fx_rates
 from marketframe.quality import coverage, monitoring, reconcile, rules, validation
-from marketframe.sources.inputs import scan_source
+from marketframe.sources.inputs import scan_replies, scan_source
 from marketframe.sources.schemas import (
     ARCHIVE_REPLIES,
     ASSETS,
@@ -72,7 +72,7 @@ def valid_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unfinished, restated and lost candles behind the load cursor."""
-    sent = newest_candles(scan_source(spark, data_dir, CANDLE_PAGES))
+    sent = newest_candles(scan_replies(spark, data_dir, CANDLE_PAGES))
     return reconcile.stale_candles(scan_source(spark, data_dir, CANDLES), sent)
 
 

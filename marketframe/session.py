@@ -1,7 +1,8 @@
 """A Spark session with the settings that the jobs are tuned for, and running jobs side by side."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,6 +32,17 @@ def build_session(name: str = "marketframe", conf: Mapping[str, str] | None = No
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
+    """Change a session setting for the length of a block. A stream started there keeps it."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run_for_each(spark: SparkSession, items: Sequence[Item], job: Callable[[Item], object]) -> None:
     """Submit independent jobs at once, so that a small one does not leave the cluster idle.
 

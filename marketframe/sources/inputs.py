@@ -16,3 +16,13 @@ def scan_source(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFram
     if table.version() > 0:
         return table.read()
     return spark.read.schema(spec.ddl).parquet(f"{data_dir}/{spec.name}.parquet")
+
+
+def scan_replies(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """Landed replies whose bodies are all about to be parsed.
+
+    Bodies compress so well that a few file splits can hold a lot of parsing. If there are fewer
+    splits than half the cores, the replies are dealt out first; a large input is never shuffled.
+    """
+    replies, cores = scan_source(spark, data_dir, spec), spark.sparkContext.defaultParallelism
+    return replies.repartition(cores) if replies.rdd.getNumPartitions() < cores / 2 else replies

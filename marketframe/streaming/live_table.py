@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marketframe.functions.times import from_zoned, to_zoned
+from marketframe.session import overridden
 from marketframe.sources.schemas import TableSpec
 from marketframe.sources.table import Table
 
@@ -65,11 +66,21 @@ class LiveTotals(LiveTable):
     Each batch upserts only the totals that it changed. To count an event once however late it comes
     again, the state has to remember every event. A ``max_lateness`` such as ``"3 days"`` bounds the
     state instead, at the price of ignoring what arrives even later.
+
+    Spark never resizes the state's partitions, so the first start fixes their number for good: one
+    per core unless ``state_partitions`` says otherwise.
     """
 
-    def __init__(self, spark: SparkSession, root: str, max_lateness: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        max_lateness: str | None = None,
+        state_partitions: int | None = None,
+    ):
         super().__init__(spark, root)
         self._max_lateness = max_lateness
+        self._state_partitions = state_partitions or spark.sparkContext.defaultParallelism
 
     @staticmethod
     @abstractmethod
@@ -87,3 +98,9 @@ class LiveTotals(LiveTable):
 
     def absorb(self, batch: DataFrame) -> None:
         self.table.upsert(batch)
+
+    def start(
+        self, landing_dir: str, every: str | None = None, max_files: int | None = None
+    ) -> StreamingQuery:
+        with overridden(self.spark, "spark.sql.shuffle.partitions", self._state_partitions):
+            return super().start(landing_dir, every, max_files)

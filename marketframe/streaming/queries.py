@@ -7,7 +7,7 @@ table after the last one.
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.models.staging import clean_assets, clean_fx_rates
-from marketframe.sources.inputs import scan_source
+from marketframe.sources.inputs import scan_replies, scan_source
 from marketframe.sources.schemas import ASSETS, RATES
 from marketframe.sources.scratch import scratch_folder
 from marketframe.streaming.live_table import LiveTable
@@ -72,5 +72,6 @@ def _lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _replayed(live: LiveTable, data_dir: str, arrival: str) -> DataFrame:
-    replay(live, scan_source(live.spark, data_dir, live.source), arrival)
+    scan = scan_replies if "payload" in live.source.columns else scan_source
+    replay(live, scan(live.spark, data_dir, live.source), arrival)
     return live.table.read()

@@ -8,6 +8,7 @@ import pytest
 from marketframe.analytics import backtest, currency, gaps, queries, risk, rollups, technical
 from marketframe.models.staging import clean_assets, clean_fx_rates
 from marketframe.plain_sql import statement
+from marketframe.session import overridden
 from marketframe.sources.schemas import ASSETS, RATES
 from tests.support import (
     assert_matches_sql,
@@ -93,12 +94,8 @@ def test_clock_frames_forget_what_lies_a_week_back():
 def test_recursive_averages_carry_on_across_arrow_batches(spark):
     rows = [row for n in range(1, 40) for row in series(f"P{n}", [1 + k % 5 for k in range(n)])]
     in_one_batch = rows_of(technical.macd_signals(valid(rows)))
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    spark.conf.set(setting, 7)
-    try:
+    with overridden(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
         assert rows_of(technical.macd_signals(valid(rows))) == in_one_batch
-    finally:
-        spark.conf.unset(setting)
 
 
 def test_the_smoothed_rsi_starts_from_plain_means():

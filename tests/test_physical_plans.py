@@ -2,25 +2,16 @@
 
 import re
 
-import pytest
-
 from marketframe.catalog import QUERIES
 from marketframe.feeds.candles import newest_candles
 from marketframe.loading.candles import page_per_symbol
 from marketframe.models.project import Models
+from marketframe.session import overridden
 from marketframe.sources.inputs import scan_source
 from marketframe.sources.schemas import CANDLE_PAGES
 from tests.support import plan_of
 
 
-@pytest.fixture
-def nothing_is_small(spark):
-    """Plan as if every table were too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_versions_are_reduced_before_the_shuffle_and_all_signals_share_one_sort(spark, data_dir):
     plan = plan_of(Models.from_sources(spark, data_dir).fct_crypto_signals)
     by_key = r"Exchange hashpartitioning\(symbol#\d+, price_timestamp#\d+, \d+\)"
@@ -30,8 +21,9 @@ def test_versions_are_reduced_before_the_shuffle_and_all_signals_share_one_sort(
     assert "SinglePartition" not in plan and "Python" not in plan
 
 
-def test_only_the_daily_rates_are_broadcast_whatever_the_size(spark, data_dir, nothing_is_small):
-    plan = plan_of(Models.from_sources(spark, data_dir).fct_price_history)
+def test_only_the_daily_rates_are_broadcast_whatever_the_size(spark, data_dir):
+    with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        plan = plan_of(Models.from_sources(spark, data_dir).fct_price_history)
     (broadcast,) = re.findall(r"BroadcastHashJoin .*", plan)
     assert "fx_date" in broadcast
 
