@@ -30,7 +30,8 @@ def asset_history(listed: DataFrame) -> DataFrame:
 
     Retries and repeats are reduced to one entry per asset and run before any window sees them.
     """
-    per_run = newest_entries(listed.dropna(subset="coin_id"), ["coin_id", "run_at"])
+    entries = listed.dropna(subset="coin_id").drop("page", "pair_symbol", "image_url")
+    per_run = newest_entries(entries, ["coin_id", "run_at"])
     history = versions(per_run, "coin_id", "run_at", ["name", "symbol", "rank"])
     return history.withColumn("is_current", F.isnull("valid_to")).select(*ASSET_HISTORY.columns)
 

@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.feeds.replies import distinct_replies, succeeded
-from marketframe.functions.parsing import object_fields, parse_document
+from marketframe.functions.parsing import parse_objects
 from marketframe.functions.times import instant
 from marketframe.settings import QUOTE_ASSET
 
 TRADING = "TRADING"
 
+_ENTRY_FIELDS = "symbol string, status string, quoteAsset string"
+
 
 def parse_exchange_info(replies: DataFrame) -> DataFrame:
     """One row per entry of every readable reply, with its position in that reply."""
@@ -45,8 +47,9 @@ def _quoted_in(replies: DataFrame, quote: str) -> DataFrame:
 
 
 def _entries(replies: DataFrame) -> DataFrame:
-    listed = parse_document(F.col("payload"), "struct<symbols: array<string>>")["symbols"]
-    fields = object_fields(F.col("entry"), "symbol string, status string, quoteAsset string")
-    return replies.select("reply_id", "run_at", F.posexplode(listed).alias("pos", "entry")).select(
-        "reply_id", "pos", "run_at", fields.alias("symbol", "pair_status", "quote_asset")
+    listed = parse_objects(F.col("payload"), _ENTRY_FIELDS, under="symbols")
+    return (
+        replies.select("reply_id", "run_at", F.posexplode(listed).alias("pos", "entry"))
+        .select("reply_id", "pos", "run_at", "entry.*")
+        .withColumnsRenamed({"status": "pair_status", "quoteAsset": "quote_asset"})
     )

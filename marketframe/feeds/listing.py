@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.feeds.replies import FETCH_ORDER, distinct_replies, succeeded
-from marketframe.functions.parsing import object_fields, parse_document
+from marketframe.functions.parsing import parse_objects
 from marketframe.operators.keyed import keep_greatest, keep_least
 from marketframe.settings import LISTED_CANDIDATES, QUOTE_ASSET, TRACKED_ASSETS
 
@@ -29,7 +29,7 @@ def asset_records(pages: DataFrame, entries: Column, context: list[str]) -> Data
     ticker = F.upper("symbol")
     return (
         pages.select(*context, F.posexplode(entries).alias("pos", "entry"))
-        .select(*context, "pos", object_fields(F.col("entry"), _ENTRY_FIELDS))
+        .select(*context, "pos", "entry.*")
         .where(F.col("symbol").isNotNull())
         .select(
             *context,
@@ -82,4 +82,4 @@ def top_tradable(pages: DataFrame, pairs: DataFrame, k: int = TRACKED_ASSETS) ->
 
 
 def _entries() -> Column:
-    return parse_document(F.col("payload"), "array<string>")
+    return parse_objects(F.col("payload"), _ENTRY_FIELDS)

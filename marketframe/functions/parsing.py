@@ -29,12 +29,20 @@ def parse_document(text: Column, data_type: str) -> Column:
     return F.get(intact, 0)["body"]
 
 
-def object_fields(text: Column, fields: str) -> Column:
-    """One column per declared field of a JSON object; all are null if ``text`` is no object.
+def parse_objects(text: Column, fields: str, under: str | None = None) -> Column:
+    """The JSON array that ``text`` is, or has ``under`` a key, as structs of ``fields``.
 
-    This is a generator, so that a later filter on one field cannot make Spark parse twice.
+    An entry or a field of the wrong type is null and costs nothing else. Only an array that has
+    one is read a second time, entry by entry.
     """
-    return F.inline(F.array(F.from_json(text, fields)))
+
+    def array_of(element: str) -> Column:
+        if under is None:
+            return parse_document(text, f"array<{element}>")
+        return parse_document(text, f"struct<{under}: array<{element}>>")[under]
+
+    one_by_one = F.transform(array_of("string"), lambda entry: F.from_json(entry, fields))
+    return F.coalesce(array_of(f"struct<{fields}>"), one_by_one)
 
 
 def decimal_number(text: Column) -> Column:

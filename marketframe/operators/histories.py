@@ -5,9 +5,10 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from marketframe.operators.batches import map_groups
+
 
 def with_history_columns(
     candles: DataFrame,
@@ -18,33 +19,17 @@ def with_history_columns(
     """The key, the ``source`` column, and the doubles ``names`` that ``compute`` makes from it.
 
     ``compute(values, pairs)`` gets the whole histories of several pairs, each in time order, and
-    a number per row to group them by. Batching pairs saves most of the cost of a call per pair.
-    ``candles`` must be valid candles: one row per hour is what keeps a history small.
+    a number per row to group them by. ``candles`` must be valid candles: one row per hour is what
+    keeps a history small.
     """
 
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_pairs(batches):
-            pairs = pc.dictionary_encode(batch["symbol"]).indices.to_numpy()
-            results = compute(batch[source].to_pandas(), pairs)
-            added = [pa.array(result, pa.float64(), from_pandas=True) for result in results]
-            yield pa.record_batch([*batch.columns, *added], [*batch.column_names, *names])
-
-    ordered = (
-        candles.select("symbol", "price_timestamp", source)
-        .repartition("symbol")
-        .sortWithinPartitions("symbol", "price_timestamp")
-    )
+    def extend(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        pairs = batch["symbol"].dictionary_encode().indices.to_numpy()
+        results = compute(batch[source].to_pandas(), pairs)
+        added = [pa.array(result, pa.float64(), from_pandas=True) for result in results]
+        yield pa.record_batch([*batch.columns, *added], [*batch.column_names, *names])
+
+    key = ["symbol", "price_timestamp"]
     doubles = ", ".join(f"{name} double" for name in (source, *names))
-    return ordered.mapInArrow(extend, f"symbol string, price_timestamp timestamp_ntz, {doubles}")
-
-
-def _whole_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut sorted batches anew so that no pair is split: each holds back its last pair."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        rows = pa.concat_batches([*held, batch])
-        cut = pc.index(rows["symbol"], rows["symbol"][-1]).as_py()
-        if cut:
-            yield rows.slice(0, cut)
-        held = [rows.slice(cut)]
-    yield from held
+    ddl = f"symbol string, price_timestamp timestamp_ntz, {doubles}"
+    return map_groups(candles.select(*key, source), key, extend, ddl)

@@ -1,11 +1,12 @@
 """Finding vectors with a high cosine without comparing every one with every other.
 
-The search has three sieves, each more exact and more costly than the last:
+Random hyperplanes (Charikar, 2002) turn each vector into a 64-byte sketch. Three sieves follow,
+each more exact and more costly than the last:
 
-1. Random hyperplanes (Charikar, 2002) put every vector into one bucket of each of several hash
-   tables. Only vectors that share a bucket meet.
-2. Two vectors that meet are compared by a 64-byte sketch, which nearly all unrelated ones fail.
-3. The rest get their exact cosine. Only here are whole vectors shuffled.
+1. Several hash tables each bucket the sketches by a few of their bits. Only those that share a
+   bucket meet, and a crowded bucket is cut into tiles that spread over many tasks.
+2. Two that meet are compared by their whole sketches, which nearly all unrelated ones fail.
+3. The rest get their exact cosine. Only here are whole vectors shuffled, and only matches come out.
 
 No false match is ever returned. A true match is lost only by bad luck in the first two sieves, and
 both are sized from the chance of that which the caller allows.
@@ -14,10 +15,12 @@ both are sized from the chance of that which the caller allows.
 import math
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.operators import vector_batches
+from marketframe.operators.batches import map_groups
 from marketframe.operators.components import label_components
 from marketframe.operators.vector_batches import SKETCH_BITS, SKETCH_WORDS
 from marketframe.sources.scratch import materialize
@@ -25,10 +28,11 @@ from marketframe.sources.scratch import materialize
 # About how many vectors on each side one task compares at a time.
 TILE = 512
 
-# Keys are made long enough for a vector to meet about this many unrelated ones per table, given
-# the chance that two unrelated vectors agree in one bit.
-_BUCKET_SIZE = 16
+# Keys grow with the number of vectors, so that each meets about this many unrelated ones per
+# table, given the chance that two unrelated sketches agree in one bit.
+_BUCKET_SIZE = 128
 _UNRELATED_AGREEMENT = 0.55
+_MIN_KEY_BITS = 4
 
 
 class CosineSearch:
@@ -42,121 +46,115 @@ class CosineSearch:
         self._threshold, self._tile = threshold, tile
         self._vectors = materialize(vectors, "vectors")
         self._count = self._vectors.count()
-
-        agreement = 1 - math.acos(threshold) / math.pi
-        key_bits = math.ceil(math.log(_BUCKET_SIZE / max(self._count, TILE), _UNRELATED_AGREEMENT))
-        tables = math.ceil(math.log(miss_chance / 2) / math.log1p(-(agreement**key_bits)))
-        self._max_distance = _binomial_limit(SKETCH_BITS, 1 - agreement, miss_chance / 2)
-        signed = self._vectors.mapInArrow(
-            partial(vector_batches.sign, tables=tables, key_bits=key_bits),
-            "id string, sketch array<bigint>, buckets array<bigint>",
-        )
-        self._signed = materialize(signed, "signatures")
+        self._masks, self._distance = size_sieves(self._count, threshold, miss_chance)
+        sketches = self._vectors.mapInArrow(vector_batches.sketch, "id string, sketch array<long>")
+        self._sketches = materialize(sketches, "sketches")
 
     def pairs(self) -> DataFrame:
         """Each match once: ids ``a`` before ``b``, and their exact ``similarity``."""
-        members = _in_buckets(self._signed).withColumns(
-            {"component": F.col("id"), "settled": F.lit(False)}
-        )
-        return self._verified(self._candidates(members)).where(F.col("a") < F.col("b"))
+        members = self._in_buckets(self._sketches.withColumn("component", F.col("id")))
+        return self._verified(self._lookalikes(members, self._crowded(members)))
 
     def groups(self) -> DataFrame:
         """Each ``id`` with its ``component``: the least id that a chain of matches leads to.
 
         A large family of near copies has quadratically many matches, but few are needed to connect
-        it. So the members of a crowded bucket are first compared with just one of them. Those who
-        turn out to be connected to that leader are settled, and need not meet each other.
+        it. So the members of a crowded bucket are first compared with just one of them. Whoever is
+        connected by then need not be compared again.
         """
-        members = _in_buckets(self._signed)
-        leaders = members.groupBy("bucket").agg(
-            F.count("*").alias("size"), F.min_by("id", F.xxhash64("id", "bucket")).alias("a")
-        )
-        leaders = materialize(leaders.where(F.col("size") > self._tile).drop("size"), "leaders")
-        if leaders.isEmpty():
-            return label_components(self._vectors.select("id"), self.pairs().select("a", "b"))
-
-        to_leaders = members.join(leaders, "bucket").select("a", F.col("id").alias("b")).distinct()
-        first_links = materialize(self._verified(to_leaders).select("a", "b"), "leader-links")
-        labelled = label_components(self._signed, first_links)
-        leading = leaders.join(labelled, F.col("a") == F.col("id")).select(
-            "bucket", F.col("component").alias("leading")
+        members = self._in_buckets(self._sketches.withColumn("component", F.col("id")))
+        crowded, first_links = self._crowded(members), None
+        if not crowded.isEmpty():
+            first_links = materialize(self._verified(self._to_leaders(members, crowded)), "links")
+            labelled = label_components(self._sketches, first_links.select("a", "b"))
+            members = self._in_buckets(labelled)
+            crowded = self._crowded(members)
+        links = self._verified(self._lookalikes(members, crowded))
+        if first_links is not None:
+            links = links.unionByName(first_links)
+        return label_components(self._vectors.select("id"), links.select("a", "b"))
+
+    def _in_buckets(self, sketches: DataFrame) -> DataFrame:
+        masks = F.from_json(F.lit(str(self._masks.tolist())), "array<array<long>>")
+        key = (F.col("sketch")[i].bitwiseAND(F.col("mask")[i]) for i in range(SKETCH_WORDS))
+        tabled = sketches.select("*", F.posexplode(masks).alias("table", "mask"))
+        return tabled.withColumn("bucket", F.xxhash64("table", *key)).drop("mask")
+
+    def _crowded(self, members: DataFrame) -> DataFrame:
+        """The buckets of more than a tile, with one ``leader`` and their ``main`` component."""
+        sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
+        sizes = materialize(sizes.where(F.col("size") > self._tile), "bucket-sizes")
+        leader = F.struct(F.xxhash64("id").alias("lot"), "id")
+        crowded = (
+            members.join(sizes, "bucket")
+            .groupBy("bucket", "size", "component")
+            .agg(F.count("*").alias("n"), F.min(leader).alias("leader"))
+            .groupBy("bucket", "size")
+            .agg(F.max(F.struct("n", "component")).alias("main"), F.min("leader").alias("leader"))
+            .withColumn("leader", F.col("leader.id"))
         )
-        members = (
-            _in_buckets(labelled)
-            .join(leading, "bucket", "left")
-            .withColumn("settled", F.col("component").eqNullSafe(F.col("leading")))
-        )
-        other_links = self._verified(self._candidates(members)).select("a", "b")
-        return label_components(self._vectors.select("id"), first_links.union(other_links))
+        return crowded.limit(0) if sizes.isEmpty() else materialize(crowded, "crowded-buckets")
+
+    def _to_leaders(self, members: DataFrame, crowded: DataFrame) -> DataFrame:
+        """Cells that each hold a leader and about one tile of those who share a bucket with it."""
+        tiles = math.ceil(self._count / self._tile)
+        cell = F.xxhash64("leader", F.pmod(F.xxhash64("id"), F.lit(tiles))).alias("cell")
+        ends = F.posexplode(F.array("leader", "id")).alias("tile", "id")
+        return members.join(crowded, "bucket").select(cell, ends).distinct()
 
-    def _candidates(self, members: DataFrame) -> DataFrame:
-        """The ids ``a`` and ``b`` of different components that share a bucket and look alike.
+    def _lookalikes(self, members: DataFrame, crowded: DataFrame) -> DataFrame:
+        """Cells of members that share a bucket with a lookalike from another component.
 
-        A crowded bucket is cut into a grid of tiles, so its comparisons spread over many tasks.
+        A crowded bucket's main component gets tiles of its own, which do not meet each other.
         """
-        grids = members.groupBy("bucket").agg(
-            F.ceil(F.count_if(~F.col("settled")) / self._tile).alias("rows"),
-            F.ceil(F.count("*") / self._tile).alias("columns"),
+        is_main = F.col("component") == F.col("main.component")
+        main_tiles = F.ceil(F.col("main.n") / self._tile)
+        other_tiles = F.ceil((F.col("size") - F.col("main.n")) / self._tile)
+        lot = F.xxhash64("id")
+        tile = F.when(is_main, -1 - F.pmod(lot, main_tiles)).otherwise(F.pmod(lot, other_tiles))
+        partners = F.sequence(F.when(is_main, 0).otherwise(-main_tiles), other_tiles - 1)
+        cell = F.xxhash64("bucket", F.least("tile", "partner"), F.greatest("tile", "partner"))
+        cells = (
+            members.join(crowded, "bucket", "left")
+            .where(~other_tiles.eqNullSafe(0))
+            .withColumn("tile", F.coalesce(tile, F.lit(0)))
+            .withColumn("partner", F.explode_outer(partners))
+            .select(cell.alias("cell"), "tile", "id", "sketch", "table", "component")
         )
-        grids = materialize(grids.where(F.col("columns") > 1), "bucket-grids")
-        placed = members.join(grids, "bucket", "left").fillna({"rows": 1, "columns": 1})
-        left = _tiled(placed.where(~F.col("settled")), "left", one_of="rows", all_of="columns")
-        right = _tiled(placed.where(F.col("rows") > 0), "right", one_of="columns", all_of="rows")
-
-        distance = sum(
-            F.bit_count(F.col("left.sketch")[word].bitwiseXOR(F.col("right.sketch")[word]))
-            for word in range(SKETCH_WORDS)
-        )
-        # Spark sizes both sides as they were before the explode, and must not broadcast either.
-        return (
-            left.join(right.hint("merge"), ["bucket", "rows", "columns"])
-            .where(F.col("right.settled") | (F.col("left.id") < F.col("right.id")))
-            .where(distance <= self._max_distance)
-            .where(F.col("left.component") != F.col("right.component"))
-            .select(F.col("left.id").alias("a"), F.col("right.id").alias("b"))
-            .distinct()
-        )
-
-    def _verified(self, candidates: DataFrame) -> DataFrame:
-        """The true matches among ``candidates``, and any others that share a cell with them.
+        sieve = partial(vector_batches.lookalikes, masks=self._masks, distance=self._distance)
+        return map_groups(cells, ["cell", "tile"], sieve, "cell long, tile long, id string")
 
-        Candidates are hashed into a grid of cells with about one tile of vectors on each side. A
-        vector is sent once to each cell that needs it, however many candidates it has there.
-        """
-        candidates = materialize(candidates, "candidates")
-        needed = min(self._count / self._tile, math.sqrt(candidates.count() / self._tile))
-        side = max(1, math.ceil(needed))
-        cell = F.pmod(F.xxhash64("a"), F.lit(side)) * side + F.pmod(F.xxhash64("b"), F.lit(side))
-        ends = F.stack(F.lit(2), F.lit(True), "a", F.lit(False), "b").alias("is_left", "id")
+    def _verified(self, cells: DataFrame) -> DataFrame:
+        """The true matches within ``cells``. A vector is sent once to each cell that needs it."""
+        filled = materialize(cells, "cells").join(self._vectors, "id")
         compare = partial(vector_batches.matches, threshold=self._threshold)
         return (
-            candidates.select(cell.alias("cell"), ends)
-            .distinct()
-            .join(self._vectors, "id")
-            .groupBy("cell")
-            .applyInArrow(lambda vectors: compare(vectors), "a string, b string, similarity double")
+            map_groups(filled, ["cell", "tile"], compare, "a string, b string, similarity double")
+            .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .agg(F.max("similarity").alias("similarity"))
         )
 
 
-def _in_buckets(signed: DataFrame) -> DataFrame:
-    return signed.withColumn("bucket", F.explode("buckets")).drop("buckets")
-
+def size_sieves(count: int, threshold: float, miss_chance: float) -> tuple[np.ndarray, int]:
+    """One mask of sketch bits per hash table, and the most bits in which lookalikes may differ.
 
-def _tiled(members: DataFrame, name: str, one_of: str, all_of: str) -> DataFrame:
-    """Each member in one line of its bucket's grid, and there in every tile."""
-    return members.select(
-        "bucket",
-        F.pmod(F.xxhash64("id"), F.col(one_of)).alias(one_of),
-        F.explode(F.sequence(F.lit(0), F.col(all_of) - 1)).alias(all_of),
-        F.struct("id", "sketch", "component", "settled").alias(name),
-    )
-
-
-def _binomial_limit(trials: int, chance: float, tail: float) -> int:
-    """The least count that a binomial variable exceeds with a probability of at most ``tail``."""
-    exceeded = 0.0
-    for count in range(trials, 0, -1):
-        exceeded += math.comb(trials, count) * chance**count * (1 - chance) ** (trials - count)
-        if exceeded > tail:
-            return count
-    return 0
+    The sketches of a match at the threshold differ in a binomial number of bits. Each of the two
+    sieves may lose half of ``miss_chance`` over that distribution.
+    """
+    flip = math.acos(threshold) / math.pi
+    distances = np.arange(SKETCH_BITS + 1)
+    ways = np.array([math.comb(SKETCH_BITS, distance) for distance in distances], float)
+    chances = ways * flip**distances * (1 - flip) ** (SKETCH_BITS - distances)
+    max_distance = next(d for d in distances if chances[d + 1 :].sum() <= miss_chance / 2)
+
+    needed_bits = math.log(_BUCKET_SIZE / max(count, 1), _UNRELATED_AGREEMENT)
+    key_bits = max(_MIN_KEY_BITS, math.ceil(needed_bits))
+    apart = 1 - (1 - distances / SKETCH_BITS) ** key_bits
+    tables = 1
+    while chances @ apart**tables > miss_chance / 2:
+        tables += 1
+
+    picked = np.zeros((tables, SKETCH_BITS), bool)
+    bits = np.random.default_rng(0).integers(SKETCH_BITS, size=(tables, key_bits))
+    np.put_along_axis(picked, bits, True, axis=1)
+    return vector_batches.as_words(picked), int(max_distance)

@@ -1,6 +1,7 @@
-"""The two matrix products of the cosine search, each on one bounded Arrow batch of vectors.
+"""The matrix products of the cosine search, each on one bounded Arrow batch.
 
-A vector is a row with an ``id`` and two lists of equal length, ``dims`` and ``values``.
+A vector is a row with an ``id`` and two lists of equal length, ``dims`` and ``values``. A ``cell``
+holds the rows of two tiles to compare with each other, or of one ``tile`` to compare with itself.
 """
 
 from collections.abc import Iterator
@@ -12,50 +13,78 @@ import pyarrow.compute as pc
 SKETCH_WORDS = 8
 SKETCH_BITS = 64 * SKETCH_WORDS
 
-_DIMS_PER_BLOCK = 256
-_PROJECTIONS_PER_BATCH = 16_000_000
+_DIMS_PER_BLOCK = 512
 
 
-def sign(batches: Iterator[pa.RecordBatch], tables: int, key_bits: int) -> Iterator[pa.RecordBatch]:
-    """Give each vector a ``sketch`` and one of ``buckets`` per table, from random hyperplanes.
+def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each vector's ``sketch``: one bit per random hyperplane, for the side on which it lies.
 
-    Each bit says on which side of a plane the vector lies. Planes are seeded by their block of
-    dimensions, so all tasks and retries use the same ones without sharing anything.
+    Planes are seeded by their block of dimensions, so all tasks and retries use the same ones.
     """
-    n_planes = SKETCH_BITS + tables * key_bits
-    step = max(1, _PROJECTIONS_PER_BATCH // n_planes)
-    for batch in (big.slice(at, step) for big in batches for at in range(0, len(big), step)):
-        projections = np.zeros((len(batch), n_planes), np.float32)
+    for batch in batches:
+        projections = np.zeros((len(batch), SKETCH_BITS))
         for block, dense in _dense_blocks(batch):
             random = np.random.default_rng(block % 2**32)
-            planes = random.standard_normal((_DIMS_PER_BLOCK, n_planes), np.float32)
-            projections += dense.astype(np.float32) @ planes
-        bits = projections > 0
-        sketches = np.packbits(bits[:, :SKETCH_BITS], axis=1).view(np.int64)
-        keys = bits[:, SKETCH_BITS:].reshape(len(batch), tables, -1) @ (1 << np.arange(key_bits))
-        buckets = list(keys * tables + np.arange(tables))
-        yield pa.record_batch({"id": batch["id"], "sketch": list(sketches), "buckets": buckets})
-
-
-def matches(cell: pa.Table, threshold: float) -> pa.Table:
-    """The exact cosines that reach ``threshold`` between a cell's left and right vectors."""
-    is_left = cell["is_left"].to_numpy()
-    left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
-    dots, squares = np.zeros((len(left), len(right))), np.zeros(len(cell))
-    for _, dense in _dense_blocks(cell):
-        dots += dense[left] @ dense[right].T
-        squares += np.square(dense).sum(axis=1)
-    cosines = np.minimum(dots / np.sqrt(np.outer(squares[left], squares[right])), 1.0)
-    a, b = np.nonzero(cosines >= threshold)
-    ids = cell["id"]
-    return pa.table({"a": ids.take(left[a]), "b": ids.take(right[b]), "similarity": cosines[a, b]})
-
-
-def _dense_blocks(vectors: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+            projections += dense @ random.standard_normal((_DIMS_PER_BLOCK, SKETCH_BITS))
+        yield pa.record_batch({"id": batch["id"], "sketch": list(as_words(projections > 0))})
+
+
+def as_words(bits: np.ndarray) -> np.ndarray:
+    """Rows of ``SKETCH_BITS`` booleans as rows of 64-bit integers."""
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
+def lookalikes(cells: pa.RecordBatch, masks: np.ndarray, distance: int) -> list[pa.RecordBatch]:
+    """The rows that differ from another in their cell in at most ``distance`` sketch bits.
+
+    Two sketches count only in the first ``table`` under whose mask they are equal.
+    """
+    words = cells["sketch"].flatten().to_numpy().reshape(-1, SKETCH_WORDS)
+    signs = np.unpackbits(words.view(np.uint8), axis=1) * np.float32(2) - 1
+    tables = cells["table"].to_numpy()
+    components = cells["component"].dictionary_encode().indices.to_numpy()
+    found = np.zeros(len(cells), bool)
+    for left, right in _sides(cells):
+        a, b = np.nonzero(signs[left] @ signs[right].T >= SKETCH_BITS - 2 * distance)
+        pairs = np.stack([a + left.start, b + right.start])
+        pairs = pairs[:, components[pairs[0]] != components[pairs[1]]]
+        for earlier in masks[: tables[left.start]]:
+            if not pairs.size:
+                break
+            pairs = pairs[:, ((words[pairs[0]] ^ words[pairs[1]]) & earlier).any(axis=1)]
+        found[pairs] = True
+    return [cells.select(["cell", "tile", "id"]).filter(found)]
+
+
+def matches(cells: pa.RecordBatch, threshold: float) -> Iterator[pa.RecordBatch]:
+    """The exact cosines within each cell that reach ``threshold``."""
+    for left, right in _sides(cells):
+        cell = cells[left.start : right.stop]
+        n_left, first_right = left.stop - left.start, right.start - left.start
+        dots, squares = 0, 0
+        for _, dense in _dense_blocks(cell):
+            dots += dense[:n_left] @ dense[first_right:].T
+            squares += np.square(dense).sum(axis=1)
+        cosines = np.minimum(dots / np.sqrt(np.outer(squares[:n_left], squares[first_right:])), 1)
+        a, b = np.nonzero(np.triu(cosines >= threshold, 1 - first_right))
+        ends = {"a": cell["id"].take(a), "b": cell["id"].take(b + first_right)}
+        yield pa.record_batch({**ends, "similarity": cosines[a, b]})
+
+
+def _sides(cells: pa.RecordBatch) -> Iterator[tuple[slice, slice]]:
+    """Of rows sorted by cell and tile, each cell's first tile and its last."""
+    tiles = cells["tile"].to_numpy()
+    ends = pc.run_end_encode(cells["cell"]).run_ends.to_pylist()
+    for start, end in zip([0, *ends], ends):
+        split = start + int(np.searchsorted(tiles[start:end], tiles[start], "right"))
+        yield slice(start, split), slice(split if split < end else start, end)
+
+
+def _dense_blocks(vectors: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
     """The vectors as a matrix, one block of dimensions at a time; unused blocks are skipped."""
-    rows = pc.list_parent_indices(vectors["dims"]).to_numpy()
-    values = pc.list_flatten(vectors["values"]).to_numpy()
-    blocks, columns = np.divmod(pc.list_flatten(vectors["dims"]).to_numpy(), _DIMS_PER_BLOCK)
+    rows = np.repeat(np.arange(len(vectors)), pc.list_value_length(vectors["dims"]))
+    values = vectors["values"].flatten().to_numpy()
+    blocks, columns = np.divmod(vectors["dims"].flatten().to_numpy(), _DIMS_PER_BLOCK)
     for block in np.unique(blocks):
         inside = blocks == block
         dense = np.zeros((len(vectors), _DIMS_PER_BLOCK))

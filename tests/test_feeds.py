@@ -156,6 +156,13 @@ def test_listing_entries_keep_their_position_and_their_text():
     ]
 
 
+def test_a_value_of_the_wrong_type_costs_only_itself():
+    entries = [7, {"symbol": "a", "market_cap_rank": "top"}, {"symbol": "b", "market_cap_rank": 2}]
+    pages = frame(LISTING_PAGES, [(1, hour(0), 1, 200, hour(0), text(entries))])
+    parsed = listing.parse_market_listing(pages)
+    assert rows_of(parsed, "pos", "symbol", "rank") == [(1, "A", None), (2, "B", 2)]
+
+
 def test_the_top_ten_come_from_the_first_25_and_a_shared_ticker_takes_two_places():
     tickers = [f"T{n:02}" for n in range(30)]
     pages = [
