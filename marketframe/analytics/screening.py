@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketframe.functions.indicators import rsi_zone
-from marketframe.functions.times import add_hours, hour_start, time_of_day
+from marketframe.functions.times import add_hours, is_on_the_hour, time_of_day
 from marketframe.models.marts import asset_dimension
 from marketframe.models.signals import with_signals
 from marketframe.models.staging import CANDLE_KEY, convert_close
@@ -108,7 +108,7 @@ def signal_forward_returns(signals: DataFrame) -> DataFrame:
 def market_breadth(signals: DataFrame) -> DataFrame:
     """Per clock hour: how many pairs are bullish, their median RSI and the value traded."""
     key = ["price_timestamp"]
-    readings = signals.where(F.col("price_timestamp") == hour_start("price_timestamp")).select(
+    readings = signals.where(is_on_the_hour("price_timestamp")).select(
         *key,
         "rsi_14h",
         (F.col("trend_signal") == "Bullish").alias("is_bullish"),

@@ -73,7 +73,12 @@ def typed_candles(pages: DataFrame) -> DataFrame:
 
 def newest_candles(pages: DataFrame) -> DataFrame:
     """Per pair and open time, the version that a good page sent last."""
-    return keep_greatest(parse_candles(pages), CANDLES.key, [*FETCH_ORDER, "pos"])
+    return newest_versions(parse_candles(pages))
+
+
+def newest_versions(candles: DataFrame) -> DataFrame:
+    """Of parsed candles with one key, that of the newest reply and the last position in it."""
+    return keep_greatest(candles, CANDLES.key, [*FETCH_ORDER, "pos"])
 
 
 def rejected_pages(pages: DataFrame) -> DataFrame:

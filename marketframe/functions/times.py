@@ -64,9 +64,9 @@ def time_of_day(time: Column | str) -> Column:
     return _column(time) - day_of(time).cast("timestamp_ntz")
 
 
-def hour_start(time: Column | str) -> Column:
-    """The start of the clock hour that holds a timestamp."""
-    return add_hours(day_of(time).cast("timestamp_ntz"), F.hour(time))
+def is_on_the_hour(time: Column | str) -> Column:
+    """Whether a timestamp is the start of a clock hour, to the microsecond."""
+    return (F.minute(time) == 0) & (F.date_part(F.lit("second"), time) == 0)
 
 
 def epoch_hour(time: Column | str) -> Column:

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.feeds.candles import newest_candles, page_defect, parse_candles
@@ -80,15 +80,16 @@ def backfill_candles(
     while not (runs and runs[-1].isEmpty()):
         added = sync_candles(table, symbols, feed, limit).added
         runs.append(added.withColumn("run_no", F.lit(len(runs) + 1)))
-    return (
-        reduce(DataFrame.unionByName, runs)
-        .groupBy("symbol", "run_no")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min("open_time").alias("first_open_time"),
-            F.max("open_time").alias("last_open_time"),
-        )
-    )
+    return reduce(DataFrame.unionByName, runs).groupBy("symbol", "run_no").agg(*extent())
+
+
+def extent() -> list[Column]:
+    """The aggregates that say how many candles a group has, and from when to when."""
+    return [
+        F.count("*").alias("n_rows"),
+        F.min("open_time").alias("first_open_time"),
+        F.max("open_time").alias("last_open_time"),
+    ]
 
 
 def upsert_candles(table: Table, pages: DataFrame) -> DataFrame:

@@ -48,11 +48,6 @@ def with_key_not_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> D
     return _match(rows, others, key, "left_anti")
 
 
-def replace_by_key(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All of ``batch``, and the stored rows whose key it does not have."""
-    return with_key_not_in(stored, batch, key).unionByName(batch)
-
-
 def _keep(
     extreme: Callable[[Column], Column],
     rows: DataFrame,

@@ -11,7 +11,7 @@ from marketframe.feeds.candles import newest_candles
 from marketframe.feeds.exchange import in_latest_run, tradable_pairs
 from marketframe.feeds.listing import top_tradable
 from marketframe.loading.assets import refresh_assets, tracked_symbols
-from marketframe.loading.candles import LOAD_REPORT, CandleLoad, load_report, sync_candles
+from marketframe.loading.candles import LOAD_REPORT, CandleLoad, extent, load_report, sync_candles
 from marketframe.loading.rates import offered_rates, sync_fx_rates
 from marketframe.loading.store import Store
 from marketframe.settings import CANDLES_PER_RUN
@@ -63,20 +63,20 @@ def catch_up(
     say what is left to do. The candle pages are parsed once for all runs.
     """
     store.ensure_tables()
-    candles = store.candles.read().withColumn("is_new", F.lit(False))
+    before = store.candles.read().groupBy("symbol").agg(F.count("*").alias("n_before"))
     if feeds := read_feeds(store.spark, landing_dir, clock):
         feeds = replace(feeds, candles=materialize(feeds.candles, "candle-feed"))
-        while not (added := _load(store, feeds, clock, limit).added).isEmpty():
-            candles = candles.unionByName(added.withColumn("is_new", F.lit(True)))
-
-    extent = candles.groupBy("symbol").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if("is_new").alias("n_added"),
-        F.min("open_time").alias("first_open_time"),
-        F.max("open_time").alias("last_open_time"),
+        while not _load(store, feeds, clock, limit).added.isEmpty():
+            log.info("The run added candles, so another one follows")
+
+    return (
+        tracked_symbols(store.assets.read())
+        .join(store.candles.read().groupBy("symbol").agg(*extent()), "symbol", "left")
+        .join(before, "symbol", "left")
+        .fillna({"n_rows": 0, "n_before": 0})
+        .withColumn("n_added", F.col("n_rows") - F.col("n_before"))
+        .select("symbol", "n_rows", "n_added", "first_open_time", "last_open_time")
     )
-    tracked = tracked_symbols(store.assets.read())
-    return tracked.join(extent, "symbol", "left").fillna({"n_rows": 0, "n_added": 0})
 
 
 def read_feeds(spark: SparkSession, landing_dir: str, clock: datetime) -> Feeds | None:

@@ -12,10 +12,12 @@ from marketframe.models.marts import convert_ohlc
 from marketframe.models.project import Models
 from marketframe.models.signals import LOOKBACK_ROWS
 from marketframe.models.staging import attach_fx, rename_candles
-from marketframe.operators.keyed import with_key_in
-from marketframe.sources.scratch import materialize
+from marketframe.operators.keyed import with_key_in, with_key_not_in
+from marketframe.sources.scratch import cached, materialize
 from marketframe.sources.table import Table
 
+_SERIES_DAY = ("symbol", "day")
+
 
 @dataclass(frozen=True)
 class ChangeReach:
@@ -30,11 +32,18 @@ class ChangeReach:
 
     def needed_rows(self, table: Table) -> DataFrame:
         """The rows of ``table`` to recompute from. Only the periods that hold them are read."""
-        return _on_days(table.read_near(self.days, "day"), table.spec.time_column, self.days)
+        nearby = _dated(table.read_near(self.days, "day"), table.spec.time_column)
+        return with_key_in(nearby, self.days, _SERIES_DAY).drop("day")
+
+    def update(self, mart: Table, signals: DataFrame) -> None:
+        """Replace the affected days of ``mart`` by those of ``signals`` from the needed rows."""
+        affected = self.days.where("affected")
+        renewed = with_key_in(_dated(signals), affected, _SERIES_DAY)
+
+        def replace_days(stored: DataFrame) -> DataFrame:
+            return with_key_not_in(_dated(stored), affected, _SERIES_DAY).unionByName(renewed)
 
-    def affected_rows(self, signals: DataFrame) -> DataFrame:
-        """Of signals computed from ``needed_rows``, those that have their whole frames."""
-        return _on_days(signals, "price_timestamp", self.days.where("affected"))
+        mart.rewrite_near(affected, "day", replace_days)
 
 
 @contextmanager
@@ -61,11 +70,8 @@ def change_reach(changed: DataFrame, published: DataFrame) -> Iterator[ChangeRea
         (rows_since_change < LOOKBACK_ROWS).alias("affected"),
         (rows_until_change < LOOKBACK_ROWS).alias("leads_up"),
     )
-    reached = judged.where(F.col("affected") | F.col("leads_up")).persist()
-    try:
-        yield ChangeReach(reached)
-    finally:
-        reached.unpersist()
+    with cached(judged.where(F.col("affected") | F.col("leads_up"))) as days:
+        yield ChangeReach(days)
 
 
 def update_signals(
@@ -73,8 +79,7 @@ def update_signals(
 ) -> None:
     """Recompute the signal rows that the ``changed`` candles, already upserted, may alter."""
     with change_reach(rename_candles(changed), mart.read()) as reach:
-        signals = Models(reach.needed_rows(candles), rates, assets).fct_crypto_signals
-        mart.upsert(reach.affected_rows(signals))
+        reach.update(mart, Models(reach.needed_rows(candles), rates, assets).fct_crypto_signals)
 
 
 def restate_prices(
@@ -93,5 +98,5 @@ def restate_prices(
     return mart.read().join(F.broadcast(days), day == F.col("day"), "left_semi")
 
 
-def _on_days(rows: DataFrame, time: str, days: DataFrame) -> DataFrame:
-    return with_key_in(rows.withColumn("day", day_of(time)), days, ["symbol", "day"]).drop("day")
+def _dated(rows: DataFrame, time: str = "price_timestamp") -> DataFrame:
+    return rows.withColumn("day", day_of(time))

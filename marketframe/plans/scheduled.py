@@ -1,5 +1,6 @@
 """The jobs over a whole store: load, rebuild and test it, or take revised candles into it."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -20,6 +21,8 @@ from marketframe.sources.inputs import scan_replies
 from marketframe.sources.schemas import CANDLE_PAGES, TableSpec
 from marketframe.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RunOutcome:
@@ -45,7 +48,10 @@ def load_build_test(
 def check_models(store: Store) -> DataFrame:
     """Evaluate every rule on the staged models and the published marts, and keep the report."""
     published = published_models(store.spark, stored_models(store), store.root)
-    return save_report(store, QUALITY_REPORT, quality_report(published))
+    report = save_report(store, QUALITY_REPORT, quality_report(published))
+    for model, rule, column, failures, _ in report.where("NOT passed").collect():
+        log.warning("%s.%s fails the %s rule %d times", model, column, rule, failures)
+    return report
 
 
 def apply_revisions(store: Store, landing_dir: str) -> None:

@@ -11,7 +11,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.functions.times import hour_start
+from marketframe.functions.times import is_on_the_hour
 from marketframe.models.staging import CANDLE_KEY, STAGED_CANDLE_DDL, clean_candles
 from marketframe.sources.inputs import scan_source
 from marketframe.sources.schemas import CANDLES, TableSpec
@@ -45,7 +45,7 @@ def _checks() -> dict[str, Column]:
     low, high = F.col("low_price"), F.col("high_price")
     return {
         "missing_value": reduce(and_, map(F.isnotnull, VALID_COLUMNS)),
-        "off_the_hour": F.col("price_timestamp") == hour_start("price_timestamp"),
+        "off_the_hour": is_on_the_hour("price_timestamp"),
         "price_not_positive": low > 0,
         "open_outside_range": F.col("open_price").between(low, high),
         "close_outside_range": F.col("price_usd").between(low, high),

@@ -1,10 +1,13 @@
 """Working space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.sources.filesystem import Folder
+from marketframe.sources.parquet import parquet_writer
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -31,5 +34,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
+    parquet_writer(rows).save(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. Lost parts are recomputed.
+
+    Unlike ``materialize`` this leaves nothing behind, which suits each batch of an endless stream.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

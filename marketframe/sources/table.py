@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.functions.times import period_of
-from marketframe.operators.keyed import replace_by_key
+from marketframe.operators.keyed import with_key_not_in
 from marketframe.sources.filesystem import Folder
+from marketframe.sources.parquet import parquet_writer
 from marketframe.sources.schemas import TableSpec, no_rows
 from marketframe.sources.scratch import scratch_folder
 
@@ -100,26 +101,20 @@ class Table:
         return self._scan(written)
 
     def upsert(self, batch: DataFrame) -> DataFrame:
-        """Let each row of ``batch``, one per key, replace all stored rows with its key."""
-        return self.merge(batch, lambda stored, new: replace_by_key(stored, new, self.spec.key))
-
-    def merge(
-        self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Add ``batch``; where both have rows in a period, keep ``combine(stored, batch)``.
+        """Let each row of ``batch``, one per key, replace all stored rows with its key.
 
         The batch is computed once, and returned as written.
         """
         version = self._current()
         written = self._write(batch, version)
-        shared = set(map(_period_name, written)) & set(map(_period_name, version.folders))
-        folders = _outside(version.folders + written, shared)
-        if shared:
-            stored, new = (self._scan(_within(side, shared)) for side in (version.folders, written))
-            folders += self._write(combine(stored, new), version)
+        new, periods = self._scan(written), set(map(_period_name, written))
         if written:
+            folders = _outside(version.folders, periods) + written
+            if touched := _within(version.folders, periods):
+                remaining = with_key_not_in(self._scan(touched), new, self.spec.key)
+                folders += self._write(remaining, version)
             self._publish(version, folders)
-        return self._scan(written)
+        return new
 
     def rewrite_near(
         self, rows: DataFrame, time: str, change: Callable[[DataFrame], DataFrame]
@@ -157,7 +152,7 @@ class Table:
         period = period_of(time, version.period) if time else F.lit("all")
         write = uuid4().hex
         dated = rows.to(self.spec.schema).withColumn("period", period)
-        dated.write.partitionBy("period").parquet(f"{self.path}/data/{write}")
+        parquet_writer(dated).partitionBy("period").save(f"{self.path}/data/{write}")
         return self._list(write)
 
     def _list(self, write: str) -> list[str]:

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.feeds.candles import feed_health, newest_candles
+from marketframe.feeds.candles import feed_health, newest_versions, parse_candles
 from marketframe.feeds.listing import listed_assets
-from marketframe.feeds.replies import FETCH_ORDER
-from marketframe.operators.keyed import keep_greatest
 from marketframe.sources.schemas import CANDLE_PAGES, CANDLES, LISTING_PAGES, TableSpec
+from marketframe.sources.scratch import cached
 from marketframe.streaming.live_table import LiveTable, LiveTotals
 
 
@@ -23,13 +22,16 @@ class LiveCandles(LiveTable):
         f"{CANDLES.ddl}, fetched_at timestamp_ntz, reply_id bigint",
         key=CANDLES.key,
         time_column="open_time",
+        period="week",
     )
 
     def absorb(self, batch: DataFrame) -> None:
-        self.table.merge(
-            newest_candles(batch),
-            lambda stored, new: keep_greatest(stored.unionByName(new), self.spec.key, FETCH_ORDER),
-        )
+        with cached(parse_candles(batch)) as arrived:
+
+            def take_in(stored: DataFrame) -> DataFrame:
+                return newest_versions(arrived.unionByName(stored, allowMissingColumns=True))
+
+            self.table.rewrite_near(arrived, "open_time", take_in)
 
 
 class LiveAssets(LiveTable):

@@ -4,15 +4,7 @@ from pyspark.sql import DataFrame
 
 from marketframe.models.marts import PRICE_MART, USD_PRICE_NAMES, price_history
 from marketframe.models.signals import SIGNAL_COLUMNS_DDL, with_signals
-from marketframe.models.staging import (
-    CANDLE_KEY,
-    CANDLE_VERSION_ORDER,
-    STAGED_CANDLE_DDL,
-    clean_candles,
-    dedup_candles,
-    rename_candles,
-)
-from marketframe.operators.keyed import keep_greatest
+from marketframe.models.staging import CANDLE_KEY, STAGED_CANDLE_DDL, dedup_candles, rename_candles
 from marketframe.operators.series import SeriesWindows
 from marketframe.plans.maintain import change_reach
 from marketframe.sources.schemas import CANDLES, TableSpec
@@ -28,14 +20,18 @@ class LivePriceHistory(PricedTable):
         f"{PRICE_MART.ddl}, close_time timestamp_ntz",
         key=CANDLE_KEY,
         time_column="price_timestamp",
+        period="week",
     )
 
     def absorb(self, batch: DataFrame) -> None:
-        order = [USD_PRICE_NAMES.get(name, name) for name in CANDLE_VERSION_ORDER]
-        self.table.merge(
-            price_history(clean_candles(batch), self.fx, self.coins, "close_time"),
-            lambda stored, new: keep_greatest(stored.unionByName(new), CANDLE_KEY, order),
-        )
+        arrived = rename_candles(batch)
+        as_staged = [USD_PRICE_NAMES.get(name, name) for name in arrived.columns]
+
+        def take_in(stored: DataFrame) -> DataFrame:
+            candles = dedup_candles(arrived.union(stored.select(*as_staged)))
+            return price_history(candles, self.fx, self.coins, "close_time")
+
+        self.table.rewrite_near(arrived, "price_timestamp", take_in)
 
 
 class LiveSignals(LiveTable):
@@ -50,6 +46,7 @@ class LiveSignals(LiveTable):
         f"{STAGED_CANDLE_DDL}, {SIGNAL_COLUMNS_DDL}",
         key=CANDLE_KEY,
         time_column="price_timestamp",
+        period="week",
     )
 
     def absorb(self, batch: DataFrame) -> None:
@@ -59,7 +56,7 @@ class LiveSignals(LiveTable):
             return
         with change_reach(arrived, self.table.read()) as reach:
             versions = reach.needed_rows(self.table).select(*arrived.columns).unionByName(arrived)
-            self.table.upsert(reach.affected_rows(self._signals(versions)))
+            reach.update(self.table, self._signals(versions))
 
     @staticmethod
     def _signals(versions: DataFrame) -> DataFrame:

@@ -56,22 +56,23 @@ def test_an_empty_batch_publishes_nothing(table):
     assert table.version() == 1
 
 
-def test_a_failed_write_loses_no_rows(table):
-    def fail_half_way(stored, new):
-        return new.unionByName(stored.withColumn("close", F.raise_error("lost").cast("double")))
+def test_an_upsert_that_fails_after_writing_its_batch_loses_no_rows(table, monkeypatch):
+    def fail_in_a_task(stored, *_):
+        return stored.withColumn("close", F.raise_error("lost").cast("double"))
 
+    monkeypatch.setattr(tables, "with_key_not_in", fail_in_a_task)
     with pytest.raises(PySparkException, match="lost"):
-        table.merge(frame(CANDLES, [candle("A", 0, 9.0)]), fail_half_way)
+        table.upsert(frame(CANDLES, [candle("A", 0, 9.0)]))
     assert_rows(table.read(), STORED)
 
 
 def test_a_writer_that_was_overtaken_fails_instead_of_undoing_the_other(table):
-    def overtaken(stored, new):
+    def overtaken(stored):
         table.append(frame(CANDLES, [candle("B", 0, 5.0)]))
-        return new
+        return stored
 
     with pytest.raises(FileExistsError):
-        table.merge(frame(CANDLES, [candle("A", 0, 9.0)]), overtaken)
+        table.rewrite_near(table.read(), "open_time", overtaken)
     assert_rows(table.read(), [*STORED, candle("B", 0, 5.0)])
 
 

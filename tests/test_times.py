@@ -16,11 +16,12 @@ BEFORE_THE_EPOCH = datetime(1969, 12, 31, 23, 59, 59, 999_500)
 
 def test_awkward_moments_agree_with_python():
     moments = [SKIPPED_BY_DAYLIGHT_SAVING, REPEATED_BY_DAYLIGHT_SAVING, BEFORE_THE_EPOCH]
+    moments += [datetime(2025, 3, 9, 2), datetime(2025, 3, 9, 2, microsecond=1)]
     result = frame("t timestamp_ntz", [(t,) for t in moments]).select(
         times.from_zoned(times.to_zoned("t")),
         times.to_epoch_millis("t"),
         times.epoch_hour("t"),
-        times.hour_start("t"),
+        times.is_on_the_hour("t"),
         times.add_hours("t", -24),
     )
     expected = [
@@ -28,7 +29,7 @@ def test_awkward_moments_agree_with_python():
             t,
             (t - EPOCH) // timedelta(milliseconds=1),
             (t - EPOCH) // timedelta(hours=1),
-            t.replace(minute=0, second=0, microsecond=0),
+            t == t.replace(minute=0, second=0, microsecond=0),
             t - timedelta(days=1),
         )
         for t in moments
