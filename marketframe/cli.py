@@ -14,9 +14,12 @@ from marketframe.loading.store import Store
 from marketframe.models.project import MARTS
 from marketframe.plans import publish, scheduled
 from marketframe.plans.ingest import catch_up, ingest
+from marketframe.quality.rules import QUALITY_REPORT
 from marketframe.session import build_session
 from marketframe.settings import CANDLES_PER_RUN
 from marketframe.sources.csv_export import export_csv
+from marketframe.sources.inputs import scan_plain
+from marketframe.sources.table import Table
 from marketframe.streaming import pages, prices, trades
 from marketframe.streaming.live_table import LiveTotals, PricedTable
 
@@ -46,8 +49,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _import(args: argparse.Namespace) -> None:
-    """Fill the three stored tables from plain Parquet copies."""
-    _store(args).import_sources(args.source)
+    """Replace the three stored tables by plain Parquet copies."""
+    store = _store(args)
+    store.fill(lambda spec: scan_plain(store.spark, args.source, spec))
 
 
 def _ingest(args: argparse.Namespace) -> None:
@@ -109,11 +113,14 @@ def _stream(args: argparse.Namespace) -> None:
 
 
 def _unused(args: argparse.Namespace) -> None:
-    """Print the folders that the stored tables and marts no longer use."""
+    """Print the paths that the tables no longer use; they can go while no job is running."""
     store = _store(args)
-    for table in (*store.tables, *publish.mart_tables(store.spark, store.root).values()):
-        for folder in table.unused_folders():
-            print(folder)
+    marts = publish.mart_tables(store.spark, store.root).values()
+    reports = (scheduled.report_table(store, spec) for spec in (LOAD_REPORT, QUALITY_REPORT))
+    live = (Table(store.spark, store.root, kind.spec) for kind in _LIVE_TABLES.values())
+    for table in (*store.tables, *marts, *reports, *live):
+        for path in table.unused_paths():
+            print(path)
 
 
 def _query(args: argparse.Namespace) -> None:

@@ -1,6 +1,8 @@
 """The three stored tables, side by side in one folder."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.session import run_for_each
 from marketframe.sources.inputs import scan_source
@@ -24,13 +26,9 @@ class Store:
         for table in self.tables:
             table.ensure()
 
-    def import_sources(self, data_dir: str) -> None:
-        """Fill the tables from plain Parquet copies, repeats and nulls included."""
-
-        def fill(table: Table) -> None:
-            table.replace(scan_source(self.spark, data_dir, table.spec))
-
-        run_for_each(self.spark, self.tables, fill)
+    def fill(self, rows_for: Callable[[TableSpec], DataFrame]) -> None:
+        """Replace the content of all three tables, keeping any repeats and nulls."""
+        run_for_each(self.spark, self.tables, lambda table: table.replace(rows_for(table.spec)))
 
 
 def writable_copy(spark: SparkSession, data_dir: str, spec: TableSpec) -> Table:

@@ -91,5 +91,5 @@ def restate_converted_prices(
 
 def _copied_store(spark: SparkSession, data_dir: str) -> Store:
     store = Store(spark, scratch_folder(spark, "store"))
-    store.import_sources(data_dir)
+    store.fill(lambda spec: scan_source(spark, data_dir, spec))
     return store

@@ -79,5 +79,10 @@ def stored_models(store: Store) -> Models:
 
 
 def save_report(store: Store, spec: TableSpec, report: DataFrame) -> DataFrame:
-    """Evaluate a report once, keep it under ``reports`` and return it as written."""
-    return Table(store.spark, f"{store.root}/reports", spec).replace(report)
+    """Evaluate a report once, keep it and return it as written."""
+    return report_table(store, spec).replace(report)
+
+
+def report_table(store: Store, spec: TableSpec) -> Table:
+    """Where the latest report of a kind is kept."""
+    return Table(store.spark, f"{store.root}/reports", spec)

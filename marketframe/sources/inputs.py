@@ -7,14 +7,13 @@ from marketframe.sources.table import Table
 
 
 def scan_source(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """An input with its declared schema, which also saves the job that would infer one.
-
-    That is the table which the loader keeps in ``data_dir`` or, if there is none, the plain file or
-    folder ``<name>.parquet``.
-    """
+    """The table that the loader keeps in ``data_dir`` or, if there is none, the plain input."""
     table = Table(spark, data_dir, spec)
-    if table.version() > 0:
-        return table.read()
+    return table.read() if table.version() > 0 else scan_plain(spark, data_dir, spec)
+
+
+def scan_plain(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """The file or folder ``<name>.parquet``, read with its declared schema."""
     return spark.read.schema(spec.ddl).parquet(f"{data_dir}/{spec.name}.parquet")
 
 

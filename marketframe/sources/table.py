@@ -130,10 +130,12 @@ class Table:
         """The plain Parquet folders that hold the table now, for other tools to read."""
         return self._paths(self._current().folders)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and failed writes, for a retention policy to expire."""
+    def unused_paths(self) -> list[str]:
+        """What earlier versions and unfinished writes left, for a retention policy to expire."""
         present = {folder for write in self._folder.names("data/*") for folder in self._list(write)}
-        return self._paths(sorted(present - set(self._current().folders)))
+        folders = self._paths(sorted(present - set(self._current().folders)))
+        earlier = self._folder.names("versions/*.json")[:-1]
+        return folders + [f"{self.path}/versions/{name}" for name in earlier]
 
     def _current(self) -> _Version:
         newest = self._folder.last_name("versions/*.json")

@@ -76,7 +76,7 @@ def test_a_run_that_dies_after_writing_candles_is_finished_by_the_next(spark, st
     monkeypatch.setattr(store.candles, "_publish", die)
     with pytest.raises(ConnectionError):
         ingest(store, store.root, CLOCK)
-    assert store.candles.unused_folders() and store.candles.read().isEmpty()
+    assert store.candles.unused_paths() and store.candles.read().isEmpty()
 
     restarted = Store(spark, store.root)
     assert rows_of(catch_up(restarted, store.root, CLOCK, limit=2)) == [
@@ -145,6 +145,14 @@ def test_a_day_on_the_command_line(spark, store, tmp_path, capsys):
     assert unused and not unused & set(store.candles.current_folders())
 
 
+def test_history_can_be_imported_after_the_tables_were_created(store, tmp_path):
+    store.ensure_tables()
+    for spec, rows in {CANDLES: series("AUSDT", [1, 2]) * 2, RATES: [], ASSETS: []}.items():
+        land(tmp_path, spec, rows)
+    main(["import", store.root, "--data", store.root])
+    assert_rows(store.candles.read(), series("AUSDT", [1, 2]) * 2)
+
+
 def test_a_wrong_folder_is_an_error_and_not_an_empty_market(tmp_path):
     for command in ("publish", "test", "revise"):
         with pytest.raises(FileNotFoundError):

@@ -1,6 +1,7 @@
 """Every ready-made query that SQL can state gives what DuckDB gives, on roughened sample data."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,22 @@ def rough_dir(data_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark, rough_dir):
+    """The selected checks, run side by side: on small tables a query mostly waits for planning."""
+
+    def check(name):
+        result = QUERIES[name](spark, rough_dir)
+        assert_matches_sql(result, name, rough_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(check, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", list(filter(has_statement, QUERIES)))
-def test_query_matches_plain_sql(spark, rough_dir, name):
-    result = QUERIES[name](spark, rough_dir)
-    assert_matches_sql(result, name, rough_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+def test_query_matches_plain_sql(checks, name):
+    checks[name].result()

@@ -40,7 +40,7 @@ def test_an_upsert_replaces_all_rows_of_a_key_and_rewrites_only_their_period(tab
     table.upsert(frame(CANDLES, batch))
     assert_rows(table.read(), STORED[2:] + batch)
     (retired,) = folders - set(table.current_folders())
-    assert retired.endswith("period=2025-01-01") and retired in table.unused_folders()
+    assert retired.endswith("period=2025-01-01") and retired in table.unused_paths()
     assert_rows(before, STORED)
 
 
