@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.feeds.replies import FETCH_ORDER, distinct_replies, succeeded
-from marketframe.functions.parsing import parse_objects
+from marketframe.functions.parsing import parse_objects, upper_case
 from marketframe.operators.keyed import keep_greatest, keep_least
 from marketframe.settings import LISTED_CANDIDATES, QUOTE_ASSET, TRACKED_ASSETS
 
@@ -26,7 +26,7 @@ def parse_market_listing(pages: DataFrame) -> DataFrame:
 
 def asset_records(pages: DataFrame, entries: Column, context: list[str]) -> DataFrame:
     """One row per entry that has a ticker, with the upper-cased ticker and its exchange pair."""
-    ticker = F.upper("symbol")
+    ticker = upper_case(F.col("symbol"))
     return (
         pages.select(*context, F.posexplode(entries).alias("pos", "entry"))
         .select(*context, "pos", "entry.*")

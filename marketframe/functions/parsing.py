@@ -45,6 +45,11 @@ def parse_objects(text: Column, fields: str, under: str | None = None) -> Column
     return F.coalesce(array_of(f"struct<{fields}>"), one_by_one)
 
 
+def upper_case(text: Column) -> Column:
+    """Unicode upper case. ``upper`` gives the same, but stalls each new JVM for several seconds."""
+    return F.when(text.isNotNull(), F.format_string("%S", text))
+
+
 def decimal_number(text: Column) -> Column:
     """A finite decimal number as a double. A plain cast would also take ``NaN`` or ``1f``."""
     number = text.try_cast("double")

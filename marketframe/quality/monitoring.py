@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketframe.functions.parsing import upper_case
 from marketframe.functions.times import epoch_hour, epoch_seconds
 
 MIN_FROZEN_HOURS = 6
@@ -26,7 +27,7 @@ def untracked_symbols(stored: DataFrame, coins: DataFrame) -> DataFrame:
             F.max("open_time").alias("last_open_time"),
         )
         .join(coins, "symbol", "left_anti")
-        .join(tracked, F.upper(F.trim("symbol")) == F.col("misspelling_of"), "left")
+        .join(tracked, upper_case(F.trim("symbol")) == F.col("misspelling_of"), "left")
     )
 
 

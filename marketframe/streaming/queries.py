@@ -13,7 +13,7 @@ from marketframe.sources.scratch import scratch_folder
 from marketframe.streaming.live_table import LiveTable
 from marketframe.streaming.pages import LiveAssets, LiveCandles, LiveFeedHealth
 from marketframe.streaming.prices import LivePriceHistory, LiveSignals
-from marketframe.streaming.replay import replay
+from marketframe.streaming.replay import DELIVERIES, replay
 from marketframe.streaming.trades import LiveHourlyCandles, LivePriceBoard, LiveVwap
 
 
@@ -72,6 +72,9 @@ def _lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _replayed(live: LiveTable, data_dir: str, arrival: str) -> DataFrame:
-    scan = scan_replies if "payload" in live.source.columns else scan_source
-    replay(live, scan(live.spark, data_dir, live.source), arrival)
+    if "payload" in live.source.columns:
+        rows = scan_replies(live.spark, data_dir, live.source, splits_per_core=DELIVERIES)
+    else:
+        rows = scan_source(live.spark, data_dir, live.source)
+    replay(live, rows, arrival)
     return live.table.read()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.sources.filesystem import Folder
+from marketframe.sources.parquet import parquet_writer
 from marketframe.sources.scratch import scratch_folder
 from marketframe.streaming.live_table import LiveTable
 
@@ -21,7 +22,7 @@ def replay(live: LiveTable, rows: DataFrame, arrival: str, deliveries: int = DEL
     overdue = [F.when(F.col(arrival) > F.col("ends")[n], 1).otherwise(0) for n in range(deliveries)]
     with_ends = rows.withColumn("ends", rows.agg(ends).scalar())
     parcels = with_ends.select(*rows.columns, sum(overdue).alias("delivery"))
-    parcels.write.partitionBy("delivery").parquet(f"{work.path}/waiting")
+    parquet_writer(parcels).partitionBy("delivery").save(f"{work.path}/waiting")
 
     for name in work.names("waiting/delivery=*"):
         work.move(f"waiting/{name}", f"landed/{name}")

@@ -145,14 +145,14 @@ def test_a_pair_is_tradable_only_as_spelt_exactly():
 
 
 def test_listing_entries_keep_their_position_and_their_text():
-    entries = [{"id": "no-ticker"}, {"id": "x", "symbol": "øx", "name": ' a "b"\n\\ '}]
+    entries = [{"id": "no-ticker"}, {"id": "x", "symbol": "øiß%s", "name": ' a "b"\n\\ '}]
     pages = [
         (1, hour(0), 1, 200, hour(0), text(entries)),
         (2, hour(0), 1, 200, hour(0), text({"symbol": "error", "status": {"code": 429}})),
     ]
     parsed = listing.parse_market_listing(frame(LISTING_PAGES, pages))
     assert rows_of(parsed, "pos", "pair_symbol", "name", "rank") == [
-        (1, "ØXUSDT", ' a "b"\n\\ ', None)
+        (1, "ØISS%SUSDT", ' a "b"\n\\ ', None)
     ]
 
 
