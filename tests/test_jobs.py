@@ -9,6 +9,7 @@ from marketframe.loading.store import Store
 from marketframe.models.marts import RATE_MART
 from marketframe.models.project import Models
 from marketframe.models.signals import SIGNAL_MART
+from marketframe.models.staging import clean_candles
 from marketframe.plans import maintain, publish, scheduled
 from marketframe.plans.ingest import catch_up, ingest
 from marketframe.sources import schemas
@@ -122,6 +123,15 @@ def test_updated_signals_equal_a_rebuild_and_leave_distant_months_alone(spark):
     assert untouched == ["2025-01-01", "2025-02-01", "2025-05-01"]
 
 
+def test_a_change_reaches_exactly_167_rows_either_way():
+    published = clean_candles(frame(CANDLES, [candle("A", 48 * n, 1.0) for n in range(500)]))
+    changed = clean_candles(frame(CANDLES, [candle("A", 48 * 200, 2.0)]))
+    with maintain.change_reach(changed, published) as reach:
+        assert rows_of(reach.days, "day") == [(day(2 * n),) for n in range(33, 368)]
+        affected = reach.days.where("affected")
+        assert rows_of(affected, "day") == [(day(2 * n),) for n in range(200, 368)]
+
+
 def test_a_day_on_the_command_line(spark, store, tmp_path, capsys):
     data = ["--data", store.root]
     assert main(["run", *data, "--clock", CLOCK.isoformat()]) == 0

@@ -1,5 +1,7 @@
 """The staged models and marts on cases worked out by hand."""
 
+import random
+
 import pytest
 
 from marketframe.models.marts import ASSET_MART, RATE_MART
@@ -85,6 +87,22 @@ def test_a_null_price_takes_a_row_of_the_frame_and_a_null_time_comes_last():
     assert in_time_order(signals, "rsi_14h") == [100] * 4
 
 
+def test_signals_keep_every_key_stay_in_range_and_ignore_how_rows_are_split():
+    chance = random.Random(1)
+    closes = [None, 0.0, -2.0, 1e-9, 0.1, 0.3, 7e9]
+    stored = [
+        candle(chance.choice(["AUSDT", "B", None]), chance.randrange(300), chance.choice(closes))
+        for _ in range(2_000)
+    ]
+    lookups = frame(RATES, [rate(0, 1.0), rate(0, 2.0)]), frame(ASSETS, [asset("A")])
+    whole, split = (
+        Models(frame(CANDLES, rows).repartition(n), *lookups).fct_crypto_signals
+        for rows, n in [(stored, 1), (stored[::-1], 7)]
+    )
+    assert rows_of(whole) == rows_of(split)
+    assert whole.where("rsi_14h BETWEEN 0 AND 100").count() == len({row[:2] for row in stored})
+
+
 def test_the_rate_changes_across_gaps_but_not_across_nulls():
     rates = [(0, 1500.0), (1, 1502.5), (1, None), (3, 1499.0), (4, None), (5, 0.0), (None, 7.0)]
     history = models(rates=[rate(*stored) for stored in rates]).fct_fx_rates

@@ -4,16 +4,18 @@ import random
 import statistics
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketframe.analytics import screening
 from marketframe.models.signals import with_signals
 from marketframe.models.staging import clean_candles, rename_candles
+from marketframe.operators import vector_batches
 from marketframe.operators.as_of import as_of_join, versions
 from marketframe.operators.components import label_components
 from marketframe.operators.median import exact_median
 from marketframe.operators.series import SeriesWindows
-from marketframe.operators.similarity import CosineSearch
+from marketframe.operators.similarity import CosineSearch, size_sieves
 from marketframe.sources.schemas import CANDLES
 from tests.support import assert_rows, candle, frame, plan_of, rows_of, series
 
@@ -92,6 +94,23 @@ def test_the_cosine_search_finds_what_brute_force_finds_in_crowded_buckets(vecto
     assert_rows(search(vectors, tile=16).pairs(), expected)
 
 
+def test_matches_right_at_the_threshold_are_missed_no_more_often_than_allowed():
+    trials, threshold, allowed = 4_000, 0.9, 0.05
+    planes, _ = np.linalg.qr(np.random.default_rng(12).standard_normal((trials, 400, 2)))
+    first, second = planes[..., 0], planes @ [threshold, np.sqrt(1 - threshold**2)]
+
+    def sketches(values):
+        rows = {"id": range(trials), "dims": [np.arange(400)] * trials, "values": list(values)}
+        (sketched,) = vector_batches.sketch([pa.record_batch(rows)])
+        return np.array(sketched["sketch"].to_pylist())
+
+    masks, distance = size_sieves(100_000, threshold, allowed)
+    flipped = sketches(first) ^ sketches(second)
+    meet = (~(flipped[:, None] & masks).any(axis=2)).any(axis=1)
+    look_alike = np.unpackbits(flipped.view(np.uint8), axis=1).sum(axis=1) <= distance
+    assert 0 < np.mean(~(meet & look_alike)) <= allowed
+
+
 def test_a_large_family_and_a_chain_each_form_one_group(vectors):
     leaders = [0] * 60 + [60] * 8 + list(range(68, 180))
     groups = search(vectors, tile=16).groups()

@@ -1,5 +1,7 @@
 """Tables change all at once or not at all, and only where they have to."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -108,3 +110,11 @@ def test_a_kept_table_takes_the_place_of_a_plain_file(spark, table, tmp_path):
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert scratch_folder(spark, "any").startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "any")
