@@ -11,7 +11,7 @@ from marketframe.analytics.returns import hourly_returns
 from marketframe.feeds.listing import newest_entries
 from marketframe.models.marts import top_rank_flag
 from marketframe.operators.as_of import as_of_join, versions
-from marketframe.operators.keyed import broadcast_if_small
+from marketframe.operators.keyed import broadcast_if_small, prefilter
 from marketframe.sources.schemas import TableSpec
 from marketframe.sources.scratch import materialize
 
@@ -89,11 +89,11 @@ def top_ten_index(candles: DataFrame, top_assets: DataFrame) -> DataFrame:
     The window that compounds the returns has no partition, and sees one row per hour.
     """
     tenures = top_ten_tenures(top_assets).withColumnRenamed("pair_symbol", "symbol")
-    stays = broadcast_if_small(materialize(tenures, "tenures"))
+    stays = materialize(tenures, "tenures")
     time = F.col("price_timestamp")
     hours = (
-        hourly_returns(candles.join(stays, "symbol", "left_semi"))
-        .join(stays, "symbol")
+        hourly_returns(prefilter(candles, F.col("symbol"), stays.select("symbol")))
+        .join(broadcast_if_small(stays), "symbol")
         .where((time >= F.col("entered_at")) & (F.isnull("left_at") | (time < F.col("left_at"))))
         .groupBy(time)
         .agg(F.count("*").alias("n_members"), F.avg(F.col("growth") - 1).alias("index_return"))

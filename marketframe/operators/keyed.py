@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_FILTER_VALUES = 1_000
 
 
 def keep_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -27,6 +28,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
+def prefilter(rows: DataFrame, column: Column, values: DataFrame) -> DataFrame:
+    """Ahead of an exact join, drop the ``rows`` whose ``column`` is not among a few ``values``.
+
+    Spark moves a filter on literals down to the scan, which it does not do with a semi join behind
+    an aggregate and a filter. If there are too many values to name, all rows stay.
+    """
+    named = [value for (value,) in values.distinct().take(MAX_FILTER_VALUES + 1)]
+    return rows.where(column.isin(named)) if len(named) <= MAX_FILTER_VALUES else rows
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

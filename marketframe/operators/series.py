@@ -7,14 +7,11 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketframe.functions.times import epoch_hour
-from marketframe.operators.keyed import with_key_in, with_key_not_in
+from marketframe.operators.keyed import MAX_FILTER_VALUES, with_key_in, with_key_not_in
 from marketframe.sources.scratch import materialize
 
 CHUNK_ROWS = 250_000
 
-# Up to this many symbols are named in a filter, which Parquet applies while it scans.
-_MAX_FILTER_VALUES = 1_000
-
 
 class SeriesWindows:
     """Runs window logic over series that hold one row per ``symbol`` and ``price_timestamp``.
@@ -61,10 +58,10 @@ class SeriesWindows:
     def _long_pairs(self) -> DataFrame | None:
         """A crowded pair mostly has many versions of few hours, so its keys are counted too."""
         keys = self._sized_by.select("symbol", "price_timestamp")
-        crowded = [symbol for (symbol,) in self._over_one_chunk(keys).take(_MAX_FILTER_VALUES + 1)]
+        crowded = [symbol for (symbol,) in self._over_one_chunk(keys).take(MAX_FILTER_VALUES + 1)]
         if not crowded:
             return None
-        if len(crowded) <= _MAX_FILTER_VALUES:
+        if len(crowded) <= MAX_FILTER_VALUES:
             keys = keys.where(F.col("symbol").isin(crowded) | F.isnull("symbol"))
         long_pairs = self._over_one_chunk(keys.distinct())
         return None if long_pairs.isEmpty() else materialize(long_pairs, "long-pairs")

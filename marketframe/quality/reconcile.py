@@ -6,20 +6,27 @@ from pyspark.sql import functions as F
 from marketframe.feeds.trades import priced_trades
 from marketframe.functions.times import day_of, epoch_hour
 from marketframe.models.staging import CANDLE_KEY, clean_candles, rename_candles
-from marketframe.operators.keyed import join_summary
+from marketframe.operators.keyed import MAX_BROADCAST_ROWS, prefilter
 from marketframe.quality.validation import PRICE_COLUMNS
+from marketframe.sources.schemas import CANDLES
+from marketframe.sources.scratch import materialize
 
 
 def stale_candles(stored: DataFrame, sent: DataFrame) -> DataFrame:
     """The candles behind the load cursor that the store lacks or holds with other values.
 
     ``sent`` has the feed's newest version of each candle. The cursor load never looks back, so
-    these stay wrong until the pages are upserted.
+    these stay wrong until the pages are upserted. Few sent candles normally lie behind the cursor,
+    and then only their stored versions are staged.
     """
     values = F.struct(*PRICE_COLUMNS, "volume_crypto")
     newest = stored.groupBy("symbol").agg(F.max("open_time").alias("newest"))
-    behind = join_summary(sent, newest, ["symbol"]).where(F.col("open_time") <= F.col("newest"))
+    behind = sent.join(newest, "symbol").where(F.col("open_time") <= F.col("newest"))
     feed_side = rename_candles(behind).select(*CANDLE_KEY, values.alias("feed"))
+    feed_side = materialize(feed_side, "behind-cursor")
+    if feed_side.count() <= MAX_BROADCAST_ROWS:
+        keys = F.broadcast(feed_side.select(*CANDLE_KEY).toDF(*CANDLES.key))
+        stored = stored.join(keys, list(CANDLES.key), "left_semi")
     stored_side = clean_candles(stored).select(*CANDLE_KEY, values.alias("stored"))
     return (
         feed_side.join(stored_side, list(CANDLE_KEY), "left")
@@ -61,11 +68,10 @@ def stale_rates(fx: DataFrame, archived: DataFrame, candles: DataFrame) -> DataF
 def trades_outside_candles(trades: DataFrame, candles: DataFrame) -> DataFrame:
     """The trades priced below the low or above the high of their hour's valid candle.
 
-    Trades are kept for far fewer days than candles. Their days, at most one row each, are
-    broadcast to drop all other candles at the scan.
+    Trades are kept for far fewer days than candles, so all other days are dropped at the scan.
     """
-    traded_days = F.broadcast(trades.select(day_of("trade_time").alias("day")).distinct())
-    traded = candles.join(traded_days, day_of("price_timestamp") == F.col("day"), "left_semi")
+    traded_days = trades.select(F.unix_date(day_of("trade_time")))
+    traded = prefilter(candles, F.unix_date(day_of("price_timestamp")), traded_days)
     ranges = traded.select(
         "symbol", epoch_hour("price_timestamp").alias("hour"), "low_price", "high_price"
     )

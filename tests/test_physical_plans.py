@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from marketframe.catalog import QUERIES
 from marketframe.feeds.candles import newest_candles
 from marketframe.loading.candles import page_per_symbol
@@ -40,6 +42,20 @@ def test_cursors_read_only_the_key_columns(spark, data_dir):
     assert sorted(scanned) == ["pair_symbol:string", "symbol:string,open_time:timestamp_ntz"]
 
 
-def test_the_correlated_assets_are_picked_inside_the_scan(spark, data_dir):
-    plan = plan_of(QUERIES["top_asset_correlation"](spark, data_dir))
-    assert re.search(r"PushedFilters: \[[^\]]*In\(symbol", plan)
+@pytest.mark.parametrize("name", ["top_asset_correlation", "top_ten_index"])
+def test_the_top_assets_are_picked_inside_the_scan(spark, data_dir, name):
+    assert re.search(r"PushedFilters: \[[^\]]*In\(symbol", candle_scan(spark, data_dir, name))
+
+
+def test_days_without_trades_are_dropped_before_the_candles_are_shuffled(spark, data_dir):
+    assert "unix_date" in candle_scan(spark, data_dir, "trades_outside_candles")
+
+
+def test_only_resent_candles_are_staged_for_reconciliation(spark, data_dir):
+    plan = plan_of(QUERIES["stale_candles"](spark, data_dir))
+    assert plan.index("partial_max") < plan.index("LeftSemi") < plan.index("raw_klines")
+
+
+def candle_scan(spark, data_dir, name) -> str:
+    with overridden(spark, "spark.sql.maxMetadataStringLength", 10_000):
+        return re.search(r"FileScan.*raw_klines.*", plan_of(QUERIES[name](spark, data_dir)))[0]
