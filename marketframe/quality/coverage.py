@@ -1,6 +1,6 @@
 """How much of the market the candle table covers each day, from mergeable sketches."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.times import day_of
@@ -30,15 +30,20 @@ def daily_coverage_estimates(stored: DataFrame) -> DataFrame:
     )
     own_day = F.struct(
         "n_rows",
-        F.hll_sketch_estimate("symbols").alias("symbols_estimate"),
-        F.hll_sketch_estimate("candles").alias("candles_estimate"),
+        _estimate("symbols").alias("symbols_estimate"),
+        _estimate("candles").alias("candles_estimate"),
     )
     return (
         weeks.groupBy("price_date")
         .agg(
             F.max(F.when(F.col("day") == F.col("price_date"), own_day)).alias("own"),
-            F.hll_sketch_estimate(F.hll_union_agg("symbols")).alias("symbols_7d_estimate"),
+            _estimate(F.hll_union_agg("symbols")).alias("symbols_7d_estimate"),
         )
         .where(F.col("own").isNotNull())
         .select("price_date", "own.*", "symbols_7d_estimate")
     )
+
+
+def _estimate(sketch: Column | str) -> Column:
+    """Until a sketch has been merged, if only with itself, its estimate depends on row order."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

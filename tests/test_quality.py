@@ -1,8 +1,12 @@
 """The data tests catch faults that are planted for them."""
 
+import pytest
+from pyspark.sql import functions as F
+
+from marketframe.functions.times import add_hours, instant
 from marketframe.models.project import Models
 from marketframe.models.staging import clean_assets, clean_candles
-from marketframe.quality import monitoring, queries, reconcile, rules, validation
+from marketframe.quality import coverage, monitoring, queries, reconcile, rules, validation
 from marketframe.quality.rules import Rules
 from marketframe.sources.schemas import ASSETS, CANDLES, RATES
 from tests.support import asset, candle, frame, hour, rate, rows_of, run_sql, series, valid
@@ -83,3 +87,17 @@ def test_coverage_estimates_lie_within_five_percent(spark, data_dir):
     for estimates, counts in zip(estimated, exact, strict=True):
         assert estimates[:2] == counts[:2]
         assert all(abs(a - b) <= max(2, 0.05 * b) for a, b in zip(estimates[2:], counts[2:]))
+
+
+def test_large_estimates_are_close_and_unmoved_by_repeats_or_row_order(spark):
+    pairs_per_day = [2**n for n in range(16)]
+    stored = spark.range(1, 2**16, numPartitions=1).select(
+        F.col("id").cast("string").alias("symbol"),
+        add_hours(instant(hour(0)), 24 * F.length(F.bin("id"))).alias("open_time"),
+    )
+    once, twice = (
+        rows_of(coverage.daily_coverage_estimates(rows).drop("n_rows"))
+        for rows in (stored, stored.union(stored).repartition(5))
+    )
+    assert once == twice
+    assert [symbols for _, symbols, *_ in once] == pytest.approx(pairs_per_day, rel=0.05)
