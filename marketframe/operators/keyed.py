@@ -1,4 +1,4 @@
-"""Choosing, matching and replacing rows by key, in ways that stay parallel when a key is hot."""
+"""Choosing, filtering and joining rows by key, in ways that stay parallel when a key is hot."""
 
 from collections.abc import Callable, Sequence
 

@@ -105,7 +105,8 @@ class CosineSearch:
     def _lookalikes(self, members: DataFrame, crowded: DataFrame) -> DataFrame:
         """Cells of members that share a bucket with a lookalike from another component.
 
-        A crowded bucket's main component gets tiles of its own, which do not meet each other.
+        A crowded bucket's main component gets tiles of its own, numbered below 0, which do not
+        meet each other. Any other bucket is a single tile.
         """
         is_main = F.col("component") == F.col("main.component")
         main_tiles = F.ceil(F.col("main.n") / self._tile)

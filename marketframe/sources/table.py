@@ -103,7 +103,8 @@ class Table:
     def upsert(self, batch: DataFrame) -> DataFrame:
         """Let each row of ``batch``, one per key, replace all stored rows with its key.
 
-        The batch is computed once, and returned as written.
+        A key must always have the same time, as only the batch's periods are searched for it. The
+        batch is computed once, and returned as written.
         """
         version = self._current()
         written = self._write(batch, version)

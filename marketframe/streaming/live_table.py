@@ -11,6 +11,9 @@ from marketframe.session import overridden
 from marketframe.sources.schemas import TableSpec
 from marketframe.sources.table import Table
 
+# By default Spark ignores a file that is a week older than the newest, such as one moved in late.
+_ALL_FILES = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 class LiveTable(ABC):
     """The table ``spec`` under ``root``, fed by landed files with the rows of ``source``."""
@@ -38,7 +41,7 @@ class LiveTable(ABC):
         With an interval such as ``"1 minute"`` the stream keeps running. Without one it works
         through what has landed and stops. ``max_files`` bounds the size of one batch.
         """
-        reader = self.spark.readStream.schema(self.source.ddl).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(self.source.ddl).options(**_ALL_FILES)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": every} if every else {"availableNow": True}

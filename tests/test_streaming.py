@@ -1,5 +1,7 @@
 """Live tables end up the same however their rows arrive."""
 
+import os
+import time
 from datetime import timedelta
 
 import numpy as np
@@ -95,6 +97,8 @@ def test_a_late_page_adds_its_candles_but_undoes_no_newer_one(spark, tmp_path):
     late = page(1, "A", [sent_candle(0, "1"), sent_candle(1, "1")])
     for n, delivery in enumerate([newer, page(3, "A", "[[cut"), late]):
         land(landing, CANDLE_PAGES, [delivery], str(n))
+        a_month_older_each = time.time() - n * 30 * 86_400
+        os.utime(landing / f"{n}.parquet", (a_month_older_each,) * 2)
         main(["stream", "live_candles", "--data", str(tmp_path), "--files", str(landing)])
     candles = LiveCandles(spark, str(tmp_path)).table.read()
     assert rows_of(candles, "open_time", "close") == [(hour(0), 1.0), (hour(1), 2.0)]
