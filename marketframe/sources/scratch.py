@@ -6,9 +6,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketframe.session import overridden
 from marketframe.sources.filesystem import Folder
 from marketframe.sources.parquet import parquet_writer
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -31,10 +34,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into shared Parquet files and read them back.
 
     This cuts the lineage, and tells Spark the true size of the rows when it plans later joins.
+    The shuffle files that led to the rows are no longer needed, so Spark releases them at once.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    parquet_writer(rows).save(path)
+    with overridden(spark, _RELEASE_SHUFFLES, "true"):
+        parquet_writer(rows).save(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
