@@ -1,22 +1,28 @@
 """Ready-made queries: each operator on a whole table of a data folder, with production settings.
 
-They report counts and checksums in place of the texts and ids that the operators make, so that two
+Most report counts and checksums in place of the texts and ids that the operators make, so that two
 runs can be compared row by row.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.llm.chat import conversation_digests, decode_conversations, format_conversations
 from marketframe.llm.decontamination import find_contamination
 from marketframe.llm.packing import pack_documents, pieces_of
+from marketframe.llm.quality_classifier import fit_quality_model, score_quality
+from marketframe.llm.quality_rules import apply_quality_rules, fit_log_ratios
+from marketframe.llm.sentence_dedup import remove_repeated_sentences
 from marketframe.llm.simhash import simhash_groups
 from marketframe.llm.suffix_dedup import remove_repeated_substrings
+from marketframe.llm.token_counts import count_tokens, read_vocabulary
 from marketframe.llm.token_files import read_token_files, write_token_files
 from marketframe.llm.tokenizing import tokenizer_file
 from marketframe.sources.scratch import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+SCORED_PIECES = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -24,6 +30,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def held_out() -> Column:
+    """Marks the quarter of the ids whose labels no model learns from, so that they can test it."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def classified(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` scored by a model of those among them whose ``labels`` are not held out."""
+    return score_quality(docs, fit_quality_model(docs.where(~held_out()), labels), threshold=0.7)
+
+
+def chat_report(turns: DataFrame) -> DataFrame:
+    """Format conversations, and give the counts and hashes of what reads back from their ids."""
+    tokenizer = tokenizer_file(BYTE_TOKENIZER)
+    parts = format_conversations(turns, tokenizer)
+    return conversation_digests(decode_conversations(parts, tokenizer))
+
+
 def piece_report(docs: DataFrame) -> DataFrame:
     """Pack ``docs`` into windows of 2,048 tokens, and give each piece's place and checksum."""
     sequences = pack_documents(docs, tokenizer_file(BYTE_TOKENIZER), end_id=1, window=2048)
@@ -44,6 +67,12 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of pieces in the best-scoring segmentation of every document."""
+    vocabulary = read_vocabulary(tokenizer_file(SCORED_PIECES))
+    return count_tokens(read_table(spark, data_dir), vocabulary).select("doc_id", "n_tokens")
+
+
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 100-byte strings that occurred before."""
     return remove_repeated_substrings(read_table(spark, data_dir), length=100).select(
@@ -63,6 +92,33 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's measures and verdict. The trusted ones are those labelled good."""
+    docs, labels = read_table(spark, data_dir), read_table(spark, data_dir, "labels")
+    log_ratios = fit_log_ratios(docs, labels.where((F.col("quality") == 1) & ~held_out()))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    judged = apply_quality_rules(docs, log_ratios)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "log_ratio")
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good, and whether its label was held out."""
+    scored = classified(read_table(spark, data_dir), read_table(spark, data_dir, "labels"))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def sentence_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the sentence spans that occurred before."""
+    removed_chars = F.expr("aggregate(removed, 0L, (total, span) -> total + span.end - span.start)")
+    return remove_repeated_sentences(read_table(spark, data_dir)).select(
+        "doc_id",
+        "text",
+        "n_sentences",
+        "n_removed_sentences",
+        removed_chars.alias("n_removed_chars"),
+    )
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in 13-word windows of benchmark items, and of which."""
     benchmark = read_table(spark, data_dir, "benchmark")

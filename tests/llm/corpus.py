@@ -57,3 +57,13 @@ def documents(rows) -> DataFrame:
     """The rows in several partitions, with extra columns whose names invite a clash."""
     extras = {name: F.lit(f"extra {name}") for name in _CLASHING}
     return frame(DOCUMENTS, rows).repartition(3).withColumns(extras)
+
+
+def junk(seed: int, words: int) -> str:
+    """Prose spoilt in one of three ways: by symbols, by shouting, or by stuttering."""
+    pick, plain = random.Random(seed), prose(seed, words).split()
+    if seed % 3 == 0:
+        return " ".join(word + pick.choice("#$%&*") * 3 for word in plain)
+    if seed % 3 == 1:
+        return " ".join(f"{word.upper()}!!" for word in plain)
+    return " ".join(word for word in plain[::20] for _ in range(20))
