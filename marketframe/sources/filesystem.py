@@ -14,9 +14,10 @@ class Folder:
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self, pattern: str) -> list[str]:
-        """The last path components of everything that matches a glob, in ascending order."""
-        return [match.getPath().getName() for match in self._glob(pattern)]
+    def names(self, pattern: str, depth: int = 1) -> list[str]:
+        """The last ``depth`` path components of whatever matches a glob, in ascending order."""
+        paths = (match.getPath().toString() for match in self._glob(pattern))
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
 
     def last_name(self, pattern: str) -> str | None:
         """The last of ``names(pattern)``, without fetching the others from the JVM."""
@@ -50,6 +51,15 @@ class Folder:
         if not self._files.rename(self._resolve(name), target):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
+    def remove(self, name: str) -> None:
+        """Delete something that the caller has itself just written into a temporary subfolder."""
+        self._files.delete(self._resolve(name), True)
+
+    def subfolder(self, name: str) -> str:
+        """The absolute address of a folder, which is made if it is missing."""
+        self._files.mkdirs(self._resolve(name))
+        return self._files.makeQualified(self._resolve(name)).toString()
+
     def temporary_subfolder(self, label: str) -> str:
         """Make a new, uniquely named folder that goes away when the application ends."""
         name = f"{label}-{uuid4().hex}"

@@ -36,11 +36,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, and tells Spark the true size of the rows when it plans later joins.
     The shuffle files that led to the rows are no longer needed, so Spark releases them at once.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    with overridden(spark, _RELEASE_SHUFFLES, "true"):
-        parquet_writer(rows).save(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """As ``materialize``, for large rows that only one block needs: their files go when it ends."""
+    own_folder = scratch_folder(rows.sparkSession, label)
+    try:
+        yield _written(rows, own_folder)
+    finally:
+        Folder(rows.sparkSession, own_folder).remove("rows")
 
 
 @contextmanager
@@ -53,3 +59,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    with overridden(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+        parquet_writer(rows).save(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
