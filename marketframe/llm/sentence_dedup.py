@@ -18,9 +18,9 @@ from xxhash import xxh3_128_digest
 
 from marketframe.llm.documents import KEY, keyed_texts, unwrapped, wrapped
 from marketframe.llm.spans import SPANS, as_structs, covered, in_characters, outside
-from marketframe.llm.workers import counted_out, per_document, python_values, slices
+from marketframe.llm.workers import counted_out, per_document, python_values, text_slices
 from marketframe.operators.keyed import join_summary
-from marketframe.sources.scratch import materialize
+from marketframe.sources.scratch import materialize, materialized
 
 # A sentence ends with a line, with marks before white space, or with a full-width mark.
 _SENTENCE_END = re.compile(r"""\n\s*|[.!?]["')\]]*\s+|(?:。|！|？)\s*""".encode())
@@ -28,7 +28,6 @@ _SENTENCE_END = re.compile(r"""\n\s*|[.!?]["')\]]*\s+|(?:。|！|？)\s*""".enco
 _HASH = ["hash_low", "hash_high"]
 _SPAN_ROWS = "doc bigint, digest bigint, first int, beyond int, hash_low bigint, hash_high bigint"
 _RESULT = f"text string, removed {SPANS}, n_sentences bigint, n_removed_sentences bigint"
-_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -76,16 +75,15 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     """
 
     def list_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (_spans(batch[rows], rule) for rows in slices(batch["text"], _SLICE_BYTES))
+        return (_spans(rows, rule) for rows in text_slices(batches))
 
-    spans = materialize(keyed_texts(docs).mapInArrow(list_spans, _SPAN_ROWS), "spans")
     place = F.struct(*KEY, "first")
-    seen = spans.groupBy(*_HASH).agg(F.min(place).alias("earliest"), F.count("*").alias("times"))
-    repeated = seen.where(F.col("times") > 1).drop("times")
-    later = join_summary(spans, repeated, _HASH).where(place != F.col("earliest"))
-    listed = later.groupBy(*KEY).agg(F.collect_set(F.struct("first", "beyond")).alias("spans"))
-    repeats = materialize(listed.select(*KEY, "spans.first", "spans.beyond"), "repeats")
+    with materialized(keyed_texts(docs).mapInArrow(list_spans, _SPAN_ROWS), "spans") as spans:
+        seen = spans.groupBy(*_HASH).agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
+        repeated = seen.where(F.col("n") > 1).drop("n")
+        later = join_summary(spans, repeated, _HASH).where(place != F.col("earliest"))
+        listed = later.groupBy(*KEY).agg(F.collect_set(F.struct("first", "beyond")).alias("spans"))
+        repeats = materialize(listed.select(*KEY, "spans.first", "spans.beyond"), "repeats")
     remove = per_document(_remove, _RESULT)(F.col("row.text").cast("binary"), "first", "beyond")
     return unwrapped(wrapped(docs).join(repeats, KEY, "left"), remove)
 

@@ -82,6 +82,11 @@ def slices(texts: pa.Array, size: int) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([*firsts.tolist(), len(texts)]))
 
 
+def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about a megabyte of ``text``, whatever size Spark sends."""
+    return (batch[rows] for batch in batches for rows in slices(batch["text"], 1 << 20))
+
+
 def counted_out(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each index ``counts`` times, and beside it 0, 1, 2 and so on."""
     owners = np.repeat(np.arange(len(counts)), counts)
