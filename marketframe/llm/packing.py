@@ -4,22 +4,25 @@ Unlike concatenating and cutting, this never splits a document that fits a windo
 almost no padding (Ding et al., "Fewer Truncations Improve Language Modeling", 2024).
 """
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.llm.documents import KEY, key_columns, utf8
-from marketframe.llm.tokenizing import ID, token_ids
-from marketframe.llm.workers import arrow_schema
+from marketframe.llm.tokenizing import ID, Encoder, read_definition
+from marketframe.llm.workers import arrow_schema, per_worker, text_slices
 
 SEQUENCES = (
     "sequence_id bigint, n_tokens bigint, ids binary, pieces array<struct<"
     "doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>"
 )
 
+_TOKENIZED = "doc_id bigint, doc bigint, digest bigint, repeat bigint, ids binary"
+
 # What a row weighs beside its text, so that empty texts fill a pool too.
 _ROW_BYTES = 64
 
@@ -47,19 +50,23 @@ def pack_documents(
     if window < 1:
         raise ValueError("a window must hold at least one token")
     total_bytes = docs.agg(F.sum(F.length(utf8()) + _ROW_BYTES)).first()[0] or 0
-    identity = F.xxhash64(*KEY)
-    repeat = F.arrow_udf(_number_repeats, "bigint")(identity)
-    tokenized = docs.select("doc_id", "text", *key_columns()).select(
-        F.col("doc_id").cast("bigint"),
-        *KEY,
-        F.pmod(F.xxhash64(identity, repeat), F.lit(total_bytes // pool_bytes + 1)).alias("pool"),
-        token_ids(docs.sparkSession, tokenizer_path, utf8(), end_id).alias("ids"),
-    )
+    encoder = per_worker(docs.sparkSession, read_definition(tokenizer_path), Encoder)
     schema = arrow_schema(SEQUENCES)
 
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Numbering a task's repeats of a row salts them in a way that row order cannot change.
+        counters = defaultdict(count)
+        for rows in text_slices(batches):
+            repeats = [next(counters[key]) for key in zip(*(rows[name].to_pylist() for name in KEY))]
+            ids = encoder().encode(rows["text"], end_id)
+            yield rows.drop_columns("text").append_column("repeat", repeats).append_column("ids", ids)
+
     def pack(pool: pa.Table) -> pa.Table:
         return pa.Table.from_pylist(list(_pack_pool(pool, window)), schema)
 
+    texts = docs.select(F.col("doc_id").cast("bigint"), *key_columns(), utf8().alias("text"))
+    pool = F.pmod(F.xxhash64(*KEY, "repeat"), F.lit(total_bytes // pool_bytes + 1))
+    tokenized = texts.mapInArrow(tokenize, _TOKENIZED).withColumn("pool", pool)
     return tokenized.groupBy("pool").applyInArrow(pack, SEQUENCES)
 
 
@@ -121,17 +128,6 @@ class _WindowsByRoom:
             value, node = max(value, self._most_room[node ^ 1]), node // 2
 
 
-def _number_repeats(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """How often the task has met each value before: a salt that row order cannot change."""
-    seen: Counter[int] = Counter()
-    for batch in batches:
-        numbers = []
-        for value in batch.to_pylist():
-            numbers.append(seen[value])
-            seen[value] += 1
-        yield pa.array(numbers, pa.int64())
-
-
 def _pack_pool(pool: pa.Table, window: int) -> Iterator[dict]:
     pool = pool.sort_by([(name, "ascending") for name in KEY])
     pieces, contents = [], []

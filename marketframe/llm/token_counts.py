@@ -24,14 +24,16 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from marketframe.llm.documents import annotate
-from marketframe.llm.tokenizing import WordMemo, no_starts, read_definition
-from marketframe.llm.workers import per_worker, slices
+from marketframe.llm.tokenizing import read_definition
+from marketframe.llm.word_memo import WordMemo, as_strings, no_starts
+from marketframe.llm.workers import binary_column, flat_bytes, per_worker, slices
 
 # How vocabularies write a space.
 SPACE_MARK = "▁"
 
 _UNKNOWN_PENALTY = 10.0
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
+_COUNT = np.dtype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -90,19 +92,23 @@ class PieceCounter:
         across_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in vocabulary.scores)
         space_joins_unknowns = SPACE_MARK not in self._characters and not self._byte_fallback
         starts = no_starts if across_words or space_joins_unknowns else _starts_of_spaces
-        self._words = WordMemo(starts, lambda words: list(map(self._viterbi, words)), pa.int64())
+        self._words = WordMemo(starts, self._count_words)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each binary value of UTF-8 text."""
         totals, mark = np.zeros(len(texts), np.int64), SPACE_MARK.encode()
         for rows in slices(texts, _SLICE_BYTES):
             spaced = [text and b" " + text.replace(mark, b" ") for text in texts[rows].to_pylist()]
-            counts, bounds = self._words.apply(pa.array(spaced, pa.binary()))
-            totals[rows] = np.diff(np.append(0, np.cumsum(counts.to_numpy()))[bounds])
+            counts, bounds = flat_bytes(self._words.apply(pa.array(spaced, pa.binary())))
+            running = np.append(0, counts.view(_COUNT).cumsum())
+            totals[rows] = np.diff(running[bounds // _COUNT.itemsize])
         return totals
 
-    def _viterbi(self, word: bytes) -> int:
-        text = word.decode(errors="replace").replace(" ", SPACE_MARK)
+    def _count_words(self, words: pa.Array) -> pa.Array:
+        counts = [self._viterbi(word.replace(" ", SPACE_MARK)) for word in as_strings(words)]
+        return binary_column(np.array(counts, _COUNT), _COUNT.itemsize * np.arange(len(words) + 1))
+
+    def _viterbi(self, text: str) -> int:
         best, pieces = [0.0, *[-math.inf] * len(text)], [0] * (len(text) + 1)
         unknown_end = -1
         for last, (length, score, weight) in self._matches(text):

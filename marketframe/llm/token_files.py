@@ -12,6 +12,7 @@ run twice, or lost half way, leaves at worst a file that nothing refers to.
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 from uuid import uuid4
 
 import numpy as np
@@ -24,7 +25,13 @@ from pyspark.sql import functions as F
 from marketframe.llm.direct_codes import DirectCodes, encode
 from marketframe.llm.documents import KEY, key_columns, utf8
 from marketframe.llm.tokenizing import ID, Encoder, read_definition
-from marketframe.llm.workers import arrow_schema, binary_column, per_worker, python_values
+from marketframe.llm.workers import (
+    arrow_schema,
+    binary_column,
+    per_worker,
+    python_values,
+    text_slices,
+)
 from marketframe.operators.keyed import join_summary
 
 # A file's documents in order, and ``first``, the position of its first token in the corpus.
@@ -38,7 +45,7 @@ _TOKENS_PER_STRETCH = 1 << 20
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, file_tokens: int = 2 << 20
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, file_tokens: int = 1 << 20
 ) -> None:
     """Tokenize ``docs``, end each with ``end_id``, and write all ids in ``doc_id`` order.
 
@@ -52,14 +59,13 @@ def write_token_files(
     """
     spark = docs.sparkSession
     encoder = per_worker(spark, read_definition(tokenizer_path), Encoder)
-    end, schema = np.array(end_id, ID).tobytes(), arrow_schema(_WRITTEN)
+    schema = arrow_schema(_WRITTEN)
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        documents = (
-            (doc_id, ids + end)
-            for batch in batches
-            for doc_id, ids in zip(*map(python_values, (batch[0], encoder().encode(batch[1]))))
+        documents = chain.from_iterable(
+            zip(rows["doc_id"].to_pylist(), encoder().encode(rows["text"], end_id).to_pylist())
+            for rows in text_slices(batches)
         )
         for number, (doc_ids, contents) in enumerate(_fill_files(documents, file_tokens)):
             name = f"{part:06}-{number:04}-{uuid4().hex}.dac"

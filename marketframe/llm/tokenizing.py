@@ -1,33 +1,30 @@
-"""Token ids from a ``tokenizers`` JSON file, with each distinct word encoded only once.
+"""Token ids from a ``tokenizers`` JSON file, without encoding a frequent word twice.
 
 Ids travel as binary values of little-endian unsigned 32-bit integers, which Spark moves far faster
 than arrays, and which ``numpy.frombuffer`` reads as they are.
 """
 
 import os
+import re
 from collections.abc import Callable
-from itertools import chain, islice
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyarrow import compute
 from tokenizers import Tokenizer
 
-from marketframe.llm.workers import binary_column, flat_bytes, per_worker, slices
+from marketframe.llm.word_memo import WordMemo, as_strings, no_starts
+from marketframe.llm.workers import binary_column
 
 ID = np.dtype("<u4")
 
-_SLICE_BYTES = 2 << 20
-_WORDS_PER_CALL = 2_000
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 32
+# The first bytes of the white space beyond ASCII, and of some other characters.
+_MAYBE_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
 
-_BYTES = np.arange(256)
-_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
-_OTHER_ASCII = (_BYTES < 0x80) & ~_LETTER
-# First bytes of characters that are surely not white space. These four can begin Unicode spaces.
-_VISIBLE = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+# Latin, Greek and Cyrillic letters. No normal form joins one of them to another.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 
 # Has every kind of place at which ``word_starts`` cuts.
 _PROBE = "It's  one, two (three)\n\nfour5 \t six.\nSeven  été-x ΟΔΟΣ a \n b_c of the\r\nend "
@@ -44,86 +41,27 @@ def read_definition(path: str) -> str:
         return file.read()
 
 
-def token_ids(
-    spark: SparkSession, tokenizer_path: str, text: Column, end_id: int | None = None
-) -> Column:
-    """The ids of the UTF-8 bytes ``text``, followed by ``end_id`` if one is given.
-
-    No special token is added, and the name of one inside a text is ordinary text.
-    """
-    encoder = per_worker(spark, read_definition(tokenizer_path), Encoder)
-
-    def encode(texts: pa.Array) -> pa.Array:
-        return encoder().encode(texts)
-
-    ids = F.arrow_udf(encode, "binary")(text)
-    return ids if end_id is None else F.concat(ids, F.lit(np.array(end_id, ID).tobytes()))
-
-
 def word_starts(data: np.ndarray) -> np.ndarray:
     """Marks bytes before which a tokenizer that first splits text into words always splits.
 
     These are the byte after a run of letters, the space or line break before a visible character,
     and a visible character after a line break.
     """
+    letter = (data | 0x20) - ord("a") < 26
+    visible = np.logical_and.reduce([data > 0x20, *(data != first for first in _MAYBE_SPACE)])
+    new_line = (data[:-1] == 0x0A) & visible[1:]
     starts = np.zeros(len(data), bool)
-    before, after = data[:-1], data[1:]
-    visible = _VISIBLE.take(after)
-    new_line = (before == 0x0A) & visible
-    starts[1:] = new_line | (_LETTER.take(before) & _OTHER_ASCII.take(after))
-    starts[:-1] |= new_line | ((before == 0x20) & visible)
+    starts[1:] = new_line | (letter[:-1] & ~letter[1:] & (data[1:] < 0x80))
+    starts[:-1] |= new_line | ((data[:-1] == 0x20) & visible[1:])
     return starts
 
 
-class WordMemo:
-    """Applies a costly function of words to texts, remembering a bounded number of its answers."""
-
-    def __init__(
-        self,
-        find_starts: Callable[[np.ndarray], np.ndarray],
-        answer: Callable[[list[bytes]], list],
-        answer_type: pa.DataType,
-    ):
-        self._find_starts = find_starts
-        self._answer = answer
-        self._answer_type = answer_type
-        self._known: dict[bytes, object] = {}
-
-    def apply(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The answer for every word of ``texts`` in turn, and the bounds of each text's words."""
-        data, text_bounds = flat_bytes(texts)
-        cuts = np.append(self._find_starts(data), True)
-        # Whether a text's last byte starts a word must not depend on the next text.
-        cuts[text_bounds - 1] = False
-        cuts[text_bounds] = True
-        word_bounds = np.flatnonzero(cuts)
-        words = binary_column(data, word_bounds).dictionary_encode()
-        answers = pa.array(self._look_up(words.dictionary.to_pylist()), self._answer_type)
-        return answers.take(words.indices), np.searchsorted(word_bounds, text_bounds)
-
-    def _look_up(self, words: list[bytes]) -> list:
-        answers = list(map(self._known.get, words))
-        missing = [place for place, answer in enumerate(answers) if answer is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            self._make_room()
-            places = missing[first : first + _WORDS_PER_CALL]
-            for place, answer in zip(places, self._answer([words[place] for place in places])):
-                answers[place] = answer
-                if len(words[place]) <= _LONGEST_REMEMBERED:
-                    self._known[words[place]] = answer
-        return answers
-
-    def _make_room(self) -> None:
-        """Frequent words are met early, so the older half is the one worth keeping."""
-        if len(self._known) >= _REMEMBERED_WORDS:
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
-
-
 class Encoder:
-    """Gives the ids that a tokenizer gives.
+    """Gives the ids that a tokenizer gives. The name of a special token is ordinary text.
 
-    A tokenizer that cuts elsewhere than ``word_starts`` assumes, or marks the beginning of a text,
-    fails a probe and is then handed whole texts.
+    Texts are encoded word by word. Most of the tokenizer's time goes into preparing a word for its
+    model, so a word of plain letters is respelt letter by letter and handed to the model directly.
+    A tokenizer for which either shortcut changes the ids of a probe is handed whole texts instead.
     """
 
     def __init__(self, definition: str):
@@ -133,28 +71,39 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = WordMemo(word_starts, self._encode_whole, pa.binary())
-        probe = [_PROBE.encode()]
-        if self.encode(pa.array(probe)).to_pylist() != self._encode_whole(probe):
-            self._words = WordMemo(no_starts, self._encode_whole, pa.binary())
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """One binary value of ids for each binary value of UTF-8 text."""
-        parts = [pa.array([], pa.binary())]
-        for rows in slices(texts, _SLICE_BYTES):
-            word_ids, text_bounds = self._words.apply(texts[rows])
-            data, word_bounds = flat_bytes(word_ids)
-            parts.append(binary_column(data, word_bounds[text_bounds]))
-        return pa.concat_arrays(parts)
-
-    def _encode_whole(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encoded = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encoded]
-        data = np.fromiter(chain.from_iterable(ids), ID)
-        return binary_column(data, ID.itemsize * np.cumsum([0, *map(len, ids)])).to_pylist()
-
-
-def no_starts(data: np.ndarray) -> np.ndarray:
-    """Makes a ``WordMemo`` take each text as one word."""
-    return np.zeros(len(data), bool)
+        self._model = self._tokenizer.model
+        plain = "".join(letter for letter in _LETTERS if len(self._prepared(f"a{letter}a")) == 1)
+        self._plain_word = re.compile(f" ?[a{plain}]+")
+        self._spelling = {ord(letter): "".join(self._prepared(letter)) for letter in plain}
+        self._spelling[ord(" ")] = "".join(self._prepared(" a")).removesuffix("a")
+        self._words = WordMemo(word_starts, partial(_id_column, self._word_ids))
+        if self.encode(pa.array([_PROBE.encode()]))[0].as_py() != _packed(self._text_ids(_PROBE)):
+            self._words = WordMemo(no_starts, partial(_id_column, self._text_ids))
+
+    def encode(self, texts: pa.Array, end_id: int | None = None) -> pa.Array:
+        """The ids of each binary value of UTF-8 text, followed by ``end_id`` if one is given."""
+        end = _packed([] if end_id is None else [end_id])
+        return compute.binary_join_element_wise(self._words.apply(texts), end, b"")
+
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _word_ids(self, word: str) -> list[int]:
+        if self._plain_word.fullmatch(word):
+            return [token.id for token in self._model.tokenize(word.translate(self._spelling))]
+        return self._text_ids(word)
+
+    def _prepared(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, ID).tobytes()
+
+
+def _id_column(encode: Callable[[str], list[int]], texts: pa.Array) -> pa.Array:
+    ids = list(map(encode, as_strings(texts)))
+    data = np.fromiter(chain.from_iterable(ids), ID)
+    return binary_column(data, ID.itemsize * np.cumsum([0, *map(len, ids)]))

@@ -8,9 +8,9 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from marketframe.llm import tokenizing
 from marketframe.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
-from marketframe.llm.tokenizing import ID, Encoder, WordMemo, read_definition, tokenizer_file
+from marketframe.llm.tokenizing import ID, Encoder, read_definition, tokenizer_file, word_starts
+from marketframe.llm.word_memo import WordMemo
 from tests.llm.corpus import ODD_TEXTS
 
 BITS = [*"aBs'  \n\n\t\r.,1<|>é \u0085 　́\x1f\x7fΣЖ漢", "'ll", "the", "<|endoftext|>"]
@@ -25,7 +25,9 @@ def encoded(encoder, texts):
 def test_ids_equal_those_of_whole_texts(name, plain_ids):
     pick = random.Random(1)
     texts = ODD_TEXTS + ["".join(pick.choices(BITS, k=pick.randrange(12))) for _ in range(20_000)]
+    texts += [f"a{chr(point)} {chr(point)}{chr(point + 1)}" for point in range(0x600)]
     encoder = Encoder(read_definition(tokenizer_file(name)))
+    assert encoder._words._find_starts is word_starts
     assert encoded(encoder, texts) == [plain_ids(name, text) for text in texts]
     assert encoded(encoder, []) == []
     assert encoded(encoder, ["", ""]) == [[], []]
@@ -39,16 +41,15 @@ def test_a_tokenizer_that_marks_the_start_of_a_text_gets_whole_texts():
     assert encoded(Encoder(json.dumps(definition)), [text]) == [expected]
 
 
-def test_a_word_is_asked_for_once_until_the_memory_is_full(monkeypatch):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 4)
-    asked = []
+@pytest.mark.parametrize("slot_bits", [1, 16])
+def test_a_memo_of_any_size_answers_rightly_and_a_roomy_one_asks_once(slot_bits):
+    asked, long = [], b" " + b"w" * 30
 
-    def lengths(words):
-        asked.extend(words)
-        return list(map(len, words))
+    def shout(words):
+        asked.extend(words.to_pylist())
+        return pa.array([word.upper() for word in words.to_pylist()], pa.binary())
 
-    memo = WordMemo(tokenizing.word_starts, lengths, pa.int64())
-    for text in (b" a bb a", b" bb c d", b" e", b" a d"):
-        answers, _ = memo.apply(pa.array([text]))
-        assert sum(answers.to_pylist()) == len(text)
-    assert asked == [b" a", b" bb", b" c", b" d", b" e", b" d"]
+    memo = WordMemo(word_starts, shout, slot_bits)
+    for text in (b" a bb a", b" bb c d" + long, b"", b" a d" + long):
+        assert memo.apply(pa.array([text])).to_pylist() == [text.upper()]
+    assert slot_bits == 1 or asked == [b" a", b" bb", b" c", b" d", long, long]
