@@ -18,7 +18,8 @@ def parse_document(text: Column, data_type: str) -> Column:
 
     On its own ``from_json`` ignores trailing text, takes an object for an array of one and keeps
     the readable part of a damaged body. Reading the text as a field of an envelope, whose last
-    field must be reached without damage, rules out all three.
+    field must be reached without damage, rules out all three. A tail that passes for more fields
+    of the envelope is caught by also reading the text as the only element of an array.
     """
     envelope = F.from_json(
         F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}')),
@@ -26,7 +27,8 @@ def parse_document(text: Column, data_type: str) -> Column:
         _STRICT_JSON,
     )
     intact = F.filter(F.array(envelope), lambda read: read["complete"] & read["damage"].isNull())
-    return F.get(intact, 0)["body"]
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(is_one_value, F.get(intact, 0)["body"])
 
 
 def parse_objects(text: Column, fields: str, under: str | None = None) -> Column:
