@@ -27,7 +27,11 @@ def comoving_pairs(candles: DataFrame, min_similarity: float = MIN_SIMILARITY) -
 
 
 def comovement_groups(candles: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """Each pair's family, named after its least symbol: all that a chain of matches reaches."""
+    """Each pair's family, named after its least symbol: all that a chain of matches reaches.
+
+    Candidates come from hashing, as comparing all series with all would not scale. No false link is
+    made. A true one is missed with a chance of at most 1e-12, and less the closer the two are.
+    """
     groups = CosineSearch(return_vectors(candles), min_similarity, _LINK_MISS_CHANCE).groups()
     members = groups.withColumnsRenamed({"id": "symbol", "component": "group_symbol"})
     sizes = members.groupBy("group_symbol").agg(F.count("*").alias("group_size"))

@@ -23,19 +23,25 @@ _MIN_SPREAD = 0.4
 # A short history is uncertain: with only this many hours, its variance counts double.
 _UNCERTAIN_HOURS = 6
 
+# A pair that moves in at most this share of its hours is pegged. Its few moves may all be bad
+# prints, so its flat hours teach its usual range instead, each counting as this small one.
+_PEGGED_SHARE = 0.1
+_FLOOR_RANGE = 1e-3
+
 
 def candle_anomaly_scores(candles: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
     """How many standard deviations each candle lies above normal, in three ways and at most.
 
     ``range_score`` catches one wrong price, ``jump_score`` a candle that is shifted as a whole, and
     ``volume_score`` a wrong quantity. ``reason`` names the highest of them for a flagged candle.
-    Hours without a move or without volume have no logarithm: they teach nothing and score 0.
+    Hours without a move or without volume have no logarithm: they score 0, and unless the pair is
+    pegged they teach nothing.
     """
+    span = F.log(F.col("high_price") / F.col("low_price"))
+    moving_share = F.avg((span > 0).cast("int")).over(Window.partitionBy("symbol"))
+    floor = F.when(moving_share <= _PEGGED_SHARE, _FLOOR_RANGE)
     measured = candles.withColumns(
-        {
-            "range": F.log(F.log(F.col("high_price") / F.col("low_price"))),
-            "volume": F.log("volume_crypto"),
-        }
+        {"range": F.log(F.greatest(span, floor)), "volume": F.log("volume_crypto")}
     )
     profiled = measured.withColumns(
         {"jump": F.log(_jump()), "usual_range": _usual("range"), "usual_volume": _usual("volume")}

@@ -116,6 +116,27 @@ def test_planted_market_phases_get_their_names():
     assert np.mean(np.array(regimes) == np.repeat(list(phases), 200)) > 0.9
 
 
+def test_the_market_return_is_the_true_mean_however_large_a_move():
+    candles = valid(series("A", [2, 3]) + series("B", [1, 1]) + series("C", [1, 1]))
+    hours = clusters.regime_features(candles)
+    assert in_time_order(hours, "market_return") == [0, pytest.approx(np.log(1.5) / 3)]
+    assert in_time_order(hours, "median_return") == [0, 0]
+
+
+def test_a_bad_print_in_a_pegged_series_is_flagged_alone():
+    # Made-up faults: a tenfold candle, a tenfold close, and a low that is 3% off.
+    faults = {"WHOLE": (10.0, {}), "CLOSE": (10.0, {"open": 1.0, "low": 1.0})}
+    faults["WICK"] = (1.0, {"low": 0.97})
+    rows = [candle(symbol, 200, close, **rest) for symbol, (close, rest) in faults.items()]
+    rows += [row for symbol in faults for row in series(symbol, [1] * 200 + [None] + [1] * 200)]
+    flagged = anomalies.candle_anomaly_scores(valid(rows)).where("is_anomaly")
+    assert rows_of(flagged, "symbol", "price_timestamp", "reason") == [
+        ("CLOSE", hour(200), "range"),
+        ("WHOLE", hour(200), "jump"),
+        ("WICK", hour(200), "range"),
+    ]
+
+
 def test_planted_bad_prints_are_flagged_and_their_neighbours_are_not():
     random = np.random.default_rng(10)
     wicks, volumes = random.lognormal(-6, 0.5, 500), random.lognormal(5, 0.7, 500)
