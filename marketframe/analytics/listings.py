@@ -11,7 +11,7 @@ from marketframe.analytics.returns import hourly_returns
 from marketframe.feeds.listing import newest_entries
 from marketframe.models.marts import top_rank_flag
 from marketframe.operators.as_of import as_of_join, versions
-from marketframe.operators.keyed import broadcast_if_small, prefilter
+from marketframe.operators.keyed import broadcast_if_small
 from marketframe.sources.schemas import TableSpec
 from marketframe.sources.scratch import materialize
 
@@ -85,14 +85,15 @@ def top_ten_tenures(top_assets: DataFrame) -> DataFrame:
 def top_ten_index(candles: DataFrame, top_assets: DataFrame) -> DataFrame:
     """An equal-weight hourly index of the top assets of the latest run before each hour.
 
-    Pairs that were never among the top assets are dropped at the scan, before any shuffle.
+    Only the pairs that were ever among the top assets, at most ten per run, pass the scan.
     The window that compounds the returns has no partition, and sees one row per hour.
     """
     tenures = top_ten_tenures(top_assets).withColumnRenamed("pair_symbol", "symbol")
     stays = materialize(tenures, "tenures")
+    members = [symbol for (symbol,) in stays.select("symbol").distinct().collect()]
     time = F.col("price_timestamp")
     hours = (
-        hourly_returns(prefilter(candles, F.col("symbol"), stays.select("symbol")))
+        hourly_returns(candles.where(F.col("symbol").isin(members)))
         .join(broadcast_if_small(stays), "symbol")
         .where((time >= F.col("entered_at")) & (F.isnull("left_at") | (time < F.col("left_at"))))
         .groupBy(time)

@@ -8,6 +8,7 @@ from marketframe.analytics import (
     currency,
     gaps,
     listings,
+    order_flow,
     risk,
     rollups,
     screening,
@@ -21,8 +22,14 @@ from marketframe.models.queries import clean_assets, clean_fx_rates
 from marketframe.models.staging import dedup_candles, rename_candles
 from marketframe.operators.series import SeriesWindows
 from marketframe.quality.validation import scan_valid_candles
-from marketframe.sources.inputs import scan_replies, scan_source
-from marketframe.sources.schemas import ARCHIVE_REPLIES, CANDLES, EXCHANGE_REPLIES, LISTING_PAGES
+from marketframe.sources.inputs import scan_source
+from marketframe.sources.schemas import (
+    ARCHIVE_REPLIES,
+    CANDLE_PAGES,
+    CANDLES,
+    EXCHANGE_REPLIES,
+    LISTING_PAGES,
+)
 from marketframe.sources.table import scratch_table
 
 
@@ -54,6 +61,11 @@ def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.daily_top_movers(candles, clean_assets(spark, data_dir))
 
 
+def daily_order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's daily buying pressure and mean trade size."""
+    return order_flow.daily_order_flow(scan_source(spark, data_dir, CANDLE_PAGES))
+
+
 def turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traded value by pair and month, with subtotals and a grand total."""
     candles = scan_valid_candles(spark, data_dir)
@@ -80,19 +92,19 @@ def local_return_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asset_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the versions of every listed asset to a history table, and return it."""
-    history = listings.asset_history(listed_assets(scan_replies(spark, data_dir, LISTING_PAGES)))
+    history = listings.asset_history(listed_assets(scan_source(spark, data_dir, LISTING_PAGES)))
     return scratch_table(spark, listings.ASSET_HISTORY).replace(history)
 
 
 def pair_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each USDT pair became tradable or stopped being so."""
-    statuses = pair_statuses(scan_replies(spark, data_dir, EXCHANGE_REPLIES))
+    statuses = pair_statuses(scan_source(spark, data_dir, EXCHANGE_REPLIES))
     return listings.pair_status_history(statuses)
 
 
 def point_in_time_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candle with the market-cap rank known at its hour."""
-    listed = listed_assets(scan_replies(spark, data_dir, LISTING_PAGES))
+    listed = listed_assets(scan_source(spark, data_dir, LISTING_PAGES))
     return listings.point_in_time_ranks(scan_valid_candles(spark, data_dir), listed)
 
 
@@ -150,8 +162,10 @@ def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The screener: every tracked asset with its newest price, signals and 24-hour change."""
-    signals, _ = _signals(spark, data_dir)
     fx, coins = clean_fx_rates(spark, data_dir), clean_assets(spark, data_dir)
+    versions = rename_candles(scan_source(spark, data_dir, CANDLES))
+    recent = screening.recent_versions(versions, coins)
+    signals = screening.priced_signals(dedup_candles(recent), SeriesWindows(versions))
     return screening.latest_signals(signals, fx, coins)
 
 
@@ -188,7 +202,10 @@ def comoving_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs, grouped into families that move together."""
+    """All pairs, grouped into families that move together.
+
+    A link between two pairs is missed with a chance of at most 1e-12.
+    """
     return comovement.comovement_groups(scan_valid_candles(spark, data_dir))
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketframe.functions.indicators import rsi_zone
-from marketframe.functions.times import add_hours, is_on_the_hour, time_of_day
+from marketframe.functions.times import add_hours, day_of, is_on_the_hour, time_of_day
 from marketframe.models.marts import asset_dimension
-from marketframe.models.signals import with_signals
+from marketframe.models.signals import LOOKBACK_ROWS, with_signals
 from marketframe.models.staging import CANDLE_KEY, convert_close
-from marketframe.operators.keyed import keep_greatest
+from marketframe.operators.keyed import join_before_reducing, keep_greatest
 from marketframe.operators.median import exact_median
 from marketframe.operators.series import SeriesWindows
 from marketframe.settings import RSI_ROWS
@@ -24,6 +24,36 @@ def priced_signals(staged: DataFrame, windows: SeriesWindows) -> DataFrame:
     return with_signals(keyed, windows).where(F.col("price_usd") > 0)
 
 
+def recent_versions(versions: DataFrame, coins: DataFrame) -> DataFrame:
+    """The candle versions that the tracked pairs' newest priced signals can depend on.
+
+    Which row is the newest with a price shows only after deduplicating. But it lies no earlier than
+    the last hour in which every version has one. So a pair needs that day, the later ones, and as
+    many earlier ones as fill a frame. All of this follows from two bit masks of hours per day.
+    """
+    day = day_of("price_timestamp")
+    hour_bit = F.expr("shiftleft(1, hour(price_timestamp))")
+    unpriced_bit = F.when(F.col("price_usd") > 0, 0).otherwise(hour_bit)
+    days = (
+        versions.dropna(subset=list(CANDLE_KEY))
+        .groupBy("symbol", day.alias("day"))
+        .agg(F.bit_or(hour_bit).alias("hours"), F.bit_or(unpriced_bit).alias("doubtful"))
+        .join(coins, "symbol", "left_semi")
+    )
+    backwards = Window.partitionBy("symbol").orderBy(F.desc("day"))
+    later_days = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    is_history = F.bool_or(F.col("hours") != F.col("doubtful")).over(later_days)
+    starts = (
+        days.withColumn("history", F.when(is_history, F.bit_count("hours")))
+        .withColumn("found", F.zeroifnull(F.sum("history").over(later_days)))
+        .where(F.col("found") < LOOKBACK_ROWS)
+        .groupBy("symbol")
+        .agg(F.min("day").alias("first_day"))
+    )
+    recent = join_before_reducing(versions, materialize(starts, "first-days"), ["symbol"])
+    return recent.where(day >= F.col("first_day")).drop("first_day")
+
+
 def latest_signals(signals: DataFrame, fx: DataFrame, coins: DataFrame) -> DataFrame:
     """Every tracked asset with its newest price and signals, and its change over 24 hours."""
     readings = ["moving_avg_7d_usd", "rsi_14h", "trend_signal"]

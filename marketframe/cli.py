@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +19,7 @@ from marketframe.session import build_session
 from marketframe.settings import CANDLES_PER_RUN
 from marketframe.sources.csv_export import export_csv
 from marketframe.sources.inputs import scan_plain
-from marketframe.sources.table import Table
 from marketframe.streaming import pages, prices, trades
-from marketframe.streaming.live_table import LiveTotals, PricedTable
 
 _LIVE_TABLES = {
     live.spec.name: live
@@ -68,11 +66,9 @@ def _catch_up(args: argparse.Namespace) -> None:
 
 
 def _publish(args: argparse.Namespace) -> None:
-    """Rebuild the four marts from the stored tables."""
+    """Rebuild the staging views and the marts from the stored tables, in the catalog too."""
     store = _store(args)
     publish.publish_marts(store.spark, scheduled.stored_models(store), store.root)
-    if args.catalog_schema:
-        publish.register_marts(store.spark, store.root, args.catalog_schema)
 
 
 def _test(args: argparse.Namespace) -> int:
@@ -89,43 +85,43 @@ def _run(args: argparse.Namespace) -> int:
 
 
 def _revise(args: argparse.Namespace) -> None:
-    """Let all landed candles replace the stored ones, and update the two price marts in place."""
+    """Let all landed candles replace the stored ones, and update the published models in place."""
     scheduled.apply_revisions(_store(args), args.landing or args.data)
 
 
 def _export(args: argparse.Namespace) -> None:
     """Write a published mart as CSV, and print the folder."""
     mart = publish.mart_tables(build_session(), args.data)[args.mart]
-    print(export_csv(mart.read_existing(), f"{args.to}/{args.mart}"))
+    days = {end: day for end in ("first", "last") if (day := getattr(args, end))}
+    if days and not mart.spec.time_column:
+        raise ValueError(f"{args.mart} is not stored by time")
+    rows = mart.read_days(**days) if days else mart.read_existing()
+    print(export_csv(rows, f"{args.to}/{args.mart}"))
 
 
 def _stream(args: argparse.Namespace) -> None:
     """Keep a live table current from a folder of landed files."""
-    store, kind = _store(args), _LIVE_TABLES[args.table]
-    options = {}
-    if issubclass(kind, PricedTable):
-        models = scheduled.stored_models(store)
-        options = {"fx": models.stg_fx_rates, "coins": models.stg_coins}
-    elif issubclass(kind, LiveTotals):
-        options = {"max_lateness": args.max_lateness, "state_partitions": args.state_partitions}
-    live = kind(store.spark, store.root, **options)
+    live = _LIVE_TABLES[args.table](build_session(), args.data)
     live.start(args.files, args.every, args.max_files).awaitTermination()
 
 
 def _unused(args: argparse.Namespace) -> None:
     """Print the paths that the tables no longer use; they can go while no job is running."""
     store = _store(args)
-    marts = publish.mart_tables(store.spark, store.root).values()
+    place = store.spark, store.root
+    models = (publish.staged_tables(*place) | publish.mart_tables(*place)).values()
     reports = (scheduled.report_table(store, spec) for spec in (LOAD_REPORT, QUALITY_REPORT))
-    live = (Table(store.spark, store.root, kind.spec) for kind in _LIVE_TABLES.values())
-    for table in (*store.tables, *marts, *reports, *live):
+    live = (table for kind in _LIVE_TABLES.values() for table in kind(*place).tables)
+    for table in (*store.tables, store.page_log, *models, *reports, *live):
         for path in table.unused_paths():
             print(path)
 
 
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or save all of them."""
-    result = QUERIES[args.name](build_session(), args.data)
+    # Some queries publish scratch copies, which must not take over a shared catalog.
+    spark = build_session(conf={"spark.sql.catalogImplementation": "in-memory"})
+    result = QUERIES[args.name](spark, args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -179,9 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     command("import", _import, data).add_argument("source", help="the folder of the copies")
     command("ingest", _ingest, loader)
     command("catch-up", _catch_up, loader)
-    command("publish", _publish, data).add_argument(
-        "--catalog-schema", help="also register the marts in this schema of the Spark catalog"
-    )
+    command("publish", _publish, data)
     command("test", _test, data)
     command("run", _run, loader)
     command("revise", _revise, landing)
@@ -189,14 +183,14 @@ def _parser() -> argparse.ArgumentParser:
     export = command("export", _export, data)
     export.add_argument("mart", choices=[mart.name for mart in MARTS])
     export.add_argument("--to", required=True, help="the folder of the exports")
+    for end in ("first", "last"):
+        export.add_argument(f"--{end}", type=date.fromisoformat, help=f"the {end} day to export")
 
     stream = command("stream", _stream, data)
     stream.add_argument("table", choices=_LIVE_TABLES)
     stream.add_argument("--files", required=True, help="the folder in which new files land")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--max-files", type=int, help="the most files to take in one batch")
-    stream.add_argument("--max-lateness", help="let totals forget older events, such as '3 days'")
-    stream.add_argument("--state-partitions", type=int, help="for new totals (default: the cores)")
 
     command("unused", _unused, data)
     query = command("query", _query, data)

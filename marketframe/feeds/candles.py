@@ -17,10 +17,11 @@ from marketframe.operators.keyed import join_summary, keep_greatest
 from marketframe.sources.schemas import CANDLES, TableSpec
 from marketframe.sources.scratch import materialize
 
-# Positions within a candle. The five after the close time are not used.
+# Positions within a candle. The five after the close time are not stored.
 _OPEN_TIME = 0
 _AMOUNTS = {"open": 1, "high": 2, "low": 3, "close": 4, "volume": 5}
 _CLOSE_TIME = 6
+_TRADED_VALUE, _TRADE_COUNT, _TAKER_BUY_VALUE = 7, 8, 10
 _CANDLE_LENGTH = 12
 _PAGE_TYPE = "array<array<string>>"
 
@@ -51,8 +52,11 @@ def page_defect() -> Column:
     )
 
 
-def parse_candles(pages: DataFrame) -> DataFrame:
-    """The typed candles of every good page; a page that landed twice gives them twice."""
+def parse_candles(pages: DataFrame, *extra: Column | str) -> DataFrame:
+    """The typed candles of every good page; a page that landed twice gives them twice.
+
+    ``extra`` columns may use those of the page, and ``candle``, the values as they were sent.
+    """
     accepted = F.from_json(F.when(page_defect().isNull(), F.col("payload")), _PAGE_TYPE)
     candle = F.col("candle")
     return pages.select("*", F.posexplode(accepted).alias("pos", "candle")).select(
@@ -63,12 +67,27 @@ def parse_candles(pages: DataFrame) -> DataFrame:
         from_epoch_millis(candle[_OPEN_TIME].cast("bigint")).alias("open_time"),
         *(candle[position].cast("double").alias(name) for name, position in _AMOUNTS.items()),
         from_epoch_millis(candle[_CLOSE_TIME].cast("bigint")).alias("close_time"),
+        *extra,
     )
 
 
+def last_open_time() -> Column:
+    """The latest open time in a good page; null if the page is empty."""
+    candles = F.from_json("payload", _PAGE_TYPE)
+    open_times = F.transform(candles, lambda candle: candle[_OPEN_TIME].cast("bigint"))
+    return from_epoch_millis(F.array_max(open_times))
+
+
 def typed_candles(pages: DataFrame) -> DataFrame:
-    """One typed candle per good reply and position in it."""
-    return parse_candles(distinct_replies(pages.where(succeeded())))
+    """One typed candle per good reply and position in it.
+
+    The few replies that landed twice are found from the ids, and only their bodies are shuffled.
+    """
+    answered = pages.where(succeeded())
+    repeats = answered.groupBy("reply_id").count().where(F.col("count") > 1).select("reply_id")
+    repeats = materialize(repeats, "repeated-replies")
+    once, again = (answered.join(repeats, "reply_id", how) for how in ("left_anti", "left_semi"))
+    return parse_candles(once.unionByName(distinct_replies(again)))
 
 
 def newest_candles(pages: DataFrame) -> DataFrame:
@@ -76,6 +95,18 @@ def newest_candles(pages: DataFrame) -> DataFrame:
     return newest_versions(parse_candles(pages))
 
 
+def newest_order_flow(pages: DataFrame) -> DataFrame:
+    """The trades, traded value and takers' buying of ``newest_candles``; null if unreadable."""
+    candle = F.col("candle")
+    flow = parse_candles(
+        pages,
+        whole_number(candle[_TRADE_COUNT]).alias("n_trades"),
+        decimal_number(candle[_TRADED_VALUE]).alias("turnover_usd"),
+        decimal_number(candle[_TAKER_BUY_VALUE]).alias("taker_buy_usd"),
+    )
+    return newest_versions(flow.drop(*_AMOUNTS, "close_time"))
+
+
 def newest_versions(candles: DataFrame) -> DataFrame:
     """Of parsed candles with one key, that of the newest reply and the last position in it."""
     return keep_greatest(candles, CANDLES.key, [*FETCH_ORDER, "pos"])
@@ -95,14 +126,19 @@ def rejected_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def feed_health(pages: DataFrame) -> DataFrame:
-    """Per hour, how many replies the feed gave and what became of them.
+def page_verdicts(pages: DataFrame) -> DataFrame:
+    """Each reply once, with its ``defect`` or else its ``length`` in candles.
 
     Pages are judged where they are read, so only their verdicts are shuffled to drop repeats.
     """
+    if_good = F.when(F.col("defect").isNull(), F.json_array_length("payload")).alias("length")
+    judged = pages.withColumn("defect", page_defect())
+    return judged.select(*FETCH_ORDER, "defect", if_good).distinct()
+
+
+def feed_health(verdicts: DataFrame) -> DataFrame:
+    """Per hour, how many replies the feed gave and what became of them."""
     defect, length = F.col("defect"), F.col("length")
-    if_good = F.when(defect.isNull(), F.json_array_length("payload")).alias("length")
-    verdicts = pages.withColumn("defect", page_defect()).select(*FETCH_ORDER, defect, if_good)
     counts = {
         "n_replies": F.count("*"),
         "n_http_errors": F.count_if(defect == "http"),
@@ -111,8 +147,7 @@ def feed_health(pages: DataFrame) -> DataFrame:
         "n_candles": F.coalesce(F.sum(length), F.lit(0)),
     }
     return (
-        verdicts.distinct()
-        .groupBy(F.window("fetched_at", "1 hour"))
+        verdicts.groupBy(F.window("fetched_at", "1 hour"))
         .agg(*(count.alias(name) for name, count in counts.items()))
         .select(F.col("window.start").alias("hour_start"), *counts)
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.feeds import candles, exchange, listing, rates, trades
-from marketframe.sources.inputs import scan_replies, scan_source
+from marketframe.sources.inputs import scan_source
 from marketframe.sources.schemas import (
     ARCHIVE_REPLIES,
     CANDLE_PAGES,
@@ -22,7 +22,7 @@ def parse_exchange_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tradable_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that could be traded against USDT in each loader run."""
-    return exchange.tradable_pairs(scan_replies(spark, data_dir, EXCHANGE_REPLIES))
+    return exchange.tradable_pairs(scan_source(spark, data_dir, EXCHANGE_REPLIES))
 
 
 def parse_market_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +50,10 @@ def typed_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_candle_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages that cannot be loaded to a quarantine table, and list them."""
-    rejected = candles.rejected_pages(scan_replies(spark, data_dir, CANDLE_PAGES))
+    rejected = candles.rejected_pages(scan_source(spark, data_dir, CANDLE_PAGES))
     return scratch_table(spark, candles.REJECTED_PAGES).replace(rejected).drop("payload")
 
 
 def hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly candles built from single trades."""
-    return trades.hourly_candles(scan_source(spark, data_dir, TRADES))
+    return trades.hourly_candles(trades.counted_trades(scan_source(spark, data_dir, TRADES)))

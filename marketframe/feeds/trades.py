@@ -13,8 +13,14 @@ def priced_trades(trades: DataFrame) -> DataFrame:
     return trades.where((F.col("price") > 0) & (F.col("quantity") > 0))
 
 
+def counted_trades(deliveries: DataFrame) -> DataFrame:
+    """Each priced trade once. Its deliveries are equal, so a whole-row distinct is enough."""
+    columns = ["trade_id", "symbol", "trade_time", "price", "quantity"]
+    return priced_trades(deliveries).select(*columns).distinct()
+
+
 def hourly_candles(trades: DataFrame) -> DataFrame:
-    """One candle per pair and clock hour that has trades; the trade id orders equal times."""
+    """One candle per pair and clock hour of counted trades; the trade id orders equal times."""
     in_order = F.struct("trade_time", "trade_id")
     close_time = F.timestamp_add("MILLISECOND", F.lit(CANDLE_SPAN_MILLIS), "window.start")
     measures = {
@@ -28,8 +34,7 @@ def hourly_candles(trades: DataFrame) -> DataFrame:
         "n_trades": F.count("*"),
     }
     return (
-        _counted_once(trades)
-        .withColumn("window", F.window("trade_time", "1 hour"))
+        trades.withColumn("window", F.window("trade_time", "1 hour"))
         .groupBy("symbol", "window")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
         .select("symbol", F.col("window.start").alias("open_time"), *measures)
@@ -37,10 +42,9 @@ def hourly_candles(trades: DataFrame) -> DataFrame:
 
 
 def sliding_vwap(trades: DataFrame) -> DataFrame:
-    """Each pair's volume-weighted price over one hour, for every quarter hour."""
+    """Each pair's volume-weighted price over one hour of counted trades, every quarter hour."""
     return (
-        _counted_once(trades)
-        .groupBy("symbol", F.window("trade_time", VWAP_WINDOW, VWAP_STEP))
+        trades.groupBy("symbol", F.window("trade_time", VWAP_WINDOW, VWAP_STEP))
         .agg(
             F.count("*").alias("n_trades"),
             F.sum("quantity").alias("volume"),
@@ -57,11 +61,5 @@ def sliding_vwap(trades: DataFrame) -> DataFrame:
     )
 
 
-def _counted_once(trades: DataFrame) -> DataFrame:
-    """Deliveries of one trade are equal, so the cheaper whole-row distinct removes repeats."""
-    columns = ["trade_id", "symbol", "trade_time", "price", "quantity"]
-    return priced_trades(trades).select(*columns).distinct()
-
-
 def _traded_value() -> Column:
     return F.col("price") * F.col("quantity")

@@ -4,7 +4,7 @@ Spark's ``date_trunc``, ``unix_millis`` and ``timestampdiff`` go through the ses
 shift times that fall in a daylight-saving gap. Nothing here depends on that zone or the host's.
 """
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,16 +37,6 @@ def epoch_seconds(time: Column | str) -> Column:
     return (_column(time) - instant(_EPOCH)).cast("decimal(20,6)")
 
 
-def to_zoned(time: Column | str) -> Column:
-    """The same moment in Spark's zoned type, the only one that can carry a watermark."""
-    return F.timestamp_seconds(epoch_seconds(time))
-
-
-def from_zoned(time: Column | str) -> Column:
-    """The inverse of ``to_zoned``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(time), instant(_EPOCH))
-
-
 def day_of(time: Column | str) -> Column:
     """The calendar date of a timestamp."""
     return _column(time).cast("date")
@@ -59,6 +49,11 @@ def period_of(time: Column | str, unit: str) -> Column:
     return day_of(time) if unit == "day" else F.trunc(day_of(time), unit)
 
 
+def period_start(day: date, unit: str) -> date:
+    """What ``period_of`` gives for one known day."""
+    return day - timedelta(days={"day": 0, "week": day.weekday(), "month": day.day - 1}[unit])
+
+
 def time_of_day(time: Column | str) -> Column:
     """The interval since midnight."""
     return _column(time) - day_of(time).cast("timestamp_ntz")

@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.feeds.candles import newest_candles, page_defect, parse_candles
+from marketframe.feeds.candles import newest_candles, newest_versions, parse_candles
 from marketframe.feeds.replies import FETCH_ORDER
 from marketframe.functions.times import day_of, from_epoch_millis, instant, to_epoch_millis
-from marketframe.operators.keyed import keep_greatest, keep_least
+from marketframe.operators.keyed import join_before_reducing, keep_greatest, keep_least
 from marketframe.settings import CANDLES_PER_RUN, HISTORY_START
 from marketframe.sources.schemas import CANDLES, TableSpec
 from marketframe.sources.scratch import materialize
@@ -38,14 +38,12 @@ def load_cursors(symbols: DataFrame, candles: DataFrame, start: date = HISTORY_S
     return symbols.join(newest, "symbol", "left").withColumn("start_ts", start_ts)
 
 
-def candles_after_cursor(feed: DataFrame, cursors: DataFrame) -> DataFrame:
-    """The candles of tracked pairs that open at or after their pair's cursor.
+def candles_after_cursor(pages: DataFrame, cursors: DataFrame) -> DataFrame:
+    """Every sent version of the tracked pairs' candles that open at or after their cursor.
 
-    ``feed`` has one row per pair and open time, so a pair's many versions never reach the join.
+    Pages of other pairs are dropped unparsed, and earlier candles before anything shuffles them.
     """
-    starts = cursors.select("symbol", from_epoch_millis(F.col("start_ts")).alias("cursor"))
-    due = feed.join(starts, "symbol").where(F.col("open_time") >= F.col("cursor"))
-    return due.drop("cursor")
+    return _due(parse_candles(_with_cursor(pages, cursors), "cursor"))
 
 
 def page_per_symbol(candles: DataFrame, limit: int | None = CANDLES_PER_RUN) -> DataFrame:
@@ -60,27 +58,39 @@ def page_per_symbol(candles: DataFrame, limit: int | None = CANDLES_PER_RUN) ->
 
 
 def sync_candles(
-    table: Table, symbols: DataFrame, feed: DataFrame, limit: int | None = CANDLES_PER_RUN
+    table: Table, symbols: DataFrame, pages: DataFrame, limit: int | None = CANDLES_PER_RUN
 ) -> CandleLoad:
-    """Add each pair's next ``limit`` candles from ``feed``, which has one version of each.
+    """Add the next ``limit`` candles of each of ``symbols``, in the versions sent last."""
+    return load_from(table, current_cursors(table, symbols), pages, limit)
 
-    No key after the cursor can be stored yet, so this upsert is an append and rewrites nothing.
-    """
-    cursors = materialize(load_cursors(symbols, table.read()), "cursors")
-    due = candles_after_cursor(feed, cursors)
+
+def current_cursors(table: Table, symbols: DataFrame) -> DataFrame:
+    """``load_cursors`` as the table stands, worked out once for all the steps of a run."""
+    return materialize(load_cursors(symbols, table.read()), "cursors")
+
+
+def load_from(table: Table, cursors: DataFrame, pages: DataFrame, limit: int | None) -> CandleLoad:
+    """No key after a cursor can be stored yet, so this upsert is an append and rewrites nothing."""
+    due = newest_versions(candles_after_cursor(pages, cursors))
     return CandleLoad(cursors, table.append(page_per_symbol(due, limit)))
 
 
 def backfill_candles(
     table: Table, symbols: DataFrame, pages: DataFrame, limit: int = CANDLES_PER_RUN
 ) -> DataFrame:
-    """Repeat ``sync_candles`` until a run adds nothing; report per pair what each run added."""
-    feed = materialize(newest_candles(pages), "candle-feed")
+    """Repeat the limited load until a run adds nothing; report per pair what each run added.
+
+    The pages are parsed once for all runs.
+    """
+    cursors = current_cursors(table, symbols)
+    backlog = materialize(newest_versions(candles_after_cursor(pages, cursors)), "backlog")
     runs: list[DataFrame] = []
-    while not (runs and runs[-1].isEmpty()):
-        added = sync_candles(table, symbols, feed, limit).added
+    while True:
+        added = table.append(page_per_symbol(_due(_with_cursor(backlog, cursors)), limit))
         runs.append(added.withColumn("run_no", F.lit(len(runs) + 1)))
-    return reduce(DataFrame.unionByName, runs).groupBy("symbol", "run_no").agg(*extent())
+        if added.isEmpty():
+            return reduce(DataFrame.unionByName, runs).groupBy("symbol", "run_no").agg(*extent())
+        cursors = current_cursors(table, symbols)
 
 
 def extent() -> list[Column]:
@@ -100,15 +110,18 @@ def upsert_candles(table: Table, pages: DataFrame) -> DataFrame:
     return table.upsert(newest_candles(pages))
 
 
-def load_report(load: CandleLoad, pages: DataFrame) -> DataFrame:
-    """Per pair: its cursor, the rows added, whether its newest reply was bad, and where it ends."""
+def load_report(load: CandleLoad, verdicts: DataFrame) -> DataFrame:
+    """Per pair: its cursor, the rows added, whether its newest reply was bad, and where it ends.
+
+    ``verdicts`` has the ``defect`` that each reply was logged with, so no page is judged again.
+    """
     added = load.added.groupBy("symbol").agg(
         F.count("*").alias("n_rows"), F.max("open_time").alias("last_added")
     )
-    verdicts = pages.select("symbol", *FETCH_ORDER, page_defect().alias("defect"))
+    newest = keep_greatest(verdicts.drop("last_open_time"), ["symbol"], FETCH_ORDER)
     return (
         load.cursors.join(added, "symbol", "left")
-        .join(keep_greatest(verdicts, ["symbol"], FETCH_ORDER), "symbol", "left")
+        .join(newest, "symbol", "left")
         .select(
             "symbol",
             "start_ts",
@@ -126,8 +139,9 @@ def replay_candle_loads(pages: DataFrame, cursors: DataFrame) -> DataFrame:
     holds it, unless an earlier page already held a later one. That needs no loop: it is a running
     minimum of the fetch order backwards in time, taken within each day and then across days.
     """
-    versions = keep_least(parse_candles(pages), CANDLES.key, [*FETCH_ORDER, -F.col("pos")])
-    first_sent = materialize(candles_after_cursor(versions, cursors), "first-versions").withColumns(
+    due = candles_after_cursor(pages, cursors)
+    versions = keep_least(due, CANDLES.key, [*FETCH_ORDER, -F.col("pos")])
+    first_sent = materialize(versions, "first-versions").withColumns(
         {"day": day_of("open_time"), "page": F.struct(*FETCH_ORDER)}
     )
     backwards = Window.partitionBy("symbol").orderBy(F.desc("day"))
@@ -145,3 +159,12 @@ def replay_candle_loads(pages: DataFrame, cursors: DataFrame) -> DataFrame:
         .where(F.col("page") == F.col("first_to_reach"))
         .select(*CANDLES.columns, "reply_id")
     )
+
+
+def _with_cursor(rows: DataFrame, cursors: DataFrame) -> DataFrame:
+    starts = cursors.select("symbol", from_epoch_millis(F.col("start_ts")).alias("cursor"))
+    return join_before_reducing(rows, starts, ["symbol"])
+
+
+def _due(candles: DataFrame) -> DataFrame:
+    return candles.where(F.col("open_time") >= F.col("cursor")).drop("cursor")

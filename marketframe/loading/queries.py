@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from marketframe.feeds import listing
 from marketframe.feeds import queries as feeds
-from marketframe.feeds.candles import newest_candles
 from marketframe.feeds.exchange import in_latest_run, tradable_pairs
 from marketframe.loading import assets, candles, rates
 from marketframe.loading.store import writable_copy
 from marketframe.settings import DEFAULT_CLOCK
-from marketframe.sources.inputs import scan_replies, scan_source
+from marketframe.sources.inputs import scan_source
 from marketframe.sources.schemas import (
     ARCHIVE_REPLIES,
     ASSETS,
@@ -94,29 +93,29 @@ def load_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candle table after one run has added up to 1,000 candles per tracked pair."""
     table = writable_copy(spark, data_dir, CANDLES)
-    feed = newest_candles(scan_replies(spark, data_dir, CANDLE_PAGES))
-    candles.sync_candles(table, _tracked(spark, data_dir), feed)
+    pages = scan_source(spark, data_dir, CANDLE_PAGES)
+    candles.sync_candles(table, _tracked(spark, data_dir), pages)
     return table.read()
 
 
 def backfill_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each run adds when the candle load is repeated until all pairs have caught up."""
     table = writable_copy(spark, data_dir, CANDLES)
-    pages = scan_replies(spark, data_dir, CANDLE_PAGES)
+    pages = scan_source(spark, data_dir, CANDLE_PAGES)
     return candles.backfill_candles(table, _tracked(spark, data_dir), pages)
 
 
 def upsert_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candle table after every landed candle has replaced or joined the stored ones."""
     table = writable_copy(spark, data_dir, CANDLES)
-    candles.upsert_candles(table, scan_replies(spark, data_dir, CANDLE_PAGES))
+    candles.upsert_candles(table, scan_source(spark, data_dir, CANDLE_PAGES))
     return table.read()
 
 
 def replay_candle_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which reply each candle would come from if the pages were loaded one by one."""
-    pages = scan_replies(spark, data_dir, CANDLE_PAGES)
-    return candles.replay_candle_loads(pages, load_cursors(spark, data_dir))
+    pages = scan_source(spark, data_dir, CANDLE_PAGES)
+    return candles.replay_candle_loads(pages, materialize(load_cursors(spark, data_dir), "cursors"))
 
 
 def _latest_run(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

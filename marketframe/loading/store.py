@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketframe.loading.page_log import PAGE_LOG
 from marketframe.session import run_for_each
 from marketframe.sources.inputs import scan_source
 from marketframe.sources.schemas import ASSETS, CANDLES, RATES, TableSpec
@@ -11,7 +12,7 @@ from marketframe.sources.table import Table, scratch_table
 
 
 class Store:
-    """The asset, rate and candle tables under ``root``."""
+    """The asset, rate and candle tables under ``root``, and the loader's log of candle pages."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -20,6 +21,7 @@ class Store:
         self.rates = Table(spark, root, RATES)
         self.candles = Table(spark, root, CANDLES)
         self.tables = (self.assets, self.rates, self.candles)
+        self.page_log = Table(spark, root, PAGE_LOG)
 
     def ensure_tables(self) -> None:
         """Create the tables that are missing, and leave the others as they are."""

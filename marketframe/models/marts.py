@@ -16,6 +16,7 @@ ASSET_MART = TableSpec(
 RATE_MART = TableSpec(
     "fct_fx_rates", "fx_date date, usd_ngn_rate double, rate_change double", key=("fx_date",)
 )
+# A late rate reprices one day of all pairs, so this mart is stored by day.
 PRICE_MART = TableSpec(
     "fct_price_history",
     "symbol string, coin_name string, price_timestamp timestamp_ntz, "
@@ -24,6 +25,8 @@ PRICE_MART = TableSpec(
     "volume_crypto double, usd_ngn_rate double",
     key=CANDLE_KEY,
     time_column="price_timestamp",
+    period="day",
+    buckets=1,
 )
 
 # The price mart's names for the four staged prices.

@@ -8,37 +8,23 @@ from marketframe.models import marts, signals, staging
 from marketframe.operators.series import SeriesWindows
 from marketframe.sources.inputs import scan_source
 from marketframe.sources.schemas import ASSETS, CANDLES, RATES
+from marketframe.sources.scratch import materialize
 
-STAGING_VIEWS = ("stg_crypto_prices", "stg_fx_rates", "stg_coins", "int_hourly_prices_converted")
+STAGED = (staging.STAGED_CANDLES, staging.STAGED_RATES, staging.STAGED_ASSETS)
+STAGING_VIEWS = (*(spec.name for spec in STAGED), "int_hourly_prices_converted")
 MARTS = (marts.ASSET_MART, marts.RATE_MART, marts.PRICE_MART, signals.SIGNAL_MART)
 
 
-class Models:
-    """Every model over the three stored tables, each planned when it is first asked for."""
+class StagedModels:
+    """Every model over staged candles, rates and assets, each planned when first asked for."""
 
-    def __init__(self, candles: DataFrame, rates: DataFrame, assets: DataFrame):
-        self._candles, self._rates, self._assets = candles, rates, assets
-
-    @classmethod
-    def from_sources(cls, spark: SparkSession, data_dir: str) -> "Models":
-        """The models over plain Parquet copies of the stored tables."""
-        return cls(*(scan_source(spark, data_dir, spec) for spec in (CANDLES, RATES, ASSETS)))
+    def __init__(self, candles: DataFrame, fx: DataFrame, coins: DataFrame):
+        self.stg_crypto_prices, self.stg_fx_rates, self.stg_coins = candles, fx, coins
+        self._windows = SeriesWindows(candles)
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    @cached_property
-    def stg_crypto_prices(self) -> DataFrame:
-        return staging.clean_candles(self._candles)
-
-    @cached_property
-    def stg_fx_rates(self) -> DataFrame:
-        return staging.clean_fx_rates(self._rates)
-
-    @cached_property
-    def stg_coins(self) -> DataFrame:
-        return staging.clean_assets(self._assets)
-
     @cached_property
     def int_hourly_prices_converted(self) -> DataFrame:
         return staging.converted_prices(self.stg_crypto_prices, self.stg_fx_rates, self.stg_coins)
@@ -57,7 +43,25 @@ class Models:
 
     @cached_property
     def fct_crypto_signals(self) -> DataFrame:
-        windows = SeriesWindows(staging.rename_candles(self._candles))
         return signals.market_signals(
-            self.stg_crypto_prices, self.stg_fx_rates, self.stg_coins, windows
+            self.stg_crypto_prices, self.stg_fx_rates, self.stg_coins, self._windows
         )
+
+
+class Models(StagedModels):
+    """Every model over the three stored tables."""
+
+    def __init__(self, candles: DataFrame, rates: DataFrame, assets: DataFrame):
+        fx, coins = staging.clean_fx_rates(rates), staging.clean_assets(assets)
+        super().__init__(staging.clean_candles(candles), fx, coins)
+        self._windows = SeriesWindows(staging.rename_candles(candles))
+
+    @classmethod
+    def from_sources(cls, spark: SparkSession, data_dir: str) -> "Models":
+        """The models over plain Parquet copies of the stored tables."""
+        return cls(*(scan_source(spark, data_dir, spec) for spec in (CANDLES, RATES, ASSETS)))
+
+    def staged_once(self) -> StagedModels:
+        """The same models for a job that reads several: the candles are deduplicated only now."""
+        candles = materialize(self.stg_crypto_prices, "staged")
+        return StagedModels(candles, self.stg_fx_rates, self.stg_coins)

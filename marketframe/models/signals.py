@@ -10,7 +10,7 @@ from marketframe.functions import indicators
 from marketframe.models.staging import CANDLE_KEY, attach_assets, convert_close
 from marketframe.operators.series import SeriesWindows
 from marketframe.settings import MOVING_AVERAGE_ROWS, RSI_ROWS
-from marketframe.sources.schemas import TableSpec
+from marketframe.sources.schemas import CANDLES, TableSpec
 
 SIGNAL_COLUMNS_DDL = (
     "moving_avg_7d_usd double, hourly_volatility_pct double, rsi_14h double, trend_signal string"
@@ -21,6 +21,7 @@ SIGNAL_MART = TableSpec(
     f"price_ngn double, usd_ngn_rate double, volume_crypto double, {SIGNAL_COLUMNS_DDL}",
     key=CANDLE_KEY,
     time_column="price_timestamp",
+    buckets=CANDLES.buckets,
 )
 
 # How many earlier rows of its series a row's signals depend on.

@@ -5,12 +5,28 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.times import day_of
 from marketframe.operators.keyed import keep_greatest
+from marketframe.sources.schemas import CANDLES, TableSpec
 
 CANDLE_KEY = ("symbol", "price_timestamp")
 STAGED_CANDLE_DDL = (
     "symbol string, price_timestamp timestamp_ntz, open_price double, high_price double, "
     "low_price double, price_usd double, volume_crypto double, close_time timestamp_ntz"
 )
+STAGED_CANDLES = TableSpec(
+    "stg_crypto_prices",
+    STAGED_CANDLE_DDL,
+    key=CANDLE_KEY,
+    time_column="price_timestamp",
+    buckets=CANDLES.buckets,
+)
+STAGED_RATES = TableSpec(
+    "stg_fx_rates", "fx_date date, usd_ngn_rate double, target_currency string", key=("fx_date",)
+)
+STAGED_ASSETS = TableSpec(
+    "stg_coins",
+    "coin_id string, coin_name string, symbol string, market_cap_rank int, image_url string",
+    key=("symbol",),
+)
 
 # The version that covers most of its hour wins; its values settle a tie.
 CANDLE_VERSION_ORDER = (

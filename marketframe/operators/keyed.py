@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 1_000_000
-MAX_FILTER_VALUES = 1_000
 
 
 def keep_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -28,16 +27,6 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
-def prefilter(rows: DataFrame, column: Column, values: DataFrame) -> DataFrame:
-    """Ahead of an exact join, drop the ``rows`` whose ``column`` is not among a few ``values``.
-
-    Spark moves a filter on literals down to the scan, which it does not do with a semi join behind
-    an aggregate and a filter. If there are too many values to name, all rows stay.
-    """
-    named = [value for (value,) in values.distinct().take(MAX_FILTER_VALUES + 1)]
-    return rows.where(column.isin(named)) if len(named) <= MAX_FILTER_VALUES else rows
-
-
 def join_summary(
     rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -49,6 +38,18 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(key), how)
 
 
+def join_before_reducing(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` that an aggregate by the same or a finer key will follow; null equals null.
+
+    Spark would let that aggregate reuse the join's partitions, and could then no longer split a hot
+    key. It does not see through a key that is packed into a struct.
+    """
+    packed = others.withColumn("packed_key", F.struct(*key)).drop(*key)
+    return rows.join(packed, F.struct(*key) == F.col("packed_key"), how).drop("packed_key")
+
+
 def with_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key also occurs in ``others``; null equals null."""
     return _match(rows, others, key, "left_semi")

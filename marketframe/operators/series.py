@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketframe.functions.times import epoch_hour
-from marketframe.operators.keyed import MAX_FILTER_VALUES, with_key_in, with_key_not_in
+from marketframe.operators.keyed import broadcast_if_small, with_key_in, with_key_not_in
 from marketframe.sources.scratch import materialize
 
 CHUNK_ROWS = 250_000
@@ -17,12 +17,12 @@ class SeriesWindows:
     """Runs window logic over series that hold one row per ``symbol`` and ``price_timestamp``.
 
     A window takes a whole series through one task. That suits an hourly series, but nothing keeps
-    stored times on the hour, so one pair could have any number of them. Pairs with more than
+    stored times on the hour, so one pair could have any number of them. Pairs with more than about
     ``chunk_rows`` rows are therefore cut into chunks of that size, each of which gets copies of
-    the neighbouring rows that its frames reach. All other pairs take a single plain window.
+    the neighbouring rows that its frames reach. Every other pair is one chunk.
 
     ``sized_by`` must hold every key of the frames given to ``apply``, and may repeat keys. The
-    stored table is the cheap choice: counting it scans one column and shuffles only the counts.
+    stored table is the cheap choice: sizing it scans two columns and shuffles only sketches.
     """
 
     def __init__(self, sized_by: DataFrame, chunk_rows: int = CHUNK_ROWS):
@@ -45,29 +45,24 @@ class SeriesWindows:
             whole_series = _in_time_order("symbol")
             return compute(_numbered(rows), whole_series).drop("row_no")
 
-        rows = materialize(rows, "series")
         short = _numbered(with_key_not_in(rows, self._long_pairs, ["symbol"]))
-        long = _numbered_by_minute(with_key_in(rows, self._long_pairs, ["symbol"]))
+        long = materialize(with_key_in(rows, self._long_pairs, ["symbol"]), "long-series")
         chunks = short.withColumns({"home": F.lit(0), "chunk": F.lit(0)}).unionByName(
-            self._into_chunks(long, before, after)
+            self._into_chunks(_numbered_by_minute(long), before, after)
         )
         computed = compute(chunks, _in_time_order("symbol", "chunk"))
         return computed.where(F.col("chunk") == F.col("home")).drop("row_no", "home", "chunk")
 
     @cached_property
     def _long_pairs(self) -> DataFrame | None:
-        """A crowded pair mostly has many versions of few hours, so its keys are counted too."""
-        keys = self._sized_by.select("symbol", "price_timestamp")
-        crowded = [symbol for (symbol,) in self._over_one_chunk(keys).take(MAX_FILTER_VALUES + 1)]
-        if not crowded:
+        """An estimate is enough, as a pair gets the same rows whether it is cut or not."""
+        sizes = self._sized_by.groupBy("symbol").agg(
+            F.approx_count_distinct("price_timestamp", rsd=0.15).alias("times")
+        )
+        long_pairs = sizes.where(F.col("times") > self._chunk_rows).select("symbol")
+        if long_pairs.isEmpty():
             return None
-        if len(crowded) <= MAX_FILTER_VALUES:
-            keys = keys.where(F.col("symbol").isin(crowded) | F.isnull("symbol"))
-        long_pairs = self._over_one_chunk(keys.distinct())
-        return None if long_pairs.isEmpty() else materialize(long_pairs, "long-pairs")
-
-    def _over_one_chunk(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("symbol").count().where(F.col("count") > self._chunk_rows).drop("count")
+        return broadcast_if_small(materialize(long_pairs, "long-pairs"))
 
     def _into_chunks(self, numbered: DataFrame, before: int, after: int) -> DataFrame:
         """Each row once for its home chunk, and once for every other chunk that looks at it."""

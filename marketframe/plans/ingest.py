@@ -1,21 +1,25 @@
-"""The loader run: tracked assets first, then rates, then candles for every tracked pair."""
+"""The loader run: tracked assets and rates first, then candles for every tracked pair."""
 
 import logging
-from dataclasses import dataclass, replace
+from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import datetime
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.feeds.candles import newest_candles
 from marketframe.feeds.exchange import in_latest_run, tradable_pairs
 from marketframe.feeds.listing import top_tradable
+from marketframe.functions.times import instant
 from marketframe.loading.assets import refresh_assets, tracked_symbols
-from marketframe.loading.candles import LOAD_REPORT, CandleLoad, extent, load_report, sync_candles
+from marketframe.loading.candles import LOAD_REPORT, current_cursors, extent, load_from, load_report
+from marketframe.loading.page_log import log_entries, pages_to_open
 from marketframe.loading.rates import offered_rates, sync_fx_rates
 from marketframe.loading.store import Store
+from marketframe.session import run_for_each
 from marketframe.settings import CANDLES_PER_RUN
-from marketframe.sources.inputs import scan_replies, scan_source
+from marketframe.sources.inputs import scan_source
 from marketframe.sources.schemas import (
     ARCHIVE_REPLIES,
     CANDLE_PAGES,
@@ -24,21 +28,31 @@ from marketframe.sources.schemas import (
     SPOT_REPLIES,
     no_rows,
 )
-from marketframe.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+_SCHEDULE_REPORT = (
+    "loaded_at timestamp_ntz, symbol string, n_new_replies bigint, start_ts bigint, n_rows bigint, "
+    "failed boolean, last_open_time timestamp_ntz"
+)
+
 
 @dataclass(frozen=True)
 class Feeds:
-    """What the landed replies offer each stored table, and the pages behind the candles."""
+    """What the landed replies offer each stored table."""
 
     assets: DataFrame
     rates: DataFrame
-    candles: DataFrame
     candle_pages: DataFrame
 
 
+@dataclass(frozen=True)
+class _Run:
+    added: DataFrame
+    new_replies: DataFrame
+    report: DataFrame
+
+
 def ingest(
     store: Store, landing_dir: str, clock: datetime, limit: int | None = CANDLES_PER_RUN
 ) -> DataFrame:
@@ -51,7 +65,23 @@ def ingest(
     feeds = read_feeds(store.spark, landing_dir, clock)
     if feeds is None:
         return no_rows(store.spark, LOAD_REPORT.ddl)
-    return load_report(_load(store, feeds, clock, limit), feeds.candle_pages)
+    return _load(store, feeds, clock, limit).report
+
+
+def run_schedule(store: Store, landing_dir: str, clocks: Iterable[datetime]) -> DataFrame:
+    """One loader run at each of ``clocks`` in turn, on the replies that had landed by then.
+
+    Reports as ``ingest`` does for each run, with the number of replies that were new to it.
+    """
+    store.ensure_tables()
+    reports = no_rows(store.spark, _SCHEDULE_REPORT)
+    for clock in clocks:
+        if feeds := read_feeds(store.spark, landing_dir, clock, landed_by=clock):
+            run = _load(store, feeds, clock, CANDLES_PER_RUN)
+            counts = run.new_replies.groupBy("symbol").agg(F.count("*").alias("n_new_replies"))
+            report = run.report.join(counts, "symbol", "left").fillna({"n_new_replies": 0})
+            reports = reports.unionByName(report.withColumn("loaded_at", instant(clock)))
+    return reports
 
 
 def catch_up(
@@ -60,12 +90,11 @@ def catch_up(
     """Repeat the loader run until one adds no candle, and describe each tracked pair's history.
 
     This is also how to recover from a run that stopped: wherever it did, the stored tables alone
-    say what is left to do. The candle pages are parsed once for all runs.
+    say what is left to do. Later runs open only the pages that still reach a cursor.
     """
     store.ensure_tables()
     before = store.candles.read().groupBy("symbol").agg(F.count("*").alias("n_before"))
     if feeds := read_feeds(store.spark, landing_dir, clock):
-        feeds = replace(feeds, candles=materialize(feeds.candles, "candle-feed"))
         while not _load(store, feeds, clock, limit).added.isEmpty():
             log.info("The run added candles, so another one follows")
 
@@ -79,32 +108,43 @@ def catch_up(
     )
 
 
-def read_feeds(spark: SparkSession, landing_dir: str, clock: datetime) -> Feeds | None:
+def read_feeds(
+    spark: SparkSession, landing_dir: str, clock: datetime, landed_by: datetime | None = None
+) -> Feeds | None:
     """The feeds as a run at ``clock`` sees them, or None if no pair is tradable."""
-    exchange, listing, spot, archive = (
-        scan_source(spark, landing_dir, spec)
-        for spec in (EXCHANGE_REPLIES, LISTING_PAGES, SPOT_REPLIES, ARCHIVE_REPLIES)
+    has_landed = F.col("fetched_at") <= instant(landed_by) if landed_by else F.lit(True)
+    exchange, listing, spot, archive, pages = (
+        scan_source(spark, landing_dir, spec).where(has_landed)
+        for spec in (EXCHANGE_REPLIES, LISTING_PAGES, SPOT_REPLIES, ARCHIVE_REPLIES, CANDLE_PAGES)
     )
     is_latest = in_latest_run(exchange)
     pairs = tradable_pairs(exchange.where(is_latest))
     if pairs.isEmpty():
         log.warning("The latest run in %s found no tradable pair; nothing is loaded", landing_dir)
         return None
-    pages = scan_replies(spark, landing_dir, CANDLE_PAGES)
     return Feeds(
         assets=top_tradable(listing.where(is_latest), pairs),
         rates=offered_rates(spot, archive, clock.date()),
-        candles=newest_candles(pages),
         candle_pages=pages,
     )
 
 
 def load_assets_and_rates(store: Store, feeds: Feeds, clock: datetime) -> None:
     """The first half of a run, which settles the pairs to load candles for."""
-    refresh_assets(store.assets, feeds.assets, clock)
-    sync_fx_rates(store.rates, feeds.rates)
+    writes = (
+        lambda: refresh_assets(store.assets, feeds.assets, clock),
+        lambda: sync_fx_rates(store.rates, feeds.rates),
+    )
+    run_for_each(store.spark, writes, call)
 
 
-def _load(store: Store, feeds: Feeds, clock: datetime, limit: int | None) -> CandleLoad:
+def _load(store: Store, feeds: Feeds, clock: datetime, limit: int | None) -> _Run:
     load_assets_and_rates(store, feeds, clock)
-    return sync_candles(store.candles, tracked_symbols(store.assets.read()), feeds.candles, limit)
+    cursors = current_cursors(store.candles, tracked_symbols(store.assets.read()))
+    opened = pages_to_open(feeds.candle_pages, cursors, store.page_log.read())
+    writes = (
+        lambda: load_from(store.candles, cursors, opened, limit),
+        lambda: store.page_log.append(log_entries(opened)),
+    )
+    load, new_replies = run_for_each(store.spark, writes, call)
+    return _Run(load.added, new_replies, load_report(load, store.page_log.read()))

@@ -31,7 +31,7 @@ class ChangeReach:
     days: DataFrame
 
     def needed_rows(self, table: Table) -> DataFrame:
-        """The rows of ``table`` to recompute from. Only the periods that hold them are read."""
+        """The rows of ``table`` to recompute from. Only the cells that hold them are read."""
         nearby = _dated(table.read_near(self.days, "day"), table.spec.time_column)
         return with_key_in(nearby, self.days, _SERIES_DAY).drop("day")
 
@@ -78,7 +78,7 @@ def update_signals(
     mart: Table, candles: Table, changed: DataFrame, rates: DataFrame, assets: DataFrame
 ) -> None:
     """Recompute the signal rows that the ``changed`` candles, already upserted, may alter."""
-    with change_reach(rename_candles(changed), mart.read()) as reach:
+    with change_reach(rename_candles(changed), mart.read_near(changed)) as reach:
         reach.update(mart, Models(reach.needed_rows(candles), rates, assets).fct_crypto_signals)
 
 
@@ -95,7 +95,7 @@ def restate_prices(
     is_outdated = ~F.col("used").eqNullSafe(F.col("usd_ngn_rate"))
     days = materialize(attach_fx(priced_at, fx, "day").where(is_outdated).select("day"), "days")
     mart.rewrite_near(days, "day", lambda prices: convert(prices, fx))
-    return mart.read().join(F.broadcast(days), day == F.col("day"), "left_semi")
+    return mart.read_near(days, "day").join(F.broadcast(days), day == F.col("day"), "left_semi")
 
 
 def _dated(rows: DataFrame, time: str = "price_timestamp") -> DataFrame:

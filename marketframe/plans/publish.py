@@ -1,66 +1,122 @@
-"""The transformation run: expose the staged models to SQL and rebuild the mart tables."""
+"""The transformation run: rebuild the staged models and the marts, and serve them to SQL.
 
-from collections.abc import Mapping
+The catalog holds ``staging.*`` as views and ``analytics.*`` as external tables. Both name the files
+of one version, so every job that changes a model ends by registering them again.
+"""
+
+from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.models.project import MARTS, STAGING_VIEWS, Models
+from marketframe.models.project import MARTS, STAGED, STAGING_VIEWS, StagedModels
 from marketframe.session import run_for_each
 from marketframe.sources.table import Table
 
 STAGING_SCHEMA = "staging"
 MART_SCHEMA = "analytics"
 
+RELATIONS = (
+    *(f"{STAGING_SCHEMA}.{name}" for name in STAGING_VIEWS),
+    *(f"{MART_SCHEMA}.{mart.name}" for mart in MARTS),
+)
+
+# A view that outlives its session has to be SQL. This one restates ``staging.converted_prices``.
+_CONVERTED_PRICES_VIEW = f"""
+    CREATE OR REPLACE VIEW {STAGING_SCHEMA}.int_hourly_prices_converted AS
+    SELECT symbol, coin_name, market_cap_rank, price_timestamp, open_price, high_price, low_price,
+        price_usd, volume_crypto, usd_ngn_rate, price_usd * usd_ngn_rate AS price_ngn
+    FROM {STAGING_SCHEMA}.stg_crypto_prices
+    LEFT JOIN {STAGING_SCHEMA}.stg_coins USING (symbol)
+    LEFT JOIN {STAGING_SCHEMA}.stg_fx_rates ON fx_date = CAST(price_timestamp AS date)
+"""
+
+
+def staged_tables(spark: SparkSession, root: str) -> dict[str, Table]:
+    """The staged candles, rates and assets under ``root``, by name. The views read these."""
+    return {spec.name: Table(spark, f"{root}/{STAGING_SCHEMA}", spec) for spec in STAGED}
+
 
 def mart_tables(spark: SparkSession, root: str) -> dict[str, Table]:
     """The four mart tables under ``root``, by name."""
     return {spec.name: Table(spark, f"{root}/{MART_SCHEMA}", spec) for spec in MARTS}
 
 
-def publish_views(relations: Mapping[str, DataFrame]) -> None:
-    """Let SQL in this session query each relation by its name."""
-    for name, rows in relations.items():
-        rows.createOrReplaceTempView(name)
+def publish_marts(spark: SparkSession, models: StagedModels, root: str) -> dict[str, DataFrame]:
+    """Replace all eight models in full, serve them, and return them.
+
+    The candles are deduplicated once. Both price marts and both price views start from that result.
+    """
+    staged = StagedModels(*_rebuilt(spark, staged_tables(spark, root), models).values())
+    published = _views_of(staged) | _rebuilt(spark, mart_tables(spark, root), staged)
+    serve(spark, root, published)
+    return published
 
 
-def published_models(spark: SparkSession, models: Models, root: str) -> dict[str, DataFrame]:
-    """The staged views of ``models``, and the marts as they are now stored under ``root``."""
-    views = {name: models[name] for name in STAGING_VIEWS}
-    return views | {name: mart.read_existing() for name, mart in mart_tables(spark, root).items()}
+def published_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """All eight models as they are now stored under ``root``."""
+    staged = StagedModels(*(table.read_existing() for table in staged_tables(spark, root).values()))
+    marts = {name: mart.read_existing() for name, mart in mart_tables(spark, root).items()}
+    return _views_of(staged) | marts
 
 
-def publish_marts(spark: SparkSession, models: Models, root: str) -> dict[str, DataFrame]:
-    """Replace the four marts in full, make all eight models queryable, and return them."""
-    tables = list(mart_tables(spark, root).values())
-    run_for_each(spark, tables, lambda table: table.replace(models[table.spec.name]))
-    published = published_models(spark, models, root)
+def serve(spark: SparkSession, root: str, published: Mapping[str, DataFrame]) -> None:
+    """Point the catalog at the current files under ``root``, and this session's bare names too."""
+    for schema in (STAGING_SCHEMA, MART_SCHEMA):
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    tables = [*staged_tables(spark, root).values(), *mart_tables(spark, root).values()]
+    run_for_each(spark, tables, _register)
+    spark.sql(_CONVERTED_PRICES_VIEW)
     publish_views(published)
-    return published
 
 
-def register_marts(spark: SparkSession, root: str, schema: str = MART_SCHEMA) -> None:
-    """Point ``<schema>.<mart>`` in the catalog at the current files, for other sessions."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
-    for name, table in mart_tables(spark, root).items():
-        folders = [f"SELECT * FROM parquet.`{folder}`" for folder in table.current_folders()]
-        no_rows = f"SELECT inline(CAST(NULL AS array<struct<{table.spec.ddl}>>))"
-        rows = " UNION ALL ".join(folders) or no_rows
-        spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.{name} AS {rows}")
+def publish_views(relations: Mapping[str, DataFrame]) -> None:
+    """Let SQL in this session query each relation without naming a schema."""
+    for name, rows in relations.items():
+        rows.createOrReplaceTempView(name)
 
 
-def describe_published(published: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per published model: its layer, its kind and its size."""
+def describe_catalog(spark: SparkSession, measure: Callable[[str, DataFrame], Column]) -> DataFrame:
+    """What ``spark`` finds in the catalog: each model's schema, kind, rows and one more measure."""
 
-    def describe(name: str, rows: DataFrame) -> DataFrame:
-        schema, kind = (STAGING_SCHEMA, "view") if name in STAGING_VIEWS else (MART_SCHEMA, "table")
+    def describe(relation: str) -> DataFrame:
+        # A Spark session remembers the files of a table until it is told to look again.
+        entry = spark.catalog.getTable(relation)
+        if not (is_view := entry.tableType == "VIEW"):
+            spark.catalog.refreshTable(relation)
+        rows = spark.sql(f"SELECT * FROM {relation}")
         return rows.agg(
-            F.lit(name).alias("model"),
-            F.lit(schema).alias("schema_name"),
-            F.lit(kind).alias("kind"),
+            F.lit(entry.name).alias("model"),
+            F.lit(entry.database).alias("schema_name"),
+            F.lit("view" if is_view else "table").alias("kind"),
             F.count("*").alias("n_rows"),
-            F.lit(len(rows.columns)).alias("n_columns"),
+            measure(entry.name, rows),
         )
 
-    return reduce(DataFrame.unionByName, (describe(*model) for model in published.items()))
+    return reduce(DataFrame.unionByName, run_for_each(spark, RELATIONS, describe))
+
+
+def _rebuilt(
+    spark: SparkSession, tables: Mapping[str, Table], models: StagedModels
+) -> dict[str, DataFrame]:
+    written = run_for_each(spark, list(tables), lambda name: tables[name].replace(models[name]))
+    return dict(zip(tables, written))
+
+
+def _views_of(staged: StagedModels) -> dict[str, DataFrame]:
+    return {name: staged[name] for name in STAGING_VIEWS}
+
+
+def _register(table: Table) -> None:
+    """A mart's entry is moved and not dropped, so there is no moment in which readers miss it."""
+    sql, spec, location = table.spark.sql, table.spec, table.location()
+    if spec in MARTS:
+        name = f"{MART_SCHEMA}.{spec.name}"
+        sql(f"CREATE TABLE IF NOT EXISTS {name} ({spec.ddl}) USING parquet LOCATION {location!r}")
+        sql(f"ALTER TABLE {name} SET LOCATION {location!r}")
+    else:
+        stored = f"* FROM parquet.`{location}`"
+        nothing = f"inline(CAST(NULL AS array<struct<{spec.ddl}>>))"
+        rows = stored if table.current_folders() else nothing
+        sql(f"CREATE OR REPLACE VIEW {STAGING_SCHEMA}.{spec.name} AS SELECT {rows}")

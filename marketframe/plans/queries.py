@@ -1,11 +1,16 @@
-"""Ready-made queries that run whole jobs on scratch copies of the tables in ``data_dir``."""
+"""Ready-made queries that run whole jobs on scratch copies of the tables in ``data_dir``.
 
-from datetime import datetime
+Those that publish point the session's catalog at their copies, so run them without a shared one.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketframe.loading.candles import upsert_candles
-from marketframe.loading.rates import offered_rates, sync_fx_rates
+from marketframe.loading.rates import offered_rates, sync_fx_rates, upsert_fx_rates
 from marketframe.loading.store import Store, writable_copy
 from marketframe.models.marts import PRICE_MART
 from marketframe.models.project import Models
@@ -14,7 +19,7 @@ from marketframe.models.staging import clean_fx_rates
 from marketframe.plans import ingest as loader
 from marketframe.plans import maintain, publish, scheduled
 from marketframe.settings import DEFAULT_CLOCK
-from marketframe.sources.inputs import scan_replies, scan_source
+from marketframe.sources.inputs import scan_source
 from marketframe.sources.schemas import (
     ARCHIVE_REPLIES,
     ASSETS,
@@ -23,9 +28,21 @@ from marketframe.sources.schemas import (
     RATES,
     SPOT_REPLIES,
 )
-from marketframe.sources.scratch import scratch_folder
+from marketframe.sources.scratch import materialize, scratch_folder
 from marketframe.sources.table import scratch_table
 
+# The column of each model whose sum shows a reader that its values have changed.
+_SUMMED = {
+    "stg_crypto_prices": "price_usd",
+    "stg_fx_rates": "usd_ngn_rate",
+    "stg_coins": "market_cap_rank",
+    "int_hourly_prices_converted": "price_ngn",
+    "dim_coins": "market_cap_rank",
+    "fct_fx_rates": "usd_ngn_rate",
+    "fct_price_history": "close_ngn",
+    "fct_crypto_signals": "moving_avg_7d_usd",
+}
+
 
 def ingest(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
     """One whole loader run, reported per tracked pair."""
@@ -51,11 +68,37 @@ def ingest_restart(
     return loader.catch_up(Store(spark, stopped.root), data_dir, clock)
 
 
+def scheduled_loads(
+    spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK, days: int = 4
+) -> DataFrame:
+    """One loader run a day up to ``clock`` while replies keep landing, per run and tracked pair."""
+    clocks = [clock - timedelta(days=back) for back in reversed(range(days))]
+    return loader.run_schedule(_copied_store(spark, data_dir), data_dir, clocks)
+
+
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the four views and the four marts, and list them."""
+    """Publish the four views and the four marts, and list them from the catalog."""
     models = Models.from_sources(spark, data_dir)
-    published = publish.publish_marts(spark, models, scratch_folder(spark, "marts"))
-    return publish.describe_published(published)
+    publish.publish_marts(spark, models, scratch_folder(spark, "marts"))
+    return publish.describe_catalog(spark, _column_count)
+
+
+def serve_marts(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+    """What another session reads from the catalog after a build, a load and a revision."""
+    store, reader = _copied_store(spark, data_dir), spark.newSession()
+
+    def seen(build_no: int) -> DataFrame:
+        listed = publish.describe_catalog(reader, _value_sum)
+        return materialize(listed.select(F.lit(build_no).alias("build_no"), "*"), "seen")
+
+    publish.publish_marts(spark, scheduled.stored_models(store), store.root)
+    builds = [seen(1)]
+    loader.ingest(store, data_dir, clock)
+    publish.publish_marts(spark, scheduled.stored_models(store), store.root)
+    builds.append(seen(2))
+    upsert_fx_rates(store.rates, scan_source(spark, data_dir, ARCHIVE_REPLIES))
+    scheduled.apply_revisions(store, data_dir)
+    return reduce(DataFrame.unionByName, [*builds, seen(3)])
 
 
 def load_build_test(
@@ -69,7 +112,7 @@ def load_build_test(
 def incremental_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signals mart, built once and then updated for all landed candles."""
     rates, assets = (scan_source(spark, data_dir, spec) for spec in (RATES, ASSETS))
-    pages = scan_replies(spark, data_dir, CANDLE_PAGES)
+    pages = scan_source(spark, data_dir, CANDLE_PAGES)
     candles = writable_copy(spark, data_dir, CANDLES)
     mart = scratch_table(spark, SIGNAL_MART)
     mart.replace(Models(candles.read(), rates, assets).fct_crypto_signals)
@@ -89,6 +132,14 @@ def restate_converted_prices(
     return maintain.restate_prices(mart, clean_fx_rates(rates.read()))
 
 
+def _column_count(_: str, rows: DataFrame) -> Column:
+    return F.lit(len(rows.columns)).alias("n_columns")
+
+
+def _value_sum(model: str, _: DataFrame) -> Column:
+    return F.sum(_SUMMED[model]).cast("double").alias("value_sum")
+
+
 def _copied_store(spark: SparkSession, data_dir: str) -> Store:
     store = Store(spark, scratch_folder(spark, "store"))
     store.fill(lambda spec: scan_source(spark, data_dir, spec))

@@ -8,16 +8,23 @@ from pyspark.sql import DataFrame
 
 from marketframe.loading.candles import LOAD_REPORT, upsert_candles
 from marketframe.loading.store import Store
-from marketframe.models.marts import PRICE_MART
+from marketframe.models.marts import ASSET_MART, PRICE_MART, RATE_MART
 from marketframe.models.project import Models
 from marketframe.models.signals import SIGNAL_MART
-from marketframe.models.staging import convert_close
+from marketframe.models.staging import STAGED_ASSETS, STAGED_CANDLES, STAGED_RATES, convert_close
 from marketframe.plans.ingest import ingest
 from marketframe.plans.maintain import restate_prices, update_signals
-from marketframe.plans.publish import mart_tables, publish_marts, published_models
+from marketframe.plans.publish import (
+    mart_tables,
+    publish_marts,
+    published_models,
+    serve,
+    staged_tables,
+)
 from marketframe.quality.rules import QUALITY_REPORT, quality_report
+from marketframe.session import run_for_each
 from marketframe.settings import CANDLES_PER_RUN
-from marketframe.sources.inputs import scan_replies
+from marketframe.sources.inputs import scan_source
 from marketframe.sources.schemas import CANDLE_PAGES, TableSpec
 from marketframe.sources.table import Table
 
@@ -46,8 +53,8 @@ def load_build_test(
 
 
 def check_models(store: Store) -> DataFrame:
-    """Evaluate every rule on the staged models and the published marts, and keep the report."""
-    published = published_models(store.spark, stored_models(store), store.root)
+    """Evaluate every rule on the published models, and keep the report."""
+    published = published_models(store.spark, store.root)
     report = save_report(store, QUALITY_REPORT, quality_report(published))
     for model, rule, column, failures, _ in report.where("NOT passed").collect():
         log.warning("%s.%s fails the %s rule %d times", model, column, rule, failures)
@@ -55,22 +62,28 @@ def check_models(store: Store) -> DataFrame:
 
 
 def apply_revisions(store: Store, landing_dir: str) -> None:
-    """Upsert all landed candles, and update the published price and signals marts to match.
+    """Upsert all landed candles, and bring the published models and the catalog up to date.
 
-    Both marts also take in the rates that have been added or changed since they were built.
+    The models of candles change only in the cells that the revisions reach, and where a rate has
+    been added or changed since they were built. The small ones are rebuilt.
     """
-    marts = mart_tables(store.spark, store.root)
-    prices, signals = marts[PRICE_MART.name], marts[SIGNAL_MART.name]
-    if not (prices.version() and signals.version()):
-        raise FileNotFoundError(f"publish the marts under {store.root} before revising them")
+    spark, root = store.spark, store.root
+    tables = staged_tables(spark, root) | mart_tables(spark, root)
+    if not all(table.version() for table in tables.values()):
+        raise FileNotFoundError(f"publish the marts under {root} before revising them")
+    prices, signals = tables[PRICE_MART.name], tables[SIGNAL_MART.name]
 
-    changed = upsert_candles(store.candles, scan_replies(store.spark, landing_dir, CANDLE_PAGES))
+    changed = upsert_candles(store.candles, scan_source(spark, landing_dir, CANDLE_PAGES))
     rates, assets = store.rates.read(), store.assets.read()
     revised = Models(changed, rates, assets)
-    prices.upsert(revised.fct_price_history)
+    small = [spec.name for spec in (STAGED_RATES, STAGED_ASSETS, RATE_MART, ASSET_MART)]
+    run_for_each(spark, small, lambda name: tables[name].replace(revised[name]))
+    per_candle = [STAGED_CANDLES.name, PRICE_MART.name]
+    run_for_each(spark, per_candle, lambda name: tables[name].upsert(revised[name]))
     update_signals(signals, store.candles, changed, rates, assets)
     restate_prices(prices, revised.stg_fx_rates)
     restate_prices(signals, revised.stg_fx_rates, convert_close)
+    serve(spark, root, published_models(spark, root))
 
 
 def stored_models(store: Store) -> Models:

@@ -54,7 +54,7 @@ def frozen_prices(candles: DataFrame, min_hours: int = MIN_FROZEN_HOURS) -> Data
 
 
 def trade_delays(trades: DataFrame) -> DataFrame:
-    """Per hour of trading, how soon its trades arrived: the basis for choosing a lateness limit."""
+    """Per hour of trading, how soon its trades arrived: until then its candles may still change."""
     delay = F.col("delay")
     seconds = (epoch_seconds("received_at") - epoch_seconds("trade_time")).cast("double")
     hour = F.window("trade_time", "1 hour")["start"]

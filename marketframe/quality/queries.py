@@ -10,7 +10,7 @@ from marketframe.feeds.rates import newest_archive_rates
 from marketframe.models.project import Models
 from marketframe.models.staging import clean_assets, clean_candles, clean_fx_rates
 from marketframe.quality import coverage, monitoring, reconcile, rules, validation
-from marketframe.sources.inputs import scan_replies, scan_source
+from marketframe.sources.inputs import scan_source
 from marketframe.sources.schemas import (
     ARCHIVE_REPLIES,
     ASSETS,
@@ -19,6 +19,7 @@ from marketframe.sources.schemas import (
     RATES,
     TRADES,
 )
+from marketframe.sources.scratch import materialize
 from marketframe.sources.table import scratch_table
 
 # Source columns that are meant to identify a row, though nothing enforces it.
@@ -33,7 +34,7 @@ _IDENTIFIERS = (
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every declared rule on the staged models and marts."""
-    models = Models.from_sources(spark, data_dir)
+    models = Models.from_sources(spark, data_dir).staged_once()
     return rules.quality_report({name: models[name] for name in rules.MODEL_RULES})
 
 
@@ -65,14 +66,14 @@ def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the failing staged candles to a quarantine table, and return the others."""
-    staged = clean_candles(scan_source(spark, data_dir, CANDLES))
+    staged = materialize(clean_candles(scan_source(spark, data_dir, CANDLES)), "staged")
     scratch_table(spark, validation.QUARANTINED_CANDLES).replace(validation.invalid_candles(staged))
     return validation.valid_candles(staged)
 
 
 def stale_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unfinished, restated and lost candles behind the load cursor."""
-    sent = newest_candles(scan_replies(spark, data_dir, CANDLE_PAGES))
+    sent = newest_candles(scan_source(spark, data_dir, CANDLE_PAGES))
     return reconcile.stale_candles(scan_source(spark, data_dir, CANDLES), sent)
 
 

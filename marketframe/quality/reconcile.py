@@ -1,12 +1,12 @@
 """Cross-checks of the stored tables against their feeds and against single trades."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.feeds.trades import priced_trades
 from marketframe.functions.times import day_of, epoch_hour
 from marketframe.models.staging import CANDLE_KEY, clean_candles, rename_candles
-from marketframe.operators.keyed import MAX_BROADCAST_ROWS, prefilter
+from marketframe.operators.keyed import join_before_reducing
 from marketframe.quality.validation import PRICE_COLUMNS
 from marketframe.sources.schemas import CANDLES
 from marketframe.sources.scratch import materialize
@@ -16,18 +16,17 @@ def stale_candles(stored: DataFrame, sent: DataFrame) -> DataFrame:
     """The candles behind the load cursor that the store lacks or holds with other values.
 
     ``sent`` has the feed's newest version of each candle. The cursor load never looks back, so
-    these stay wrong until the pages are upserted. Few sent candles normally lie behind the cursor,
-    and then only their stored versions are staged.
+    these stay wrong until the pages are upserted. Only the stored versions of those candles that
+    were sent again are staged.
     """
     values = F.struct(*PRICE_COLUMNS, "volume_crypto")
     newest = stored.groupBy("symbol").agg(F.max("open_time").alias("newest"))
     behind = sent.join(newest, "symbol").where(F.col("open_time") <= F.col("newest"))
     feed_side = rename_candles(behind).select(*CANDLE_KEY, values.alias("feed"))
     feed_side = materialize(feed_side, "behind-cursor")
-    if feed_side.count() <= MAX_BROADCAST_ROWS:
-        keys = F.broadcast(feed_side.select(*CANDLE_KEY).toDF(*CANDLES.key))
-        stored = stored.join(keys, list(CANDLES.key), "left_semi")
-    stored_side = clean_candles(stored).select(*CANDLE_KEY, values.alias("stored"))
+    keys = feed_side.select(*CANDLE_KEY).toDF(*CANDLES.key)
+    resent = join_before_reducing(stored, keys, CANDLES.key, "left_semi")
+    stored_side = clean_candles(resent).select(*CANDLE_KEY, values.alias("stored"))
     return (
         feed_side.join(stored_side, list(CANDLE_KEY), "left")
         .where(~F.col("feed").eqNullSafe(F.col("stored")))
@@ -47,19 +46,27 @@ def stale_rates(fx: DataFrame, archived: DataFrame, candles: DataFrame) -> DataF
     """The stored days whose rate is not the archive's, with what fixing it does to NGN turnover.
 
     The loader never refreshes a stored day, so a spot quote, a zero or a null stays until the
-    archive is upserted.
+    archive is upserted. Those days, at most one row per calendar day, are found first, and the
+    candles of all others are dropped at the scan.
     """
-    days = candles.groupBy(day_of("price_timestamp").alias("fx_date")).agg(
-        F.count("*").alias("n_candles"),
-        F.sum(F.col("price_usd") * F.col("volume_crypto")).alias("turnover_usd"),
-    )
     stored, archive = F.col("stored_rate"), F.col("archive_rate")
-    correction = F.col("turnover_usd") * (archive - F.coalesce(stored, F.lit(0.0)))
-    return (
+    contradicted = (
         fx.select("fx_date", F.col("usd_ngn_rate").alias("stored_rate"))
         .join(archived.select("date", "rate").toDF("fx_date", "archive_rate"), "fx_date")
         .where(~stored.eqNullSafe(archive))
-        .join(days, "fx_date", "left")
+    )
+    day_numbers = [number for (number,) in contradicted.select(F.unix_date("fx_date")).collect()]
+    days = (
+        candles.where(_day_number("price_timestamp").isin(day_numbers))
+        .groupBy(day_of("price_timestamp").alias("fx_date"))
+        .agg(
+            F.count("*").alias("n_candles"),
+            F.sum(F.col("price_usd") * F.col("volume_crypto")).alias("turnover_usd"),
+        )
+    )
+    correction = F.col("turnover_usd") * (archive - F.coalesce(stored, F.lit(0.0)))
+    return (
+        contradicted.join(days, "fx_date", "left")
         .fillna({"n_candles": 0, "turnover_usd": 0.0})
         .withColumn("correction_ngn", correction)
     )
@@ -68,10 +75,12 @@ def stale_rates(fx: DataFrame, archived: DataFrame, candles: DataFrame) -> DataF
 def trades_outside_candles(trades: DataFrame, candles: DataFrame) -> DataFrame:
     """The trades priced below the low or above the high of their hour's valid candle.
 
-    Trades are kept for far fewer days than candles, so all other days are dropped at the scan.
+    Trades are kept for far fewer days than candles, so the candles from before the first trade's
+    day and after the last one's are dropped at the scan.
     """
-    traded_days = trades.select(F.unix_date(day_of("trade_time")))
-    traded = prefilter(candles, F.unix_date(day_of("price_timestamp")), traded_days)
+    trade_day = _day_number("trade_time")
+    first, last = trades.agg(F.min(trade_day), F.max(trade_day)).first()
+    traded = candles.where(_day_number("price_timestamp").between(first, last))
     ranges = traded.select(
         "symbol", epoch_hour("price_timestamp").alias("hour"), "low_price", "high_price"
     )
@@ -86,3 +95,7 @@ def trades_outside_candles(trades: DataFrame, candles: DataFrame) -> DataFrame:
         .where(F.col("side").isNotNull())
         .distinct()
     )
+
+
+def _day_number(time: str) -> Column:
+    return F.unix_date(day_of(time))

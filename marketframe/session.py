@@ -3,28 +3,34 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Reply bodies and texts grow manyfold when they are read, so file splits are kept small.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    # Always find a mart's current files, also after another session has rebuilt it.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Per session and setting: its own value, and then those of the blocks that override it now.
+_overrides: dict[tuple[SparkSession, str], list[str | int]] = {}
+_overrides_lock = Lock()
+
 
 def build_session(name: str = "marketframe", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Results do not depend on these settings, only speed does."""
@@ -34,21 +40,28 @@ def build_session(name: str = "marketframe", conf: Mapping[str, str] | None = No
 
 @contextmanager
 def overridden(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
-    """Change a session setting for the length of a block. A stream started there keeps it."""
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, value)
+    """Change a session setting for the length of a block. Blocks in other threads may overlap."""
+    with _overrides_lock:
+        values = _overrides.setdefault((spark, setting), [spark.conf.get(setting)])
+        values.append(value)
+        spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        with _overrides_lock:
+            del values[values.index(value, 1)]
+            spark.conf.set(setting, values[-1])
+            if len(values) == 1:
+                del _overrides[spark, setting]
 
 
-def run_for_each(spark: SparkSession, items: Sequence[Item], job: Callable[[Item], object]) -> None:
+def run_for_each(
+    spark: SparkSession, items: Sequence[Item], job: Callable[[Item], Result]
+) -> list[Result]:
     """Submit independent jobs at once, so that a small one does not leave the cluster idle.
 
     All of them run to their end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(len(items)) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-    for run in runs:
-        run.result()
+    return [run.result() for run in runs]

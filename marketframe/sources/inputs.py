@@ -15,16 +15,3 @@ def scan_source(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFram
 def scan_plain(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """The file or folder ``<name>.parquet``, read with its declared schema."""
     return spark.read.schema(spec.ddl).parquet(f"{data_dir}/{spec.name}.parquet")
-
-
-def scan_replies(
-    spark: SparkSession, data_dir: str, spec: TableSpec, splits_per_core: int = 1
-) -> DataFrame:
-    """Landed replies whose bodies are all about to be parsed.
-
-    Bodies compress so well that a few file splits can hold a lot of parsing. With too few splits
-    for the cores, the replies are dealt out first; a large input is never shuffled.
-    """
-    replies, cores = scan_source(spark, data_dir, spec), spark.sparkContext.defaultParallelism
-    too_few = replies.rdd.getNumPartitions() < splits_per_core * cores
-    return replies.repartition(cores) if too_few else replies

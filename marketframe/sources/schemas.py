@@ -13,6 +13,7 @@ class TableSpec:
     """A table's name, its columns as DDL and its intended key.
 
     A table with a ``time_column`` is stored in one folder per ``period``: a day, week or month.
+    One with ``buckets`` is also split that many ways by the hash of its ``symbol``.
     """
 
     name: str
@@ -20,6 +21,7 @@ class TableSpec:
     key: tuple[str, ...]
     time_column: str | None = None
     period: str = "month"
+    buckets: int | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -38,6 +40,7 @@ CANDLES = TableSpec(
     "volume double, close_time timestamp_ntz",
     key=("symbol", "open_time"),
     time_column="open_time",
+    buckets=8,
 )
 RATES = TableSpec(
     "raw_fx_rates",

@@ -1,48 +1,56 @@
 """Keyed Parquet tables that change all at once or not at all.
 
 Plain Parquet has no upsert, and overwriting a folder in place loses it when the write fails. So a
-change is first written to new folders, one per period of time, and then published by adding one
-small file that lists the table's current folders::
+change is first written to new folders, and then published by adding one small file that lists the
+table's current folders. A folder holds one cell: one period of time, of one hash bucket of pairs::
 
-    raw_klines/data/<write>/period=2025-03-01/part-*.parquet
+    raw_klines/data/<write>/bucket=5/period=2025-03-01/part-*.parquet
     raw_klines/versions/0000000007.json
 
-Only the periods that a change touches are read and written. No file is ever altered or removed,
-so a DataFrame stays valid, and can be recomputed, after later changes. A table takes one writer
-at a time.
+Only the cells that a change touches are read and written. No file is ever altered or removed, so a
+DataFrame stays valid, and can be recomputed, after later changes. A table takes one writer at a
+time.
 """
 
 import json
+import re
 from collections import Counter
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.functions.times import period_of
+from marketframe.functions.times import day_of, period_of, period_start
 from marketframe.operators.keyed import with_key_not_in
 from marketframe.sources.filesystem import Folder
 from marketframe.sources.parquet import parquet_writer
 from marketframe.sources.schemas import TableSpec, no_rows
 from marketframe.sources.scratch import scratch_folder
 
-# Set this to "day", "week" or "month" to override the period of the tables that a session creates.
+# These override the layout of the tables that a session creates: the period ("day", "week" or
+# "month"), and the number of buckets of those tables that have any.
 PERIOD_SETTING = "spark.marketframe.period"
+BUCKETS_SETTING = "spark.marketframe.buckets"
 
-# Appends leave small files; a period is rewritten into one folder once it has this many.
-MAX_FOLDERS_PER_PERIOD = 48
+# Appends leave small files; a cell is rewritten into one folder once it has this many.
+MAX_FOLDERS_PER_CELL = 48
 
 # Spark's folder name for a null partition value.
 _NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
+# A bucket and a period, where None stands for all of them.
+_Cell = tuple[int | None, str | None]
+
 
 @dataclass(frozen=True)
 class _Version:
     number: int
     period: str
     folders: list[str]
+    buckets: int = 1
 
 
 class Table:
@@ -70,14 +78,24 @@ class Table:
 
     def read_existing(self) -> DataFrame:
         """As ``read``, for jobs to which a missing table means a wrong path and not "no rows"."""
-        if self.version() == 0:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        return self.read()
+        return self._scan(self._existing().folders)
+
+    def read_days(self, first: date = date.min, last: date = date.max) -> DataFrame:
+        """An existing table's rows from day ``first`` to ``last``. No other period is opened."""
+        version = self._existing()
+        earliest, latest = period_start(first, version.period).isoformat(), last.isoformat()
+        folders = [folder for folder in version.folders if earliest <= _cell(folder)[1] <= latest]
+        return self._scan(folders).where(day_of(self.spec.time_column).between(str(first), latest))
+
+    def read_near(self, rows: DataFrame, time: str | None = None) -> DataFrame:
+        """The stored rows of the cells that hold the ``symbol`` and ``time`` of any of ``rows``.
 
-    def read_near(self, rows: DataFrame, time: str) -> DataFrame:
-        """The stored rows of the periods that hold the ``time`` of any of ``rows``."""
+        Without a ``time`` that means all periods, and if ``rows`` have no symbol, all buckets.
+        """
         version = self._current()
-        return self._scan(_within(version.folders, _periods_of(rows, time, version)))
+        if not version.folders:
+            return self._scan([])
+        return self._scan(_within(version.folders, _cells_of(rows, time, version)))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content, and return them as written."""
@@ -92,9 +110,8 @@ class Table:
         written = self._write(rows, version)
         if written:
             folders = version.folders + written
-            counts = Counter(map(_period_name, folders))
-            scattered = [period for period, n in counts.items() if n >= MAX_FOLDERS_PER_PERIOD]
-            if scattered:
+            counts = Counter(map(_cell, folders))
+            if scattered := {cell for cell, n in counts.items() if n >= MAX_FOLDERS_PER_CELL}:
                 pieces = self._scan(_within(folders, scattered))
                 folders = _outside(folders, scattered) + self._write(pieces, version)
             self._publish(version, folders)
@@ -103,15 +120,15 @@ class Table:
     def upsert(self, batch: DataFrame) -> DataFrame:
         """Let each row of ``batch``, one per key, replace all stored rows with its key.
 
-        A key must always have the same time, as only the batch's periods are searched for it. The
-        batch is computed once, and returned as written.
+        A key must always have the same symbol and time, as only the batch's cells are searched for
+        it. The batch is computed once, and returned as written.
         """
         version = self._current()
         written = self._write(batch, version)
-        new, periods = self._scan(written), set(map(_period_name, written))
+        new, cells = self._scan(written), set(map(_cell, written))
         if written:
-            folders = _outside(version.folders, periods) + written
-            if touched := _within(version.folders, periods):
+            folders = _outside(version.folders, cells) + written
+            if touched := _within(version.folders, cells):
                 remaining = with_key_not_in(self._scan(touched), new, self.spec.key)
                 folders += self._write(remaining, version)
             self._publish(version, folders)
@@ -120,21 +137,30 @@ class Table:
     def rewrite_near(
         self, rows: DataFrame, time: str, change: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Apply ``change`` to the periods that hold the ``time`` of any of ``rows``."""
+        """Apply ``change`` to the cells that ``read_near`` would read."""
         version = self._current()
-        periods = _periods_of(rows, time, version)
-        if periods:
-            written = self._write(change(self._scan(_within(version.folders, periods))), version)
-            self._publish(version, _outside(version.folders, periods) + written)
+        if cells := _cells_of(rows, time, version):
+            written = self._write(change(self._scan(_within(version.folders, cells))), version)
+            self._publish(version, _outside(version.folders, cells) + written)
 
     def current_folders(self) -> list[str]:
         """The plain Parquet folders that hold the table now, for other tools to read."""
         return self._paths(self._current().folders)
 
+    def location(self) -> str:
+        """One absolute glob for all of ``current_folders``; an empty folder if there are none."""
+        folders = self._current().folders
+        if not folders:
+            return self._folder.subfolder("empty")
+        patterns = []
+        for write in sorted({folder.partition("/")[0] for folder in folders}):
+            current = [folder for folder in folders if folder.startswith(write)]
+            patterns += [f"{write}/*/*"] if len(current) == len(self._list(write)) else current
+        return f"{self._folder.subfolder('data')}/{{{','.join(patterns)}}}"
+
     def unused_paths(self) -> list[str]:
         """What earlier versions and unfinished writes left, for a retention policy to expire."""
-        present = {folder for write in self._folder.names("data/*") for folder in self._list(write)}
-        folders = self._paths(sorted(present - set(self._current().folders)))
+        folders = self._paths(sorted(set(self._list("*")) - set(self._current().folders)))
         earlier = self._folder.names("versions/*.json")[:-1]
         return folders + [f"{self.path}/versions/{name}" for name in earlier]
 
@@ -142,24 +168,32 @@ class Table:
         newest = self._folder.last_name("versions/*.json")
         if newest:
             return _Version(**json.loads(self._folder.read_text(f"versions/{newest}")))
-        return _Version(0, self.spark.conf.get(PERIOD_SETTING, self.spec.period), folders=[])
+        setting, spec = self.spark.conf.get, self.spec
+        buckets = int(setting(BUCKETS_SETTING, str(spec.buckets))) if spec.buckets else 1
+        return _Version(0, setting(PERIOD_SETTING, spec.period), [], buckets)
+
+    def _existing(self) -> _Version:
+        version = self._current()
+        if version.number == 0:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return version
 
     def _publish(self, base: _Version, folders: list[str]) -> None:
         """Fails if another writer has published since ``base`` was read."""
-        version = _Version(base.number + 1, base.period, folders)
+        version = replace(base, number=base.number + 1, folders=folders)
         self._folder.create_text(f"versions/{version.number:010}.json", json.dumps(asdict(version)))
 
     def _write(self, rows: DataFrame, version: _Version) -> list[str]:
-        """Every task writes the rows it holds, so writing costs no shuffle and has no hot spot."""
-        time = self.spec.time_column
+        """Rebalancing gives a small cell one file, and shares a large one out over tasks."""
+        time, write = self.spec.time_column, uuid4().hex
         period = period_of(time, version.period) if time else F.lit("all")
-        write = uuid4().hex
-        dated = rows.to(self.spec.schema).withColumn("period", period)
-        parquet_writer(dated).partitionBy("period").save(f"{self.path}/data/{write}")
+        cell = {"bucket": _bucket(version), "period": period}
+        placed = rows.to(self.spec.schema).withColumns(cell).hint("rebalance", *cell)
+        parquet_writer(placed).partitionBy(*cell).save(f"{self.path}/data/{write}")
         return self._list(write)
 
     def _list(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in self._folder.names(f"data/{write}/period=*")]
+        return self._folder.names(f"data/{write}/bucket=*/period=*", depth=3)
 
     def _paths(self, folders: list[str]) -> list[str]:
         return [f"{self.path}/data/{folder}" for folder in folders]
@@ -175,19 +209,34 @@ def scratch_table(spark: SparkSession, spec: TableSpec) -> Table:
     return Table(spark, scratch_folder(spark, spec.name), spec)
 
 
-def _periods_of(rows: DataFrame, time: str, version: _Version) -> set[str]:
-    """The periods that ``rows`` touch: at most one name per day of history."""
-    periods = rows.select(period_of(time, version.period).alias("period")).distinct()
-    return {name or _NO_PERIOD for (name,) in periods.selectExpr("string(period)").collect()}
+def _bucket(version: _Version) -> Column:
+    return F.pmod(F.xxhash64("symbol"), F.lit(version.buckets)) if version.buckets > 1 else F.lit(0)
+
+
+def _cells_of(rows: DataFrame, time: str | None, version: _Version) -> set[_Cell]:
+    """The cells that ``rows`` touch: at most one per bucket and day of history."""
+    bucket = period = F.lit(None)
+    if "symbol" in rows.columns:
+        bucket = _bucket(version)
+    if time:
+        period = F.coalesce(period_of(time, version.period).cast("string"), F.lit(_NO_PERIOD))
+    cells = rows.select(bucket.alias("bucket"), period.alias("period")).distinct()
+    return set(map(tuple, cells.collect()))
+
+
+def _cell(folder: str) -> _Cell:
+    bucket, period = re.search(r"(?:bucket=(\d+)/)?period=(.*)", folder).groups("0")
+    return int(bucket), period
 
 
-def _period_name(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _is_among(folder: str, cells: Collection[_Cell]) -> bool:
+    bucket, period = _cell(folder)
+    return any((b, p) in cells for b in (bucket, None) for p in (period, None))
 
 
-def _within(folders: list[str], periods: Collection[str]) -> list[str]:
-    return [folder for folder in folders if _period_name(folder) in periods]
+def _within(folders: list[str], cells: Collection[_Cell]) -> list[str]:
+    return [folder for folder in folders if _is_among(folder, cells)]
 
 
-def _outside(folders: list[str], periods: Collection[str]) -> list[str]:
-    return [folder for folder in folders if _period_name(folder) not in periods]
+def _outside(folders: list[str], cells: Collection[_Cell]) -> list[str]:
+    return [folder for folder in folders if not _is_among(folder, cells)]

@@ -1,7 +1,6 @@
 """Tables that Structured Streaming keeps current from folders of landed files.
 
-Neither repeats, arrival order, batch sizes nor restarts change a result, and by default no row is
-dropped for being late. A table of latest versions needs no state besides itself: each batch is
-merged into it. A table of counts and sums keeps those, and the events it has seen, in Spark's
-state store.
+Neither repeats, arrival order, batch sizes nor restarts change a result, and no row is dropped
+for being late. No stream keeps state in Spark. A table of latest versions needs nothing besides
+itself: each batch is merged into it. A table of counts and sums keeps its events in a second table.
 """

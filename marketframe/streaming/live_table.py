@@ -1,16 +1,23 @@
-"""What all live tables share: the file stream, its saved progress and its state."""
+"""What all live tables share: the file stream and its saved progress."""
 
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketframe.functions.times import from_zoned, to_zoned
-from marketframe.session import overridden
-from marketframe.sources.schemas import TableSpec
+from marketframe.functions.times import add_hours, epoch_hour
+from marketframe.models.staging import clean_assets, clean_fx_rates
+from marketframe.operators.keyed import with_key_in, with_key_not_in
+from marketframe.sources.inputs import scan_source
+from marketframe.sources.schemas import ASSETS, RATES, TableSpec
+from marketframe.sources.scratch import cached
 from marketframe.sources.table import Table
 
+# Live tables change often, so they are stored by week or day, in this many buckets each.
+LIVE_BUCKETS = 4
+
 # By default Spark ignores a file that is a week older than the newest, such as one moved in late.
 _ALL_FILES = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
@@ -24,10 +31,7 @@ class LiveTable(ABC):
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.table = Table(spark, root, self.spec)
-
-    def changes(self, landed: DataFrame) -> DataFrame:
-        """The stream whose batches go to ``absorb``; by default the landed rows themselves."""
-        return landed
+        self.tables = [self.table]
 
     @abstractmethod
     def absorb(self, batch: DataFrame) -> None:
@@ -46,9 +50,8 @@ class LiveTable(ABC):
             reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.changes(reader.parquet(landing_dir))
-            .writeStream.outputMode("update")
-            .foreachBatch(lambda batch, _: self.absorb(batch))
+            reader.parquet(landing_dir)
+            .writeStream.foreachBatch(lambda batch, _: self.absorb(batch))
             .option("checkpointLocation", f"{self.table.path}/progress")
             .trigger(**trigger)
             .start()
@@ -56,54 +59,63 @@ class LiveTable(ABC):
 
 
 class PricedTable(LiveTable):
-    """A live table that is named and converted with fixed staged ``coins`` and rates ``fx``."""
+    """A live table that is named and converted with the assets and rates in ``data_dir``.
 
-    def __init__(self, spark: SparkSession, root: str, fx: DataFrame, coins: DataFrame):
+    That folder defaults to the table's own ``root``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, data_dir: str | None = None):
         super().__init__(spark, root)
-        self.fx, self.coins = fx, coins
+        self._data_dir = data_dir or root
 
+    def lookups(self) -> tuple[DataFrame, DataFrame]:
+        """The staged rates and assets as they are stored now, not as when the stream started."""
+        rates, assets = (scan_source(self.spark, self._data_dir, spec) for spec in (RATES, ASSETS))
+        return clean_fx_rates(rates), clean_assets(assets)
 
-class LiveTotals(LiveTable):
-    """A live table of counts and sums, to which a repeated delivery must not add anything.
 
-    Each batch upserts only the totals that it changed. To count an event once however late it comes
-    again, the state has to remember every event. A ``max_lateness`` such as ``"3 days"`` bounds the
-    state instead, at the price of ignoring what arrives even later.
+class LiveTotals(LiveTable):
+    """Counts and sums over windows of one hour, to which a repeated delivery adds nothing.
 
-    Spark never resizes the state's partitions, so the first start fixes their number for good: one
-    per core unless ``state_partitions`` says otherwise.
+    Every event is kept once in the table ``seen``. A repeat has the time of its original, however
+    late it comes, so a batch needs only its own cells of that table. The windows that the batch
+    touches are then recomputed from it, which also completes a batch that died between the writes.
+    The last key column of ``spec`` is the start of a window.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        max_lateness: str | None = None,
-        state_partitions: int | None = None,
-    ):
+    seen_spec: ClassVar[TableSpec]
+
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._max_lateness = max_lateness
-        self._state_partitions = state_partitions or spark.sparkContext.defaultParallelism
+        self.seen = Table(spark, self.table.path, self.seen_spec)
+        self.tables.append(self.seen)
 
     @staticmethod
     @abstractmethod
-    def totals(events: DataFrame) -> DataFrame:
-        """Drop repeats and aggregate by time windows, the same for a stream as for a table."""
+    def events(landed: DataFrame) -> DataFrame:
+        """What counts among the landed rows, each event once."""
 
-    def changes(self, landed: DataFrame) -> DataFrame:
-        if self._max_lateness is None:
-            return self.totals(landed)
-        time = self.source.time_column
-        events = landed.withColumn(time, to_zoned(time))
-        totals = self.totals(events.withWatermark(time, self._max_lateness))
-        zoned = [name for name, kind in totals.dtypes if kind == "timestamp"]
-        return totals.withColumns({name: from_zoned(name) for name in zoned})
+    @staticmethod
+    @abstractmethod
+    def totals(events: DataFrame) -> DataFrame:
+        """The rows of ``spec`` for the windows that hold any of ``events``."""
 
     def absorb(self, batch: DataFrame) -> None:
-        self.table.upsert(batch)
-
-    def start(
-        self, landing_dir: str, every: str | None = None, max_files: int | None = None
-    ) -> StreamingQuery:
-        with overridden(self.spark, "spark.sql.shuffle.partitions", self._state_partitions):
-            return super().start(landing_dir, every, max_files)
+        with cached(self.events(batch)) as events:
+            known = self.seen.read_near(events, self.seen_spec.time_column)
+            self.seen.append(with_key_not_in(events, known, self.seen_spec.key))
+            touched = self.totals(events).select(*self.spec.key)
+            renewed = self.totals(self._events_around(touched))
+            self.table.upsert(with_key_in(renewed, touched, self.spec.key))
+
+    def _events_around(self, windows: DataFrame) -> DataFrame:
+        """The seen events of the clock hours that ``windows`` begin and end in."""
+        *series, start = self.spec.key
+        time = self.seen_spec.time_column
+        last_instant = F.timestamp_add("MICROSECOND", F.lit(-1), add_hours(start, 1))
+        ends = windows.select(*series, F.explode(F.array(start, last_instant)).alias(time))
+        nearby, wanted = (
+            rows.withColumn("hour", epoch_hour(time))
+            for rows in (self.seen.read_near(ends, time), ends)
+        )
+        return with_key_in(nearby, wanted, [*series, "hour"])

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.feeds.candles import feed_health, newest_versions, parse_candles
+from marketframe.feeds.candles import feed_health, newest_versions, page_verdicts, parse_candles
 from marketframe.feeds.listing import listed_assets
 from marketframe.sources.schemas import CANDLE_PAGES, CANDLES, LISTING_PAGES, TableSpec
 from marketframe.sources.scratch import cached
-from marketframe.streaming.live_table import LiveTable, LiveTotals
+from marketframe.streaming.live_table import LIVE_BUCKETS, LiveTable, LiveTotals
 
 
 class LiveCandles(LiveTable):
@@ -23,6 +23,7 @@ class LiveCandles(LiveTable):
         key=CANDLES.key,
         time_column="open_time",
         period="week",
+        buckets=LIVE_BUCKETS,
     )
 
     def absorb(self, batch: DataFrame) -> None:
@@ -73,4 +74,12 @@ class LiveFeedHealth(LiveTotals):
         "n_empty_pages bigint, n_candles bigint",
         key=("hour_start",),
     )
+    seen_spec = TableSpec(
+        "seen_replies",
+        "fetched_at timestamp_ntz, reply_id bigint, defect string, length int",
+        key=("reply_id",),
+        time_column="fetched_at",
+        period="day",
+    )
+    events = staticmethod(page_verdicts)
     totals = staticmethod(feed_health)

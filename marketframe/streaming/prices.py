@@ -8,7 +8,7 @@ from marketframe.models.staging import CANDLE_KEY, STAGED_CANDLE_DDL, dedup_cand
 from marketframe.operators.series import SeriesWindows
 from marketframe.plans.maintain import change_reach
 from marketframe.sources.schemas import CANDLES, TableSpec
-from marketframe.streaming.live_table import LiveTable, PricedTable
+from marketframe.streaming.live_table import LIVE_BUCKETS, LiveTable, PricedTable
 
 
 class LivePriceHistory(PricedTable):
@@ -21,6 +21,7 @@ class LivePriceHistory(PricedTable):
         key=CANDLE_KEY,
         time_column="price_timestamp",
         period="week",
+        buckets=LIVE_BUCKETS,
     )
 
     def absorb(self, batch: DataFrame) -> None:
@@ -29,7 +30,7 @@ class LivePriceHistory(PricedTable):
 
         def take_in(stored: DataFrame) -> DataFrame:
             candles = dedup_candles(arrived.union(stored.select(*as_staged)))
-            return price_history(candles, self.fx, self.coins, "close_time")
+            return price_history(candles, *self.lookups(), "close_time")
 
         self.table.rewrite_near(arrived, "price_timestamp", take_in)
 
@@ -47,6 +48,7 @@ class LiveSignals(LiveTable):
         key=CANDLE_KEY,
         time_column="price_timestamp",
         period="week",
+        buckets=LIVE_BUCKETS,
     )
 
     def absorb(self, batch: DataFrame) -> None:
@@ -54,7 +56,7 @@ class LiveSignals(LiveTable):
         if self.table.version() == 0:
             self.table.replace(self._signals(arrived))
             return
-        with change_reach(arrived, self.table.read()) as reach:
+        with change_reach(arrived, self.table.read_near(arrived)) as reach:
             versions = reach.needed_rows(self.table).select(*arrived.columns).unionByName(arrived)
             reach.update(self.table, self._signals(versions))
 

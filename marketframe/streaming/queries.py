@@ -6,14 +6,12 @@ table after the last one.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketframe.models.staging import clean_assets, clean_fx_rates
-from marketframe.sources.inputs import scan_replies, scan_source
-from marketframe.sources.schemas import ASSETS, RATES
+from marketframe.sources.inputs import scan_source
 from marketframe.sources.scratch import scratch_folder
 from marketframe.streaming.live_table import LiveTable
 from marketframe.streaming.pages import LiveAssets, LiveCandles, LiveFeedHealth
 from marketframe.streaming.prices import LivePriceHistory, LiveSignals
-from marketframe.streaming.replay import DELIVERIES, replay
+from marketframe.streaming.replay import replay
 from marketframe.streaming.trades import LiveHourlyCandles, LivePriceBoard, LiveVwap
 
 
@@ -35,7 +33,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price mart in USD and NGN."""
-    live = LivePriceHistory(spark, _root(spark), *_lookups(spark, data_dir))
+    live = LivePriceHistory(spark, _root(spark), data_dir)
     return _replayed(live, data_dir, "close_time").drop("close_time")
 
 
@@ -58,7 +56,7 @@ def stream_sliding_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair's last traded price in USD and NGN."""
-    live = LivePriceBoard(spark, _root(spark), *_lookups(spark, data_dir))
+    live = LivePriceBoard(spark, _root(spark), data_dir)
     return _replayed(live, data_dir, "received_at")
 
 
@@ -66,15 +64,6 @@ def _root(spark: SparkSession) -> str:
     return scratch_folder(spark, "live")
 
 
-def _lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    rates, assets = (scan_source(spark, data_dir, spec) for spec in (RATES, ASSETS))
-    return clean_fx_rates(rates), clean_assets(assets)
-
-
 def _replayed(live: LiveTable, data_dir: str, arrival: str) -> DataFrame:
-    if "payload" in live.source.columns:
-        rows = scan_replies(live.spark, data_dir, live.source, splits_per_core=DELIVERIES)
-    else:
-        rows = scan_source(live.spark, data_dir, live.source)
-    replay(live, rows, arrival)
+    replay(live, scan_source(live.spark, data_dir, live.source), arrival)
     return live.table.read()

@@ -2,31 +2,43 @@
 
 from pyspark.sql import DataFrame
 
-from marketframe.feeds.trades import hourly_candles, priced_trades, sliding_vwap
+from marketframe.feeds.trades import counted_trades, hourly_candles, priced_trades, sliding_vwap
 from marketframe.models.staging import attach_assets, attach_fx, in_ngn
 from marketframe.operators.keyed import keep_greatest
 from marketframe.sources.schemas import CANDLES, TRADES, TableSpec
-from marketframe.streaming.live_table import LiveTotals, PricedTable
+from marketframe.streaming.live_table import LIVE_BUCKETS, LiveTotals, PricedTable
 
 
-class LiveHourlyCandles(LiveTotals):
+class _TradeTotals(LiveTotals):
+    source = TRADES
+    seen_spec = TableSpec(
+        "seen_trades",
+        "trade_id bigint, symbol string, trade_time timestamp_ntz, price double, quantity double",
+        key=TRADES.key,
+        time_column="trade_time",
+        period="day",
+        buckets=LIVE_BUCKETS,
+    )
+    events = staticmethod(counted_trades)
+
+
+class LiveHourlyCandles(_TradeTotals):
     """Hourly candles in which every trade counts once."""
 
-    source = TRADES
     spec = TableSpec(
         "live_hourly_candles",
         f"{CANDLES.ddl}, quote_volume double, n_trades bigint",
         key=CANDLES.key,
         time_column="open_time",
         period="day",
+        buckets=LIVE_BUCKETS,
     )
     totals = staticmethod(hourly_candles)
 
 
-class LiveVwap(LiveTotals):
+class LiveVwap(_TradeTotals):
     """Each pair's volume-weighted price over one hour, for every quarter hour."""
 
-    source = TRADES
     spec = TableSpec(
         "live_vwap",
         "symbol string, window_start timestamp_ntz, window_end timestamp_ntz, n_trades bigint, "
@@ -34,6 +46,7 @@ class LiveVwap(LiveTotals):
         key=("symbol", "window_start"),
         time_column="window_start",
         period="day",
+        buckets=LIVE_BUCKETS,
     )
     totals = staticmethod(sliding_vwap)
 
@@ -54,5 +67,6 @@ class LivePriceBoard(PricedTable):
         arrived = priced_trades(batch).withColumnRenamed("price", "price_usd").select(*columns)
         trades = self.table.read().select(*columns).unionByName(arrived)
         last = keep_greatest(trades, ["symbol"], ["trade_time", "trade_id"])
-        board = attach_fx(attach_assets(last, self.coins), self.fx, "trade_time")
+        fx, coins = self.lookups()
+        board = attach_fx(attach_assets(last, coins), fx, "trade_time")
         self.table.replace(board.withColumn("price_ngn", in_ngn("price_usd")))

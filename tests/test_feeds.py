@@ -204,8 +204,28 @@ def test_trades_count_once_and_ids_order_those_in_one_instant():
     made = [(2, 0, 5.0, 1.0), (1, 0, 7.0, 2.0), (3, 0.5, 0.0, 9.0), (4, 0.5, 9.0, None)]
     made.append((5, 1, 6.0, 1.0))
     rows = [(n, "A", hour(at), price, quantity, hour(9)) for n, at, price, quantity in made]
-    built = trades.hourly_candles(frame(TRADES, rows * 2)).drop("symbol", "close_time")
+    counted = trades.counted_trades(frame(TRADES, rows * 2))
+    built = trades.hourly_candles(counted).drop("symbol", "close_time")
     assert rows_of(built) == [
         (hour(0), 7.0, 7.0, 5.0, 5.0, 3.0, 19.0, 2),
         (hour(1), 6.0, 6.0, 6.0, 6.0, 1.0, 6.0, 1),
     ]
+
+
+def test_no_feed_accepts_a_sound_body_with_a_tail():
+    tails = [" \n", ',"code":-1', ',"complete":true}<html>', "]", "}", ",[]", " 1"]
+
+    def with_tails(spec, reply):
+        return frame(spec, [(n, *reply[1:-1], reply[-1] + tail) for n, tail in enumerate(tails)])
+
+    pages = with_tails(CANDLE_PAGES, page(0, "A", [sent_candle(0)]))
+    parsed = [
+        candles.typed_candles(pages),
+        exchange.parse_exchange_info(with_tails(EXCHANGE_REPLIES, exchange_reply(0, hour(0), "A"))),
+        listing.parse_market_listing(with_tails(LISTING_PAGES, listing_page(0, hour(0), "A"))),
+        rates.parse_fx_spot(with_tails(SPOT_REPLIES, spot_reply(0, 0, "5"))),
+        rates.parse_fx_archive(with_tails(ARCHIVE_REPLIES, archive_reply(0, 0, 5))),
+    ]
+    assert [rows_of(rows, "reply_id") for rows in parsed] == [[(0,)]] * 5
+    rejected = rows_of(candles.rejected_pages(pages), "reply_id", "reason")
+    assert rejected == [(n, "json") for n in range(1, len(tails))]

@@ -8,15 +8,16 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import functions as F
 
-from marketframe.feeds.candles import rejected_pages
+from marketframe.feeds.candles import newest_versions, rejected_pages
 from marketframe.functions.times import add_hours, instant
+from marketframe.loading.candles import candles_after_cursor
 from marketframe.models.staging import clean_candles
 from marketframe.operators.keyed import with_key_not_in
-from marketframe.quality.reconcile import trades_outside_candles
+from marketframe.quality.reconcile import stale_candles, trades_outside_candles
 from marketframe.quality.validation import valid_candles
 from marketframe.session import overridden
 from marketframe.sources.schemas import CANDLES
-from tests.support import START, plan_of
+from tests.support import START, plan_of, sent_candle, text
 
 ROWS, PAIRS, HOURS = 30_000, 100, 47
 
@@ -68,3 +69,16 @@ def test_a_busy_hour_of_trades_is_split(market):
 def test_a_pair_with_many_rejected_pages_is_split(market):
     pages = market.select("reply_id", "symbol", "status", "fetched_at", "payload")
     assert splits_its_join(rejected_pages(pages))
+
+
+def test_a_pair_with_many_pages_is_split_when_it_meets_its_cursor(market):
+    pages = market.select("reply_id", "symbol", "status", "fetched_at", "payload")
+    cursors = market.where(F.col("id") < 3).select("symbol", F.lit(0).alias("start_ts"))
+    body = F.lit(text([sent_candle(0)]))
+    due = candles_after_cursor(pages.withColumn("payload", body), cursors)
+    assert splits_its_join(newest_versions(due))
+
+
+def test_a_resent_hour_with_many_stored_versions_is_split(market):
+    stored = market.select(*CANDLES.columns)
+    assert splits_its_join(stale_candles(stored, stored.where("close < 3")))

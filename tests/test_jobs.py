@@ -11,7 +11,7 @@ from marketframe.models.project import Models
 from marketframe.models.signals import SIGNAL_MART
 from marketframe.models.staging import clean_candles
 from marketframe.plans import maintain, publish, scheduled
-from marketframe.plans.ingest import catch_up, ingest
+from marketframe.plans.ingest import catch_up, ingest, run_schedule
 from marketframe.sources import schemas
 from marketframe.sources.csv_export import read_export
 from marketframe.sources.schemas import ASSETS, CANDLE_PAGES, CANDLES, RATES
@@ -54,6 +54,16 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path))
 
 
+def assert_served(store) -> list[str]:
+    """Another session reads what a rebuild would give. Returns the files that it reads."""
+    reader, models = store.spark.newSession(), scheduled.stored_models(store)
+    served = {relation.partition(".")[2]: reader.table(relation) for relation in publish.RELATIONS}
+    for name, rows in served.items():
+        assert rows.dtypes == models[name].dtypes
+        assert_rows(rows, models[name])
+    return [file for rows in served.values() for file in rows.inputFiles()]
+
+
 def test_a_failed_pair_keeps_its_good_pages_and_stops_no_other(store):
     assert rows_of(ingest(store, store.root, CLOCK)) == [
         ("AUSDT", HISTORY_START_MILLIS, 3, False, hour(2)),
@@ -89,18 +99,35 @@ def test_a_run_that_dies_after_writing_candles_is_finished_by_the_next(spark, st
     assert [table.version() for table in restarted.tables] == [2, 2, 3]
 
 
+def test_each_scheduled_run_takes_what_has_landed_and_later_ones_catch_up(store, tmp_path):
+    runs = {1: ["A"], 30: [], 60: ["A", "B"]}
+    land(tmp_path, schemas.EXCHANGE_REPLIES, [exchange_reply(n, hour(n), runs[n]) for n in runs])
+    land(tmp_path, schemas.LISTING_PAGES, [listing_page(n, hour(n), ["A", "B"]) for n in runs])
+    pages = [page(0, "BUSDT", [sent_candle(0)]), page(1, "AUSDT", [sent_candle(0)])]
+    pages += [page(2, "AUSDT", [sent_candle(0), sent_candle(1)]), page(40, "AUSDT", None)]
+    land(tmp_path, CANDLE_PAGES, pages * 2)
+    start, one_hour = HISTORY_START_MILLIS, 3_600_000
+    assert rows_of(run_schedule(store, store.root, map(hour, [1, 30, 60, 61]))) == [
+        (hour(1), "AUSDT", 1, start, 1, False, hour(0)),
+        (hour(60), "AUSDT", 2, start + 1, 1, True, hour(1)),
+        (hour(60), "BUSDT", 1, start, 1, False, hour(0)),
+        (hour(61), "AUSDT", 0, start + one_hour + 1, 0, True, hour(1)),
+        (hour(61), "BUSDT", 0, start + 1, 0, False, hour(0)),
+    ]
+    assert not [path for path in store.candles.unused_paths() if "/data/" in path]
+
+
 def test_a_rebuild_leaves_no_old_rows_and_sql_sees_every_model(spark, tmp_path):
-    root, no_assets = str(tmp_path), frame(ASSETS, [])
+    root, no_assets, reader = str(tmp_path), frame(ASSETS, []), spark.newSession()
     for candles in (series("OLD", [1] * 800), series("NEW", [2, 3], first=743)):
         models = Models(frame(CANDLES, candles), frame(RATES, [rate(30, 10.0)]), no_assets)
         publish.publish_marts(spark, models, root)
-    publish.register_marts(spark, root)
-    assert rows_of(spark.sql("SELECT price_ngn FROM int_hourly_prices_converted")) == [
-        (20.0,),
-        (None,),
-    ]
-    assert rows_of(spark.table("analytics.fct_price_history"), "symbol") == [("NEW",)] * 2
-    assert spark.table("analytics.dim_coins").isEmpty()
+        assert reader.table("analytics.fct_crypto_signals").count() == len(candles)
+    for session, name in ((spark, "int"), (reader, "staging.int")):
+        converted = session.sql(f"SELECT price_ngn FROM {name}_hourly_prices_converted")
+        assert rows_of(converted) == [(20.0,), (None,)]
+    assert rows_of(reader.table("analytics.fct_price_history"), "symbol") == [("NEW",)] * 2
+    assert reader.table("analytics.dim_coins").isEmpty()
 
 
 def test_updated_signals_equal_a_rebuild_and_leave_distant_months_alone(spark):
@@ -120,7 +147,7 @@ def test_updated_signals_equal_a_rebuild_and_leave_distant_months_alone(spark):
         maintain.update_signals(mart, candles, changed, rates, assets)
         assert_rows(mart.read(), Models(candles.read(), rates, assets).fct_crypto_signals)
     untouched = sorted(folder[-10:] for folder in folders & set(mart.current_folders()))
-    assert untouched == ["2025-01-01", "2025-02-01", "2025-05-01"]
+    assert untouched == ["2025-01-01", "2025-02-01", "2025-02-01", "2025-04-01", "2025-05-01"]
 
 
 def test_a_change_reaches_exactly_167_rows_either_way():
@@ -135,6 +162,7 @@ def test_a_change_reaches_exactly_167_rows_either_way():
 def test_a_day_on_the_command_line(spark, store, tmp_path, capsys):
     data = ["--data", store.root]
     assert main(["run", *data, "--clock", CLOCK.isoformat()]) == 0
+    assert_served(store)
     assert main(["export", "fct_fx_rates", *data, "--to", f"{tmp_path}/csv"]) == 0
     exported = read_export(spark, f"{tmp_path}/csv/fct_fx_rates", RATE_MART.ddl)
     assert rows_of(exported) == [(day(0), 1500.0, None), (day(1), 1501.0, 1.0)]
@@ -142,9 +170,10 @@ def test_a_day_on_the_command_line(spark, store, tmp_path, capsys):
     land(tmp_path, CANDLE_PAGES, [page(4, "AUSDT", [sent_candle(1, None), sent_candle(900, "4")])])
     store.rates.upsert(frame(RATES, [rate(0, 1400.0)]))
     assert main(["revise", *data]) == 0
-    for name in ("fct_price_history", "fct_crypto_signals"):
-        mart = publish.mart_tables(spark, store.root)[name]
-        assert_rows(mart.read(), scheduled.stored_models(store)[name])
+    served_files = assert_served(store)
+    from_the_second_day = ["--to", str(tmp_path), "--first", "2025-01-02"]
+    assert main(["export", SIGNAL_MART.name, *data, *from_the_second_day]) == 0
+    assert read_export(spark, f"{tmp_path}/{SIGNAL_MART.name}", SIGNAL_MART.ddl).count() == 1
 
     assert main(["test", *data]) == 1
     assert main(["query", "candle_gaps", *data, "--output", f"{tmp_path}/gaps"]) == 0
@@ -153,6 +182,7 @@ def test_a_day_on_the_command_line(spark, store, tmp_path, capsys):
     assert main(["unused", *data]) == 0
     unused = set(capsys.readouterr().out.split())
     assert unused and not unused & set(store.candles.current_folders())
+    assert not [file for file in served_files for path in unused if path in file]
 
 
 def test_history_can_be_imported_after_the_tables_were_created(store, tmp_path):

@@ -5,10 +5,10 @@ from datetime import timedelta
 
 import pytest
 
-from marketframe.feeds.candles import newest_candles
 from marketframe.feeds.exchange import tradable_pairs
 from marketframe.feeds.listing import top_tradable
 from marketframe.loading import assets, candles, rates
+from marketframe.loading.page_log import PAGE_LOG, log_entries, pages_to_open
 from marketframe.sources.schemas import (
     ARCHIVE_REPLIES,
     ASSETS,
@@ -128,13 +128,28 @@ def test_a_sync_adds_the_next_candles_and_corrects_none(spark, limit, last_hours
     unfinished = candle("A", 1, 9.0)
     table = stored(spark, CANDLES, [unfinished])
     body = [sent_candle(n) for n in range(-1, 5)]
-    feed = newest_candles(frame(CANDLE_PAGES, [page(n, s, body) for n, s in enumerate("ABC")]))
-    candles.sync_candles(table, symbols("A", "B"), feed, limit)
+    pages = frame(CANDLE_PAGES, [page(n, s, body) for n, s in enumerate("ABC")])
+    candles.sync_candles(table, symbols("A", "B"), pages, limit)
     added = [candle("A", n, 1.0) for n in range(2, last_hours[0] + 1)]
     added += [candle("B", n, 1.0) for n in range(last_hours[1] + 1)]
     assert_rows(table.read(), [unfinished, *added])
 
 
+def test_a_logged_page_is_opened_again_only_while_it_reaches_the_cursor(spark):
+    bodies = [[sent_candle(0), sent_candle(1)], [sent_candle(2), sent_candle(0)], [], "[[cut"]
+    landed = [page(n, "A", body) for n, body in enumerate(bodies)] + [page(9, "X", bodies[0])]
+    pages, log = frame(CANDLE_PAGES, landed * 2), scratch_table(spark, PAGE_LOG)
+    cursors = candles.load_cursors(symbols("A"), frame(CANDLES, [candle("A", 1, 1.0)]))
+    logged = log.append(log_entries(pages_to_open(pages, cursors, log.read())))
+    assert rows_of(logged, "reply_id", "defect", "last_open_time") == [
+        (0, None, hour(1)),
+        (1, None, hour(2)),
+        (2, None, None),
+        (3, "json", None),
+    ]
+    assert set(rows_of(pages_to_open(pages, cursors, log.read()), "reply_id")) == {(1,)}
+
+
 def test_a_backfill_takes_as_many_runs_as_the_longest_backlog(spark):
     pages = [page(1, "A", [sent_candle(n) for n in range(4)]), page(2, "B", [sent_candle(7)])]
     table = scratch_table(spark, CANDLES)

@@ -13,7 +13,6 @@ from marketframe.models.staging import clean_candles, rename_candles
 from marketframe.operators import vector_batches
 from marketframe.operators.as_of import as_of_join, versions
 from marketframe.operators.components import label_components
-from marketframe.operators.keyed import MAX_FILTER_VALUES, prefilter
 from marketframe.operators.median import exact_median
 from marketframe.operators.series import SeriesWindows
 from marketframe.operators.similarity import CosineSearch, size_sieves
@@ -46,6 +45,12 @@ def test_stretches_and_alerts_reach_across_chunks(dense_series, analysis):
     assert_rows(analysis(signals, chunked), analysis(signals, whole))
 
 
+def test_only_the_long_series_are_set_aside(spark, dense_series):
+    chunked = with_signals(dense_series, SeriesWindows(dense_series, chunk_rows=100))
+    set_aside = spark.read.parquet(*(path for path in chunked.inputFiles() if "series" in path))
+    assert set(rows_of(set_aside, "symbol")) == {("HOT",), (None,)}
+
+
 def test_many_versions_of_few_hours_need_no_chunks():
     stored = frame(CANDLES, series("A", [1, 2]) * 100)
     windows = SeriesWindows(rename_candles(stored), chunk_rows=10)
@@ -118,12 +123,6 @@ def test_a_large_family_and_a_chain_each_form_one_group(vectors):
     assert rows_of(groups) == [(f"{n:03}", f"{first:03}") for n, first in enumerate(leaders)]
 
 
-def test_a_prefilter_keeps_all_rows_when_there_are_too_many_values_to_name(spark):
-    rows = spark.range(5_000)
-    assert prefilter(rows, rows.id, spark.range(3)).count() == 3
-    assert prefilter(rows, rows.id, spark.range(MAX_FILTER_VALUES + 1)).count() == 5_000
-
-
 def test_an_as_of_join_takes_the_same_instant_and_never_a_later_one():
     rows = frame("key string, t int", [("a", 0), ("a", 1), ("a", 4), ("a", 9), ("b", 9)])
     history = frame("key string, since int, value string", [("a", 1, "x"), ("a", 5, None)])

@@ -5,17 +5,26 @@ import re
 import pytest
 
 from marketframe.catalog import QUERIES
-from marketframe.feeds.candles import newest_candles
-from marketframe.loading.candles import page_per_symbol
+from marketframe.feeds.candles import newest_candles, newest_versions
+from marketframe.loading.candles import candles_after_cursor, page_per_symbol
 from marketframe.models.project import Models
+from marketframe.plans.publish import publish_marts
 from marketframe.session import overridden
 from marketframe.sources.inputs import scan_source
-from marketframe.sources.schemas import CANDLE_PAGES
+from marketframe.sources.schemas import ASSETS, CANDLE_PAGES, CANDLES, RATES
 from tests.support import plan_of
 
 
+@pytest.fixture(autouse=True)
+def as_if_large(spark):
+    """Nothing is small enough for Spark to broadcast of its own accord."""
+    with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        yield
+
+
 def test_versions_are_reduced_before_the_shuffle_and_all_signals_share_one_sort(spark, data_dir):
-    plan = plan_of(Models.from_sources(spark, data_dir).fct_crypto_signals)
+    with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", "10m"):
+        plan = plan_of(Models.from_sources(spark, data_dir).fct_crypto_signals)
     by_key = r"Exchange hashpartitioning\(symbol#\d+, price_timestamp#\d+, \d+\)"
     assert re.search(rf"{by_key}.*\n.*partial_max", plan)
     assert plan.count("Exchange hashpartitioning(symbol") == 2
@@ -24,8 +33,7 @@ def test_versions_are_reduced_before_the_shuffle_and_all_signals_share_one_sort(
 
 
 def test_only_the_daily_rates_are_broadcast_whatever_the_size(spark, data_dir):
-    with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
-        plan = plan_of(Models.from_sources(spark, data_dir).fct_price_history)
+    plan = plan_of(Models.from_sources(spark, data_dir).fct_price_history)
     (broadcast,) = re.findall(r"BroadcastHashJoin .*", plan)
     assert "fx_date" in broadcast
 
@@ -47,8 +55,45 @@ def test_the_top_assets_are_picked_inside_the_scan(spark, data_dir, name):
     assert re.search(r"PushedFilters: \[[^\]]*In\(symbol", candle_scan(spark, data_dir, name))
 
 
-def test_days_without_trades_are_dropped_before_the_candles_are_shuffled(spark, data_dir):
-    assert "unix_date" in candle_scan(spark, data_dir, "trades_outside_candles")
+@pytest.mark.parametrize("name", ["trades_outside_candles", "stale_rates"])
+def test_other_days_are_dropped_before_the_candles_are_shuffled(spark, data_dir, name):
+    assert "unix_date" in candle_scan(spark, data_dir, name)
+
+
+def test_pairs_are_picked_before_parsing_and_the_cursor_applies_before_the_shuffle(spark, data_dir):
+    pages = scan_source(spark, data_dir, CANDLE_PAGES)
+    cursors = QUERIES["load_cursors"](spark, data_dir)
+    plan = plan_of(newest_versions(candles_after_cursor(pages, cursors)))
+    shuffle = r"Exchange hashpartitioning\(symbol#\d+, open_time"
+    assert top_down(plan, shuffle, ">= cursor", "Generate", "Join .*symbol", "kline_pages")
+
+
+def test_the_load_report_opens_no_page(spark, data_dir):
+    assert "payload" not in plan_of(QUERIES["ingest"](spark, data_dir))
+
+
+def test_only_recent_versions_are_staged_for_the_screener(spark, data_dir):
+    plan = plan_of(QUERIES["latest_signals"](spark, data_dir))
+    assert top_down(plan, r"partial_max\(struct\(close_time", ">= first_day", "raw_klines")
+
+
+def test_the_quality_report_reads_candles_that_were_staged_once(spark, data_dir):
+    assert "raw_klines" not in plan_of(QUERIES["quality_report"](spark, data_dir))
+
+
+def test_publishing_reads_the_stored_candles_once(spark, data_dir, tmp_path):
+    candles, rates, assets = (scan_source(spark, data_dir, s) for s in (CANDLES, RATES, ASSETS))
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    models = Models(candles.mapInArrow(counted, candles.schema), rates, assets)
+    published = publish_marts(spark, models, str(tmp_path))
+    assert all(rows.count() for rows in published.values())
+    assert rows_read.value == candles.count()
 
 
 def test_only_resent_candles_are_staged_for_reconciliation(spark, data_dir):
@@ -56,6 +101,13 @@ def test_only_resent_candles_are_staged_for_reconciliation(spark, data_dir):
     assert plan.index("partial_max") < plan.index("LeftSemi") < plan.index("raw_klines")
 
 
+def top_down(plan: str, *patterns: str) -> bool:
+    """Whether the steps first appear in this order, which is the opposite of how they run."""
+    assert all(re.search(pattern, plan) for pattern in patterns), plan
+    places = [re.search(pattern, plan).start() for pattern in patterns]
+    return places == sorted(places)
+
+
 def candle_scan(spark, data_dir, name) -> str:
     with overridden(spark, "spark.sql.maxMetadataStringLength", 10_000):
         return re.search(r"FileScan.*raw_klines.*", plan_of(QUERIES[name](spark, data_dir)))[0]

@@ -2,6 +2,8 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,9 @@ MAY_BE_NULL = {
     ASSETS: ["coin_id", "name", "rank", "image_url"],
 }
 
+# These publish under the same catalog names, so they take turns.
+TURNS = dict.fromkeys(["publish_marts", "serve_marts", "load_build_test"], Lock())
+
 
 @pytest.fixture(scope="module")
 def rough_dir(data_dir, tmp_path_factory):
@@ -42,7 +47,8 @@ def checks(request, spark, rough_dir):
     """The selected checks, run side by side: on small tables a query mostly waits for planning."""
 
     def check(name):
-        result = QUERIES[name](spark, rough_dir)
+        with TURNS.get(name, nullcontext()):
+            result = QUERIES[name](spark, rough_dir)
         assert_matches_sql(result, name, rough_dir)
         assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 

@@ -2,7 +2,6 @@
 
 import os
 import time
-from datetime import timedelta
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,14 +9,26 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketframe.cli import main
-from marketframe.models.queries import clean_assets, clean_fx_rates
+from marketframe.loading.store import Store
 from marketframe.plain_sql import statement
-from marketframe.sources.schemas import CANDLE_PAGES, TRADES
+from marketframe.sources.schemas import CANDLE_PAGES, CANDLES, RATES, TRADES
 from marketframe.streaming.live_table import PricedTable
 from marketframe.streaming.pages import LiveAssets, LiveCandles, LiveFeedHealth
 from marketframe.streaming.prices import LivePriceHistory, LiveSignals
 from marketframe.streaming.trades import LiveHourlyCandles, LivePriceBoard, LiveVwap
-from tests.support import assert_rows, hour, land, page, rows_of, run_sql, sent_candle
+from tests.support import (
+    assert_rows,
+    candle,
+    frame,
+    hour,
+    in_time_order,
+    land,
+    page,
+    rate,
+    rows_of,
+    run_sql,
+    sent_candle,
+)
 
 LIVE_TABLES = {
     "stream_candles": LiveCandles,
@@ -41,34 +52,39 @@ def trade(trade_id, at, price=1.0) -> tuple:
 @pytest.mark.parametrize("name", LIVE_TABLES)
 def test_rows_may_arrive_in_any_order_and_twice(spark, data_dir, tmp_path, name):
     kind, landing = LIVE_TABLES[name], tmp_path / "landing"
-    lookups = [clean_fx_rates, clean_assets] if issubclass(kind, PricedTable) else []
+    lookups = [data_dir] if issubclass(kind, PricedTable) else []
     rows = pq.read_table(f"{data_dir}/{kind.source.name}.parquet")
     order = np.random.default_rng(1).permutation(len(rows))
     landing.mkdir()
     for n, delivery in enumerate([order[: -len(rows) // 100], order[-len(rows) // 50 :]]):
         pq.write_table(rows.take(delivery), landing / f"{n}.parquet")
-        live = kind(spark, str(tmp_path), *(lookup(spark, data_dir) for lookup in lookups))
+        live = kind(spark, str(tmp_path), *lookups)
         live.start(str(landing)).awaitTermination()
 
     dtypes, expected = run_sql(statement(name), data_dir)
     assert_rows(live.table.read().select(*dict(dtypes)), expected)
 
 
-@pytest.mark.parametrize("dies_after_writing", [False, True])
-def test_a_batch_that_fails_is_repeated_without_loss_or_double(spark, tmp_path, dies_after_writing):
+@pytest.mark.parametrize("writes_done", [0, 1, 2])
+def test_a_batch_that_fails_is_repeated_without_loss_or_double(spark, tmp_path, writes_done):
+    def die(*_):
+        raise ConnectionError
+
     class Dying(LiveHourlyCandles):
         def absorb(self, batch):
-            is_second = self.table.version() == 1
-            if dies_after_writing or not is_second:
-                super().absorb(batch)
-            if is_second:
-                raise ConnectionError
+            if self.table.version() == 0:
+                return super().absorb(batch)
+            for table in (self.seen, self.table)[writes_done:]:
+                table._publish = die
+            die(super().absorb(batch))
 
     landing = tmp_path / "landing"
     land(landing, TRADES, [trade(1, 0), trade(2, 0.5)], "first")
     land(landing, TRADES, [trade(2, 0.5), trade(3, 0.7)], "second")
+    dying = Dying(spark, str(tmp_path))
     with pytest.raises(StreamingQueryException):
-        Dying(spark, str(tmp_path)).start(str(landing), max_files=1).awaitTermination()
+        dying.start(str(landing), max_files=1).awaitTermination()
+    assert sum(table.version() for table in dying.tables) == 2 + writes_done
 
     live = LiveHourlyCandles(spark, str(tmp_path))
     resumed = live.start(str(landing))
@@ -77,18 +93,35 @@ def test_a_batch_that_fails_is_repeated_without_loss_or_double(spark, tmp_path,
     assert rows_of(live.table.read(), "open_time", "n_trades") == [(hour(0), 3)]
 
 
-def test_a_lateness_limit_bounds_the_state_and_ignores_only_what_is_later(spark, tmp_path):
-    landing, now = tmp_path / "landing", SKIPPED_HOUR
-    live = LiveHourlyCandles(spark, str(tmp_path), max_lateness="3 hours")
-    deliveries = [[trade(1, now - 50), trade(2, now)], [trade(3, now - 50), trade(4, now - 1)]]
+def test_a_late_repeat_is_known_and_a_very_late_trade_counts_without_any_state(spark, tmp_path):
+    live, landing, now = LiveHourlyCandles(spark, str(tmp_path)), tmp_path / "landing", SKIPPED_HOUR
+    deliveries = [[trade(1, 0)], *([trade(n, now)] for n in range(2, 6))]
+    deliveries.append([trade(1, 0), trade(9, 0)])
     for n, delivery in enumerate(deliveries):
-        land(landing, TRADES, [*delivery, trade(2, now)], str(n))
+        recent = [f for table in live.tables for f in table.current_folders() if "-03-" in f]
+        land(landing, TRADES, delivery, str(n))
         stream = live.start(str(landing))
         stream.awaitTermination()
-    assert rows_of(live.table.read(), "open_time", "close_time", "n_trades") == [
-        (hour(n), hour(n + 1) - timedelta(milliseconds=1), 1) for n in (now - 50, now - 1, now)
-    ]
-    assert [state.numRowsTotal for state in stream.lastProgress.stateOperators] == [2, 2]
+    assert rows_of(live.table.read(), "open_time", "n_trades") == [(hour(0), 2), (hour(now), 4)]
+    assert live.seen.read().count() == 6 and not stream.lastProgress.stateOperators
+    assert set(recent) < {folder for table in live.tables for folder in table.current_folders()}
+
+
+def test_a_running_stream_uses_a_rate_that_was_stored_after_its_start(spark, tmp_path):
+    store, landing = Store(spark, str(tmp_path)), tmp_path / "landing"
+    store.ensure_tables()
+    land(landing, CANDLES, [candle("A", 0, 2.0)], "first")
+    live = LivePriceHistory(spark, store.root)
+    stream = live.start(str(landing), every="1 second")
+    try:
+        stream.processAllAvailable()
+        store.rates.append(frame(RATES, [rate(1, 10.0)]))
+        land(tmp_path / "arriving", CANDLES, [candle("A", 24, 3.0)])
+        (tmp_path / "arriving").rename(landing / "second")
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert in_time_order(live.table.read(), "close_ngn") == [None, 30.0]
 
 
 def test_a_late_page_adds_its_candles_but_undoes_no_newer_one(spark, tmp_path):

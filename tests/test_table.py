@@ -1,17 +1,19 @@
 """Tables change all at once or not at all, and only where they have to."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from marketframe.session import overridden
 from marketframe.sources import table as tables
 from marketframe.sources.inputs import scan_source
 from marketframe.sources.schemas import CANDLES
-from marketframe.sources.scratch import scratch_folder
+from marketframe.sources.scratch import materialized, scratch_folder
 from marketframe.sources.table import Table
-from tests.support import assert_rows, candle, frame, land
+from tests.support import assert_rows, candle, day, frame, land
 
 FEBRUARY = 31 * 24
 STORED = [candle("A", 0, 1.0), candle("A", 0, 2.0), candle("A", FEBRUARY, 3.0)]
@@ -35,7 +37,7 @@ def test_a_missing_table_is_created_empty_and_only_once(spark, tmp_path):
     assert table.read_existing().schema == CANDLES.schema and table.read().isEmpty()
 
 
-def test_an_upsert_replaces_all_rows_of_a_key_and_rewrites_only_their_period(table):
+def test_an_upsert_replaces_all_rows_of_a_key_and_rewrites_only_their_cell(table):
     before, folders = table.read(), set(table.current_folders())
     batch = [candle("A", 0, None), candle("B", 0, 5.0)]
     table.upsert(frame(CANDLES, batch))
@@ -79,27 +81,51 @@ def test_a_writer_that_was_overtaken_fails_instead_of_undoing_the_other(table):
 
 
 def test_many_appends_are_folded_into_one_folder(table, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_PERIOD", 3)
-    added = [candle("B", n, 5.0) for n in range(2)]
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_CELL", 3)
+    added = [candle("A", n, 5.0) for n in range(1, 3)]
     for row in added:
         table.append(frame(CANDLES, [row]))
     assert len(table.current_folders()) == 3
     assert_rows(table.read(), STORED + added)
 
 
-def test_reading_near_some_rows_opens_only_their_periods(table):
-    wanted = frame(CANDLES, [candle("B", FEBRUARY + 5, 1.0), candle("B", None, 1.0)])
+def test_reading_near_some_rows_opens_only_their_cells(table):
+    table.append(frame(CANDLES, [candle(f"P{n}", FEBRUARY, 1.0) for n in range(40)]))
+    wanted = frame(CANDLES, [candle("A", FEBRUARY + 5, 1.0), candle(None, None, 1.0)])
     nearby = table.read_near(wanted, "open_time")
-    assert not [path for path in nearby.inputFiles() if "2025-01-01" in path]
-    assert_rows(nearby, STORED[2:])
+    assert len(nearby.inputFiles()) == 3
+    assert_rows(nearby.where("close > 1"), STORED[2:])
+    assert table.read_near(wanted.drop("symbol"), "open_time").count() == 43
+    assert_rows(table.read_near(wanted).where("symbol = 'A'"), STORED[:3])
 
 
-def test_a_table_keeps_the_period_that_it_was_created_with(spark, tmp_path):
+def test_reading_some_days_opens_only_their_periods(table):
+    table.append(frame(CANDLES, [candle("A", FEBRUARY + 24, 5.0), candle("A", 2_000, 6.0)]))
+    rows = table.read_days(day(32), day(40))
+    assert all("period=2025-02-01" in path for path in rows.inputFiles())
+    assert_rows(rows, [candle("A", FEBRUARY + 24, 5.0)])
+    assert table.read_days(first=day(32)).count() == 2 == table.read_days(last=day(0)).count()
+
+
+def test_a_cell_gets_one_file_however_many_tasks_hold_its_rows(table):
+    rows = frame(CANDLES, [candle(f"P{n % 40}", n, 1.0) for n in range(1_000)])
+    written = table.replace(rows.repartition(16))
+    assert len(written.inputFiles()) == len(table.current_folders()) == 2 * CANDLES.buckets
+
+
+def test_a_hot_cell_is_written_by_several_tasks(spark, table):
+    rows = frame(CANDLES, [candle("HOT", 0, float(n)) for n in range(1_000)]).repartition(4)
+    with overridden(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", 1_000):
+        assert len(table.replace(rows).inputFiles()) == 4
+
+
+def test_a_table_keeps_the_layout_that_it_was_created_with(spark, tmp_path):
     daily = spark.newSession()
     daily.conf.set(tables.PERIOD_SETTING, "day")
+    daily.conf.set(tables.BUCKETS_SETTING, 1)
     Table(daily, str(tmp_path), CANDLES).ensure()
     table = Table(spark, str(tmp_path), CANDLES)
-    table.append(frame(CANDLES, [candle("A", 23, 1.0), candle("A", 24, 1.0)]))
+    table.append(frame(CANDLES, [candle(symbol, n, 1.0) for symbol in "ABC" for n in (23, 24)]))
     assert [folder[-10:] for folder in table.current_folders()] == ["2025-01-01", "2025-01-02"]
 
 
@@ -112,6 +138,13 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert scratch_folder(spark, "any").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_rows_materialized_for_a_block_leave_no_files():
+    with materialized(frame(CANDLES, STORED), "brief") as rows:
+        files = [Path(path.removeprefix("file://")) for path in rows.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
