@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder, which
-holds ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were
-given, with ``n_chars`` brought up to date where a text has changed. Other columns pass through
+holds ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they
+were given, with ``n_chars`` brought up to date where a text has changed. Other columns pass through
 untouched, whatever they are called, and no documents in means no rows out.
 """
 
@@ -38,7 +38,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with a twentieth or more of their words from the benchmark. Null texts stay."""
+    """Drop documents that have 5% or more of their words from the benchmark. Null texts stay."""
     benchmark = read_table(spark, sf_dir, "benchmark")
     scanned = find_contamination(_with_original(docs), benchmark, window=13, percent=5)
     return scanned.where(~F.col("contaminated")).select("original.*")
@@ -59,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each reading the shared Parquet files of the one before."""
+    """Apply all stages to ``documents``, each reading what the one before wrote as Parquet."""
     rows = read_table(spark, sf_dir)
     for name, stage in STAGES:
         rows = materialize(stage(spark, rows, sf_dir), name)

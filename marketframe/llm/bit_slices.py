@@ -1,7 +1,7 @@
 """Hamming distances of 64-bit fingerprints, 64 at a time.
 
-Fingerprints are stored vertically: a block of 64 becomes 64 planes, and lane ``i`` of plane ``b`` is
-bit ``b`` of the block's ``i``-th fingerprint. One XOR then compares one bit of a probe with the
+Fingerprints are stored vertically: a block of 64 becomes 64 planes, and lane ``i`` of plane ``b``
+is bit ``b`` of the block's ``i``-th fingerprint. One XOR then compares one bit of a probe with the
 whole block. The 64 distances are counted vertically too, in one word per binary digit.
 """
 

@@ -88,13 +88,13 @@ def format_conversations(
 
     ``ids`` are little-endian unsigned 32-bit integers, and ``loss_mask`` has one byte for each. An
     ordinary conversation is one row. A long one is shared out over tasks in sections of
-    ``part_turns`` turn numbers, and no row holds more than ``part_turns`` turns. Its rows join up in
-    the order of ``section`` and ``part``.
+    ``part_turns`` turn numbers, and no row holds more than ``part_turns`` turns. Its rows join up
+    in the order of ``section`` and ``part``.
 
     A null role or text is empty, and a very long text stays whole. Turns with a null number come
-    last, and those with the same number go by role and then text. Each repeated row is a turn again.
-    Rows with a null ``conv_id`` form one conversation. Other columns are ignored, and no turns give
-    no rows.
+    last, and those with the same number go by role and then text. Each repeated row is a turn
+    again. Rows with a null ``conv_id`` form one conversation. Other columns are ignored, and no
+    turns give no rows.
     """
     codec = _codec(turns, tokenizer_path, template)
     schema = arrow_schema(PARTS)
@@ -105,7 +105,8 @@ def format_conversations(
 
     section = F.coalesce(F.expr(f"turn div {part_turns}"), F.lit(_LAST_SECTION))
     contents = (F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text"))
-    rows = turns.select(F.col("conv_id").cast("bigint"), section.alias("section"), "turn", *contents)
+    place = F.col("conv_id").cast("bigint"), section.alias("section"), "turn"
+    rows = turns.select(*place, *contents)
     in_order = rows.repartition("conv_id", "section").sortWithinPartitions(*rows.columns)
     return in_order.mapInArrow(assemble, PARTS)
 

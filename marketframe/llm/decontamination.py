@@ -52,7 +52,7 @@ def find_contamination(
 
     All patterns go into one automaton, and each text is scanned once, with no shuffle. An automaton
     takes some 500 times the memory of its texts. So a benchmark of more than ``automaton_bytes`` is
-    dealt into parts of about that size, and the corpus is scanned once for each, to the same result.
+    dealt into parts of about that size, each with a scan of its own, to the same result.
 
     A null or empty text has no words and is clean, a very long one is scanned whole, and repeated
     rows get the same result. A null or wordless field matches nothing, a repeated item counts once,

@@ -57,9 +57,10 @@ def pack_documents(
         # Numbering a task's repeats of a row salts them in a way that row order cannot change.
         counters = defaultdict(count)
         for rows in text_slices(batches):
-            repeats = [next(counters[key]) for key in zip(*(rows[name].to_pylist() for name in KEY))]
+            keys = zip(*(rows[name].to_pylist() for name in KEY))
+            salted = rows.append_column("repeat", [next(counters[key]) for key in keys])
             ids = encoder().encode(rows["text"], end_id)
-            yield rows.drop_columns("text").append_column("repeat", repeats).append_column("ids", ids)
+            yield salted.drop_columns("text").append_column("ids", ids)
 
     def pack(pool: pa.Table) -> pa.Table:
         return pa.Table.from_pylist(list(_pack_pool(pool, window)), schema)
@@ -135,7 +136,7 @@ def _pack_pool(pool: pa.Table, window: int) -> Iterator[dict]:
         tokens = len(ids) // ID.itemsize
         for start in range(0, tokens, window):
             length = min(window, tokens - start)
-            pieces.append({"doc_id": doc_id, "start": start, "length": length, "doc_tokens": tokens})
+            pieces.append(dict(doc_id=doc_id, start=start, length=length, doc_tokens=tokens))
             contents.append(memoryview(ids)[start * ID.itemsize :][: length * ID.itemsize])
     windows = best_fit_decreasing([piece["length"] for piece in pieces], window)
     for sequence_id, members in enumerate(windows, pool["pool"][0].as_py() << 32):

@@ -9,7 +9,7 @@ WITH texts AS (
     FROM texts
 ), patterns AS (
     SELECT DISTINCT id, size, words[first:first + size - 1] AS pattern
-    FROM (SELECT *, least(13, len(words)) AS size FROM split WHERE side = 'item' AND len(words) > 0),
+    FROM (SELECT *, least(13, len(words)) AS size FROM split WHERE side = 'item' AND size > 0),
         unnest(range(1, len(words) - size + 2)) AS firsts(first)
 ), windows AS (
     SELECT id, size, unnest(range(1, len(words) - size + 2)) AS first,

@@ -69,7 +69,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     same count. Ties go as the module describes. No documents give no rows.
     """
     source = asdict(vocabulary)
-    counter = per_worker(docs.sparkSession, source, lambda fields: PieceCounter(Vocabulary(**fields)))
+    counter = per_worker(docs.sparkSession, source, lambda plain: PieceCounter(Vocabulary(**plain)))
 
     def count(texts: pa.Array) -> pa.Array:
         return pa.array(counter().count(texts))

@@ -112,7 +112,7 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     wanted = positions.select(F.col("position").cast("bigint"))
     stretch = F.expr(f"position div {_TOKENS_PER_STRETCH}").alias("stretch")
     by_stretch = wanted.groupBy(stretch).agg(F.collect_set("position").alias("positions"))
-    ends = (F.expr(f"({end}) div {_TOKENS_PER_STRETCH}") for end in ("first", "first + n_tokens - 1"))
+    ends = (F.expr(f"({at}) div {_TOKENS_PER_STRETCH}") for at in ("first", "first + n_tokens - 1"))
     index = _index(positions.sparkSession, folder)
     files = index.select("file", "first", F.explode(F.sequence(*ends)).alias("stretch"))
 

@@ -27,7 +27,8 @@ def textbook_scores(bad, good, points, pooling=0.5, diagonal=0.1):
 
 
 def test_scores_of_odd_rows_equal_the_textbook_formula():
-    labels = [(n, int(n >= 20)) for n in range(60)] + [(0, 0), (1, None), (None, 1), (2, 7), (99, 1)]
+    labels = [(n, int(n >= 20)) for n in range(60)]
+    labels += [(0, 0), (1, None), (None, 1), (2, 7), (99, 1)]
     model = fit_quality_model(documents(numbered(TEXTS)), frame(LABELS, labels))
     texts = [*ODD_TEXTS, junk(100, 150), prose(101, 150)]
     scored = score_quality(documents([*numbered(texts), (None, texts[-1])]), model)

@@ -42,7 +42,8 @@ def remaining(rows, rule=SpanRule()):
 
 def test_where_sentences_end():
     found = sentences_of('  One 1.5 m. "Two?!" three\n\n four。五')
-    assert [part.decode() for part in found] == ["One 1.5 m. ", '"Two?!" ', "three\n\n ", "four。", "五"]
+    expected = ["One 1.5 m. ", '"Two?!" ', "three\n\n ", "four。", "五"]
+    assert [sentence.decode() for sentence in found] == expected
 
 
 def test_spans_slide_and_white_space_does_not_hide_them():
@@ -71,7 +72,8 @@ def test_odd_texts_and_dense_repeats():
 
 
 def test_null_and_repeated_ids():
-    rows = [(None, "A. B. C."), (4, "A. B. C."), (4, "A. B. C."), (9, "D. E. F. 1"), (9, "D. E. F. 2")]
+    rows = [(None, "A. B. C."), (4, "A. B. C."), (4, "A. B. C.")]
+    rows += [(9, "D. E. F. 1"), (9, "D. E. F. 2")]
     first, again, *same_id, without_id = remaining(rows, ANY_THREE)
     assert (first, again, without_id) == ("A. B. C.", "A. B. C.", "")
     assert same_id in (["1", "D. E. F. 2"], ["2", "D. E. F. 1"])
