@@ -5,16 +5,18 @@ than letters and digits becomes one space. So neither case nor punctuation hides
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 import ahocorasick
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.documents import unwrapped, utf8
+from marketframe.llm.documents import KEY, unwrapped, utf8, wrapped
 from marketframe.llm.spans import SPANS, as_structs, covered, in_characters
 from marketframe.llm.workers import per_document, per_worker
+from marketframe.operators.keyed import join_summary
+from marketframe.sources.schemas import no_rows
 from marketframe.sources.scratch import materialize
 
 _SPACE = 0x20
@@ -23,10 +25,10 @@ _NORMAL_BYTES = bytes(
 ).lower()
 
 # ``starts`` and ``ends`` bound the runs of hit words by word number.
-_HITS = (
-    f"struct<n_words: bigint, n_hit: bigint, item_ids: array<string>, hit_spans: {SPANS}, "
-    "starts: array<bigint>, ends: array<bigint>>"
-)
+_FINDINGS = ("starts", "ends", "item_ids")
+_FINDINGS_DDL = "starts array<bigint>, ends array<bigint>, item_ids array<string>"
+_HITS = f"n_words bigint, n_hit bigint, hit_spans {SPANS}, {_FINDINGS_DDL}"
+
 # What an item weighs beside its text.
 _ROW_BYTES = 8
 
@@ -51,21 +53,32 @@ def find_contamination(
     - ``contaminated``: some words, and at least ``percent`` of them, are hit.
 
     All patterns go into one automaton, and each text is scanned once, with no shuffle. An automaton
-    takes some 500 times the memory of its texts. So a benchmark of more than ``automaton_bytes`` is
+    takes some 1,000 times the memory of its texts. So a benchmark of over ``automaton_bytes`` is
     dealt into parts of about that size, each with a scan of its own, to the same result.
 
     A null or empty text has no words and is clean, a very long one is scanned whole, and repeated
     rows get the same result. A null or wordless field matches nothing, a repeated item counts once,
     and an item with a null id marks words but is not listed. An empty benchmark leaves all clean.
     """
-    scanned = docs.select(F.struct("*").alias("row"), F.lit(None).cast(_HITS).alias("hits"))
-    for number, part in enumerate(_parts(benchmark, fields, automaton_bytes)):
-        earlier = materialize(scanned, "scanned") if number else scanned
-        scanned = earlier.withColumn("hits", _with_hits_of(part, window))
+    rows = wrapped(docs)
+    nothing = no_rows(docs.sparkSession, f"doc bigint, digest bigint, {_FINDINGS_DDL}")
+
+    def scanned(items: DataFrame, earlier: DataFrame) -> DataFrame:
+        merged = earlier.groupBy(*KEY).agg(
+            *(F.flatten(F.collect_list(name)).alias(name) for name in _FINDINGS)
+        )
+        return join_summary(rows, merged, KEY, "left").withColumn("hits", _hits_of(items, window))
+
+    def findings(items: DataFrame) -> DataFrame:
+        found = scanned(items, nothing).select(*KEY, "hits.*").where(F.col("n_hit") > 0)
+        return materialize(found.select(*nothing.columns).distinct(), "findings")
+
+    *other_parts, last_part = _parts(benchmark, fields, automaton_bytes)
+    earlier = reduce(DataFrame.unionByName, map(findings, other_parts), nothing)
     hits = F.col("hits")
     contaminated = (hits.n_hit > 0) & (100 * hits.n_hit >= percent * hits.n_words)
     added = hits.dropFields("starts", "ends").withField("contaminated", contaminated)
-    return unwrapped(scanned, added)
+    return unwrapped(scanned(last_part, earlier), added)
 
 
 def _parts(benchmark: DataFrame, fields: Sequence[str], part_bytes: int) -> list[DataFrame]:
@@ -76,12 +89,12 @@ def _parts(benchmark: DataFrame, fields: Sequence[str], part_bytes: int) -> list
     return [items.where(part == number).distinct() for number in range(count)]
 
 
-def _with_hits_of(items: DataFrame, window: int) -> Column:
-    """The ``hits`` so far, together with those of ``items``."""
+def _hits_of(items: DataFrame, window: int) -> Column:
+    """The hits of ``items`` in each text, together with its earlier findings."""
     listed = [(item_id, bytes(text)) for item_id, text in items.collect()]
     automaton = per_worker(items.sparkSession, listed, partial(_automaton, window=window))
     scan = per_document(lambda *row: _scan(automaton(), *row), _HITS)
-    return scan(utf8("row.text"), "hits.starts", "hits.ends", "hits.item_ids")
+    return scan(utf8("row.text"), *_FINDINGS)
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -126,7 +139,7 @@ def _scan(
     starts, ends = covered(np.append(starts, new_starts), np.append(ends, new_ends))
     found = sorted(set(item_ids).union(*(owners for _, (_, owners) in matches)))
     spans = _in_original(text, starts, ends)
-    return len(words), int((ends - starts).sum()), found, spans, starts, ends
+    return len(words), int((ends - starts).sum()), spans, starts, ends, found
 
 
 def _in_original(text: bytes, starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
