@@ -56,7 +56,10 @@ def drop_near_duplicates(
     """
     members = _members(docs, shingle, radius, key_bands, tile)
     firsts = keep_least(members.select("component", *KEY), ["component"], KEY).select(*KEY)
-    return keep_least(wrapped(docs), KEY, []).join(firsts, KEY, "left_semi").select("row.*")
+    # As text, columns of any type can settle which of a document's repeated rows stays.
+    other_columns = F.col("row").dropFields("text").cast("string")
+    once = wrapped(docs).groupBy(*KEY).agg(F.min_by("row", other_columns).alias("row"))
+    return once.join(firsts, KEY, "left_semi").select("row.*")
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
