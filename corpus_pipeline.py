@@ -60,8 +60,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, each reading what the one before wrote as Parquet."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def cleaned(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents as they go into packing, for writing them in any of the output formats."""
+    return _apply(STAGES[:-1], spark, sf_dir)
+
+
+def _apply(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = read_table(spark, sf_dir)
-    for name, stage in STAGES:
+    for name, stage in stages:
         rows = materialize(stage(spark, rows, sf_dir), name)
     return rows
 

@@ -12,12 +12,12 @@ from string import ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.llm.documents import annotate, utf8
 from marketframe.llm.text_statistics import count_of, duplicate_lines, word_characters
-from marketframe.llm.workers import per_document, python_values
+from marketframe.llm.workers import per_batch, per_document, python_values
 from marketframe.operators.keyed import join_summary
 
 _PROSE_MARKS = b".,;:'\"()-"
@@ -125,11 +125,8 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7)
         points = np.array([statistics(text) for text in python_values(texts)])
         return pa.array(model.scores(points.reshape(-1, _WIDTH)))
 
-    def judge(text: Column) -> Column:
-        value = F.arrow_udf(score, "double")(text)
-        return F.struct(value.alias("score"), (value >= threshold).cast("int").alias("predicted"))
-
-    return annotate(docs, judge)
+    scored = annotate(docs, lambda text: F.struct(per_batch(score, "double")(text).alias("score")))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.llm.documents import annotate, utf8
@@ -99,14 +99,10 @@ def apply_quality_rules(
         counts = word_characters(text), count_of(text, SYMBOLS), duplicate_lines(text)
         return len(words), *counts, repeated_words(words), ratio
 
-    def judge(text: Column) -> Column:
-        found = per_document(measure, _MEASURES)(text)
-        repetitive = 100 * found.n_repeat_words > max_repeat_percent * found.n_words
-        failed = (found.n_words < min_words) | repetitive
-        kept = ~failed & (found.log_ratio >= threshold)
-        return found.withField("base_failed", failed).withField("kept", kept)
-
-    return annotate(docs, judge)
+    measured, words = annotate(docs, per_document(measure, _MEASURES)), F.col("n_words")
+    failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
+    kept = ~failed & (F.col("log_ratio") >= threshold)
+    return measured.withColumns({"base_failed": failed, "kept": kept})
 
 
 def ngram_buckets(words: list[bytes], hash_bits: int) -> np.ndarray:

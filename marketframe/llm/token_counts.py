@@ -26,7 +26,7 @@ from sentencepiece import SentencePieceProcessor
 from marketframe.llm.documents import annotate
 from marketframe.llm.tokenizing import read_definition
 from marketframe.llm.word_memo import WordMemo, as_strings, no_starts
-from marketframe.llm.workers import binary_column, flat_bytes, per_worker, slices
+from marketframe.llm.workers import binary_column, flat_bytes, per_batch, per_worker, slices
 
 # How vocabularies write a space.
 SPACE_MARK = "▁"
@@ -74,7 +74,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def count(texts: pa.Array) -> pa.Array:
         return pa.array(counter().count(texts))
 
-    counted = F.arrow_udf(count, "bigint")
+    counted = per_batch(count, "bigint")
     return annotate(docs, lambda text: F.struct(counted(text).alias("n_tokens")))
 
 

@@ -45,7 +45,15 @@ def per_document(function: Callable[..., object], returns: str) -> Callable[...,
     def apply(*columns: pa.Array) -> pa.Array:
         return pa.array(list(map(function, *map(python_values, columns))), arrow_type)
 
-    return F.arrow_udf(apply, spark_type)
+    return per_batch(apply, spark_type)
+
+
+def per_batch(function: Callable[..., pa.Array], returns: DataType | str) -> Callable[..., Column]:
+    """A column function of whole Arrow batches, evaluated once for each place that names it.
+
+    Unless told that it may vary, Spark would copy it into a later filter on its result.
+    """
+    return F.arrow_udf(function, returns).asNondeterministic()
 
 
 def python_values(column: pa.Array) -> Iterator:

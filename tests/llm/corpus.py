@@ -1,11 +1,12 @@
 """Small corpora for the tests. All texts here are made up, the broken ones included."""
 
 import random
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import frame, plan_of
 
 DOCUMENTS = "doc_id bigint, text string"
 
@@ -67,3 +68,10 @@ def junk(seed: int, words: int) -> str:
     if seed % 3 == 1:
         return " ".join(f"{word.upper()}!!" for word in plain)
     return " ".join(word for word in plain[::20] for _ in range(20))
+
+
+def is_one_pass(result: DataFrame) -> bool:
+    """Whether the plan calls one Python function, once, and shuffles nothing."""
+    plan = plan_of(result)
+    outputs = re.findall(r"ArrowEvalPython .*\[(pythonUDF[^\]]*)\]", plan)
+    return "Exchange" not in plan and len(outputs) == 1 and "," not in outputs[0]

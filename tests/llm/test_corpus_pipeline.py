@@ -1,4 +1,4 @@
-"""Every stage of the pipeline, on cases planted in made-up documents and on the sample."""
+"""Every stage of the pipeline, on cases planted in made-up documents."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from marketframe.llm.queries import BYTE_TOKENIZER
 from marketframe.sources.scratch import materialize
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, junk, numbered, prose
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, is_one_pass, junk, numbered, prose
 from tests.support import frame, rows_of
 
 PASSAGE, ITEM, LONG = prose(200, 70), prose(201, 30), prose(202, 2_000)
@@ -42,6 +42,7 @@ def test_each_stage_acts_on_its_own_cases_and_on_no_others(spark, folder, plain_
     assert changed == [[doc_id for doc_id, _ in JUNK], [201, 202], [204], [205]]
     assert (204, prose(204, 90), len(prose(204, 90))) in rows_of(docs)
 
+    assert rows_of(corpus_pipeline.cleaned(spark, folder)) == rows_of(docs)
     packed = corpus_pipeline.run(spark, folder).groupBy("doc_id").agg(F.sum("length"))
     expected = [(n, len(plain_ids(BYTE_TOKENIZER, text)) + 1) for n, text, _ in rows_of(docs)]
     assert rows_of(packed) == expected
@@ -50,16 +51,23 @@ def test_each_stage_acts_on_its_own_cases_and_on_no_others(spark, folder, plain_
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
 def test_odd_rows_keep_their_other_columns(spark, folder, name, stage):
     rows = [*numbered(ODD_TEXTS, first=300), CLEAN[0], CLEAN[0], (None, prose(400, 80))]
-    docs = documents(rows).withColumns({"original": F.lit(1), "n_chars": F.lit(None).cast("long")})
+    a_map = F.create_map(F.lit("key"), F.lit(1))
+    docs = documents(rows).withColumns({"original": a_map, "n_chars": F.lit(None).cast("long")})
     kept = stage(spark, docs, folder)
     assert kept.dtypes == docs.dtypes
     result = kept.collect()
-    assert {row[2:-1] for row in result} == {docs.first()[2:-1]}
+    assert [row[2:-1] for row in result] == [docs.first()[2:-1]] * len(result)
     # Two of the three blank texts go as copies, and so does the repeated row.
     assert len(result) == len(rows) - 3 * (name == "simhash_dedup")
     assert {(300, None), rows[-1]} <= {row[:2] for row in result}
 
 
+@pytest.mark.parametrize("name", ["quality_classifier", "decontamination"])
+def test_a_filtering_stage_judges_each_text_once_and_shuffles_nothing(spark, folder, name):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    assert is_one_pass(dict(corpus_pipeline.STAGES)[name](spark, docs, folder))
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_no_documents_give_no_rows(spark, folder, name, stage):
     assert stage(spark, frame(DOCUMENTS, []), folder).collect() == []

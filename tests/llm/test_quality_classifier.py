@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from marketframe.llm import queries
 from marketframe.llm.quality_classifier import fit_quality_model, score_quality, statistics
-from tests.llm.corpus import ODD_TEXTS, documents, junk, numbered, prose
-from tests.support import assert_rows, frame, plan_of, rows_of
+from tests.llm.corpus import ODD_TEXTS, documents, is_one_pass, junk, numbered, prose
+from tests.support import assert_rows, frame, rows_of
 
 LABELS = "doc_id bigint, quality int"
 TEXTS = [(junk if n < 20 else prose)(n, 60 + 7 * n) for n in range(60)]
@@ -57,7 +57,7 @@ def test_no_documents_give_no_scores():
 def test_the_query_is_accurate_on_labels_that_it_has_not_seen(spark, data_dir):
     result = queries.quality_classifier(spark, data_dir)
     labels = queries.read_table(spark, data_dir, "labels")
-    assert "Exchange" not in plan_of(result)
+    assert is_one_pass(result)
     unseen = rows_of(result.join(labels, "doc_id").where("held_out"), "quality", "predicted")
     assert sum(label == guess for label, guess in unseen) >= 0.98 * len(unseen) > 50
 

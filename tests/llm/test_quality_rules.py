@@ -8,8 +8,8 @@ import pytest
 
 from marketframe.llm import queries
 from marketframe.llm.quality_rules import apply_quality_rules, fit_log_ratios, ngram_buckets
-from tests.llm.corpus import ODD_TEXTS, documents, junk, numbered, prose
-from tests.support import assert_matches_sql, frame, plan_of, rows_of
+from tests.llm.corpus import ODD_TEXTS, documents, is_one_pass, junk, numbered, prose
+from tests.support import assert_matches_sql, frame, rows_of
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -71,7 +71,7 @@ def test_empty_tables():
 
 def test_the_query_has_exact_measures_and_judges_held_out_documents_well(spark, data_dir):
     result = queries.quality_rules(spark, data_dir)
-    assert "Exchange" not in plan_of(result) and plan_of(result).count("ArrowEvalPython") == 1
+    assert is_one_pass(result)
     assert_matches_sql(result.drop("kept", "log_ratio"), "base_quality_measures", data_dir)
     labelled = result.join(queries.read_table(spark, data_dir, "labels"), "doc_id")
     unseen = rows_of(labelled.where(queries.held_out() & ~result.base_failed), "quality", "kept")
