@@ -1,7 +1,9 @@
 """Whole jobs on a tiny made-up market: repeated, interrupted and run from the command line."""
 
 import random
+from datetime import datetime
 
+import duckdb
 import pytest
 
 from marketframe.cli import main
@@ -10,7 +12,8 @@ from marketframe.models.marts import RATE_MART
 from marketframe.models.project import Models
 from marketframe.models.signals import SIGNAL_MART
 from marketframe.models.staging import clean_candles
-from marketframe.plans import maintain, publish, scheduled
+from marketframe.plain_sql import statement
+from marketframe.plans import maintain, publish, queries, scheduled
 from marketframe.plans.ingest import catch_up, ingest, run_schedule
 from marketframe.sources import schemas
 from marketframe.sources.csv_export import read_export
@@ -117,6 +120,31 @@ def test_each_scheduled_run_takes_what_has_landed_and_later_ones_catch_up(store,
     assert not [path for path in store.candles.unused_paths() if "/data/" in path]
 
 
+def test_scheduled_loads_equal_the_plain_sql_of_one_run_after_another(spark, data_dir):
+    expected, counted = [], {}
+    with duckdb.connect() as database:
+        for spec in schemas.INPUTS:
+            database.sql(f"CREATE TABLE {spec.name} AS FROM '{data_dir}/{spec.name}.parquet'")
+        for clock in (datetime(2025, 3, n, 7) for n in range(17, 21)):
+            for name in (spec.name for spec in schemas.INPUTS if "fetched_at" in spec.columns):
+                landed = f"FROM '{data_dir}/{name}.parquet' WHERE fetched_at <= '{clock}'"
+                database.sql(f"CREATE OR REPLACE TABLE {name} AS {landed}")
+            report, assets, candles = (
+                statement(name).replace("2025-03-20", str(clock.date()))
+                for name in ("ingest", "refresh_assets", "sync_candles")
+            )
+            per_pair = "SELECT symbol, count(DISTINCT reply_id) FROM kline_pages GROUP BY symbol"
+            replies = dict(database.sql(per_pair).fetchall())
+            rows = database.sql(report).fetchall()
+            for symbol, *outcome in rows:
+                before, counted[symbol] = counted.get(symbol, 0), replies.get(symbol, 0)
+                expected.append((clock, symbol, counted[symbol] - before, *outcome))
+            if rows:
+                database.sql(f"CREATE OR REPLACE TABLE target_coins AS {assets}")
+                database.sql(f"CREATE OR REPLACE TABLE raw_klines AS {candles}")
+    assert_rows(queries.scheduled_loads(spark, data_dir), expected)
+
+
 def test_a_rebuild_leaves_no_old_rows_and_sql_sees_every_model(spark, tmp_path):
     root, no_assets, reader = str(tmp_path), frame(ASSETS, []), spark.newSession()
     for candles in (series("OLD", [1] * 800), series("NEW", [2, 3], first=743)):
