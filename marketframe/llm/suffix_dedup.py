@@ -29,7 +29,7 @@ from marketframe.llm.documents import KEY, keyed_texts, unwrapped, wrapped
 from marketframe.llm.spans import SPANS, as_structs, covered, outside
 from marketframe.llm.workers import flat_bytes, per_document, slices
 from marketframe.operators.keyed import broadcast_if_small, join_summary, keep_least
-from marketframe.sources.scratch import materialize
+from marketframe.sources.scratch import materialize, materialized
 
 _PLACE = "doc bigint, digest bigint, start int"
 _WINDOWS = f"{_PLACE}, end int"
@@ -63,7 +63,7 @@ def remove_repeated_substrings(
         raise ValueError("a repeat has at least one byte")
     texts = keyed_texts(docs)
     grams = sorted({-(-length // 3), length - length // 8, length})
-    suspects = materialize(_suspect_windows(texts, length, grams[0]), "suspects")
+    suspects = _suspect_windows(texts, length, grams[0])
     fragments = _suspect_fragments(texts.join(suspects, KEY), length, grams[0])
     fragments, count = _uncrowded(fragments, length, grams[1:], group_fragments)
     group = F.pmod(F.xxhash64("anchor"), F.lit(count // group_fragments + 1))
@@ -95,12 +95,13 @@ def _suspect_windows(texts: DataFrame, length: int, gram: int) -> DataFrame:
                 sightings=runs.echoes.astype(np.int32) + 1,
             )
 
-    runs = materialize(texts.mapInArrow(list_runs, _RUNS), "runs")
-    seen = runs.groupBy("anchor").agg(F.sum("sightings").alias("sightings"))
-    shared = seen.where(F.col("sightings") > 1).select("anchor")
-    listed = _by_document(join_summary(runs, shared, ["anchor"], "left_semi"))
     joined_up = per_document(covered, "starts array<int>, ends array<int>")("starts", "ends")
-    return listed.select(*KEY, joined_up.alias("windows")).select(*KEY, "windows.*")
+    with materialized(texts.mapInArrow(list_runs, _RUNS), "runs") as runs:
+        seen = runs.groupBy("anchor").agg(F.sum("sightings").alias("sightings"))
+        shared = seen.where(F.col("sightings") > 1).select("anchor")
+        listed = _by_document(join_summary(runs, shared, ["anchor"], "left_semi"))
+        suspects = listed.select(*KEY, joined_up.alias("windows")).select(*KEY, "windows.*")
+        return materialize(suspects, "suspects")
 
 
 def _suspect_fragments(texts: DataFrame, length: int, gram: int) -> DataFrame:
