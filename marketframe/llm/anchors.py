@@ -21,14 +21,14 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 class Runs(NamedTuple):
     """Stretches of windows with one anchor: those from ``start`` to ``end`` in text ``row``.
 
-    A run can hold the same window twice only if ``echoes`` is set.
+    ``sightings`` says how often the anchor occurs in the run. If only once, its windows all differ.
     """
 
     row: np.ndarray
     start: np.ndarray
     end: np.ndarray
     anchor: np.ndarray
-    echoes: np.ndarray
+    sightings: np.ndarray
 
 
 def cut_runs(data: np.ndarray, bounds: np.ndarray, length: int, gram: int) -> Runs:
@@ -48,7 +48,7 @@ def cut_runs(data: np.ndarray, bounds: np.ndarray, length: int, gram: int) -> Ru
     first, beyond = np.searchsorted(chosen, [starts, ends + length - gram])
     run, step = counted_out(beyond - first)
     sightings = np.bincount(run[chosen_hashes[first[run] + step] == anchor[run]], None, len(row))
-    return Runs(row, starts - bounds[row], ends - bounds[row], anchor, sightings > 1)
+    return Runs(row, starts - bounds[row], ends - bounds[row], anchor, sightings.astype(np.int32))
 
 
 def _scan(data: np.ndarray, length: int, gram: int) -> list[np.ndarray]:

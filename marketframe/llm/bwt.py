@@ -45,7 +45,9 @@ def transform(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         reach *= fields
 
 
-def merge(transforms: Sequence[np.ndarray], limit: int) -> tuple[np.ndarray, np.ndarray]:
+def merge(
+    transforms: Sequence[np.ndarray], limit: int, stride: int = 1
+) -> tuple[np.ndarray, np.ndarray]:
     """Interleave the rows of several transforms so that their first ``limit`` symbols are in order.
 
     Gives, for each merged row, its number among the rows of all ``transforms`` laid end to end, and
@@ -57,28 +59,57 @@ def merge(transforms: Sequence[np.ndarray], limit: int) -> tuple[np.ndarray, np.
     that first parts two neighbours is their common prefix, and a row parted from both neighbours is
     left out of later passes (Egidi and Manzini, "Lightweight BWT and LCP merging via the gap
     algorithm", 2017).
+
+    All but the first few passes deal by ``stride`` symbols at once. A prefix that reaches ``limit``
+    is still told exactly, while a shorter one may come out up to ``stride - 1`` too low.
     """
-    preceding = np.concatenate(transforms)
-    extended = _extended_rows(transforms)
-    by_symbol = np.argsort(preceding, kind="stable")
-    interleave, initials = extended[by_symbol], preceding[by_symbol]
-    common = np.zeros(len(preceding), np.min_scalar_type(limit))
-    common[1:][(initials[1:] == initials[:-1]) & (initials[1:] != END)] = limit
-
-    sources, targets = np.arange(len(preceding)), np.flatnonzero(initials != END)
-    for depth in range(1, limit):
-        if not len(targets):
-            break
-        rows, opens_block = interleave[sources], common[sources] < depth
-        # Whole strings come first here, and have no longer suffix to place.
-        dealt = np.argsort(preceding[rows], kind="stable")[-len(targets) :]
-        interleave[targets] = extended[rows[dealt]]
-        blocks = np.cumsum(opens_block, dtype=np.int32)[dealt]
-        parted = targets[np.flatnonzero(blocks[1:] != blocks[:-1]) + 1]
-        common[parted] = np.minimum(common[parted], depth)
-        unsettled = ~(opens_block & np.append(opens_block[1:], True))
-        sources, targets = sources[unsettled], targets[unsettled[dealt]]
-    return interleave, common
+    merged = _Interleave(transforms, limit)
+    singly = min(limit, stride + limit % stride)
+    merged.refine(range(1, singly))
+    merged.refine(range(singly, limit, stride))
+    return merged.rows, merged.common
+
+
+class _Interleave:
+    """The ``rows`` of all shards, first in order by one symbol, and their ``common`` prefixes."""
+
+    def __init__(self, transforms: Sequence[np.ndarray], limit: int):
+        self._preceding = np.concatenate(transforms)
+        self._extended = _extended_rows(transforms)
+        by_symbol = np.argsort(self._preceding, kind="stable")
+        self.rows, initials = self._extended[by_symbol], self._preceding[by_symbol]
+        self.common = np.zeros(len(initials), np.min_scalar_type(limit))
+        self.common[1:][(initials[1:] == initials[:-1]) & (initials[1:] != END)] = limit
+
+    def refine(self, depths: range) -> None:
+        """Make one pass from each of ``depths`` to the next."""
+        preceding, extended = self._looking_back(depths.step)
+        is_target = np.zeros(len(self.rows), bool)
+        is_target[extended[preceding != END]] = True
+        sources, targets = np.arange(len(self.rows)), np.flatnonzero(is_target[self.rows])
+        for depth in depths:
+            if not len(targets):
+                break
+            rows, opens_block = self.rows[sources], self.common[sources] < depth
+            # Rows at the start of their string come first, and have no longer suffix to place.
+            dealt = np.argsort(preceding[rows], kind="stable")[-len(targets) :]
+            self.rows[targets] = extended[rows][dealt]
+            blocks = np.cumsum(opens_block, dtype=np.int32)[dealt]
+            parted = targets[1:].compress(blocks[1:] != blocks[:-1])
+            self.common[parted] = np.minimum(self.common[parted], depth)
+            unsettled = ~(opens_block & np.append(opens_block[1:], True))
+            sources, targets = sources.compress(unsettled), targets.compress(unsettled[dealt])
+
+    def _looking_back(self, steps: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per row: the rank of the ``steps`` symbols before it, and the row that starts there."""
+        ranks = np.empty_like(self.rows)
+        ranks[self.rows] = np.cumsum(self.common < steps)
+        extended, within_string = np.arange(len(ranks)), True
+        for _ in range(steps):
+            within_string &= self._preceding[extended] != END
+            extended = self._extended[extended]
+        preceding = np.where(within_string, ranks[extended], END)
+        return preceding.astype(np.min_scalar_type(ranks.max())), extended
 
 
 def _extended_rows(transforms: Sequence[np.ndarray]) -> np.ndarray:

@@ -6,7 +6,8 @@ need a shuffle of every byte per refinement pass, so the corpus is first divided
 1. Texts are cut into runs of windows with one anchor (see ``anchors``). Equal windows have equal
    anchors, so a run whose anchor occurs only once holds no repeat and goes no further.
 2. The bytes of the other runs become fragments. Identical fragments are indexed once, at their
-   first place, so a passage costs the same however often it was copied.
+   first place, so a passage costs the same however often it was copied. A fragment that is then
+   alone with its anchor has nothing left to be compared with.
 3. The fragments of an anchor that is still crowded are cut again, by longer anchors. At last the
    anchor is the whole window, of which only one fragment is left.
 4. Fragments are grouped by anchor into sets of a bounded size. Each set is sharded, and the shards'
@@ -23,25 +24,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.anchors import cut_runs
+from marketframe.llm.anchors import Runs, cut_runs
 from marketframe.llm.bwt import as_symbols, merge, transform
 from marketframe.llm.documents import KEY, keyed_texts, unwrapped, wrapped
 from marketframe.llm.spans import SPANS, as_structs, covered, outside
-from marketframe.llm.workers import flat_bytes, per_document, slices
+from marketframe.llm.workers import flat_bytes, per_document, slices, text_slices
 from marketframe.operators.keyed import broadcast_if_small, join_summary, keep_least
 from marketframe.sources.scratch import materialize, materialized
 
 _PLACE = "doc bigint, digest bigint, start int"
 _WINDOWS = f"{_PLACE}, end int"
 _RUNS = f"{_WINDOWS}, anchor bigint, sightings int"
-_FRAGMENTS = f"{_PLACE}, anchor bigint, text binary"
+_FRAGMENTS = f"{_PLACE}, anchor bigint, sightings int, text binary"
 _RESULT = f"text string, kept binary, removed {SPANS}, n_bytes bigint, n_removed bigint"
 
-_SLICE_BYTES = 1 << 20
+_SYMBOLS_PER_PASS = 5
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, length: int = 100, group_fragments: int = 1024, shard_bytes: int = 1 << 15
+    docs: DataFrame, length: int = 100, group_fragments: int = 2048, shard_bytes: int = 1 << 15
 ) -> DataFrame:
     """Remove every byte that lies in ``length`` bytes which also start earlier in the corpus.
 
@@ -67,13 +68,34 @@ def remove_repeated_substrings(
     fragments = _suspect_fragments(texts.join(suspects, KEY), length, grams[0])
     fragments, count = _uncrowded(fragments, length, grams[1:], group_fragments)
     group = F.pmod(F.xxhash64("anchor"), F.lit(count // group_fragments + 1))
-    firsts = fragments.withColumn("group", group).drop("anchor").groupBy("group")
+    firsts = fragments.withColumn("group", group).groupBy("group")
     firsts = firsts.applyInArrow(lambda rows: _first_windows(rows, length, shard_bytes), _WINDOWS)
     repeats = materialize(_repeated_bytes(suspects, firsts, length), "repeats")
     remove = per_document(_remove, _RESULT)(F.col("row.text").cast("binary"), "starts", "ends")
     return unwrapped(wrapped(docs).join(repeats, KEY, "left"), remove)
 
 
+def first_occurrences(
+    texts: pa.Array, length: int, shard_bytes: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, start and end of each stretch of windows that ``texts`` have not had before."""
+    shards = [as_symbols(*flat_bytes(texts[rows])) for rows in slices(texts, shard_bytes)]
+    transforms, suffix_arrays = zip(*map(transform, shards))
+    interleave, common = merge(transforms, length, _SYMBOLS_PER_PASS)
+
+    bases = np.cumsum([0, *map(len, shards)])
+    positions = np.concatenate(list(map(np.add, bases, suffix_arrays)))[interleave]
+    is_first = np.zeros(len(positions), bool)
+    is_first[np.minimum.reduceat(positions, np.flatnonzero(common < length))] = True
+
+    # The last positions of each text, its end symbol included, start no whole window.
+    bounds = flat_bytes(texts)[1] + np.arange(len(texts) + 1)
+    is_first[(bounds[1:, None] - np.arange(1, length + 1)).ravel()] = False
+    starts, ends = np.flatnonzero(np.diff(is_first, prepend=False)).reshape(-1, 2).T
+    rows = np.searchsorted(bounds, starts, side="right") - 1
+    return rows, starts - bounds[rows], ends - bounds[rows]
+
+
 def _by_document(windows: DataFrame) -> DataFrame:
     """A document's spans as ``starts`` and ``ends``; there are no more than it has bytes."""
     ends = (F.collect_set(end).alias(f"{end}s") for end in ("start", "end"))
@@ -84,16 +106,10 @@ def _suspect_windows(texts: DataFrame, length: int, gram: int) -> DataFrame:
     """Per document, the windows whose anchor occurs more than once. No text is shuffled."""
 
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _in_slices(batches):
+        for rows in text_slices(batches):
             runs = cut_runs(*flat_bytes(rows["text"]), length, gram)
-            yield _placed(
-                rows,
-                runs.row,
-                runs.start,
-                end=runs.end.astype(np.int32),
-                anchor=runs.anchor,
-                sightings=runs.echoes.astype(np.int32) + 1,
-            )
+            ends = runs.end.astype(np.int32)
+            yield _placed(rows, runs.row, runs.start, end=ends, **_anchors(runs))
 
     joined_up = per_document(covered, "starts array<int>, ends array<int>")("starts", "ends")
     with materialized(texts.mapInArrow(list_runs, _RUNS), "runs") as runs:
@@ -108,7 +124,7 @@ def _suspect_fragments(texts: DataFrame, length: int, gram: int) -> DataFrame:
     """The fragments that hold the windows from ``starts`` to ``ends`` of each text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _in_slices(batches):
+        for rows in text_slices(batches):
             owners = rows["starts"].value_parent_indices().to_numpy()
             starts, ends = (rows[name].flatten().to_numpy() for name in ("starts", "ends"))
             passages = _substrings(rows["text"], owners, starts, ends + length - 1)
@@ -119,7 +135,7 @@ def _suspect_fragments(texts: DataFrame, length: int, gram: int) -> DataFrame:
 
 def _recut(fragments: DataFrame, length: int, gram: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_fragments(rows, length, gram) for rows in _in_slices(batches))
+        return (_fragments(rows, length, gram) for rows in text_slices(batches))
 
     return fragments.mapInArrow(cut, _FRAGMENTS)
 
@@ -156,10 +172,6 @@ def _repeated_bytes(suspects: DataFrame, firsts: DataFrame, length: int) -> Data
     return found.select(*KEY, "spans.*")
 
 
-def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in slices(batch["text"], _SLICE_BYTES))
-
-
 def _placed(
     rows: pa.RecordBatch, owners: np.ndarray, starts: np.ndarray, **columns
 ) -> pa.RecordBatch:
@@ -168,6 +180,10 @@ def _placed(
     return pa.record_batch({**key, "start": starts.astype(np.int32), **columns})
 
 
+def _anchors(runs: Runs) -> dict[str, np.ndarray]:
+    return {"anchor": runs.anchor, "sightings": runs.sightings}
+
+
 def _substrings(
     texts: pa.Array, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> pa.Array:
@@ -180,29 +196,29 @@ def _fragments(passages: pa.RecordBatch, length: int, gram: int) -> pa.RecordBat
     runs = cut_runs(*flat_bytes(passages["text"]), length, gram)
     texts = _substrings(passages["text"], runs.row, runs.start, runs.end + length - 1)
     starts = passages["start"].to_numpy()[runs.row] + runs.start
-    return _placed(passages, runs.row, starts, anchor=runs.anchor, text=texts)
+    return _placed(passages, runs.row, starts, **_anchors(runs), text=texts)
 
 
 def _first_windows(group: pa.Table, length: int, shard_bytes: int) -> pa.Table:
     """The stretches of windows, in a group of fragments, that occur there at no earlier place."""
     in_order = group.sort_by([(name, "ascending") for name in (*KEY, "start")])
     fragments = in_order.combine_chunks().to_batches()[0]
-    texts = fragments["text"]
-    shards = [transform(as_symbols(*flat_bytes(texts[rows]))) for rows in slices(texts, shard_bytes)]
-    interleave, common = merge([preceding for preceding, _ in shards], length)
+    _, anchors = np.unique(fragments["anchor"], return_inverse=True)
+    is_alone = np.bincount(anchors, fragments["sightings"])[anchors] == 1
+    alone, rivals = fragments.filter(is_alone), fragments.filter(~is_alone)
 
-    # Fragments share no window, so a lesser position among them is an earlier one in the corpus.
-    bases = np.cumsum([0, *(len(suffixes) for _, suffixes in shards)])
-    positions = np.concatenate([base + suffixes for base, (_, suffixes) in zip(bases, shards)])
-    is_first = np.zeros(len(positions), bool)
-    is_first[np.minimum.reduceat(positions[interleave], np.flatnonzero(common < length))] = True
+    sizes = np.diff(flat_bytes(alone["text"])[1])
+    found = [_windows(alone, np.arange(len(alone)), 0, sizes - length + 1)]
+    if len(rivals):
+        found.append(_windows(rivals, *first_occurrences(rivals["text"], length, shard_bytes)))
+    return pa.Table.from_batches(found)
 
-    bounds = flat_bytes(texts)[1] + np.arange(len(texts) + 1)
-    is_first[(bounds[1:, None] - np.arange(1, length + 1)).ravel()] = False
-    starts, ends = np.flatnonzero(np.diff(is_first, prepend=False)).reshape(-1, 2).T
-    owners = np.searchsorted(bounds, starts, side="right") - 1
-    shift = fragments["start"].to_numpy()[owners] - bounds[owners]
-    return pa.table(_placed(fragments, owners, starts + shift, end=(ends + shift).astype(np.int32)))
+
+def _windows(
+    fragments: pa.RecordBatch, owners: np.ndarray, starts: np.ndarray | int, ends: np.ndarray
+) -> pa.RecordBatch:
+    bases = fragments["start"].to_numpy()[owners]
+    return _placed(fragments, owners, bases + starts, end=(bases + ends).astype(np.int32))
 
 
 def _remove(text: bytes | None, starts: np.ndarray, ends: np.ndarray) -> tuple:

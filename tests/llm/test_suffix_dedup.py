@@ -6,7 +6,6 @@ import random
 import re
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -42,7 +41,7 @@ def random_strings(pick, count, longest, alphabet=b"\x00ab\xff"):
     return [bytes(pick.choices(alphabet, k=pick.randint(0, longest))) for _ in range(count)]
 
 
-@pytest.mark.parametrize("limit", [1, 2, 5, 300])
+@pytest.mark.parametrize("limit", [1, 2, 5, 9, 14, 300])
 def test_merging_equals_sorting_all_suffixes(limit):
     pick = random.Random(limit)
     for _ in range(40):
@@ -61,6 +60,11 @@ def test_merging_equals_sorting_all_suffixes(limit):
         shared = [len(os.path.commonprefix(pair)) for pair in zip(merged, merged[1:])]
         assert common.tolist() == [0, *shared]
 
+        in_strides, rounded = merge(transforms, limit, stride=3)
+        assert in_strides.tolist() == interleave.tolist()
+        assert ((rounded == limit) == (common == limit)).all()
+        assert ((rounded <= common) & (common < rounded + 3)).all()
+
 
 @pytest.mark.parametrize("length, gram", [(1, 1), (9, 3), (20, 7), (20, 20)])
 def test_every_window_is_in_one_run_and_equal_windows_share_an_anchor(length, gram):
@@ -68,10 +72,10 @@ def test_every_window_is_in_one_run_and_equal_windows_share_an_anchor(length, gr
     texts = [*random_strings(pick, 300, 400, b"ab"), b"abc" * 900, b""]
     placed, anchors = Counter(), {}
     runs = cut_runs(*flat_bytes(pa.array(texts)), length, gram)
-    for row, start, end, anchor, echoes in zip(*runs):
+    for row, start, end, anchor, sightings in zip(*runs):
         windows = [texts[row][first : first + length] for first in range(start, end)]
         placed.update((row, first) for first in range(start, end))
-        assert echoes or len(set(windows)) == len(windows)
+        assert sightings > 1 or len(set(windows)) == len(windows)
         assert all(anchors.setdefault(window, anchor) == anchor for window in windows)
     everywhere = ((row, n) for row, text in enumerate(texts) for n in range(len(text) - length + 1))
     assert placed == Counter(everywhere)
