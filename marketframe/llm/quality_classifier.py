@@ -83,7 +83,7 @@ def fit_quality_model(
     """Learn from all ``docs`` whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
     ``pooling`` and ``diagonal`` are the weights of the two shrinkages. Only the statistics are
-    shuffled to meet the labels, never the texts, and only their sums reach the driver.
+    shuffled to meet the labels, never the texts, and only their sums are collected.
 
     Null ids and other labels teach nothing. A repeated label counts once, and a document labelled
     both ways counts for both classes. Without a bad example there is no reason to reject anything,
