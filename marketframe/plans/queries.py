@@ -5,6 +5,7 @@ Those that publish point the session's catalog at their copies, so run them with
 
 from datetime import datetime, timedelta
 from functools import reduce
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,9 @@ from marketframe.sources.schemas import (
 from marketframe.sources.scratch import materialize, scratch_folder
 from marketframe.sources.table import scratch_table
 
+# The queries that publish share the catalog's names, so they take turns.
+_catalog = Lock()
+
 # The column of each model whose sum shows a reader that its values have changed.
 _SUMMED = {
     "stg_crypto_prices": "price_usd",
@@ -79,8 +83,9 @@ def scheduled_loads(
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four views and the four marts, and list them from the catalog."""
     models = Models.from_sources(spark, data_dir)
-    publish.publish_marts(spark, models, scratch_folder(spark, "marts"))
-    return publish.describe_catalog(spark, _column_count)
+    with _catalog:
+        publish.publish_marts(spark, models, scratch_folder(spark, "marts"))
+        return publish.describe_catalog(spark, _column_count)
 
 
 def serve_marts(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
@@ -91,21 +96,23 @@ def serve_marts(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CL
         listed = publish.describe_catalog(reader, _value_sum)
         return materialize(listed.select(F.lit(build_no).alias("build_no"), "*"), "seen")
 
-    publish.publish_marts(spark, scheduled.stored_models(store), store.root)
-    builds = [seen(1)]
-    loader.ingest(store, data_dir, clock)
-    publish.publish_marts(spark, scheduled.stored_models(store), store.root)
-    builds.append(seen(2))
-    upsert_fx_rates(store.rates, scan_source(spark, data_dir, ARCHIVE_REPLIES))
-    scheduled.apply_revisions(store, data_dir)
-    return reduce(DataFrame.unionByName, [*builds, seen(3)])
+    with _catalog:
+        publish.publish_marts(spark, scheduled.stored_models(store), store.root)
+        builds = [seen(1)]
+        loader.ingest(store, data_dir, clock)
+        publish.publish_marts(spark, scheduled.stored_models(store), store.root)
+        builds.append(seen(2))
+        upsert_fx_rates(store.rates, scan_source(spark, data_dir, ARCHIVE_REPLIES))
+        scheduled.apply_revisions(store, data_dir)
+        return reduce(DataFrame.unionByName, [*builds, seen(3)])
 
 
 def load_build_test(
     spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """The signals mart after the end-to-end job has loaded, rebuilt and tested everything."""
-    outcome = scheduled.load_build_test(_copied_store(spark, data_dir), data_dir, clock)
+    with _catalog:
+        outcome = scheduled.load_build_test(_copied_store(spark, data_dir), data_dir, clock)
     return outcome.published[SIGNAL_MART.name]
 
 
