@@ -12,7 +12,7 @@ from marketframe.models.marts import convert_ohlc
 from marketframe.models.project import Models
 from marketframe.models.signals import LOOKBACK_ROWS
 from marketframe.models.staging import attach_fx, rename_candles
-from marketframe.operators.keyed import with_key_in, with_key_not_in
+from marketframe.operators.keyed import with_key_in
 from marketframe.sources.scratch import cached, materialize
 from marketframe.sources.table import Table
 
@@ -37,13 +37,7 @@ class ChangeReach:
 
     def update(self, mart: Table, signals: DataFrame) -> None:
         """Replace the affected days of ``mart`` by those of ``signals`` from the needed rows."""
-        affected = self.days.where("affected")
-        renewed = with_key_in(_dated(signals), affected, _SERIES_DAY)
-
-        def replace_days(stored: DataFrame) -> DataFrame:
-            return with_key_not_in(_dated(stored), affected, _SERIES_DAY).unionByName(renewed)
-
-        mart.rewrite_near(affected, "day", replace_days)
+        mart.upsert(with_key_in(_dated(signals), self.days.where("affected"), _SERIES_DAY))
 
 
 @contextmanager

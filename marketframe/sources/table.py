@@ -7,9 +7,9 @@ table's current folders. A folder holds one cell: one period of time, of one has
     raw_klines/data/<write>/bucket=5/period=2025-03-01/part-*.parquet
     raw_klines/versions/0000000007.json
 
-Only the cells that a change touches are read and written. No file is ever altered or removed, so a
-DataFrame stays valid, and can be recomputed, after later changes. A table takes one writer at a
-time.
+A change reads only the cells that it touches, and an upsert rewrites only the folders that lose a
+row. No file is ever altered or removed, so a DataFrame stays valid, and can be recomputed, after
+later changes. A table takes one writer at a time.
 """
 
 import json
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.functions.times import day_of, period_of, period_start
-from marketframe.operators.keyed import with_key_not_in
+from marketframe.operators.keyed import with_key_in, with_key_not_in
 from marketframe.sources.filesystem import Folder
 from marketframe.sources.parquet import parquet_writer
 from marketframe.sources.schemas import TableSpec, no_rows
@@ -35,7 +35,7 @@ from marketframe.sources.scratch import scratch_folder
 PERIOD_SETTING = "spark.marketframe.period"
 BUCKETS_SETTING = "spark.marketframe.buckets"
 
-# Appends leave small files; a cell is rewritten into one folder once it has this many.
+# Changes leave small files; a cell is rewritten into one folder once it has this many.
 MAX_FOLDERS_PER_CELL = 48
 
 # Spark's folder name for a null partition value.
@@ -109,12 +109,7 @@ class Table:
         version = self._current()
         written = self._write(rows, version)
         if written:
-            folders = version.folders + written
-            counts = Counter(map(_cell, folders))
-            if scattered := {cell for cell, n in counts.items() if n >= MAX_FOLDERS_PER_CELL}:
-                pieces = self._scan(_within(folders, scattered))
-                folders = _outside(folders, scattered) + self._write(pieces, version)
-            self._publish(version, folders)
+            self._publish(version, self._compacted(version.folders + written, version))
         return self._scan(written)
 
     def upsert(self, batch: DataFrame) -> DataFrame:
@@ -125,13 +120,14 @@ class Table:
         """
         version = self._current()
         written = self._write(batch, version)
-        new, cells = self._scan(written), set(map(_cell, written))
+        new = self._scan(written)
         if written:
-            folders = _outside(version.folders, cells) + written
-            if touched := _within(version.folders, cells):
-                remaining = with_key_not_in(self._scan(touched), new, self.spec.key)
+            outdated = self._holding(_within(version.folders, set(map(_cell, written))), new)
+            folders = [folder for folder in version.folders if folder not in outdated] + written
+            if outdated:
+                remaining = with_key_not_in(self._scan(sorted(outdated)), new, self.spec.key)
                 folders += self._write(remaining, version)
-            self._publish(version, folders)
+            self._publish(version, self._compacted(folders, version))
         return new
 
     def rewrite_near(
@@ -192,6 +188,25 @@ class Table:
         parquet_writer(placed).partitionBy(*cell).save(f"{self.path}/data/{write}")
         return self._list(write)
 
+    def _holding(self, folders: list[str], rows: DataFrame) -> set[str]:
+        """Those of ``folders`` in which a key of ``rows`` occurs. Only their keys are read.
+
+        A table without periods is a small one, and is always rewritten into as few as possible.
+        """
+        if not folders or not self.spec.time_column:
+            return set(folders)
+        folder = F.regexp_extract("_metadata.file_path", r".*/data/(.*)/", 1).alias("folder")
+        keys = self._scan(folders).select(*self.spec.key, folder)
+        found = with_key_in(keys, rows, self.spec.key).select("folder").distinct()
+        return {name for (name,) in found.collect()}
+
+    def _compacted(self, folders: list[str], version: _Version) -> list[str]:
+        counts = Counter(map(_cell, folders))
+        if scattered := {cell for cell, n in counts.items() if n >= MAX_FOLDERS_PER_CELL}:
+            pieces = self._scan(_within(folders, scattered))
+            return _outside(folders, scattered) + self._write(pieces, version)
+        return folders
+
     def _list(self, write: str) -> list[str]:
         return self._folder.names(f"data/{write}/bucket=*/period=*", depth=3)
 

@@ -37,6 +37,11 @@ class LiveTable(ABC):
     def absorb(self, batch: DataFrame) -> None:
         """Bring the table up to date. Spark repeats a batch after a failure; that must be safe."""
 
+    def stored_versions(self, arrived: DataFrame) -> DataFrame:
+        """The stored rows that have the key of an ``arrived`` one, and may outrank it."""
+        nearby = self.table.read_near(arrived, self.spec.time_column)
+        return with_key_in(nearby, arrived.select(*self.spec.key).distinct(), self.spec.key)
+
     def start(
         self, landing_dir: str, every: str | None = None, max_files: int | None = None
     ) -> StreamingQuery:

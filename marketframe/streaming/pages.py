@@ -28,11 +28,8 @@ class LiveCandles(LiveTable):
 
     def absorb(self, batch: DataFrame) -> None:
         with cached(parse_candles(batch)) as arrived:
-
-            def take_in(stored: DataFrame) -> DataFrame:
-                return newest_versions(arrived.unionByName(stored, allowMissingColumns=True))
-
-            self.table.rewrite_near(arrived, "open_time", take_in)
+            versions = arrived.unionByName(self.stored_versions(arrived), allowMissingColumns=True)
+            self.table.upsert(newest_versions(versions))
 
 
 class LiveAssets(LiveTable):

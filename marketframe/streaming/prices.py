@@ -27,12 +27,8 @@ class LivePriceHistory(PricedTable):
     def absorb(self, batch: DataFrame) -> None:
         arrived = rename_candles(batch)
         as_staged = [USD_PRICE_NAMES.get(name, name) for name in arrived.columns]
-
-        def take_in(stored: DataFrame) -> DataFrame:
-            candles = dedup_candles(arrived.union(stored.select(*as_staged)))
-            return price_history(candles, *self.lookups(), "close_time")
-
-        self.table.rewrite_near(arrived, "price_timestamp", take_in)
+        candles = dedup_candles(arrived.union(self.stored_versions(arrived).select(*as_staged)))
+        self.table.upsert(price_history(candles, *self.lookups(), "close_time"))
 
 
 class LiveSignals(LiveTable):

@@ -48,6 +48,14 @@ def test_an_upsert_replaces_all_rows_of_a_key_and_rewrites_only_their_cell(table
     assert_rows(before, STORED)
 
 
+def test_an_upsert_leaves_alone_every_folder_that_loses_no_row(table):
+    folders = set(table.current_folders())
+    for close in (5.0, 6.0):
+        table.upsert(frame(CANDLES, [candle("A", 1, close)]))
+    assert len(set(table.current_folders()) ^ folders) == 1
+    assert_rows(table.read(), [*STORED, candle("A", 1, 6.0)])
+
+
 def test_columns_are_bound_by_name_and_given_their_declared_types(table):
     shuffled = frame(CANDLES, [candle("B", 0, 5.0)]).select(*reversed(CANDLES.columns))
     added = table.append(shuffled.withColumns({"volume": F.lit(1), "extra": F.lit("x")}))
