@@ -3,7 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder, which
 holds ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they
 were given, with ``n_chars`` brought up to date where a text has changed. Other columns pass through
-untouched, whatever they are called, and no documents in means no rows out.
+untouched, whatever they are called, and no documents in means no rows out. Every stage takes even
+the longest text whole, and where documents tie, the one with the lesser id comes first, null last.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -77,7 +77,9 @@ class Encoder:
         self._spelling = {ord(letter): "".join(self._prepared(letter)) for letter in plain}
         self._spelling[ord(" ")] = "".join(self._prepared(" a")).removesuffix("a")
         self._words = WordMemo(word_starts, partial(_id_column, self._word_ids))
-        if self.encode(pa.array([_PROBE.encode()]))[0].as_py() != _packed(self._text_ids(_PROBE)):
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = _PROBE + " ".join(token.content for token in added)
+        if self.encode(pa.array([probe.encode()]))[0].as_py() != _packed(self._text_ids(probe)):
             self._words = WordMemo(no_starts, partial(_id_column, self._text_ids))
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> pa.Array:

@@ -62,6 +62,13 @@ def test_odd_rows_keep_their_other_columns(spark, folder, name, stage):
     assert {(300, None), rows[-1]} <= {row[:2] for row in result}
 
 
+def test_odd_rows_are_all_packed(spark, folder, plain_ids):
+    rows = [*numbered(ODD_TEXTS), (50, "twice"), (50, "twice"), (None, "no id")]
+    pieces = corpus_pipeline.pack(spark, documents(rows), folder).where("start = 0")
+    expected = [(doc_id, len(plain_ids(BYTE_TOKENIZER, text)) + 1) for doc_id, text in rows]
+    assert rows_of(pieces, "doc_id", "doc_tokens") == expected
+
+
 @pytest.mark.parametrize("name", ["quality_classifier", "decontamination"])
 def test_a_filtering_stage_judges_each_text_once_and_shuffles_nothing(spark, folder, name):
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -41,6 +41,13 @@ def test_a_tokenizer_that_marks_the_start_of_a_text_gets_whole_texts():
     assert encoded(Encoder(json.dumps(definition)), [text]) == [expected]
 
 
+def test_tokens_added_to_a_tokenizer_are_respected():
+    tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
+    tokenizer.add_tokens(["qorvx"])
+    text = "buy qorvx now"
+    assert encoded(Encoder(tokenizer.to_str()), [text]) == [tokenizer.encode(text).ids]
+
+
 @pytest.mark.parametrize("slot_bits", [1, 16])
 def test_a_memo_of_any_size_answers_rightly_and_a_roomy_one_asks_once(slot_bits):
     asked, long = [], b" " + b"w" * 30
