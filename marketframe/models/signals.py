@@ -21,6 +21,7 @@ SIGNAL_MART = TableSpec(
     f"price_ngn double, usd_ngn_rate double, volume_crypto double, {SIGNAL_COLUMNS_DDL}",
     key=CANDLE_KEY,
     time_column="price_timestamp",
+    period=CANDLES.period,
     buckets=CANDLES.buckets,
 )
 

@@ -17,6 +17,7 @@ STAGED_CANDLES = TableSpec(
     STAGED_CANDLE_DDL,
     key=CANDLE_KEY,
     time_column="price_timestamp",
+    period=CANDLES.period,
     buckets=CANDLES.buckets,
 )
 STAGED_RATES = TableSpec(

@@ -17,6 +17,9 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A table change writes many small files, which is work for all cores even with few rows.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Reply bodies and texts grow manyfold when they are read, so file splits are kept small.
     "spark.sql.files.maxPartitionBytes": "32m",
     # Always find a mart's current files, also after another session has rebuilt it.

@@ -40,6 +40,7 @@ CANDLES = TableSpec(
     "volume double, close_time timestamp_ntz",
     key=("symbol", "open_time"),
     time_column="open_time",
+    period="week",
     buckets=8,
 )
 RATES = TableSpec(

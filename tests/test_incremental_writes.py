@@ -44,7 +44,8 @@ def test_the_upsert_and_the_signals_mart(spark):
 
     revised = upsert_candles(candles, frame(CANDLE_PAGES, DELIVERIES[CANDLE_PAGES][1]))
     maintain.update_signals(mart, candles, revised, *lookups)
-    assert [cells_changed(*entry) for entry in before.items()] == [(1, ["2025-01-01"])] * 2
+    assert cells_changed(candles, before[candles]) == (1, ["2024-12-30"])
+    assert cells_changed(mart, before[mart]) == (1, ["2024-12-30", "2025-01-06"])
     assert_rows(mart.read(), Models(candles.read(), *lookups).fct_crypto_signals)
 
 

@@ -1,6 +1,7 @@
 """Whole jobs on a tiny made-up market: repeated, interrupted and run from the command line."""
 
 import random
+from dataclasses import replace
 from datetime import datetime
 
 import duckdb
@@ -165,7 +166,8 @@ def test_updated_signals_equal_a_rebuild_and_leave_distant_months_alone(spark):
     changes = [candle("DENSE", 1_416, 9.0), candle("NEW", 1_500, 1.0)]
     changes += [candle("SPARSE", 1_701, None), candle("SPARSE", 2_800, 9.0)]
     rates, assets = frame(RATES, []), frame(ASSETS, [])
-    candles, mart = scratch_table(spark, CANDLES), scratch_table(spark, SIGNAL_MART)
+    by_month = (replace(spec, period="month") for spec in (CANDLES, SIGNAL_MART))
+    candles, mart = (scratch_table(spark, spec) for spec in by_month)
     candles.replace(frame(CANDLES, [*dense, *sparse, candle("SPARSE", None, 1.5)]))
     mart.replace(Models(candles.read(), rates, assets).fct_crypto_signals)
     folders = set(mart.current_folders())

@@ -1,5 +1,6 @@
 """Tables change all at once or not at all, and only where they have to."""
 
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -8,13 +9,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from marketframe.session import overridden
+from marketframe.sources import schemas
 from marketframe.sources import table as tables
 from marketframe.sources.inputs import scan_source
-from marketframe.sources.schemas import CANDLES
 from marketframe.sources.scratch import materialized, scratch_folder
 from marketframe.sources.table import Table
 from tests.support import assert_rows, candle, day, frame, land
 
+CANDLES = replace(schemas.CANDLES, period="month")
 FEBRUARY = 31 * 24
 STORED = [candle("A", 0, 1.0), candle("A", 0, 2.0), candle("A", FEBRUARY, 3.0)]
 STORED += [candle(None, None, 4.0)] * 2
@@ -115,6 +117,13 @@ def test_reading_some_days_opens_only_their_periods(table):
     assert table.read_days(first=day(32)).count() == 2 == table.read_days(last=day(0)).count()
 
 
+def test_a_day_is_found_in_the_middle_of_its_week(spark, tmp_path):
+    weekly = Table(spark, str(tmp_path), schemas.CANDLES)
+    weekly.replace(frame(CANDLES, [candle("A", 24 * n, 1.0) for n in range(20)]))
+    rows = weekly.read_days(day(8), day(11))
+    assert (rows.count(), len(rows.inputFiles())) == (4, 1)
+
+
 def test_a_cell_gets_one_file_however_many_tasks_hold_its_rows(table):
     rows = frame(CANDLES, [candle(f"P{n % 40}", n, 1.0) for n in range(1_000)])
     written = table.replace(rows.repartition(16))
