@@ -2,9 +2,14 @@
 
 Both sides are normalised alike: A to Z become lower case, and any run of ASCII characters other
 than letters and digits becomes one space. So neither case nor punctuation hides a passage.
+
+An item's windows overlap, and storing each in the automaton would repeat every word many times.
+It holds each item once instead, cut into halves of a window. Every window contains a whole half, so
+the scan misses none, and the words around each match then show exactly which windows are there.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
 import ahocorasick
@@ -33,13 +38,22 @@ _HITS = f"n_words bigint, n_hit bigint, hit_spans {SPANS}, {_FINDINGS_DDL}"
 _ROW_BYTES = 8
 
 
+@dataclass(frozen=True)
+class _Patterns:
+    """The ``automaton`` gives each match's number of words, and ``owners`` a pattern's items."""
+
+    window: int
+    automaton: ahocorasick.Automaton
+    owners: dict[bytes, list[str | None]]
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = 13,
     percent: int = 5,
-    automaton_bytes: int = 1 << 18,
+    automaton_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Add to ``docs`` how much of each text comes from ``benchmark``.
 
@@ -52,8 +66,8 @@ def find_contamination(
     - ``hit_spans``: the runs of hit words, as code-point offsets into the original text;
     - ``contaminated``: some words, and at least ``percent`` of them, are hit.
 
-    All patterns go into one automaton, and each text is scanned once, with no shuffle. An automaton
-    takes some 1,000 times the memory of its texts. So a benchmark of over ``automaton_bytes`` is
+    All items go into one automaton, and each text is scanned once, with no shuffle. An automaton
+    takes some 100 times the memory of its texts. So a benchmark of over ``automaton_bytes`` is
     dealt into parts of about that size, each with a scan of its own, to the same result.
 
     A null or empty text has no words and is clean, a very long one is scanned whole, and repeated
@@ -92,8 +106,8 @@ def _parts(benchmark: DataFrame, fields: Sequence[str], part_bytes: int) -> list
 def _hits_of(items: DataFrame, window: int) -> Column:
     """The hits of ``items`` in each text, together with its earlier findings."""
     listed = [(item_id, bytes(text)) for item_id, text in items.collect()]
-    automaton = per_worker(items.sparkSession, listed, partial(_automaton, window=window))
-    scan = per_document(lambda *row: _scan(automaton(), *row), _HITS)
+    patterns = per_worker(items.sparkSession, listed, partial(_patterns, window=window))
+    scan = per_document(lambda *row: _scan(patterns(), *row), _HITS)
     return scan(utf8("row.text"), *_FINDINGS)
 
 
@@ -106,38 +120,48 @@ def _spaced(words: list[bytes]) -> str:
     return f" {b' '.join(words).decode('latin-1')} "
 
 
-def _automaton(items: list[tuple[str | None, bytes]], window: int) -> ahocorasick.Automaton:
-    """Each pattern leads to its number of words and the items that have it."""
-    automaton = ahocorasick.Automaton()
+def _patterns(items: list[tuple[str | None, bytes]], window: int) -> _Patterns:
+    automaton, owners = ahocorasick.Automaton(ahocorasick.STORE_INTS), {}
     for item_id, text in items:
-        words = _words(text)
+        if not (words := _words(text)):
+            continue
         length = min(window, len(words))
-        for first in range(len(words) - length + 1 if words else 0):
-            pattern = _spaced(words[first : first + length])
-            if pattern not in automaton:
-                automaton.add_word(pattern, (length, set()))
-            if item_id is not None:
-                automaton.get(pattern)[1].add(item_id)
+        step = length if length == len(words) else (window + 1) // 2
+        for first in range(0, len(words) - step + 1, step):
+            automaton.add_word(_spaced(words[first : first + step]), step)
+        for first in range(len(words) - length + 1):
+            owners.setdefault(b" ".join(words[first : first + length]), []).append(item_id)
     automaton.make_automaton()
-    return automaton
+    return _Patterns(window, automaton, owners)
+
+
+def _occurrences(patterns: _Patterns, words: list[bytes]) -> tuple[np.ndarray, set[bytes]]:
+    """The first word and the word beyond each occurrence of a pattern, and those patterns."""
+    matches = list(patterns.automaton.iter(_spaced(words))) if patterns.owners else []
+    around, places, occurring = set(), [], set()
+    if matches:
+        spaces, lengths = zip(*matches)
+        space_after_word = np.cumsum([len(word) + 1 for word in words])
+        for end, length in zip((np.searchsorted(space_after_word, spaces) + 1).tolist(), lengths):
+            last_end = min(end - length + patterns.window, len(words))
+            window_ends = range(max(end, patterns.window), last_end + 1)
+            around.update([(end - length, end)], ((e - patterns.window, e) for e in window_ends))
+    for start, end in around:
+        if (pattern := b" ".join(words[start:end])) in patterns.owners:
+            places.append((start, end))
+            occurring.add(pattern)
+    return np.array(places, np.int64).reshape(-1, 2), occurring
 
 
 def _scan(
-    automaton: ahocorasick.Automaton,
-    text: bytes,
-    starts: np.ndarray,
-    ends: np.ndarray,
-    item_ids: np.ndarray,
+    patterns: _Patterns, text: bytes, starts: np.ndarray, ends: np.ndarray, item_ids: np.ndarray
 ) -> tuple:
     words = _words(text)
-    matches = list(automaton.iter(_spaced(words))) if len(automaton) else []
-    if not matches and not len(starts):
+    places, occurring = _occurrences(patterns, words)
+    if not occurring and not len(starts):
         return len(words), 0, [], [], [], []
-    space_after_word = np.cumsum([len(word) + 1 for word in words])
-    new_ends = np.searchsorted(space_after_word, [space for space, _ in matches]) + 1
-    new_starts = new_ends - np.array([length for _, (length, _) in matches], np.int64)
-    starts, ends = covered(np.append(starts, new_starts), np.append(ends, new_ends))
-    found = sorted(set(item_ids).union(*(owners for _, (_, owners) in matches)))
+    starts, ends = covered(np.append(starts, places[:, 0]), np.append(ends, places[:, 1]))
+    found = sorted(set(item_ids).union(*map(patterns.owners.get, occurring)) - {None})
     spans = _in_original(text, starts, ends)
     return len(words), int((ends - starts).sum()), spans, starts, ends, found
 
