@@ -1,29 +1,37 @@
 """Removing passages that have already occurred, by sliding spans of whole sentences.
 
 This is the method of Raffel et al., "Exploring the Limits of Transfer Learning with a Unified
-Text-to-Text Transformer" (2020). It is cheaper than ``suffix_dedup``, and never cuts a sentence.
+Text-to-Text Transformer" (2020). It is cheaper than ``suffix_dedup``, and leaves ordinary
+sentences whole. Text that runs on without a sentence end, such as a transcript, is first parted at
+words chosen by their hash, so that copies of it are parted alike wherever they begin.
 """
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from marketframe.llm.documents import KEY, keyed_texts, unwrapped, wrapped
 from marketframe.llm.spans import SPANS, as_structs, covered, in_characters, outside
-from marketframe.llm.workers import counted_out, per_document, python_values, text_slices
+from marketframe.llm.workers import per_document, python_values, text_slices
 from marketframe.operators.keyed import join_summary
 from marketframe.sources.scratch import materialize, materialized
 
 # A sentence ends with a line, with marks before white space, or with a full-width mark.
 _SENTENCE_END = re.compile(r"""\n\s*|[.!?]["')\]]*\s+|(?:。|！|？)\s*""".encode())
+_WORD = re.compile(rb"\S+")
+
+# A sentence of more words than this runs on, and is taken as several of at most ``_PART_WORDS``.
+_RUN_ON_WORDS = 50
+_PART_WORDS = 10
 
 _HASH = ["hash_low", "hash_high"]
 _SPAN_ROWS = "doc bigint, digest bigint, first int, beyond int, hash_low bigint, hash_high bigint"
@@ -32,28 +40,42 @@ _RESULT = f"text string, removed {SPANS}, n_sentences bigint, n_removed_sentence
 
 @dataclass(frozen=True)
 class SpanRule:
-    """How far the span that starts at a sentence reaches.
+    """When consecutive sentences are enough to be a span.
 
-    It has ``sentences`` sentences. It takes more while it has under ``min_words`` words, as short
-    sentences follow each other by chance. It stops sooner once it has ``ample_words``, so that a
-    passage of few but long sentences is found too.
+    That takes ``sentences`` sentences and ``min_words`` words, as short sentences follow each other
+    by chance. ``ample_words`` are always enough, so that a few long sentences are found too.
     """
 
     sentences: int = 3
     min_words: int = 20
     ample_words: int = 30
 
-    def spans(self, text: bytes) -> Iterator[tuple[int, bytes]]:
-        """For each sentence in turn that starts a span: the sentence beyond it, and its hash."""
+    def spans(self, text: bytes) -> Iterator[tuple[int, int, bytes]]:
+        """The first sentence, the sentence beyond and the hash of each span that is needed.
+
+        Those are the shortest that start, and the shortest that end, at each sentence. They cover
+        any longer span from end to end, so no longer one has to be hashed.
+        """
         words = [text[start:end].split() for start, end in pairwise(sentence_bounds(text))]
         sentences, before = list(map(b" ".join, words)), [0, *accumulate(map(len, words))]
-        for first in range(len(sentences)):
-            enough = bisect_left(before, before[first] + self.min_words, first + 1)
-            ample = bisect_left(before, before[first] + self.ample_words, first + 1)
-            beyond = min(max(first + self.sentences, enough), ample)
-            if beyond > len(sentences):
-                return
-            yield beyond, xxh3_128_digest(b" ".join(sentences[first:beyond]))
+        count = len(sentences)
+        onwards = ((first, self._least_beyond(before, first)) for first in range(count))
+        places = [(first, beyond) for first, beyond in onwards if beyond <= count]
+        passed_over = set(range(1, count + 1)).difference(beyond for _, beyond in places)
+        places += [(self._greatest_first(before, beyond), beyond) for beyond in passed_over]
+        for first, beyond in sorted(places):
+            if first >= 0:
+                yield first, beyond, xxh3_128_digest(b" ".join(sentences[first:beyond]))
+
+    def _least_beyond(self, before: list[int], first: int) -> int:
+        enough = bisect_left(before, before[first] + self.min_words, first + 1)
+        ample = bisect_left(before, before[first] + self.ample_words, first + 1)
+        return min(max(first + self.sentences, enough), ample)
+
+    def _greatest_first(self, before: list[int], beyond: int) -> int:
+        enough = bisect_right(before, before[beyond] - self.min_words, 0, beyond) - 1
+        ample = bisect_right(before, before[beyond] - self.ample_words, 0, beyond) - 1
+        return max(min(beyond - self.sentences, enough), ample)
 
 
 def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -92,18 +114,31 @@ def sentence_bounds(text: bytes) -> list[int]:
     """Where each sentence starts, and where the text ends. Leading white space belongs to none."""
     start = len(text) - len(text.lstrip())
     bounds = [start, *(match.end() for match in _SENTENCE_END.finditer(text, start))]
-    return bounds if bounds[-1] == len(text) else [*bounds, len(text)]
+    if bounds[-1] < len(text):
+        bounds.append(len(text))
+    long = [(start, end) for start, end in pairwise(bounds) if end - start > 2 * _RUN_ON_WORDS]
+    run_ons = [(start, end) for start, end in long if len(text[start:end].split()) > _RUN_ON_WORDS]
+    return sorted(set(bounds).union(*(_part_starts(text, *run_on) for run_on in run_ons)))
+
+
+def _part_starts(text: bytes, start: int, end: int) -> list[int]:
+    """Where each word starts that has the least hash among some ``_PART_WORDS`` in a row."""
+    starts = np.fromiter((word.start() for word in _WORD.finditer(text, start, end)), np.int64)
+    hashes = np.fromiter(map(xxh3_64_intdigest, text[start:end].split()), np.uint64)
+    least = sliding_window_view(hashes, _PART_WORDS).argmin(axis=1)
+    return np.unique(starts[least + np.arange(len(least))]).tolist()
 
 
 def _spans(rows: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     found = [list(rule.spans(text)) for text in python_values(rows["text"])]
-    owners, firsts = counted_out(np.array([len(spans) for spans in found]))
-    hashes = np.frombuffer(b"".join(digest for spans in found for _, digest in spans), np.int64)
+    owners = np.repeat(np.arange(len(found)), list(map(len, found)))
+    spans = list(chain.from_iterable(found))
+    hashes = np.frombuffer(b"".join(digest for _, _, digest in spans), np.int64)
     return pa.record_batch(
         {
             **{name: rows[name].take(owners) for name in KEY},
-            "first": firsts.astype(np.int32),
-            "beyond": pa.array([beyond for spans in found for beyond, _ in spans], pa.int32()),
+            "first": pa.array([first for first, _, _ in spans], pa.int32()),
+            "beyond": pa.array([beyond for _, beyond, _ in spans], pa.int32()),
             **dict(zip(_HASH, hashes.reshape(-1, 2).T)),
         }
     )

@@ -20,15 +20,16 @@ def by_remembering(texts, rule):
     seen, results = set(), []
     for text in texts:
         sentences, gone = sentences_of(text or ""), set()
+        split = [tuple(sentence.split()) for sentence in sentences]
         for first in range(len(sentences)):
             words = ()
-            for last in range(first, len(sentences)):
-                words += tuple(sentences[last].split())
+            # Every sentence has a word, so longer spans are unions of the spans tried here.
+            for last in range(first, min(first + rule.ample_words, len(sentences))):
+                words += split[last]
                 complete = last - first + 1 >= rule.sentences and len(words) >= rule.min_words
                 if complete or len(words) >= rule.ample_words:
-                    gone.update(range(first, last + 1) if words in seen else ())
-                    seen.add(words)
-                    break
+                    gone.update(range(first, last + 1) if hash(words) in seen else ())
+                    seen.add(hash(words))
         lead = (text or "").encode().removesuffix(b"".join(sentences))
         kept = b"".join(sentence for n, sentence in enumerate(sentences) if n not in gone)
         results.append(text and (lead + kept).decode())
@@ -63,6 +64,27 @@ def test_short_sentences_that_meet_by_chance_stay_and_one_long_sentence_goes():
     assert remaining(numbered(texts)) == [texts[0], texts[1].replace(f"{long}. ", "")]
 
 
+def test_a_repeated_passage_goes_up_to_its_short_last_sentence():
+    passage = " ".join(f"w{n}" for n in range(35)) + ". That is all. "
+    texts = [f"{passage}First.", f"Second. {passage}Third.", passage]
+    assert remaining(numbered(texts)) == [texts[0], "Second. Third.", ""]
+
+
+def test_a_passage_of_51_words_is_found_without_any_sentence_end():
+    def words(stem, count):
+        return [f"{stem}x{n}" for n in range(count)]
+
+    texts = [
+        " ".join(words(f"a{n}", n % 17) + words(f"shared{n % 40}", 51) + words(f"z{n}", n % 13))
+        for n in range(120)
+    ]
+    left = remaining(numbered(texts))
+    assert left[:40] == texts[:40]
+    for text, rest in zip(texts[40:], left[40:]):
+        gone = set(text.split()) - set(rest.split())
+        assert len(gone) >= 32 and all(word.startswith("shared") for word in gone)
+
+
 def test_odd_texts_and_dense_repeats():
     pick, pool = random.Random(2), [prose(n, 5 + n) + " " for n in range(5)]
     texts = ["".join(pick.choices(pool, k=pick.randrange(9))) for _ in range(150)]
