@@ -102,7 +102,7 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     place = F.struct(*KEY, "first")
     with materialized(keyed_texts(docs).mapInArrow(list_spans, _SPAN_ROWS), "spans") as spans:
         seen = spans.groupBy(*_HASH).agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
-        repeated = seen.where(F.col("n") > 1).drop("n")
+        repeated = materialize(seen.where(F.col("n") > 1).drop("n"), "repeated-spans")
         later = join_summary(spans, repeated, _HASH).where(place != F.col("earliest"))
         listed = later.groupBy(*KEY).agg(F.collect_set(F.struct("first", "beyond")).alias("spans"))
         repeats = materialize(listed.select(*KEY, "spans.first", "spans.beyond"), "repeats")
