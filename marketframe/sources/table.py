@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.times import day_of, period_of, period_start
 from marketframe.operators.keyed import with_key_in, with_key_not_in
+from marketframe.session import overridden
 from marketframe.sources.filesystem import Folder
 from marketframe.sources.parquet import parquet_writer
 from marketframe.sources.schemas import TableSpec, no_rows
@@ -38,6 +39,9 @@ BUCKETS_SETTING = "spark.marketframe.buckets"
 # Changes leave small files; a cell is rewritten into one folder once it has this many.
 MAX_FOLDERS_PER_CELL = 48
 
+# Unless limited, Spark lists many folders with a task for each. One task per core is enough.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # Spark's folder name for a null partition value.
 _NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
@@ -216,7 +220,8 @@ class Table:
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.spec.ddl)
-        return self.spark.read.schema(self.spec.ddl).parquet(*self._paths(folders))
+        with overridden(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+            return self.spark.read.schema(self.spec.ddl).parquet(*self._paths(folders))
 
 
 def scratch_table(spark: SparkSession, spec: TableSpec) -> Table:

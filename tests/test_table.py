@@ -39,6 +39,18 @@ def test_a_missing_table_is_created_empty_and_only_once(spark, tmp_path):
     assert table.read_existing().schema == CANDLES.schema and table.read().isEmpty()
 
 
+def test_many_folders_are_listed_with_one_task_per_core(spark, table):
+    context, months = spark.sparkContext, spark.sparkContext.defaultParallelism + 3
+    table.replace(frame(CANDLES, [candle("A", n * FEBRUARY, 1.0) for n in range(months)]))
+    tracker = context.statusTracker()
+    with overridden(spark, "spark.sql.sources.parallelPartitionDiscovery.threshold", 1):
+        rows = table.read()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    (listing,) = tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds
+    assert tracker.getStageInfo(listing).numTasks == context.defaultParallelism
+    assert rows.count() == len(table.current_folders()) == months
+
+
 def test_an_upsert_replaces_all_rows_of_a_key_and_rewrites_only_their_cell(table):
     before, folders = table.read(), set(table.current_folders())
     batch = [candle("A", 0, None), candle("B", 0, 5.0)]
