@@ -3,12 +3,15 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketframe.models import marts, signals, staging
+from marketframe.operators.keyed import MAX_BROADCAST_ROWS
 from marketframe.operators.series import SeriesWindows
 from marketframe.sources.inputs import scan_source
 from marketframe.sources.schemas import ASSETS, CANDLES, RATES
 from marketframe.sources.scratch import materialize
+from marketframe.sources.table import Table, is_large
 
 STAGED = (staging.STAGED_CANDLES, staging.STAGED_RATES, staging.STAGED_ASSETS)
 STAGING_VIEWS = (*(spec.name for spec in STAGED), "int_hourly_prices_converted")
@@ -25,6 +28,14 @@ class StagedModels:
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def is_scattered(self, name: str) -> bool:
+        """Whether a model's rows have to be gathered by cell before a table takes them."""
+        return True
+
+    def rebuild(self, table: Table) -> DataFrame:
+        """Replace ``table`` by the model of its name, and return the rows as written."""
+        return table.replace(self[table.spec.name], gather=self.is_scattered(table.spec.name))
+
     @cached_property
     def int_hourly_prices_converted(self) -> DataFrame:
         return staging.converted_prices(self.stg_crypto_prices, self.stg_fx_rates, self.stg_coins)
@@ -65,3 +76,39 @@ class Models(StagedModels):
         """The same models for a job that reads several: the candles are deduplicated only now."""
         candles = materialize(self.stg_crypto_prices, "staged")
         return StagedModels(candles, self.stg_fx_rates, self.stg_coins)
+
+
+class _ModelsByCell(StagedModels):
+    """The models over staged candles that lie together by cell, planned so that they stay so.
+
+    That takes a broadcast of the assets. If they are too many, the join scatters the marts' rows.
+    """
+
+    def __init__(self, candles: DataFrame, fx: DataFrame, coins: DataFrame, sized_by: DataFrame):
+        self._few_assets = coins.count() <= MAX_BROADCAST_ROWS
+        super().__init__(candles, fx, F.broadcast(coins) if self._few_assets else coins)
+        buckets = signals.SIGNAL_MART.buckets if self._few_assets else None
+        self._windows = SeriesWindows(sized_by, buckets=buckets)
+
+    def is_scattered(self, name: str) -> bool:
+        if name == signals.SIGNAL_MART.name:
+            return not self._windows.keeps_buckets
+        if name == marts.PRICE_MART.name:
+            return not self._few_assets
+        return name != staging.STAGED_CANDLES.name
+
+
+def over_stored_table(candles: DataFrame, rates: DataFrame, assets: DataFrame) -> StagedModels:
+    """The rows of ``Models`` with fewer shuffles, for candles that are read from a ``Table``."""
+    if not is_large(candles):
+        return Models(candles, rates, assets)
+    fx, coins = staging.clean_fx_rates(rates), staging.clean_assets(assets)
+    staged = staging.clean_candles_in_place(candles)
+    return _ModelsByCell(staged, fx, coins, sized_by=staging.rename_candles(candles))
+
+
+def over_staged_table(candles: DataFrame, fx: DataFrame, coins: DataFrame) -> StagedModels:
+    """As ``over_stored_table``, for rows that are staged already."""
+    if not is_large(candles):
+        return StagedModels(candles, fx, coins)
+    return _ModelsByCell(candles, fx, coins, sized_by=candles)

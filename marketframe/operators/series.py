@@ -2,15 +2,22 @@
 
 from collections.abc import Callable
 from functools import cached_property
+from math import ceil
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketframe.functions.times import epoch_hour
-from marketframe.operators.keyed import broadcast_if_small, with_key_in, with_key_not_in
+from marketframe.operators.keyed import (
+    broadcast_if_small,
+    symbol_bucket,
+    with_key_in,
+    with_key_not_in,
+)
 from marketframe.sources.scratch import materialize
 
 CHUNK_ROWS = 250_000
+SHARD_ROWS = 500_000
 
 
 class SeriesWindows:
@@ -23,11 +30,22 @@ class SeriesWindows:
 
     ``sized_by`` must hold every key of the frames given to ``apply``, and may repeat keys. The
     stored table is the cheap choice: sizing it scans two columns and shuffles only sketches.
+
+    With ``buckets``, a task gets about ``SHARD_ROWS`` rows, all from one hash bucket of pairs. A
+    table with these buckets can then take the result without another shuffle.
     """
 
-    def __init__(self, sized_by: DataFrame, chunk_rows: int = CHUNK_ROWS):
+    def __init__(
+        self, sized_by: DataFrame, chunk_rows: int = CHUNK_ROWS, buckets: int | None = None
+    ):
         self._sized_by = sized_by
         self._chunk_rows = chunk_rows
+        self._buckets = buckets
+
+    @property
+    def keeps_buckets(self) -> bool:
+        """Whether each task gets one bucket only. It does not once a pair is cut into chunks."""
+        return bool(self._buckets) and self._long_pairs is None
 
     def apply(
         self,
@@ -41,6 +59,12 @@ class SeriesWindows:
         ``compute`` adds columns that look at most ``before`` rows back and ``after`` rows ahead.
         It may also read ``row_no``, a row's position in its whole series, counted from 1.
         """
+        if self.keeps_buckets:
+            shards = self._buckets * ceil((self._extent.total or 1) / (self._buckets * SHARD_ROWS))
+            dealt = rows.withColumn("shard", symbol_bucket(shards)).repartitionById(shards, "shard")
+            computed = compute(_numbered(dealt, "shard"), _in_time_order("symbol", "shard"))
+            return computed.drop("row_no", "shard")
+
         if self._long_pairs is None:
             whole_series = _in_time_order("symbol")
             return compute(_numbered(rows), whole_series).drop("row_no")
@@ -56,14 +80,21 @@ class SeriesWindows:
     @cached_property
     def _long_pairs(self) -> DataFrame | None:
         """An estimate is enough, as a pair gets the same rows whether it is cut or not."""
-        sizes = self._sized_by.groupBy("symbol").agg(
-            F.approx_count_distinct("price_timestamp", rsd=0.15).alias("times")
-        )
-        long_pairs = sizes.where(F.col("times") > self._chunk_rows).select("symbol")
-        if long_pairs.isEmpty():
+        if (self._extent.longest or 0) <= self._chunk_rows:
             return None
+        long_pairs = self._sizes().where(F.col("times") > self._chunk_rows).select("symbol")
         return broadcast_if_small(materialize(long_pairs, "long-pairs"))
 
+    @cached_property
+    def _extent(self) -> Row:
+        total, longest = F.sum("times").alias("total"), F.max("times").alias("longest")
+        return self._sizes().agg(total, longest).first()
+
+    def _sizes(self) -> DataFrame:
+        return self._sized_by.groupBy("symbol").agg(
+            F.approx_count_distinct("price_timestamp", rsd=0.15).alias("times")
+        )
+
     def _into_chunks(self, numbered: DataFrame, before: int, after: int) -> DataFrame:
         """Each row once for its home chunk, and once for every other chunk that looks at it."""
         first, home, last = (
@@ -78,8 +109,9 @@ def _in_time_order(*partition: str) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(F.asc_nulls_last("price_timestamp"))
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("row_no", F.row_number().over(_in_time_order("symbol")).cast("bigint"))
+def _numbered(rows: DataFrame, *within: str) -> DataFrame:
+    row_no = F.row_number().over(_in_time_order("symbol", *within))
+    return rows.withColumn("row_no", row_no.cast("bigint"))
 
 
 def _numbered_by_minute(rows: DataFrame) -> DataFrame:

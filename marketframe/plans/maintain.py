@@ -3,20 +3,20 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.times import day_of
 from marketframe.models.marts import convert_ohlc
-from marketframe.models.project import Models
-from marketframe.models.signals import LOOKBACK_ROWS
+from marketframe.models.project import over_stored_table
+from marketframe.models.signals import LOOKBACK_ROWS, SIGNAL_MART
 from marketframe.models.staging import attach_fx, rename_candles
-from marketframe.operators.keyed import with_key_in
+from marketframe.operators.keyed import MAX_BROADCAST_ROWS
+from marketframe.operators.sieve import bit_place
 from marketframe.sources.scratch import cached, materialize
-from marketframe.sources.table import Table
-
-_SERIES_DAY = ("symbol", "day")
+from marketframe.sources.table import Change, Table
 
 
 @dataclass(frozen=True)
@@ -32,12 +32,33 @@ class ChangeReach:
 
     def needed_rows(self, table: Table) -> DataFrame:
         """The rows of ``table`` to recompute from. Only the cells that hold them are read."""
-        nearby = _dated(table.read_near(self.days, "day"), table.spec.time_column)
-        return with_key_in(nearby, self.days, _SERIES_DAY).drop("day")
+        return self._on_days(table.read_near(self.days, "day"), table.spec.time_column, "needed")
 
-    def update(self, mart: Table, signals: DataFrame) -> None:
+    def update(
+        self, mart: Table, signals: DataFrame, gather: bool = True, refresh: Change | None = None
+    ) -> None:
         """Replace the affected days of ``mart`` by those of ``signals`` from the needed rows."""
-        mart.upsert(with_key_in(_dated(signals), self.days.where("affected"), _SERIES_DAY))
+        affected = self._on_days(signals, "price_timestamp", "affected")
+        mart.upsert(affected, gather or not self._is_small, refresh)
+
+    def _on_days(self, rows: DataFrame, time: str, kind: str) -> DataFrame:
+        word, bit = _day_place(time)
+        words = F.broadcast(self._words) if self._is_small else self._words
+        is_set = (word == F.col("word")) & (F.col(kind).bitwiseAND(bit) != 0)
+        return rows.join(words, is_set, "left_semi")
+
+    @cached_property
+    def _words(self) -> DataFrame:
+        """The days as bits, 64 to a row, so that those of very many pairs can be broadcast."""
+        word, bit = _day_place("day")
+        return self.days.groupBy(word.alias("word")).agg(
+            F.bit_or(bit).alias("needed"),
+            F.bit_or(F.when(F.col("affected"), bit)).alias("affected"),
+        )
+
+    @cached_property
+    def _is_small(self) -> bool:
+        return self._words.count() <= MAX_BROADCAST_ROWS
 
 
 @contextmanager
@@ -69,11 +90,21 @@ def change_reach(changed: DataFrame, published: DataFrame) -> Iterator[ChangeRea
 
 
 def update_signals(
-    mart: Table, candles: Table, changed: DataFrame, rates: DataFrame, assets: DataFrame
+    mart: Table,
+    candles: Table,
+    changed: DataFrame,
+    rates: DataFrame,
+    assets: DataFrame,
+    refresh: Change | None = None,
 ) -> None:
-    """Recompute the signal rows that the ``changed`` candles, already upserted, may alter."""
+    """Recompute the signal rows that the ``changed`` candles, already upserted, may alter.
+
+    ``refresh`` applies to the other rows that are rewritten with them, as in ``Table.upsert``.
+    """
     with change_reach(rename_candles(changed), mart.read_near(changed)) as reach:
-        reach.update(mart, Models(reach.needed_rows(candles), rates, assets).fct_crypto_signals)
+        models = over_stored_table(reach.needed_rows(candles), rates, assets)
+        gather = models.is_scattered(SIGNAL_MART.name)
+        reach.update(mart, models.fct_crypto_signals, gather, refresh)
 
 
 def restate_prices(
@@ -92,5 +123,5 @@ def restate_prices(
     return mart.read_near(days, "day").join(F.broadcast(days), day == F.col("day"), "left_semi")
 
 
-def _dated(rows: DataFrame, time: str = "price_timestamp") -> DataFrame:
-    return rows.withColumn("day", day_of(time))
+def _day_place(time: str) -> tuple[Column, Column]:
+    return bit_place(["symbol"], F.unix_date(day_of(time)))

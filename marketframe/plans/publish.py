@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.models.project import MARTS, STAGED, STAGING_VIEWS, StagedModels
+from marketframe.models.project import MARTS, STAGED, STAGING_VIEWS, StagedModels, over_staged_table
 from marketframe.session import run_for_each
 from marketframe.sources.table import Table
 
@@ -48,7 +48,7 @@ def publish_marts(spark: SparkSession, models: StagedModels, root: str) -> dict[
 
     The candles are deduplicated once. Both price marts and both price views start from that result.
     """
-    staged = StagedModels(*_rebuilt(spark, staged_tables(spark, root), models).values())
+    staged = over_staged_table(*_rebuilt(spark, staged_tables(spark, root), models).values())
     published = _views_of(staged) | _rebuilt(spark, mart_tables(spark, root), staged)
     serve(spark, root, published)
     return published
@@ -100,7 +100,7 @@ def describe_catalog(spark: SparkSession, measure: Callable[[str, DataFrame], Co
 def _rebuilt(
     spark: SparkSession, tables: Mapping[str, Table], models: StagedModels
 ) -> dict[str, DataFrame]:
-    written = run_for_each(spark, list(tables), lambda name: tables[name].replace(models[name]))
+    written = run_for_each(spark, list(tables.values()), models.rebuild)
     return dict(zip(tables, written))
 
 

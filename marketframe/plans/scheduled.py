@@ -3,15 +3,24 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from marketframe.loading.candles import LOAD_REPORT, upsert_candles
 from marketframe.loading.store import Store
-from marketframe.models.marts import ASSET_MART, PRICE_MART, RATE_MART
-from marketframe.models.project import Models
+from marketframe.models.marts import ASSET_MART, PRICE_MART, RATE_MART, convert_ohlc
+from marketframe.models.project import StagedModels, over_staged_table, over_stored_table
 from marketframe.models.signals import SIGNAL_MART
-from marketframe.models.staging import STAGED_ASSETS, STAGED_CANDLES, STAGED_RATES, convert_close
+from marketframe.models.staging import (
+    STAGED_ASSETS,
+    STAGED_CANDLES,
+    STAGED_RATES,
+    clean_assets,
+    clean_fx_rates,
+    convert_close,
+    rename_candles,
+)
 from marketframe.plans.ingest import ingest
 from marketframe.plans.maintain import restate_prices, update_signals
 from marketframe.plans.publish import (
@@ -65,7 +74,8 @@ def apply_revisions(store: Store, landing_dir: str) -> None:
     """Upsert all landed candles, and bring the published models and the catalog up to date.
 
     The models of candles change only in the cells that the revisions reach, and where a rate has
-    been added or changed since they were built. The small ones are rebuilt.
+    been added or changed since they were built. The small ones are rebuilt. A folder that loses a
+    row is repriced in the same write, and so is not written twice.
     """
     spark, root = store.spark, store.root
     tables = staged_tables(spark, root) | mart_tables(spark, root)
@@ -75,20 +85,26 @@ def apply_revisions(store: Store, landing_dir: str) -> None:
 
     changed = upsert_candles(store.candles, scan_source(spark, landing_dir, CANDLE_PAGES))
     rates, assets = store.rates.read(), store.assets.read()
-    revised = Models(changed, rates, assets)
+    fx = clean_fx_rates(rates)
+    revised = over_staged_table(rename_candles(changed), fx, clean_assets(assets))
     small = [spec.name for spec in (STAGED_RATES, STAGED_ASSETS, RATE_MART, ASSET_MART)]
     run_for_each(spark, small, lambda name: tables[name].replace(revised[name]))
-    per_candle = [STAGED_CANDLES.name, PRICE_MART.name]
-    run_for_each(spark, per_candle, lambda name: tables[name].upsert(revised[name]))
-    update_signals(signals, store.candles, changed, rates, assets)
-    restate_prices(prices, revised.stg_fx_rates)
-    restate_prices(signals, revised.stg_fx_rates, convert_close)
+    refreshes = {STAGED_CANDLES.name: None, PRICE_MART.name: partial(convert_ohlc, fx=fx)}
+
+    def upsert(name: str) -> None:
+        tables[name].upsert(revised[name], revised.is_scattered(name), refreshes[name])
+
+    run_for_each(spark, list(refreshes), upsert)
+    update_signals(signals, store.candles, changed, rates, assets, partial(convert_close, fx=fx))
+    restate_prices(prices, fx)
+    restate_prices(signals, fx, convert_close)
     serve(spark, root, published_models(spark, root))
 
 
-def stored_models(store: Store) -> Models:
+def stored_models(store: Store) -> StagedModels:
     """The models over the stored tables as they are now."""
-    return Models(*(table.read_existing() for table in (store.candles, store.rates, store.assets)))
+    tables = (store.candles, store.rates, store.assets)
+    return over_stored_table(*(table.read_existing() for table in tables))
 
 
 def save_report(store: Store, spec: TableSpec, report: DataFrame) -> DataFrame:

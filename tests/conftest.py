@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from marketframe.session import build_session
+from marketframe.session import build_session, overridden
+from marketframe.sources import table
 
 # Tiny queries end before the optimizing compiler pays off.
 _SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -36,3 +37,25 @@ def data_dir():
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Every table counts as large, and Spark broadcasts nothing of its own accord."""
+    spark.conf.set("spark.marketframe.smallBytes", 0)
+    with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        yield
+    spark.conf.unset("spark.marketframe.smallBytes")
+
+
+@pytest.fixture
+def table_writes(monkeypatch):
+    """The rows of every write to a table, as they were planned."""
+    writes, writer = [], table.parquet_writer
+
+    def recorded(rows):
+        writes.append(rows)
+        return writer(rows)
+
+    monkeypatch.setattr(table, "parquet_writer", recorded)
+    return writes
