@@ -14,7 +14,7 @@ from marketframe.loading.candles import upsert_candles
 from marketframe.loading.rates import offered_rates, sync_fx_rates, upsert_fx_rates
 from marketframe.loading.store import Store, writable_copy
 from marketframe.models.marts import PRICE_MART
-from marketframe.models.project import Models
+from marketframe.models.project import Models, over_stored_table
 from marketframe.models.signals import SIGNAL_MART
 from marketframe.models.staging import clean_fx_rates
 from marketframe.plans import ingest as loader
@@ -122,7 +122,7 @@ def incremental_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = scan_source(spark, data_dir, CANDLE_PAGES)
     candles = writable_copy(spark, data_dir, CANDLES)
     mart = scratch_table(spark, SIGNAL_MART)
-    mart.replace(Models(candles.read(), rates, assets).fct_crypto_signals)
+    over_stored_table(candles.read(), rates, assets).rebuild(mart)
     maintain.update_signals(mart, candles, upsert_candles(candles, pages), rates, assets)
     return mart.read()
 
