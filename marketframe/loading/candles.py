@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from marketframe.feeds.candles import newest_candles, newest_versions, parse_candles
 from marketframe.feeds.replies import FETCH_ORDER
 from marketframe.functions.times import day_of, from_epoch_millis, instant, to_epoch_millis
-from marketframe.operators.keyed import join_before_reducing, keep_greatest, keep_least
+from marketframe.operators.keyed import (
+    broadcast_if_small,
+    join_before_reducing,
+    keep_greatest,
+    keep_least,
+)
 from marketframe.settings import CANDLES_PER_RUN, HISTORY_START
 from marketframe.sources.schemas import CANDLES, TableSpec
 from marketframe.sources.scratch import materialize
@@ -71,7 +76,7 @@ def current_cursors(table: Table, symbols: DataFrame) -> DataFrame:
 
 def load_from(table: Table, cursors: DataFrame, pages: DataFrame, limit: int | None) -> CandleLoad:
     """No key after a cursor can be stored yet, so this upsert is an append and rewrites nothing."""
-    due = newest_versions(candles_after_cursor(pages, cursors))
+    due = newest_versions(candles_after_cursor(pages, broadcast_if_small(cursors)))
     return CandleLoad(cursors, table.append(page_per_symbol(due, limit)))
 
 

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from marketframe.feeds.candles import last_open_time, page_defect
 from marketframe.functions.times import to_epoch_millis
-from marketframe.operators.keyed import join_before_reducing
+from marketframe.operators.keyed import broadcast_if_small, join_before_reducing
+from marketframe.operators.sieve import sift_matches
 from marketframe.sources.schemas import TableSpec
 from marketframe.sources.scratch import materialize
+from marketframe.sources.table import is_large
 
 PAGE_LOG = TableSpec(
     "page_log",
@@ -26,7 +28,7 @@ def pages_to_open(pages: DataFrame, cursors: DataFrame, log: DataFrame) -> DataF
     """The tracked pairs' pages that are not yet logged (``is_new``), or that reach their cursor.
 
     They are chosen without reading a body. As ids grow with time, the least chosen id then lets the
-    scan skip older files.
+    scan skip older files. Of a large feed, pages that are surely new stay where they are read.
     """
     key = list(PAGE_LOG.key)
     starts = cursors.select("symbol", "start_ts")
@@ -36,7 +38,14 @@ def pages_to_open(pages: DataFrame, cursors: DataFrame, log: DataFrame) -> DataF
     is_needed = F.col("is_new") | (to_epoch_millis("last_open_time") >= F.col("start_ts"))
     needed = materialize(judged.where(is_needed).select(*key, "is_new").distinct(), "needed-pages")
     least_id = needed.agg(F.min("reply_id")).scalar()
-    return pages.where(F.col("reply_id") >= least_id).join(needed, key)
+    recent, recent_log = (rows.where(F.col("reply_id") >= least_id) for rows in (pages, log))
+    if not is_large(pages):
+        return recent.join(needed, key)
+
+    unlogged, suspects = sift_matches(recent, recent_log, key, PAGE_LOG.time_column)
+    symbols = broadcast_if_small(cursors.select("symbol"))
+    new = unlogged.dropna(subset=key).join(symbols, "symbol", "left_semi")
+    return suspects.join(needed, key).unionByName(new.withColumn("is_new", F.lit(True)))
 
 
 def log_entries(opened: DataFrame) -> DataFrame:

@@ -30,8 +30,12 @@ LOOKBACK_ROWS = max(MOVING_AVERAGE_ROWS - 1, RSI_ROWS)
 
 
 def with_signals(candles: DataFrame, windows: SeriesWindows) -> DataFrame:
-    """Add the four signals to staged candles."""
-    return windows.apply(candles, _add_signals, before=LOOKBACK_ROWS)
+    """Add the four signals to staged candles.
+
+    The volatility comes first, so that the windows need not shuffle the open, high and low for it.
+    """
+    ranged = candles.withColumn("hourly_volatility_pct", indicators.range_volatility())
+    return windows.apply(ranged, _add_signals, before=LOOKBACK_ROWS)
 
 
 def market_signals(
@@ -51,8 +55,5 @@ def _add_signals(candles: DataFrame, series: WindowSpec) -> DataFrame:
         "moving_avg_7d_usd": indicators.moving_average(price, series),
         "rsi_14h": indicators.trailing_rsi(price, series),
     }
-    return (
-        candles.withColumn("hourly_volatility_pct", indicators.range_volatility())
-        .withColumns(framed)
-        .withColumn("trend_signal", indicators.trend_signal(price, F.col("moving_avg_7d_usd")))
-    )
+    trend = indicators.trend_signal(price, F.col("moving_avg_7d_usd"))
+    return candles.withColumns(framed).withColumn("trend_signal", trend)

@@ -64,7 +64,7 @@ def load_build_test(
 def check_models(store: Store) -> DataFrame:
     """Evaluate every rule on the published models, and keep the report."""
     published = published_models(store.spark, store.root)
-    report = save_report(store, QUALITY_REPORT, quality_report(published))
+    report = save_report(store, QUALITY_REPORT, quality_report(published, stored=True))
     for model, rule, column, failures, _ in report.where("NOT passed").collect():
         log.warning("%s.%s fails the %s rule %d times", model, column, rule, failures)
     return report

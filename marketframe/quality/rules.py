@@ -5,10 +5,12 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketframe.operators.sieve import sift_repeats
 from marketframe.sources.schemas import TableSpec
+from marketframe.sources.table import is_large
 
 QUALITY_REPORT = TableSpec(
     "quality_report",
@@ -58,22 +60,23 @@ def check_unique_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def quality_report(
-    models: Mapping[str, DataFrame], rules: Mapping[str, Rules] = MODEL_RULES
+    models: Mapping[str, DataFrame], rules: Mapping[str, Rules] = MODEL_RULES, stored: bool = False
 ) -> DataFrame:
     """One row per rule with its number of failures. All rules are evaluated, whatever fails.
 
     A not-null rule counts rows and a unique rule counts repeated keys, in one pass per model.
+    Models that are ``stored`` in tables are cheap to read again, which spares large ones a shuffle.
     """
     results = (
-        _failures(models[model], rule).select(F.lit(model).alias("model"), "*")
+        _failures(models[model], rule, stored).select(F.lit(model).alias("model"), "*")
         for model, rule in rules.items()
     )
     return reduce(DataFrame.unionByName, results).withColumn("passed", F.col("failures") == 0)
 
 
-def _failures(rows: DataFrame, rules: Rules) -> DataFrame:
+def _failures(rows: DataFrame, rules: Rules, stored: bool) -> DataFrame:
     nulls = [F.count_if(F.isnull(name)).alias(f"null_{name}") for name in rules.not_null]
-    per_key = rows.groupBy(*rules.unique).agg(F.count("*").alias("n_rows"), *nulls)
+    per_key = _per_key(rows, rules.unique, [F.count("*").alias("n_rows"), *nulls], stored)
 
     failures = {("not_null", name): F.sum(f"null_{name}") for name in rules.not_null}
     if rules.unique:
@@ -88,3 +91,13 @@ def _failures(rows: DataFrame, rules: Rules) -> DataFrame:
         for (rule, column), count in failures.items()
     )
     return per_key.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+
+def _per_key(rows: DataFrame, key: Sequence[str], counts: list[Column], stored: bool) -> DataFrame:
+    """``counts`` by key. Rows known to be alone with theirs form one group, with a null key."""
+    times = [name for name, kind in rows.dtypes if name in key and kind == "timestamp_ntz"]
+    if not (stored and times and is_large(rows)):
+        return rows.groupBy(*key).agg(*counts)
+    alone, suspects = sift_repeats(rows, key, times[0])
+    grouped = suspects.groupBy(*key).agg(*counts)
+    return grouped.unionByName(alone.agg(*counts), allowMissingColumns=True)
